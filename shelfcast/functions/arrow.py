@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -52,3 +52,13 @@ def lists_of(matrix: np.ndarray) -> pa.Array:
     rows, width = matrix.shape
     offsets = pa.array(np.arange(rows + 1, dtype=np.int32) * width)
     return pa.ListArray.from_arrays(offsets, pa.array(matrix.ravel(), from_pandas=True))
+
+
+def struct_type(fields: Sequence[str]) -> str:
+    """The Spark type of `structs_of`."""
+    return "struct<" + ", ".join(f"{name}: double" for name in fields) + ">"
+
+
+def structs_of(fields: Sequence[str], matrix: np.ndarray) -> pa.Array:
+    """One struct per row, with a field per column and null in place of NaN."""
+    return pa.StructArray.from_arrays([pa.array(column, from_pandas=True) for column in matrix.T], list(fields))

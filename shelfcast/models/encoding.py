@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 from shelfcast.functions.aggregates import varies
 from shelfcast.functions.numbers import or_zero
 from shelfcast.operators.profiling import feature_summary
-from shelfcast.operators.tables import Lookup
+from shelfcast.operators.tables import Lookup, literal_table
 from shelfcast.runtime import concurrently, materialize
 
+# Stands in for the share of a class that never occurs, so that weights stay positive and finite.
+RAREST_CLASS = 1e-6
+
 
 @dataclass(frozen=True)
 class Scaler:
@@ -34,11 +37,8 @@ class Scaler:
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row per feature."""
-        rows = (
-            F.struct(F.lit(name).alias("feature"), F.lit(mean).alias("mean"), F.lit(deviation).alias("deviation"))
-            for name, (mean, deviation) in self.statistics.items()
-        )
-        return spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
+        rows = ((name, *moments) for name, moments in self.statistics.items())
+        return literal_table(spark, ["feature", "mean", "deviation"], rows)
 
     def columns(self) -> dict[str, Column]:
         """Each feature as a z-score."""
@@ -100,4 +100,4 @@ def positive_weight(label: Column, weight: float) -> Column:
 
 def odds_against(positive_rate: float) -> float:
     """How many negatives there are for each positive."""
-    return (1 - positive_rate) / max(positive_rate, 1e-6)
+    return max(1 - positive_rate, RAREST_CLASS) / max(positive_rate, RAREST_CLASS)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -47,6 +47,11 @@ class Span:
         """The last ``days`` days."""
         return Span(max(self.first, self.last - days + 1), self.last)
 
+    def after_earliest(self, rows: DataFrame, day: Column) -> Span:
+        """The part of this span after the lowest ``day`` number in ``rows``; empty if there is none."""
+        earliest = rows.agg(F.min(day)).first()[0]
+        return Span.over([]) if earliest is None else Span(max(self.first, earliest + 1), self.last)
+
     def union(self, later: Span) -> Span:
         """This span and a later one, with any days between them."""
         return Span.over([*self.days[:1], *self.days[-1:], *later.days[:1], *later.days[-1:]])
@@ -108,19 +113,26 @@ def timelines(rows: DataFrame, keys: Sequence[str], span: Span, **values: str) -
     """
     daily = (
         rows.where(span.holds("order_date"))
-        .groupBy(*keys, (F.unix_date("order_date") - span.first).alias("position"))
+        .groupBy(*keys, "order_date")
         .agg(*(F.sum(column).cast("double").alias(name) for name, column in values.items()))
     )
-    collected = daily.groupBy(*keys).agg(
-        F.sort_array(F.collect_list(F.struct("position", *values))).alias("events")
-    )
-    gap = "event.position - coalesce(get(events, i - 1).position, -1) - 1"
-    rest = f"array_repeat(0d, {len(span.days) - 1} - element_at(events, -1).position)"
-    return collected.selectExpr(
-        *keys,
-        *(
-            f"concat(flatten(transform(events, (event, i) -> "
-            f"concat(array_repeat(0d, {gap}), array(event.{name})))), {rest}) as {name}"
-            for name in values
-        ),
+    return _events(daily, keys, values).select(*keys, *(_timeline(name, span.first, span.last) for name in values))
+
+
+def own_timelines(daily: DataFrame, keys: Sequence[str], span: Span) -> DataFrame:
+    """Each key's ``order_days``, and its daily ``quantity`` from its own first date to the end of ``span``."""
+    return _events(daily, keys, ["quantity"]).select(
+        *keys, F.size("events").alias("order_days"), _timeline("quantity", "events[0].day", span.last)
     )
+
+
+def _events(daily: DataFrame, keys: Sequence[str], values: Iterable[str]) -> DataFrame:
+    event = F.struct(F.unix_date("order_date").alias("day"), *values)
+    return daily.groupBy(*keys).agg(F.sort_array(F.collect_list(event)).alias("events"))
+
+
+def _timeline(value: str, first_day: int | str, last_day: int) -> Column:
+    idle_before = f"event.day - coalesce(get(events, i - 1).day + 1, {first_day})"
+    runs = f"transform(events, (event, i) -> concat(array_repeat(0d, {idle_before}), array(event.{value})))"
+    idle_after = f"array_repeat(0d, {last_day} - element_at(events, -1).day)"
+    return F.expr(f"concat(flatten({runs}), {idle_after})").alias(value)

@@ -31,9 +31,15 @@ def stack(rows: DataFrame, columns: Sequence[str], name: str, keep: Sequence[str
     return rows.unpivot(list(keep), values, name, "value")
 
 
+def literal_table(spark: SparkSession, columns: Sequence[str], rows: Iterable[Sequence]) -> DataFrame:
+    """A few rows of constants, such as a model's parameters, built without starting Python workers."""
+    arrays = (F.lit(list(values)).alias(name) for name, values in zip(columns, zip(*rows)))
+    return spark.range(1, numPartitions=1).select(F.inline(F.arrays_zip(*arrays)))
+
+
 def name_table(spark: SparkSession, column: str, names: Sequence[str]) -> DataFrame:
     """One row per name: the left side for a summary that must list names without data too."""
-    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(names))).alias(column))
+    return literal_table(spark, [column], zip(names))
 
 
 @dataclass(frozen=True)

@@ -1,0 +1,278 @@
+"""Jobs that learn coming demand, turn it into stock plans, backtest it and explain it."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelfcast.functions.numbers import log_quantity, run_rate_quantity
+from shelfcast.models import explain, smoothing, trend_season
+from shelfcast.models.demand import PURCHASE, QUANTITY, PairDemand, SeriesDemand, forecast_quantity
+from shelfcast.models.learners import QUICK, Examples, Learners, Model, fit, plain_inputs
+from shelfcast.operators import facts, metrics, pairs, rfm, routes, series, splits, stock
+from shelfcast.operators.calendar import Span, own_timelines
+from shelfcast.operators.cleaning import active_series
+from shelfcast.operators.pairs import PAIR_DATE
+from shelfcast.operators.ranking import sample_rows
+from shelfcast.plans.inputs import Inputs
+from shelfcast.plans.next_day.jobs import fit_next_day_model
+from shelfcast.plans.order_timing.jobs import order_timing
+from shelfcast.plans.stock.jobs import write_pair_forecast, write_plan
+from shelfcast.runtime import concurrently, materialize, spread
+from shelfcast.sources.readers import Source
+from shelfcast.sources.sinks import Output
+from shelfcast.terms import PAIR, ROUTE, SERIES
+
+LARGEST_ERRORS = 25
+MIN_SMOOTHING_SPAN = 30
+MIN_SEASONAL_ORDER_DAYS = 16
+
+
+def _pair_demand(inputs: Inputs, nested: bool = False) -> PairDemand:
+    return PairDemand.prepare(materialize(pairs.pair_histories(inputs.stored_purchases)), inputs.calendar, nested)
+
+
+def _series_demand(inputs: Inputs, purchases: DataFrame) -> SeriesDemand:
+    histories = inputs.store(series.demand_histories(series.daily_demand_and_reach(purchases, SERIES)))
+    return SeriesDemand.prepare(histories, inputs.calendar)
+
+
+def _errors_by_part(forecast: DataFrame, split: splits.DateSplit, actual: str = QUANTITY) -> DataFrame:
+    return metrics.regression_metrics(forecast.withColumn("part", split.part()), actual, "predicted_quantity", ["part"])
+
+
+def _rolled_up_backtest(inputs: Inputs, demand: PairDemand, model: Model) -> DataFrame:
+    """Every series on every test date, with its outcome, baselines and the sum of its pairs' forecasts."""
+    purchases = inputs.stored_purchases
+    outcomes = series.baseline_panel(facts.daily_demand(purchases, SERIES), Span.of(purchases).first, demand.split.test)
+    return stock.align_forecast(outcomes, stock.bottom_up(demand.forecast(model, demand.split.test)), "left")
+
+
+def _report_backtest(output: Output, backtest: DataFrame, errors: DataFrame) -> None:
+    decomposed = stock.decompose(backtest)
+    output.report(
+        forecast_errors=errors,
+        pooled_metrics=stock.inventory_metrics(decomposed),
+        daily_metrics=stock.daily_metrics(decomposed),
+        largest_errors=decomposed.orderBy(F.desc("abs_error"), *series.SERIES_DATE).limit(LARGEST_ERRORS),
+        scorecard=stock.scorecard(decomposed),
+        bucket_scorecard=stock.bucket_scorecard(decomposed),
+        zero_demand=stock.zero_demand_totals(decomposed),
+    )
+
+
+def inventory_plan(
+    spark: SparkSession, data: Source, output_dir: str | None = None, learners: Learners = QUICK
+) -> DataFrame:
+    """Learn each customer's item demand and roll it up into a 14-day stock plan per warehouse.
+
+    Writes the CSVs ``customer_item_forecast`` and ``stock_plan``. Reports, for the latest labelled
+    dates, the pair errors and how the rolled-up forecast fared against demand and the baselines.
+    """
+    inputs, output = Inputs(spark, data), Output(spark, "inventory_plan", output_dir)
+    demand = _pair_demand(inputs, nested=True)
+    model = demand.fit_quantity(learners.pair_quantity)
+    today = inputs.calendar.tail()
+
+    def publish() -> DataFrame:
+        forecast = materialize(demand.forecast(model, today, labels=False))
+        plan = materialize(stock.stock_plan(forecast))
+        write_pair_forecast(output, forecast, today.last)
+        write_plan(output, plan, today.last)
+        return plan
+
+    def report() -> None:
+        output.report(
+            forecast_errors=_errors_by_part(demand.forecast(model, demand.split.test), demand.split),
+            pooled_metrics=stock.inventory_metrics(stock.decompose(_rolled_up_backtest(inputs, demand, model))),
+        )
+
+    plan, _ = concurrently(spark, publish, report)
+    period = stock.forecast_period(today.last)
+    return plan.withColumns(period).select(*SERIES, *period, "predicted_quantity")
+
+
+def customer_item_forecast(
+    spark: SparkSession, data: Source, output_dir: str | None = None, learners: Learners = QUICK
+) -> DataFrame:
+    """Forecast how much of each known item every customer will buy in the next 14 days, and where.
+
+    Writes the listed pairs as the CSV ``customer_item_forecast`` and reports the test errors.
+    """
+    inputs, output = Inputs(spark, data), Output(spark, "customer_item_forecast", output_dir)
+    demand = _pair_demand(inputs, nested=True)
+    model = demand.fit_quantity(learners.pair_quantity)
+    today = inputs.calendar.tail()
+    forecast, _ = concurrently(
+        spark,
+        lambda: materialize(demand.forecast(model, today, labels=False)),
+        lambda: output.report(forecast_errors=_errors_by_part(demand.forecast(model, demand.split.test), demand.split)),
+    )
+    write_pair_forecast(output, forecast, today.last)
+    period = stock.forecast_period(today.last)
+    return forecast.withColumns(period).select(
+        *PAIR, "warehouse_id", *period, "predicted_quantity", stock.is_listed().alias("listed")
+    )
+
+
+def bottom_up_backtest(
+    spark: SparkSession, data: Source, output_dir: str | None = None, learners: Learners = QUICK
+) -> DataFrame:
+    """Fit pair demand on early dates, roll it up to warehouses and judge it on later dates.
+
+    Reports pair errors, stock metrics pooled and per date, the largest errors and the scorecards.
+    """
+    inputs = Inputs(spark, data)
+    demand = _pair_demand(inputs)
+    model = demand.fit_quantity(learners.pair_quantity)
+    backtest = materialize(_rolled_up_backtest(inputs, demand, model))
+    errors = _errors_by_part(demand.forecast(model, demand.split.held_out), demand.split)
+    _report_backtest(Output(spark, "bottom_up_backtest", output_dir), backtest, errors)
+    return backtest
+
+
+def direct_inventory_backtest(
+    spark: SparkSession, data: Source, output_dir: str | None = None, learners: Learners = QUICK
+) -> DataFrame:
+    """Forecast 14-day demand directly per warehouse and item, and judge it on later dates.
+
+    Delivers the same reports as the bottom-up backtest, but only for series with earlier demand.
+    """
+    inputs = Inputs(spark, data)
+    demand = _series_demand(inputs, inputs.purchases)
+    held_out = materialize(demand.forecast(demand.fit_quantity(learners.series_quantity), demand.split.held_out))
+    backtest = held_out.where(demand.split.test.holds("as_of_date"))
+    errors = _errors_by_part(held_out, demand.split, "actual_quantity")
+    _report_backtest(Output(spark, "direct_inventory_backtest", output_dir), backtest, errors)
+    return backtest
+
+
+def pair_purchase_probability(
+    spark: SparkSession, data: Source, output_dir: str | None = None, learners: Learners = QUICK
+) -> DataFrame:
+    """Learn the probability that a customer buys a known item again within 14 days.
+
+    The threshold is tuned for F1 on the validation dates. Reports scores on both later periods.
+    """
+    demand = _pair_demand(Inputs(spark, data))
+    rows = demand.fit_purchase(learners.pair_purchase).score(demand.rows(demand.split.held_out), "probability")
+    scored = materialize(rows.select(*PAIR_DATE, demand.split.part().alias("part"), PURCHASE, "probability"))
+    threshold = demand.purchase_threshold(scored)
+    calls = scored.withColumns({"threshold": F.lit(threshold), "flagged": (F.col("probability") >= threshold).cast("int")})
+    confusion = metrics.confusion_matrix(calls, F.col(PURCHASE), F.col("flagged"), ["part"])
+    Output(spark, "pair_purchase_probability", output_dir).report(
+        confusion_matrix=confusion,
+        class_scores=metrics.class_scores(confusion, ["part"]),
+        curve_areas=metrics.curve_areas(metrics.ranked_scores(calls, PURCHASE, "probability", ["part"]), ["part"]),
+    )
+    return calls
+
+
+def two_stage_quantity(
+    spark: SparkSession, data: Source, output_dir: str | None = None, learners: Learners = QUICK
+) -> DataFrame:
+    """Forecast intermittent pair demand in two stages: whether the pair buys, then how much."""
+    demand = _pair_demand(Inputs(spark, data))
+    buys, amount = concurrently(
+        spark,
+        lambda: demand.fit_purchase(learners.pair_purchase),
+        lambda: demand.fit_quantity_if_bought(learners.pair_quantity),
+    )
+    rows = forecast_quantity(amount, buys.score(demand.rows(demand.split.held_out), "probability"), "quantity_if_bought")
+    scored = materialize(rows.select(*PAIR_DATE, QUANTITY, PURCHASE, "probability", "quantity_if_bought"))
+    threshold = demand.purchase_threshold(scored)
+    gated = F.when(F.col("probability") >= threshold, F.col("quantity_if_bought")).otherwise(0.0)
+    forecast = scored.select(
+        *PAIR_DATE, QUANTITY, "probability", F.lit(threshold).alias("threshold"), "quantity_if_bought", gated.alias("predicted_quantity")
+    )
+    Output(spark, "two_stage_quantity", output_dir).report(forecast_errors=_errors_by_part(forecast, demand.split))
+    return forecast.where(demand.split.test.holds("as_of_date"))
+
+
+def run_rate_inventory_plan(
+    spark: SparkSession, data: Source, output_dir: str | None = None, learners: Learners = QUICK
+) -> DataFrame:
+    """Learn a daily rate for regularly bought items, and plan 14 days of stock from it.
+
+    The features include the day whose quantity is learnt, so the model smooths each route's latest
+    day rather than predicting one, and the reported errors flatter it. Writes the CSVs
+    ``route_forecast`` and ``stock_plan``.
+    """
+    regular = routes.regular_routes(materialize(Inputs(spark, data).route_days))
+    ranges = splits.ordered_holdout_ranges(regular, ROUTE)
+    panel = materialize(
+        routes.price_demand_panel(regular)
+        .join(spread(ranges, *ROUTE).hint("merge"), list(ROUTE))
+        .withColumns({"part": splits.holdout_position()["part"], "log_quantity": log_quantity("quantity")})
+    )
+    examples = Examples.of(panel.where(F.col("part") == "train"))
+    model = fit(learners.daily_rate, examples, plain_inputs(*routes.ROUTE_FEATURES), F.col("log_quantity"))
+    scored = model.score(panel, "log_rate")
+    latest = scored.where(F.col("order_date") == F.col("last_date"))
+    forecast = materialize(latest.select(*ROUTE, run_rate_quantity("log_rate").alias("predicted_quantity")))
+    plan = stock.stock_plan(forecast, minimum=0).select(*SERIES, F.col("pair_count").alias("series_count"), "predicted_quantity")
+
+    output = Output(spark, "run_rate_inventory_plan", output_dir)
+    concurrently(
+        spark,
+        lambda: output.csv("route_forecast", forecast),
+        lambda: output.csv("stock_plan", plan.drop("series_count").orderBy(*SERIES)),
+        lambda: output.report(log_errors=metrics.regression_metrics(scored, "log_quantity", "log_rate", ["part"])),
+    )
+    return plan
+
+
+def item_damped_trend_forecast(spark: SparkSession, data: Source) -> DataFrame:
+    """Forecast each item's daily demand for 14 days by exponential smoothing with a damped trend."""
+    inputs, keys = Inputs(spark, data), ["item_name"]
+    daily = active_series(facts.daily_demand(inputs.purchases, keys), keys, min_span=MIN_SMOOTHING_SPAN)
+    return smoothing.damped_trend_forecast(own_timelines(daily, keys, inputs.calendar), keys, inputs.calendar.last)
+
+
+def trend_seasonal_forecast(spark: SparkSession, data: Source, output_dir: str | None = None) -> DataFrame:
+    """Fit trend and weekly season to each customer's regular items, backtest the fits and forecast.
+
+    Writes the CSV ``stock_plan``. Reports each route's training errors and the mean holdout errors.
+    """
+    inputs, output = Inputs(spark, data), Output(spark, "trend_seasonal_forecast", output_dir)
+    regular = active_series(inputs.route_days, ROUTE, min_days=MIN_SEASONAL_ORDER_DAYS, positive=True)
+    fits = materialize(trend_season.trend_season_forecast(own_timelines(regular, ROUTE, inputs.calendar)))
+    concurrently(
+        spark,
+        lambda: write_plan(output, stock.stock_plan(fits, minimum=0), inputs.calendar.last),
+        lambda: output.report(
+            training_errors=fits.select(*ROUTE, *trend_season.TRAINING_ERRORS),
+            mean_holdout_errors=fits.agg(*(F.avg(name).alias(name) for name in trend_season.HOLDOUT_ERRORS)),
+        ),
+    )
+    return fits.drop(*trend_season.TRAINING_ERRORS)
+
+
+def shapley_attributions(
+    spark: SparkSession, data: Source, output_dir: str | None = None, learners: Learners = QUICK, sample_size: int = 10_000
+) -> DataFrame:
+    """Explain a sample of pair demand predictions feature by feature, and rank the features by effect."""
+    demand = _pair_demand(Inputs(spark, data))
+    model, sample = concurrently(
+        spark,
+        lambda: demand.fit_quantity(learners.pair_quantity),
+        lambda: materialize(spread(sample_rows(demand.rows(demand.split.test, labels=False), PAIR_DATE, sample_size), *PAIR_DATE)),
+    )
+    attributions = materialize(explain.shapley_values(model, sample, PAIR_DATE))
+    Output(spark, "shapley_attributions", output_dir).report(feature_ranking=explain.rank_attributions(attributions))
+    return attributions
+
+
+def feature_importance(spark: SparkSession, data: Source, learners: Learners = QUICK) -> DataFrame:
+    """Rank the inputs of the two demand models and the two order models by how much each relies on them."""
+    inputs = Inputs(spark, data)
+    purchases = inputs.stored_purchases
+    fits = {
+        "pair_quantity": lambda: _pair_demand(inputs).fit_quantity(learners.pair_quantity),
+        "series_quantity": lambda: _series_demand(inputs, purchases).fit_quantity(learners.series_quantity),
+        "order_count": lambda: order_timing(inputs).fit_count_model(learners.order_count),
+        "next_day_order": lambda: fit_next_day_model(
+            materialize(rfm.spend_histories(inputs.customer_days)), inputs.calendar, learners
+        ),
+    }
+    return explain.importance_table(spark, dict(zip(fits, concurrently(spark, *fits.values()))))

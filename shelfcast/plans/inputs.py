@@ -54,6 +54,10 @@ class Inputs:
     def purchases(self) -> DataFrame:
         return facts.purchase_days(self.orders(*ORDER_KEYS), self.lines(*LINE_QUANTITY))
 
+    @cached_property
+    def stored_purchases(self) -> DataFrame:
+        return self.store(self.purchases)
+
     @cached_property
     def series_days(self) -> DataFrame:
         return facts.daily_demand(self.purchases, SERIES)

@@ -1,0 +1,153 @@
+"""Jobs that learn how often, and on which of the next 14 days, each customer will order."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelfcast.functions.numbers import order_count
+from shelfcast.models.learners import QUICK, Learners
+from shelfcast.models.order_count import COUNT, OrderTiming
+from shelfcast.models.strategies import Strategies
+from shelfcast.operators import metrics
+from shelfcast.operators.customers import customer_histories
+from shelfcast.operators.day_profiles import by_day, leaderboard, ranking_quality, with_overlap
+from shelfcast.operators.splits import DateSplit
+from shelfcast.plans.inputs import Inputs
+from shelfcast.runtime import concurrently, materialize
+from shelfcast.sources.readers import Source
+from shelfcast.sources.sinks import Output
+from shelfcast.terms import CUSTOMER_DATE
+
+LEADERBOARD_DECIMALS = 4
+
+
+def order_timing(inputs: Inputs, nested: bool = False) -> OrderTiming:
+    """Store the customer histories and split their dates; raises if there are too few."""
+    histories = inputs.store(customer_histories(inputs.customer_days))
+    return OrderTiming(histories, inputs.calendar, DateSplit.for_fitting(inputs.calendar.labelled().days, nested=nested))
+
+
+def _count_accuracy(test: DataFrame) -> DataFrame:
+    return metrics.count_accuracy(test, "target_order_count", COUNT)
+
+
+def order_profile(
+    spark: SparkSession, data: Source, output_dir: str | None = None, learners: Learners = QUICK
+) -> DataFrame:
+    """Predict on which of the next 14 days each customer will order.
+
+    A count model sets a budget of order days, and a chain of daily classifiers spends it. Writes
+    the CSV ``order_profile`` with one flag column per date. Reports the threshold chosen on the
+    validation dates, and the accuracy of count and flags on the test dates.
+    """
+    timing = order_timing(Inputs(spark, data), nested=True)
+    with Strategies.prepare(timing, learners) as strategies:
+        chain = strategies.tuned_budget_chain()
+    today = chain.run(strategies.count_model.score(timing.rows(timing.calendar.tail(), labels=False), COUNT))
+    kept = [*CUSTOMER_DATE, COUNT, "threshold"]
+    tested, profiles = concurrently(
+        spark,
+        lambda: strategies.budget_chain(chain),
+        lambda: materialize(today.select(*kept, "day_scores", "predicted_days")),
+    )
+    output = Output(spark, "order_profile", output_dir)
+    output.calendar_csv("order_profile", profiles, timing.calendar.last)
+    output.report(
+        count_accuracy=_count_accuracy(strategies.test),
+        chosen_threshold=chain.grid.where(F.col("threshold_percent") == chain.percent),
+        profile_accuracy=leaderboard(tested),
+    )
+    return by_day(profiles, kept, probability="day_scores", will_order="predicted_days").select(
+        "customer_id",
+        F.date_add("as_of_date", "future_day").alias("forecast_date"),
+        order_count(COUNT).alias(COUNT),
+        "probability",
+        "threshold",
+        "will_order",
+    )
+
+
+def order_count_model(
+    spark: SparkSession, data: Source, output_dir: str | None = None, learners: Learners = QUICK
+) -> DataFrame:
+    """Learn on how many of the next 14 days each customer will order, and test it on later dates."""
+    timing = order_timing(Inputs(spark, data))
+    scored = timing.fit_count_model(learners.order_count).score(timing.rows(timing.split.test), COUNT)
+    test = materialize(scored.select(*CUSTOMER_DATE, "target_order_count", COUNT))
+    Output(spark, "order_count_model", output_dir).report(count_accuracy=_count_accuracy(test))
+    return test.withColumn("order_count", order_count(COUNT))
+
+
+def out_of_fold_counts(spark: SparkSession, data: Source, learners: Learners = QUICK) -> DataFrame:
+    """Predict order counts for training rows from earlier dates only, as input for second-stage models."""
+    counts = order_timing(Inputs(spark, data)).out_of_fold_counts(learners.order_count)
+    return counts.select(*CUSTOMER_DATE, "fold", "train_end_date", "target_order_count", COUNT)
+
+
+def classifier_chain_profile(
+    spark: SparkSession, data: Source, output_dir: str | None = None, learners: Learners = QUICK
+) -> DataFrame:
+    """Decide the test dates' next 14 days one after another, each call feeding the next."""
+    with Strategies.prepare(order_timing(Inputs(spark, data)), learners) as strategies:
+        profiles = strategies.classifier_chain()
+    Output(spark, "classifier_chain_profile", output_dir).report(profile_accuracy=leaderboard(profiles))
+    days = by_day(profiles, [*CUSTOMER_DATE, "threshold"], label="order_days", probability="day_scores", flagged="predicted_days")
+    return days.select(*CUSTOMER_DATE, "future_day", "label", "probability", "threshold", "flagged")
+
+
+def _deliver_top_k(profiles: DataFrame, output: Output) -> DataFrame:
+    output.report(ranking_quality=ranking_quality(profiles, "day_scores"), profile_accuracy=leaderboard(profiles))
+    days = by_day(profiles, [*CUSTOMER_DATE, "order_count"], label="order_days", score="day_scores", flagged="predicted_days")
+    return days.select(*CUSTOMER_DATE, "future_day", "label", "score", "order_count", "flagged")
+
+
+def day_ranker_profile(
+    spark: SparkSession, data: Source, output_dir: str | None = None, learners: Learners = QUICK
+) -> DataFrame:
+    """Learn to rank the next 14 days by chance of an order, and flag as many as the predicted count."""
+    with Strategies.prepare(order_timing(Inputs(spark, data)), learners) as strategies:
+        profiles = strategies.ranker_top_k()
+    return _deliver_top_k(profiles, Output(spark, "day_ranker_profile", output_dir))
+
+
+def independent_day_profile(
+    spark: SparkSession, data: Source, output_dir: str | None = None, learners: Learners = QUICK
+) -> DataFrame:
+    """Score each of the next 14 days on its own, and flag as many as the predicted count."""
+    with Strategies.prepare(order_timing(Inputs(spark, data)), learners) as strategies:
+        profiles = strategies.independent_top_k()
+    return _deliver_top_k(profiles, Output(spark, "independent_day_profile", output_dir))
+
+
+def day_distribution_profile(
+    spark: SparkSession, data: Source, output_dir: str | None = None, learners: Learners = QUICK
+) -> DataFrame:
+    """Learn how orders spread over the next 14 days, and turn the shares into order days in three ways."""
+    with Strategies.prepare(order_timing(Inputs(spark, data)), learners) as strategies:
+        profiles = strategies.distribution()
+    flags = {"top_k_flag": "predicted_days", "threshold_flag": "threshold_days", "power_flag": "power_days"}
+    decoded = profiles.unpivot(["order_days"], [F.col(days).alias(flag) for flag, days in flags.items()], "flag", "predicted_days")
+    Output(spark, "day_distribution_profile", output_dir).report(profile_accuracy=leaderboard(decoded, ["flag"]))
+    settings = ["threshold", "alpha", "power_threshold"]
+    days = by_day(
+        profiles, [*CUSTOMER_DATE, COUNT, *settings], label="order_days", share="day_scores", expectation="expectations", **flags
+    )
+    return days.select(*CUSTOMER_DATE, "future_day", "label", COUNT, "share", "expectation", *settings, *flags)
+
+
+def profile_strategy_comparison(
+    spark: SparkSession, data: Source, output_dir: str | None = None, learners: Learners = QUICK
+) -> DataFrame:
+    """Fit seven ways of spreading a predicted order count over 14 days, and compare them.
+
+    All share one count model and one date split. Reports a leaderboard of test metrics.
+    """
+    with Strategies.prepare(order_timing(Inputs(spark, data)), learners) as strategies:
+        profiles = strategies.compare()
+    board = leaderboard(profiles, ["strategy"])
+    rounded = {name: F.round(name, LEADERBOARD_DECIMALS) for name, kind in board.dtypes if kind == "double"}
+    Output(spark, "profile_strategy_comparison", output_dir).report(leaderboard=board.withColumns(rounded))
+    return with_overlap(profiles).select(
+        "strategy", *CUSTOMER_DATE, F.col("order_days").alias("true_days"), "predicted_days", "tolerant_jaccard"
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import date_of
 from shelfcast.operators import metrics, pairs, profiling, routes, splits
-from shelfcast.operators.calendar import Span, distinct_days
+from shelfcast.operators.calendar import distinct_days
 from shelfcast.operators.splits import DateSplit
 from shelfcast.operators.tables import named, stack
 from shelfcast.plans.inputs import Inputs
@@ -20,7 +20,7 @@ LARGEST_LABELS = 20
 
 
 def _histories(inputs: Inputs) -> DataFrame:
-    return pairs.pair_histories(inputs.store(inputs.purchases))
+    return pairs.pair_histories(inputs.stored_purchases)
 
 
 def _labels(histories: DataFrame, inputs: Inputs) -> DataFrame:
@@ -57,7 +57,7 @@ def pair_feature_invariants(spark: SparkSession, data: Source) -> DataFrame:
 def pair_label_audit(spark: SparkSession, data: Source, size: int = 10, seed: int = SEED) -> DataFrame:
     """Draw a repeatable sample of demand labels and recompute each from the purchases."""
     inputs = Inputs(spark, data)
-    purchases = inputs.store(inputs.purchases)
+    purchases = inputs.stored_purchases
     return pairs.audit_labels(_labels(pairs.label_histories(purchases), inputs), purchases, size, seed)
 
 
@@ -130,8 +130,8 @@ def new_pair_demand(spark: SparkSession, data: Source, output_dir: str | None =
     """
     inputs = Inputs(spark, data)
     histories = inputs.store(pairs.label_histories(inputs.purchases))
-    first_purchase = Span.of(histories.select(date_of(pairs.BOUGHT.first_day).alias("order_date"))).first
-    daily = materialize(pairs.demand_by_novelty(histories, Span(first_purchase + 1, inputs.calendar.labelled().last)))
+    dates = inputs.calendar.labelled().after_earliest(histories, pairs.BOUGHT.first_day)
+    daily = materialize(pairs.demand_by_novelty(histories, dates))
     latest = daily.where(DateSplit.cut(distinct_days(daily)).test.holds("as_of_date"))
     Output(spark, "new_pair_demand", output_dir).report(latest_shares=pairs.novelty_summary(latest))
     return daily

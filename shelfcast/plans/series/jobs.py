@@ -99,7 +99,7 @@ def series_features_adoption(spark: SparkSession, data: Source) -> DataFrame:
 def series_features_global(spark: SparkSession, data: Source) -> DataFrame:
     """Series features beside the same item's demand and customer reach across all warehouses."""
     inputs = Inputs(spark, data)
-    return series.global_panel(inputs.store(inputs.purchases), inputs.calendar.labelled())
+    return series.global_panel(inputs.stored_purchases, inputs.calendar.labelled())
 
 
 def series_feature_correlations(spark: SparkSession, data: Source) -> DataFrame:

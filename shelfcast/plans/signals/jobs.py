@@ -63,7 +63,7 @@ def signal_screen(spark: SparkSession, data: Source, output_dir: str | None = No
     Reports a summary per signal.
     """
     inputs = Inputs(spark, data)
-    purchases = inputs.store(inputs.purchases)
+    purchases = inputs.stored_purchases
     daily = materialize(facts.daily_demand(purchases, SERIES))
     missed = align_planned(inputs, daily).groupBy(*SERIES).agg(F.sum("missed_quantity").alias("missed"))
     sold = missed.join(daily.select(*SERIES).distinct(), list(SERIES), "left_semi")

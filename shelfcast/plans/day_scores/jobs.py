@@ -27,7 +27,8 @@ def _cases(spark: SparkSession, data: Source) -> DataFrame:
     """The complete score rows whose horizon has passed, with the days that really had orders."""
     inputs = Inputs(spark, data)
     scores = inputs.table("planner_day_scores")
-    judged = scores.where(day_profiles.is_complete() & inputs.calendar.labelled().holds("as_of_date"))
+    passed = F.unix_date("as_of_date") <= inputs.calendar.labelled().last if inputs.calendar.days else F.lit(False)
+    judged = scores.where(passed & day_profiles.is_complete())
     return attach_order_labels(judged, facts.dated_orders(inputs.orders("customer_id", "order_date")))
 
 

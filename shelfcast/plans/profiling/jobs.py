@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators import cleaning, profiling
-from shelfcast.operators.tables import stack, union_all
+from shelfcast.operators.tables import name_table, stack, union_all
 from shelfcast.sources.readers import Source, read_table
 from shelfcast.sources.schemas import ORDER_MONEY
 
@@ -27,7 +27,10 @@ def order_amount_summary(spark: SparkSession, data: Source) -> DataFrame:
     """Describe the distribution of order amounts, discounts and profit, overall and per warehouse."""
     scopes = F.explode(F.array(F.lit("all"), F.col("warehouse_id").cast("string")))
     scoped = _order_money(spark, data, "warehouse_id").withColumn("scope", scopes)
-    return profiling.describe(stack(scoped, ORDER_MONEY, "column_name", ["scope"]), "value", ["column_name", "scope"])
+    # A null value for each column keeps the overall rows in the summary of an empty table.
+    overall = name_table(spark, "column_name", ORDER_MONEY).withColumn("scope", F.lit("all"))
+    values = stack(scoped, ORDER_MONEY, "column_name", ["scope"]).unionByName(overall, allowMissingColumns=True)
+    return profiling.describe(values, "value", ["column_name", "scope"])
 
 
 def order_amount_histogram(spark: SparkSession, data: Source, bins: int = 100) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import floor_at_zero
 from shelfcast.models.rules import trailing_rate_forecast
-from shelfcast.operators import metrics, pairs, series, stock
+from shelfcast.operators import metrics, pairs, profiling, series, stock
 from shelfcast.operators.calendar import Span, distinct_days
 from shelfcast.operators.ranking import with_position
 from shelfcast.plans.inputs import Inputs
@@ -56,6 +56,12 @@ def publish_stock_plan(spark: SparkSession, data: Source, output_dir: str | None
     return ranked.withColumns(stock.forecast_period(latest.last))
 
 
+def prediction_collapse(spark: SparkSession, data: Source) -> DataFrame:
+    """Detect a forecaster that falls back on a few values for many customers and items."""
+    planned = read_table(spark, data, "planner_quantities", "planned_quantity")
+    return profiling.commonest_values(planned, "planned_quantity")
+
+
 def pair_forecast_errors(spark: SparkSession, data: Source) -> DataFrame:
     """Measure the error of past pair forecasts, overall and per warehouse."""
     inputs = Inputs(spark, data)

@@ -25,7 +25,7 @@ def run_sql(folder: Path, statement: str, **tables: pa.Table) -> pa.Table:
                 connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
         for name, table in tables.items():
             connection.register(name, table)
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def defined(folder: Path, name: str) -> pa.Table:

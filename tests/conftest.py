@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from shelfcast.runtime import build_session
+from tests import builders
 
 
 @pytest.fixture(scope="session")
@@ -15,6 +16,7 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn768m -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -26,3 +28,15 @@ def spark():
 def data_root() -> Path:
     """The folder that holds the sample tables at several scales."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory) -> Path:
+    """Small tables with every kind of odd row."""
+    return builders.awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def habits(tmp_path_factory) -> Path:
+    """Orders and lines with patterns that a model should find."""
+    return builders.habitual_trade(tmp_path_factory.mktemp("habits"))

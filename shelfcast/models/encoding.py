@@ -78,16 +78,6 @@ class CategoryCodes:
         return {lookup.key: F.coalesce(f"{lookup.key}_code", F.lit(self.overall)) for lookup in self.lookups}
 
 
-def one_hot(name: str, values: Sequence[int]) -> dict[str, Column]:
-    """A 0/1 input for each listed value of a column."""
-    return {f"{name}_is_{value}": F.expr(f"int({name} = {value})") for value in values}
-
-
-def signed_log(name: str) -> Column:
-    """A long-tailed column on a scale that a linear model can use, keeping its sign."""
-    return F.expr(f"signum({name}) * log1p(abs({name}))")
-
-
 def balanced_weight(label: Column, positive_rate: float) -> Column:
     """Row weights under which both classes count equally: all rows over twice the class's rows."""
     return F.try_divide(F.lit(0.5), F.when(label == 1, positive_rate).otherwise(1 - positive_rate))

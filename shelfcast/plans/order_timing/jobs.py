@@ -42,9 +42,9 @@ def order_profile(
     validation dates, and the accuracy of count and flags on the test dates.
     """
     timing = order_timing(Inputs(spark, data), nested=True)
-    with Strategies.prepare(timing, learners) as strategies:
-        chain = strategies.tuned_budget_chain()
-    today = chain.run(strategies.count_model.score(timing.rows(timing.calendar.tail(), labels=False), COUNT))
+    strategies = Strategies.prepare(timing, learners)
+    chain = strategies.tuned_budget_chain()
+    today = chain.run(strategies.with_count(timing.rows(timing.calendar.tail(), labels=False)))
     kept = [*CUSTOMER_DATE, COUNT, "threshold"]
     tested, profiles = concurrently(
         spark,
@@ -89,8 +89,7 @@ def classifier_chain_profile(
     spark: SparkSession, data: Source, output_dir: str | None = None, learners: Learners = QUICK
 ) -> DataFrame:
     """Decide the test dates' next 14 days one after another, each call feeding the next."""
-    with Strategies.prepare(order_timing(Inputs(spark, data)), learners) as strategies:
-        profiles = strategies.classifier_chain()
+    profiles = Strategies.prepare(order_timing(Inputs(spark, data)), learners).classifier_chain()
     Output(spark, "classifier_chain_profile", output_dir).report(profile_accuracy=leaderboard(profiles))
     days = by_day(profiles, [*CUSTOMER_DATE, "threshold"], label="order_days", probability="day_scores", flagged="predicted_days")
     return days.select(*CUSTOMER_DATE, "future_day", "label", "probability", "threshold", "flagged")
@@ -106,8 +105,7 @@ def day_ranker_profile(
     spark: SparkSession, data: Source, output_dir: str | None = None, learners: Learners = QUICK
 ) -> DataFrame:
     """Learn to rank the next 14 days by chance of an order, and flag as many as the predicted count."""
-    with Strategies.prepare(order_timing(Inputs(spark, data)), learners) as strategies:
-        profiles = strategies.ranker_top_k()
+    profiles = Strategies.prepare(order_timing(Inputs(spark, data)), learners).ranker_top_k()
     return _deliver_top_k(profiles, Output(spark, "day_ranker_profile", output_dir))
 
 
@@ -115,8 +113,7 @@ def independent_day_profile(
     spark: SparkSession, data: Source, output_dir: str | None = None, learners: Learners = QUICK
 ) -> DataFrame:
     """Score each of the next 14 days on its own, and flag as many as the predicted count."""
-    with Strategies.prepare(order_timing(Inputs(spark, data)), learners) as strategies:
-        profiles = strategies.independent_top_k()
+    profiles = Strategies.prepare(order_timing(Inputs(spark, data)), learners).independent_top_k()
     return _deliver_top_k(profiles, Output(spark, "independent_day_profile", output_dir))
 
 
@@ -124,8 +121,7 @@ def day_distribution_profile(
     spark: SparkSession, data: Source, output_dir: str | None = None, learners: Learners = QUICK
 ) -> DataFrame:
     """Learn how orders spread over the next 14 days, and turn the shares into order days in three ways."""
-    with Strategies.prepare(order_timing(Inputs(spark, data)), learners) as strategies:
-        profiles = strategies.distribution()
+    profiles = Strategies.prepare(order_timing(Inputs(spark, data)), learners).distribution()
     flags = {"top_k_flag": "predicted_days", "threshold_flag": "threshold_days", "power_flag": "power_days"}
     decoded = profiles.unpivot(["order_days"], [F.col(days).alias(flag) for flag, days in flags.items()], "flag", "predicted_days")
     Output(spark, "day_distribution_profile", output_dir).report(profile_accuracy=leaderboard(decoded, ["flag"]))
@@ -143,8 +139,7 @@ def profile_strategy_comparison(
 
     All share one count model and one date split. Reports a leaderboard of test metrics.
     """
-    with Strategies.prepare(order_timing(Inputs(spark, data)), learners) as strategies:
-        profiles = strategies.compare()
+    profiles = Strategies.prepare(order_timing(Inputs(spark, data)), learners).compare()
     board = leaderboard(profiles, ["strategy"])
     rounded = {name: F.round(name, LEADERBOARD_DECIMALS) for name, kind in board.dtypes if kind == "double"}
     Output(spark, "profile_strategy_comparison", output_dir).report(leaderboard=board.withColumns(rounded))

@@ -50,9 +50,9 @@ def top_k_flags(scores: Column, k: Column) -> Column:
     return _once(weakest, lambda cut: F.transform(days, lambda day: or_zero((day >= cut).cast("int"))))
 
 
-def day_mask(days: Column, at_least: float | Column = 1, horizon: int = HORIZON) -> Column:
-    """The days whose flag or score reaches ``at_least``, as bits with the first day lowest."""
-    return sum((F.when(days[day] >= at_least, 1 << day).otherwise(0) for day in range(horizon)), F.lit(0))
+def day_mask(flags: str | Column) -> Column:
+    """The flags as the bits of one number, with the first day lowest."""
+    return F.conv(F.reverse(F.array_join(flags, "")), 2, 10).cast("int")
 
 
 def strict_matches(true_mask: Column, predicted_mask: Column) -> Column:

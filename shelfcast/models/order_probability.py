@@ -39,6 +39,8 @@ def fit_rival_classifiers(learners: Learners, examples: Examples) -> dict[str, M
         examples.rows.sparkSession,
         lambda: fit_balanced(learners.order_logistic, examples, inputs, "order_placed"),
         lambda: fit_balanced(learners.order_forest, examples, inputs, "order_placed"),
-        lambda: fit(learners.order_boosted, examples, inputs, label, 2, positive_weight(label, BOOSTED_POSITIVE_WEIGHT)),
+        lambda: fit(
+            learners.order_boosted, examples, inputs, label, 2, positive_weight(label, BOOSTED_POSITIVE_WEIGHT)
+        ),
     )
     return {"logistic": logistic, "forest": forest, "boosted": boosted}

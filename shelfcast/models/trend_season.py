@@ -57,7 +57,9 @@ def _fitted_and_ahead(values: np.ndarray, horizon: int) -> np.ndarray:
     time = np.arange(days + horizon)[:, None]
     bends = np.linspace(0, BEND_RANGE * days, BENDS + 1)
     angles = 2 * np.pi * time * np.arange(1, WEEKLY_HARMONICS + 1) / 7
-    design = np.hstack([np.ones_like(time), (time - bends).clip(min=0) / TREND_UNIT_DAYS, np.sin(angles), np.cos(angles)])
+    design = np.hstack(
+        [np.ones_like(time), (time - bends).clip(min=0) / TREND_UNIT_DAYS, np.sin(angles), np.cos(angles)]
+    )
     penalties = [0.0, SLOPE_PENALTY] + [BEND_PENALTY] * BENDS + [SEASON_PENALTY] * 2 * WEEKLY_HARMONICS
     known = design[:days]
     return (design @ np.linalg.solve(known.T @ known + np.diag(penalties), known.T @ values.T)).T

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import weekday_distance
 from shelfcast.functions.numbers import COMPARED_DECIMALS, cents
+from shelfcast.functions.profiles import flag_count
 from shelfcast.operators.calendar import Span
 from shelfcast.operators.cleaning import fill_missing
+from shelfcast.operators.day_profiles import by_day
 from shelfcast.operators.history import History, as_of_dates, with_running_mode
 from shelfcast.operators.tables import named
 from shelfcast.runtime import spread
@@ -60,7 +62,8 @@ def customer_histories(customer_days: DataFrame) -> DataFrame:
         {"cents": cents("net_order_amount"), "weekday": F.weekday("order_date")}
     )
     events = with_running_mode(events, ["customer_id"], "weekday", "peak")
-    return ORDERS.collect(events, ["customer_id"], states=["net_order_amount", "peak"], counts=["cents"])
+    histories = ORDERS.collect(events, ["customer_id"], states=["net_order_amount", "peak"], counts=["cents"])
+    return ORDERS.flagged(histories)
 
 
 def order_frequency(first_day: int) -> dict[str, Column]:
@@ -99,12 +102,9 @@ def weekly_rhythm() -> dict[str, Column]:
     }
 
 
-def order_labels(horizon: int = HORIZON) -> dict[str, Column]:
+def order_labels() -> dict[str, Column]:
     """A flag for each day of the horizon on which the customer ordered, and their number."""
-    return {
-        "order_days": F.array(*(ORDERS.events(day, day) for day in range(1, horizon + 1))),
-        "target_order_count": ORDERS.events(1, horizon),
-    }
+    return {"order_days": ORDERS.coming_flags(), "target_order_count": ORDERS.events(1, HORIZON)}
 
 
 def customer_panel(
@@ -118,11 +118,11 @@ def customer_panel(
     )
 
 
-def label_panel(histories: DataFrame, dates: Span, horizon: int = HORIZON) -> DataFrame:
+def label_panel(histories: DataFrame, dates: Span) -> DataFrame:
     """`order_labels`, with each flag's share of the count in ``day_shares``."""
-    labelled = as_of_dates(histories, dates).select(*CUSTOMER_DATE, *named(order_labels(horizon)))
-    count = F.greatest("target_order_count", F.lit(1))
-    shares = F.array(*(F.col("order_days")[day] / count for day in range(horizon)))
+    labelled = as_of_dates(histories, dates).select(*CUSTOMER_DATE, *named(order_labels()))
+    share = 1 / F.greatest("target_order_count", F.lit(1))
+    shares = F.array(*(F.get("order_days", day) * share for day in range(HORIZON)))
     return labelled.withColumn("day_shares", shares)
 
 
@@ -131,14 +131,10 @@ def attach_order_labels(rows: DataFrame, dated_orders: DataFrame) -> DataFrame:
     calendars = dated_orders.groupBy("customer_id").agg(
         F.sort_array(F.collect_set(F.unix_date("order_date"))).alias("orders_days")
     )
-    labels = order_labels()
-    joined = spread(rows, "customer_id").join(ORDERS.indexed(calendars), "customer_id", "left")
-    known = ORDERS.first_day.isNotNull()
-    return joined.withColumn("day", F.unix_date("as_of_date")).select(
-        *rows.columns,
-        F.when(known, labels["order_days"]).otherwise(F.lit([0] * HORIZON)).alias("order_days"),
-        F.when(known, labels["target_order_count"]).otherwise(0).alias("target_order_count"),
-    )
+    histories = ORDERS.flagged(ORDERS.indexed(calendars))
+    joined = spread(rows, "customer_id").join(histories.hint("merge"), "customer_id", "left")
+    flags = F.coalesce(ORDERS.coming_flags(), F.array_repeat(F.lit(0), HORIZON))
+    return joined.select(*rows.columns, flags.alias("order_days"), flag_count(flags).alias("target_order_count"))
 
 
 def latest_known(panel: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
@@ -156,18 +152,17 @@ def latest_known(panel: DataFrame, keys: Sequence[str], features: Sequence[str])
     return fill_missing(latest, dict.fromkeys(features, MISSING))
 
 
-def candidate_days(labelled: DataFrame, horizon: int = HORIZON) -> DataFrame:
+def candidate_days(labelled: DataFrame) -> DataFrame:
     """One row for each day of each row's horizon, with `CANDIDATE_FEATURES` and its ``label``."""
-    offset = F.col("offset")
-    weekday = (F.weekday("as_of_date") + offset + 1) % 7
+    future_day = F.col("future_day")
+    weekday = F.weekday(F.date_add("as_of_date", future_day))
     distance = F.coalesce(weekday_distance(weekday, F.col("peak_order_day_till_now")), F.lit(MISSING))
 
-    def wave(function) -> Column:
-        angles = (2 * math.pi * day / horizon for day in range(1, horizon + 1))
-        return F.lit([round(function(angle), COMPARED_DECIMALS) + 0.0 for angle in angles])[offset]
+    def wave(function: Callable[[float], float]) -> Column:
+        angles = (2 * math.pi * day / HORIZON for day in range(1, HORIZON + 1))
+        return F.element_at(F.lit([round(function(angle), COMPARED_DECIMALS) + 0.0 for angle in angles]), future_day)
 
-    values = (offset + 1, weekday, (distance == 0).cast("int"), distance, wave(math.sin), wave(math.cos))
+    values = (future_day, weekday, (distance == 0).cast("int"), distance, wave(math.sin), wave(math.cos))
     kept = [name for name in labelled.columns if name != "order_days"]
-    return labelled.select(*kept, F.posexplode("order_days").alias("offset", "label")).select(
-        *kept, *named(dict(zip(CANDIDATE_FEATURES, values))), "label"
-    )
+    days = by_day(labelled, kept, label="order_days")
+    return days.select(*kept, *named(dict(zip(CANDIDATE_FEATURES, values))), "label")

@@ -21,16 +21,16 @@ from shelfcast.terms import HORIZON
 
 def is_complete(count: str = "expected_orders", scores: str = "day_scores") -> Column:
     """Whether a row has a count and a score for every day of the horizon."""
-    lengths = (F.array_size(scores), F.array_size(F.array_compact(scores)))
-    return F.col(count).isNotNull() & lengths[0].eqNullSafe(HORIZON) & lengths[1].eqNullSafe(HORIZON)
+    # Nulls sort first.
+    has_no_null = F.get(F.sort_array(scores), 0).isNotNull()
+    return F.col(count).isNotNull() & F.array_size(scores).eqNullSafe(HORIZON) & has_no_null
 
 
 def by_day(profiles: DataFrame, keep: Sequence[str], **arrays: str) -> DataFrame:
     """One row per ``future_day``, with that day's element of each array under its keyword."""
-    days = F.arrays_zip(*(F.col(array).alias(name) for name, array in arrays.items()))
-    return profiles.select(*keep, F.posexplode(days).alias("offset", "day")).select(
-        *keep, (F.col("offset") + 1).alias("future_day"), "day.*"
-    )
+    days = profiles.withColumn("future_day", F.explode(F.sequence(F.lit(1), F.lit(HORIZON))))
+    elements = (F.element_at(array, F.col("future_day")).alias(name) for name, array in arrays.items())
+    return days.select(*keep, "future_day", *elements)
 
 
 def tolerant_jaccard(true_mask: Column, predicted_mask: Column, tolerance: int = 1) -> Column:
@@ -44,13 +44,16 @@ def with_overlap(profiles: DataFrame, tolerance: int = 1) -> DataFrame:
     masked = profiles.withColumns(
         {"true_mask": day_mask(F.col("order_days")), "predicted_mask": day_mask(F.col("predicted_days"))}
     )
-    return masked.withColumn("tolerant_jaccard", tolerant_jaccard(F.col("true_mask"), F.col("predicted_mask"), tolerance))
+    return masked.withColumn(
+        "tolerant_jaccard", tolerant_jaccard(F.col("true_mask"), F.col("predicted_mask"), tolerance)
+    )
 
 
 def leaderboard(profiles: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Overlap and flag-level scores of ``predicted_days``, per group."""
     true_mask, predicted_mask = F.col("true_mask"), F.col("predicted_mask")
-    true, predicted, exact = F.bit_count(true_mask), F.bit_count(predicted_mask), strict_matches(true_mask, predicted_mask)
+    true, predicted = F.bit_count(true_mask), F.bit_count(predicted_mask)
+    exact = strict_matches(true_mask, predicted_mask)
     strict = jaccard(exact, true, predicted)
     return (
         with_overlap(profiles)

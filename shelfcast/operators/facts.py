@@ -48,7 +48,7 @@ def unreadable_dates(orders: DataFrame) -> DataFrame:
 def enrich_lines(orders: DataFrame, lines: DataFrame, how: str = "left") -> DataFrame:
     """Every line beside each row of its order; ``has_order`` marks the lines that found one."""
     headers = with_order_dates(orders).withColumn("has_order", F.lit(True))
-    return lines.join(headers, "order_id", how).fillna({"has_order": False})
+    return lines.join(headers.hint("merge"), "order_id", how).fillna({"has_order": False})
 
 
 def customer_days(orders: DataFrame) -> DataFrame:
@@ -78,7 +78,8 @@ def purchase_lines(orders: DataFrame, lines: DataFrame, per_warehouse: bool = Fa
         headers = dated.groupBy(*grain, "warehouse_id").agg(copies)
     else:
         headers = dated.groupBy(*grain).agg(copies, F.max("warehouse_id").alias("warehouse_id"))
-    return lines.where(F.col("item_name").isNotNull()).join(headers, "order_id")
+    # Orders grow with the business, and compress so well that Spark would try to broadcast millions.
+    return lines.where(F.col("item_name").isNotNull()).join(headers.hint("merge"), "order_id")
 
 
 def purchase_days(orders: DataFrame, lines: DataFrame) -> DataFrame:

@@ -3,16 +3,16 @@
 Feature tables have a row for every key and date, ten to twenty times more rows than the facts
 behind them. Sorting those rows and sliding window frames over them is what makes such tables
 slow. Here all windows run on the sparse daily facts instead. Each key then becomes one row of
-arrays (its event days, its state after each, its running totals), and that row is exploded over
-the dates asked for. Every feature is a few array lookups in generated code, whatever the length
-of its window, and the dense rows are never shuffled or sorted.
+arrays (its state and running totals after each event, and an index from date to event), and that
+row is exploded over the dates asked for. Every feature is a lookup or two in generated code,
+whatever the length of its window, and the dense rows are never shuffled or sorted.
 
 A key has at most one event per day, so the calendar bounds every array, however busy the key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.dates import date_of
 from shelfcast.functions.numbers import damped_ratio
 from shelfcast.operators.calendar import Span, by_date, so_far
+from shelfcast.terms import HORIZON
 
 # Relative size below which the spread of a window is only rounding in its sum of squares.
 ROUNDING_NOISE = 2e-15
@@ -60,82 +61,99 @@ class History:
         states: Sequence[str] = (),
         counts: Sequence[str] = (),
         sums: Sequence[str] = (),
+        listed: Sequence[str] = (),
     ) -> DataFrame:
         """Fold ``events``, one row per key and ``order_date``, into one row per key.
 
-        ``states`` are kept as they are, for `latest`, `on` and `values`. The whole numbers in
-        ``counts`` are accumulated for `count_of`, and the doubles in ``sums`` for `sum_of`.
+        ``states`` are kept as they are, for `latest` and `on`, and the ``listed`` ones among them
+        also for `values`. The whole numbers in ``counts`` are accumulated for `count_of`, and the
+        doubles in ``sums`` for `sum_of`.
         """
         totals = [f"{name}_total" for name in (*counts, *sums)] + [f"{name}_lost" for name in sums]
-        entry = F.struct(F.unix_date("order_date").alias("days"), *states, *totals)
-        collected = (
+        event = F.struct(F.unix_date("order_date").alias("day"), *states, *totals)
+        before_any = [f"null as {name}" for name in ("day", *states)] + [f"0 as {name}" for name in totals]
+        arrays = (
             _with_running_totals(events, keys, counts, sums)
             .groupBy(*keys)
-            .agg(F.sort_array(F.collect_list(entry)).alias("events"))
-        )
-        arrays = collected.selectExpr(
-            *keys,
-            *(f"events.{field} as {self.name}_{field}" for field in ("days", *states)),
-            *(f"concat(array(0), events.{field}) as {self.name}_{field}" for field in totals),
+            .agg(F.sort_array(F.collect_list(event)).alias("events"))
+            .selectExpr(
+                *keys,
+                f"events.day as {self.name}_days",
+                f"concat(array(struct({', '.join(before_any)})), events) as {self.name}_states",
+                *(f"events.{state} as {self.name}_{state}" for state in listed),
+            )
         )
         return self.indexed(arrays)
 
     def indexed(self, histories: DataFrame) -> DataFrame:
         """Add, beside the sorted event days, how many events precede each calendar day."""
         days = f"{self.name}_days"
-        runs = f"(day, i) -> array_repeat(i + 1, coalesce(get({days}, i + 1) - day, 1))"
         return histories.selectExpr(
             "*",
-            f"{days}[0] as {self.name}_first",
-            f"concat(array(0), flatten(transform({days}, {runs}))) as {self.name}_index",
+            f"date_from_unix_date({days}[0]) as {self.name}_first",
+            f"element_at({days}, -1) - {days}[0] + 1 as {self.name}_length",
+            f"concat(array(0), {self._runs('array_repeat(i + 1, {gap})')}) as {self.name}_index",
         )
 
+    def flagged(self, histories: DataFrame) -> DataFrame:
+        """Add a 0/1 flag for each calendar day, padded by a horizon on both sides, for `coming_flags`."""
+        padding = f"array_repeat(0, {HORIZON})"
+        flags = self._runs("concat(array(1), array_repeat(0, {gap} - 1))")
+        return histories.selectExpr("*", f"concat({padding}, {flags}, {padding}) as {self.name}_flags")
+
     @property
     def first_day(self) -> Column:
         """The day number of the key's first event, whatever the as-of date."""
-        return F.col(f"{self.name}_first")
+        return F.unix_date(self.column("first"))
 
-    def column(self, state: str) -> Column:
-        """The whole array of a state, oldest first, whatever the as-of date."""
-        return F.col(f"{self.name}_{state}")
+    def column(self, field: str) -> Column:
+        """One of the history's own columns, such as the whole array of a listed state."""
+        return F.col(f"{self.name}_{field}")
 
     def events(self, start: int | None = None, stop: int = -1) -> Column:
         """The number of event days in the window."""
-        return F.expr(f"{self._before(stop + 1)} - {self._before(start)}")
+        return F.expr(_change(self._count_before, start, stop))
 
     def events_after(self, day: Column) -> Column:
         """The number of event days after ``day``, itself an event day, and before the as-of date."""
-        return self.events() - F.col(f"{self.name}_index")[day + 1 - self.first_day]
+        return self.events() - self.column("index")[day + 1 - self.first_day]
+
+    def coming_flags(self) -> Column:
+        """For each day of the horizon, 1 if it has an event and else 0."""
+        start = f"least(greatest({self._age(HORIZON + 2)}, 1), {self.name}_length + {HORIZON + 1})"
+        return F.expr(f"slice({self.name}_flags, {start}, {HORIZON})")
 
     def latest(self, state: str, back: int = 1) -> Column:
         """A state at the ``back``-th latest event before the as-of date, or null."""
-        return F.expr(f"get({self.name}_{state}, {self._before(0)} - {back})")
+        if back == 1:
+            return F.expr(f"{self._state_before(0)}.{state}")
+        return F.expr(f"get({self.name}_states, {self._count_before(0)} - {back - 1}).{state}")
 
-    def days_since(self, state: str = "days", back: int = 1) -> Column:
+    def days_since(self, state: str = "day", back: int = 1) -> Column:
         """The days from a day number kept as a state, by default the event's own, to the as-of date."""
-        return F.col("day") - self.latest(state, back)
+        return F.datediff("as_of_date", date_of(self.latest(state, back)))
 
     def on(self, state: str, offset: int) -> Column:
         """A state on one day, or 0 if the day has no event."""
-        before, through = self._before(offset), self._before(offset + 1)
-        return F.expr(f"if({through} > {before}, {self.name}_{state}[{before}], 0)")
+        then = self._state_before(offset + 1)
+        return F.expr(f"if({then}.day = unix_date(date_add(as_of_date, {offset})), {then}.{state}, 0)")
 
     def values(self, state: str, start: int, stop: int) -> Column:
-        """A state at each event in the window, oldest first."""
+        """A listed state at each event in the window, oldest first."""
         return F.expr(self._values(state, start, stop))
 
     def values_by_day(self, state: str, start: int, stop: int) -> Column:
         """`values` as of every day from the key's first event to its last, as one array."""
-        days = f"sequence({self.name}_first, element_at({self.name}_days, -1))"
-        return F.expr(f"transform({days}, day -> {self._values(state, start, stop)})")
+        dates = f"sequence({self.name}_first, date_add({self.name}_first, {self.name}_length - 1))"
+        return F.expr(f"transform({dates}, as_of_date -> {self._values(state, start, stop)})")
 
     def count_of(self, count: str, start: int | None = None, stop: int = -1) -> Column:
         """The total of one of ``counts`` over the window."""
-        return F.expr(self._change(f"{count}_total", start, stop))
+        return F.expr(self._accrued(f"{count}_total", start, stop))
 
     def sum_of(self, measure: str, start: int | None = None, stop: int = -1) -> Column:
         """The total of one of ``sums`` over the window, 0 if it has no event."""
-        total, lost = (self._change(f"{measure}_{part}", start, stop) for part in ("total", "lost"))
+        total, lost = (self._accrued(f"{measure}_{part}", start, stop) for part in ("total", "lost"))
         return F.expr(f"{total} + {lost}")
 
     def growth(self, measure: str, days: int) -> Column:
@@ -164,20 +182,33 @@ class History:
         varied = (scatter > squares * ROUNDING_NOISE) & (length > 1)
         return F.when(varied, F.sqrt(scatter / (length * (length - 1)))).otherwise(0.0)
 
-    def _before(self, offset: int | None) -> str:
-        """SQL for the number of events before the as-of date plus ``offset``."""
-        if offset is None:
-            return "0"
-        index = f"{self.name}_index"
-        return f"{index}[least(greatest(day - {self.name}_first + {offset}, 0), size({index}) - 1)]"
+    def _age(self, offset: int) -> str:
+        """SQL for the days from the first event to the as-of date plus ``offset``."""
+        return f"datediff(date_add(as_of_date, {offset}), {self.name}_first)"
+
+    def _count_before(self, offset: int) -> str:
+        return f"get({self.name}_index, least(greatest({self._age(offset)}, 0), {self.name}_length))"
 
-    def _change(self, total: str, start: int | None, stop: int) -> str:
-        array = f"{self.name}_{total}"
-        return f"({array}[{self._before(stop + 1)}] - {array}[{self._before(start)}])"
+    def _state_before(self, offset: int) -> str:
+        return f"get({self.name}_states, {self._count_before(offset)})"
+
+    def _accrued(self, total: str, start: int | None, stop: int) -> str:
+        return _change(lambda offset: f"{self._state_before(offset)}.{total}", start, stop)
 
     def _values(self, state: str, start: int, stop: int) -> str:
-        skipped = self._before(start)
-        return f"slice({self.name}_{state}, {skipped} + 1, {self._before(stop + 1)} - {skipped})"
+        count = _change(self._count_before, start, stop)
+        return f"slice({self.name}_{state}, {self._count_before(start)} + 1, {count})"
+
+    def _runs(self, run: str) -> str:
+        """SQL that chains one array per event ``i``, where ``{gap}`` is the days until the next."""
+        gap = f"coalesce(get({self.name}_days, i + 1) - day, 1)"
+        return f"flatten(transform({self.name}_days, (day, i) -> {run.format(gap=gap)}))"
+
+
+def _change(total_before: Callable[[int], str], start: int | None, stop: int) -> str:
+    """SQL for how much a running total grows over a window."""
+    through = total_before(stop + 1)
+    return through if start is None else f"({through} - {total_before(start)})"
 
 
 def _with_running_totals(

@@ -42,7 +42,9 @@ VISITS = History("visits")
 
 def label_histories(purchases: DataFrame) -> DataFrame:
     """One row per pair, with just enough to read its labels."""
-    return BOUGHT.collect(spread(purchases, *PAIR), PAIR, states=["warehouse_id"], sums=["quantity"])
+    return BOUGHT.collect(
+        spread(purchases, *PAIR), PAIR, states=["warehouse_id"], sums=["quantity"], listed=["warehouse_id"]
+    )
 
 
 def pair_histories(purchases: DataFrame) -> DataFrame:
@@ -61,6 +63,7 @@ def pair_histories(purchases: DataFrame) -> DataFrame:
         keys,
         states=["quantity", "largest", "warehouse_id", "usual_warehouse"],
         sums=["quantity"],
+        listed=["warehouse_id"],
     )
     visits = laned.groupBy("customer_id").agg(
         F.sort_array(F.collect_set(F.unix_date("order_date"))).alias("visits_days"),
@@ -91,7 +94,7 @@ def trailing_quantities() -> dict[str, Column]:
 
 def cadence() -> dict[str, Column]:
     """Signs that a pair has lapsed: its usual gap, how overdue it is, and visits without the item."""
-    last_day = BOUGHT.latest("days")
+    last_day = BOUGHT.latest("day")
     gap = F.try_divide(last_day - BOUGHT.first_day, BOUGHT.events() - 1)
     return {
         "avg_days_between_item_orders": gap,
@@ -156,7 +159,10 @@ def demand_by_novelty(histories: DataFrame, dates: Span) -> DataFrame:
     )
     groups = {"known": F.col("known"), "new": ~F.col("known")}
     daily = buying.groupBy("as_of_date").agg(
-        *(or_zero(F.sum(F.when(member, F.col("quantity")))).alias(f"{name}_quantity") for name, member in groups.items()),
+        *(
+            or_zero(F.sum(F.when(member, F.col("quantity")))).alias(f"{name}_quantity")
+            for name, member in groups.items()
+        ),
         *(F.count_if(member).alias(f"{name}_pairs") for name, member in groups.items()),
     )
     quantity = F.col("known_quantity") + F.col("new_quantity")

@@ -124,6 +124,7 @@ def demand_histories(daily: DataFrame, keys: Sequence[str] = SERIES, history: Hi
         states=["quantity", "last_demand"],
         counts=["demand", *further],
         sums=["quantity", "quantity_squared"],
+        listed=["quantity", "last_demand"],
     )
     return histories.withColumn(f"{history.name}_first_demand", F.array_min(history.column("last_demand")))
 

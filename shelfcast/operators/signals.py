@@ -120,10 +120,9 @@ def warehouse_lead_matrix(series: DataFrame, min_days: int = MIN_ACTIVE_DAYS) ->
 
 def screen_signals(series: DataFrame, purchases: DataFrame, span: Span) -> DataFrame:
     """For each series, the lead of five smoothed wider signals over its own daily demand."""
-    reach = timelines(
-        item_adoption(purchases), ["item_name"], span, customers="unique_customers", active_warehouses="active_warehouses"
-    )
-    signals = [F.col(name).alias(f"{name}_7d") for name in (*SCOPES[1:], "customers", "active_warehouses")]
+    counts = {"customers": "unique_customers", "active_warehouses": "active_warehouses"}
+    reach = timelines(item_adoption(purchases), ["item_name"], span, **counts)
+    signals = [F.col(name).alias(f"{name}_7d") for name in ("other", "item", "warehouse", *counts)]
     return (
         series.join(reach, "item_name")
         .unpivot([*SERIES, "local"], signals, "signal", "daily")
@@ -141,7 +140,10 @@ def lead_summary(leads: DataFrame, by: Sequence[str]) -> DataFrame:
         F.avg(corr).alias("mean_best_corr"),
         share_where(lag > 0).alias("share_leading"),
         share_where(F.coalesce(corr > STRONG_CORRELATIONS["050"], F.lit(False))).alias("share_above_050"),
-        *(F.count_if((lag > 0) & (corr > level)).alias(f"leading_above_{name}") for name, level in STRONG_CORRELATIONS.items()),
+        *(
+            F.count_if((lag > 0) & (corr > level)).alias(f"leading_above_{name}")
+            for name, level in STRONG_CORRELATIONS.items()
+        ),
     )
     measures = ["best_lag_days", "best_corr"]
     medians = (

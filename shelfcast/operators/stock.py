@@ -153,9 +153,13 @@ def scorecard(decomposed: DataFrame) -> DataFrame:
 def worst_offenders(scores: DataFrame, n: int = 20) -> DataFrame:
     """The series and items of a `scorecard` with the most missed demand and the most excess."""
     measures = F.create_map(F.lit("missed"), "missed_quantity", F.lit("excess"), "excess_quantity")
-    candidates = scores.where(F.col("level") != "warehouse").select("*", F.explode(measures).alias("measure", "quantity"))
+    candidates = scores.where(F.col("level") != "warehouse").select(
+        "*", F.explode(measures).alias("measure", "quantity")
+    )
     ranked = top_rows(candidates, [F.desc("quantity"), *SERIES], n, "offender_rank", ["level", "measure"])
-    return ranked.select("level", "measure", "offender_rank", *SERIES, "quantity", "actual_quantity", "predicted_quantity")
+    return ranked.select(
+        "level", "measure", "offender_rank", *SERIES, "quantity", "actual_quantity", "predicted_quantity"
+    )
 
 
 def bucket_scorecard(decomposed: DataFrame) -> DataFrame:

@@ -59,7 +59,9 @@ def _cutoff_scores(profiles: DataFrame, scores: str, cutoffs: Sequence[float], b
         overlaps.select("*", F.posexplode(F.lit(list(cutoffs))).alias("position", "cutoff"))
         .withColumn("flagged", flagged)
         .groupBy(*by, "position")
-        .agg(F.avg(F.col("overlaps")[F.col("flagged")]).alias("tolerant_jaccard"), F.sum("flagged").alias("flagged_days"))
+        .agg(
+            F.avg(F.col("overlaps")[F.col("flagged")]).alias("tolerant_jaccard"), F.sum("flagged").alias("flagged_days")
+        )
     )
 
 

@@ -47,16 +47,22 @@ def top_k_order_days(spark: SparkSession, data: Source, output_dir: str | None =
     Writes each model's latest run under ``calendars/`` and reports the incomplete rows.
     """
     scores = read_table(spark, data, "planner_day_scores")
-    calendars = _decode(scores.where(day_profiles.is_complete())).select(*CUSTOMER_DATE, *MODEL, "order_count", "predicted_days")
+    calendars = _decode(scores.where(day_profiles.is_complete())).select(
+        *CUSTOMER_DATE, *MODEL, "order_count", "predicted_days"
+    )
     output = Output(spark, "top_k_order_days", output_dir)
 
     def write_run(model: str, day: int) -> None:
         run = calendars.where((F.col("model_name") == model) & Span(day, day).holds("as_of_date"))
         output.calendar_csv(f"calendars/model-{quote(model, safe='')}", run, day)
 
-    incomplete = scores.where(~day_profiles.is_complete()).groupBy(*MODEL, "as_of_date").agg(F.count("*").alias("row_count"))
+    incomplete = scores.where(~day_profiles.is_complete()).groupBy(*MODEL, "as_of_date").agg(
+        F.count("*").alias("row_count")
+    )
     latest_runs = calendars.groupBy(*MODEL).agg(F.unix_date(F.max("as_of_date"))).collect()
-    concurrently(spark, lambda: output.report(incomplete_rows=incomplete), *(partial(write_run, *run) for run in latest_runs))
+    concurrently(
+        spark, lambda: output.report(incomplete_rows=incomplete), *(partial(write_run, *run) for run in latest_runs)
+    )
     return calendars
 
 

@@ -158,7 +158,9 @@ def pair_purchase_probability(
     rows = demand.fit_purchase(learners.pair_purchase).score(demand.rows(demand.split.held_out), "probability")
     scored = materialize(rows.select(*PAIR_DATE, demand.split.part().alias("part"), PURCHASE, "probability"))
     threshold = demand.purchase_threshold(scored)
-    calls = scored.withColumns({"threshold": F.lit(threshold), "flagged": (F.col("probability") >= threshold).cast("int")})
+    calls = scored.withColumns(
+        {"threshold": F.lit(threshold), "flagged": (F.col("probability") >= threshold).cast("int")}
+    )
     confusion = metrics.confusion_matrix(calls, F.col(PURCHASE), F.col("flagged"), ["part"])
     Output(spark, "pair_purchase_probability", output_dir).report(
         confusion_matrix=confusion,
@@ -178,12 +180,19 @@ def two_stage_quantity(
         lambda: demand.fit_purchase(learners.pair_purchase),
         lambda: demand.fit_quantity_if_bought(learners.pair_quantity),
     )
-    rows = forecast_quantity(amount, buys.score(demand.rows(demand.split.held_out), "probability"), "quantity_if_bought")
+    rows = forecast_quantity(
+        amount, buys.score(demand.rows(demand.split.held_out), "probability"), "quantity_if_bought"
+    )
     scored = materialize(rows.select(*PAIR_DATE, QUANTITY, PURCHASE, "probability", "quantity_if_bought"))
     threshold = demand.purchase_threshold(scored)
     gated = F.when(F.col("probability") >= threshold, F.col("quantity_if_bought")).otherwise(0.0)
     forecast = scored.select(
-        *PAIR_DATE, QUANTITY, "probability", F.lit(threshold).alias("threshold"), "quantity_if_bought", gated.alias("predicted_quantity")
+        *PAIR_DATE,
+        QUANTITY,
+        "probability",
+        F.lit(threshold).alias("threshold"),
+        "quantity_if_bought",
+        gated.alias("predicted_quantity"),
     )
     Output(spark, "two_stage_quantity", output_dir).report(forecast_errors=_errors_by_part(forecast, demand.split))
     return forecast.where(demand.split.test.holds("as_of_date"))
@@ -210,7 +219,9 @@ def run_rate_inventory_plan(
     scored = model.score(panel, "log_rate")
     latest = scored.where(F.col("order_date") == F.col("last_date"))
     forecast = materialize(latest.select(*ROUTE, run_rate_quantity("log_rate").alias("predicted_quantity")))
-    plan = stock.stock_plan(forecast, minimum=0).select(*SERIES, F.col("pair_count").alias("series_count"), "predicted_quantity")
+    plan = stock.stock_plan(forecast, minimum=0).select(
+        *SERIES, F.col("pair_count").alias("series_count"), "predicted_quantity"
+    )
 
     output = Output(spark, "run_rate_inventory_plan", output_dir)
     concurrently(
@@ -249,14 +260,20 @@ def trend_seasonal_forecast(spark: SparkSession, data: Source, output_dir: str |
 
 
 def shapley_attributions(
-    spark: SparkSession, data: Source, output_dir: str | None = None, learners: Learners = QUICK, sample_size: int = 10_000
+    spark: SparkSession,
+    data: Source,
+    output_dir: str | None = None,
+    learners: Learners = QUICK,
+    sample_size: int = 10_000,
 ) -> DataFrame:
     """Explain a sample of pair demand predictions feature by feature, and rank the features by effect."""
     demand = _pair_demand(Inputs(spark, data))
     model, sample = concurrently(
         spark,
         lambda: demand.fit_quantity(learners.pair_quantity),
-        lambda: materialize(spread(sample_rows(demand.rows(demand.split.test, labels=False), PAIR_DATE, sample_size), *PAIR_DATE)),
+        lambda: materialize(
+            spread(sample_rows(demand.rows(demand.split.test, labels=False), PAIR_DATE, sample_size), *PAIR_DATE)
+        ),
     )
     attributions = materialize(explain.shapley_values(model, sample, PAIR_DATE))
     Output(spark, "shapley_attributions", output_dir).report(feature_ranking=explain.rank_attributions(attributions))

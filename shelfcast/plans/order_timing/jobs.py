@@ -25,7 +25,9 @@ LEADERBOARD_DECIMALS = 4
 def order_timing(inputs: Inputs, nested: bool = False) -> OrderTiming:
     """Store the customer histories and split their dates; raises if there are too few."""
     histories = inputs.store(customer_histories(inputs.customer_days))
-    return OrderTiming(histories, inputs.calendar, DateSplit.for_fitting(inputs.calendar.labelled().days, nested=nested))
+    return OrderTiming(
+        histories, inputs.calendar, DateSplit.for_fitting(inputs.calendar.labelled().days, nested=nested)
+    )
 
 
 def _count_accuracy(test: DataFrame) -> DataFrame:
@@ -91,13 +93,17 @@ def classifier_chain_profile(
     """Decide the test dates' next 14 days one after another, each call feeding the next."""
     profiles = Strategies.prepare(order_timing(Inputs(spark, data)), learners).classifier_chain()
     Output(spark, "classifier_chain_profile", output_dir).report(profile_accuracy=leaderboard(profiles))
-    days = by_day(profiles, [*CUSTOMER_DATE, "threshold"], label="order_days", probability="day_scores", flagged="predicted_days")
+    days = by_day(
+        profiles, [*CUSTOMER_DATE, "threshold"], label="order_days", probability="day_scores", flagged="predicted_days"
+    )
     return days.select(*CUSTOMER_DATE, "future_day", "label", "probability", "threshold", "flagged")
 
 
 def _deliver_top_k(profiles: DataFrame, output: Output) -> DataFrame:
     output.report(ranking_quality=ranking_quality(profiles, "day_scores"), profile_accuracy=leaderboard(profiles))
-    days = by_day(profiles, [*CUSTOMER_DATE, "order_count"], label="order_days", score="day_scores", flagged="predicted_days")
+    days = by_day(
+        profiles, [*CUSTOMER_DATE, "order_count"], label="order_days", score="day_scores", flagged="predicted_days"
+    )
     return days.select(*CUSTOMER_DATE, "future_day", "label", "score", "order_count", "flagged")
 
 
@@ -123,12 +129,13 @@ def day_distribution_profile(
     """Learn how orders spread over the next 14 days, and turn the shares into order days in three ways."""
     profiles = Strategies.prepare(order_timing(Inputs(spark, data)), learners).distribution()
     flags = {"top_k_flag": "predicted_days", "threshold_flag": "threshold_days", "power_flag": "power_days"}
-    decoded = profiles.unpivot(["order_days"], [F.col(days).alias(flag) for flag, days in flags.items()], "flag", "predicted_days")
+    decoded = profiles.unpivot(
+        ["order_days"], [F.col(days).alias(flag) for flag, days in flags.items()], "flag", "predicted_days"
+    )
     Output(spark, "day_distribution_profile", output_dir).report(profile_accuracy=leaderboard(decoded, ["flag"]))
     settings = ["threshold", "alpha", "power_threshold"]
-    days = by_day(
-        profiles, [*CUSTOMER_DATE, COUNT, *settings], label="order_days", share="day_scores", expectation="expectations", **flags
-    )
+    arrays = {"label": "order_days", "share": "day_scores", "expectation": "expectations"} | flags
+    days = by_day(profiles, [*CUSTOMER_DATE, COUNT, *settings], **arrays)
     return days.select(*CUSTOMER_DATE, "future_day", "label", COUNT, "share", "expectation", *settings, *flags)
 
 

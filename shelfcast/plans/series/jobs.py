@@ -14,7 +14,7 @@ from shelfcast.plans.inputs import Inputs
 from shelfcast.runtime import materialize
 from shelfcast.sources.readers import Source
 from shelfcast.sources.sinks import Output
-from shelfcast.terms import PAIR, SERIES
+from shelfcast.terms import SERIES
 
 WAREHOUSES = (1, 2, 3, 4, 5, 6)
 SHORT_HISTORY_DAYS = (30, 60)
@@ -58,8 +58,11 @@ def top_series_extract(
     """
     purchases = materialize(Inputs(spark, data).purchases)
     totals = purchases.groupBy(*SERIES).agg(F.sum("quantity").alias("series_quantity"))
-    picked = tied_for_largest(materialize(totals), "series_quantity") if chosen is None else totals.join(chosen, list(SERIES), "left_semi")
-    extract = materialize(purchases.join(picked, list(SERIES)).select(*PAIR, "order_date", "warehouse_id", "quantity", "series_quantity"))
+    if chosen is None:
+        picked = tied_for_largest(materialize(totals), "series_quantity")
+    else:
+        picked = totals.join(chosen, list(SERIES), "left_semi")
+    extract = materialize(purchases.join(picked, list(SERIES)).select(*purchases.columns, "series_quantity"))
     Output(spark, "top_series_extract", output_dir).csv("extract", extract)
     return extract
 

@@ -44,7 +44,9 @@ def publish_stock_plan(spark: SparkSession, data: Source, output_dir: str | None
     """
     planned = read_table(spark, data, "planner_quantities")
     latest = Span.of(planned, "as_of_date").tail()
-    forecast = planned.where(latest.holds("as_of_date")).withColumn("predicted_quantity", floor_at_zero("planned_quantity"))
+    forecast = planned.where(latest.holds("as_of_date")).withColumn(
+        "predicted_quantity", floor_at_zero("planned_quantity")
+    )
     plan = materialize(stock.stock_plan(forecast))
     output = Output(spark, "publish_stock_plan", output_dir)
     ranked, *_ = concurrently(

@@ -67,7 +67,9 @@ class CustomerStateFlow:
         """Start or resume the flow with the arguments of ``DataStreamWriter.trigger``."""
         writer = orders.select(*ORDER_DAY).writeStream.foreachBatch(self.apply_batch)
         with stream_settings(self.spark):
-            return [writer.option("checkpointLocation", f"{self.folder}/checkpoints/customers").trigger(**trigger).start()]
+            return [
+                writer.option("checkpointLocation", f"{self.folder}/checkpoints/customers").trigger(**trigger).start()
+            ]
 
     def apply_batch(self, orders: DataFrame, batch: int) -> None:
         """Fold one micro-batch into the table. A batch that is stored already is not added again."""

@@ -29,7 +29,8 @@ def test_only_real_day_month_year_dates_are_readable(spark):
 
 
 def test_counts_round_half_even_within_the_horizon(spark):
-    assert evaluate(spark, numbers.order_count, "double", [-0.4, 2.5, 3.5, 15.2, 1e300, None]) == [0, 2, 4, 14, 14, None]
+    found = evaluate(spark, numbers.order_count, "double", [-0.4, 2.5, 3.5, 15.2, 1e300, None])
+    assert found == [0, 2, 4, 14, 14, None]
 
 
 def test_demand_buckets_include_their_upper_bound(spark):
@@ -66,7 +67,9 @@ def test_tolerant_jaccard_matches_brute_force(spark, tolerance):
         density = draw.choice([0, 0.1, 0.3, 0.6, 0.9])
         return [int(draw.random() < density) for _ in range(14)]
 
-    cases = spark.createDataFrame([(flags(), flags()) for _ in range(3000)], "order_days array<int>, predicted_days array<int>")
+    cases = spark.createDataFrame(
+        [(flags(), flags()) for _ in range(3000)], "order_days array<int>, predicted_days array<int>"
+    )
     for row in with_overlap(cases, tolerance).collect():
         assert row.tolerant_jaccard == brute_force.tolerant_jaccard(row.order_days, row.predicted_days, tolerance)
 
@@ -85,7 +88,8 @@ def test_a_profile_of_zeros_normalizes_to_zeros(spark):
 
 def test_correlation_with_a_constant_is_null(spark):
     rows = spark.range(1000, numPartitions=7).withColumn("flat", F.lit(0.1))
-    assert rows.agg(correlation(F.col("id"), F.col("flat")), correlation(F.col("id"), -F.col("id"))).first() == (None, -1)
+    with_flat, with_opposite = (correlation(F.col("id"), other) for other in (F.col("flat"), -F.col("id")))
+    assert rows.agg(with_flat, with_opposite).first() == (None, -1)
 
 
 def test_lagged_correlations_match_numpy(spark):

@@ -76,7 +76,9 @@ def test_a_sample_depends_on_the_seed_but_not_on_row_order(spark):
 
 def test_small_needs_add_up_before_they_are_rounded(spark):
     rows = [(customer, "A", 1, 0.3) for customer in range(4)] + [(0, "B", 1, 0.99)]
-    forecast = spark.createDataFrame(rows, "customer_id long, item_name string, warehouse_id long, predicted_quantity double")
+    forecast = spark.createDataFrame(
+        rows, "customer_id long, item_name string, warehouse_id long, predicted_quantity double"
+    )
     assert stock.stock_plan(forecast).collect() == [(1, "A", 1.2, 4, 0)]
     assert stock.listed_pairs(forecast).isEmpty()
 
@@ -107,7 +109,9 @@ def test_sketched_quartiles_are_close_and_the_counts_exact(spark, data_root, awk
             assert quartile in values
             assert (values < quartile).sum() + 1 - slack <= share * len(values) <= (values <= quartile).sum() + slack
         assert row.value_count == len(values)
-        assert (row.below_count, row.above_count) == ((values < row.lower_fence).sum(), (values > row.upper_fence).sum())
+        assert (row.below_count, row.above_count) == (
+            (values < row.lower_fence).sum(), (values > row.upper_fence).sum()
+        )
 
 
 @pytest.mark.parametrize("tables", ["crowded", "awkward"])

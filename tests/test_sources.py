@@ -23,7 +23,9 @@ PERIOD = "predicted_qty_2025-01-02_to_2025-01-15"
 @pytest.fixture
 def csv_inputs(tmp_path):
     """Two exports with only the columns that demand jobs need, in an order of their own."""
-    orders = csv_lines(["warehouse_id", "order_date", "note", "order_id", "customer_id"], [order(1, -1, 7), order(2, 0, 7)])
+    orders = csv_lines(
+        ["warehouse_id", "order_date", "note", "order_id", "customer_id"], [order(1, -1, 7), order(2, 0, 7)]
+    )
     lines = csv_lines(["quantity", "item_name", "order_id"], [line(1, ODD_NAMES[4], 30.0), line(2, None, 1.0)])
     paths = {"order_headers": tmp_path / "orders.csv", "order_lines": tmp_path / "items.csv"}
     for path, text in zip(paths.values(), (orders, lines)):

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.ml import Estimator, Transformer
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, LogisticRegressionModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
@@ -90,7 +90,7 @@ class Learners:
     """
 
     order_count: Learner = Forest(trees=8, depth=6)
-    order_day: Learner = Linear()
+    order_day: Learner = Linear(iterations=12)
     day_ranker: Learner = Forest(trees=4, depth=6)
     day_distribution: Linear = Linear()
     next_day: Learner = Forest(trees=8, depth=6)
@@ -147,6 +147,10 @@ class Examples:
     def with_columns(self, columns: dict[str, Column]) -> Examples:
         return replace(self, rows=self.rows.withColumns(columns))
 
+    def shared_by(self, fits: int) -> Examples:
+        """The same rows for several fits that run side by side, and so need fewer tasks each."""
+        return replace(self, tasks=math.ceil(self.tasks / fits))
+
     def training_means(self, *values: Column) -> list[float]:
         """The mean of each value over the training rows, 0 if there are none."""
         return [mean or 0.0 for mean in self.training.agg(*map(F.avg, values)).first()]
@@ -164,6 +168,8 @@ class Model:
         """Add the prediction, the positive class's probability, or an array with one per class."""
         if self.fitted is None:
             return rows.withColumn(name, F.lit([1 / self.classes] * self.classes if self.classes > 2 else 0.0))
+        if self.classes == 2 and isinstance(self.fitted, LogisticRegressionModel):
+            return rows.withColumn(name, _logistic_probability(self.fitted, input_array(self.inputs)))
         output = vector_to_array(F.col("model_output")) if self.classes else F.col("model_output")
         scored = self.fitted.transform(rows.withColumn("features", array_to_vector(input_array(self.inputs))))
         return scored.select(*rows.columns, (output[1] if self.classes == 2 else output).alias(name))
@@ -174,6 +180,13 @@ class Model:
         return dict(zip(self.inputs, shares))
 
 
+def _logistic_probability(fitted: LogisticRegressionModel, inputs: Column) -> Column:
+    """What ``transform`` gives, as one expression. Chains apply 14 models in a row, at three UDFs each."""
+    weights = F.expr(f"array({', '.join(f'{weight}d' for weight in fitted.coefficients.toArray())})")
+    terms = F.zip_with(inputs, weights, lambda value, weight: value * weight)
+    return 1 / (1 + F.exp(-F.aggregate(terms, F.lit(fitted.intercept), lambda total, term: total + term)))
+
+
 def plain_inputs(*names: str) -> dict[str, Column]:
     """Columns as model inputs, unchanged."""
     return {name: F.col(name) for name in names}

@@ -60,6 +60,10 @@ class Span:
         """Whether the date column lies within the span."""
         return F.col(date).between(date_of(self.first), date_of(self.last))
 
+    def rows_of(self, panel: DataFrame) -> DataFrame:
+        """The rows whose ``as_of_date`` lies within the span."""
+        return panel.where(self.holds("as_of_date"))
+
 
 def distinct_days(rows: DataFrame, date: str = "as_of_date") -> list[int]:
     """The day numbers that occur in ``rows``, ascending. The calendar bounds their number."""

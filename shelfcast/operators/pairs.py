@@ -141,7 +141,7 @@ def pair_panel(histories: DataFrame, dates: Span, features: bool = True, labels:
 def attach_demand_labels(rows: DataFrame, histories: DataFrame, labelled: Span) -> DataFrame:
     """Those rows of a pair and as-of date that have `demand_labels`, with the labels added."""
     return (
-        rows.where(labelled.holds("as_of_date"))
+        labelled.rows_of(rows)
         .join(histories, list(PAIR))
         .withColumn("day", F.unix_date("as_of_date"))
         .where(F.col("day") > BOUGHT.first_day)

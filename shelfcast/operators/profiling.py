@@ -7,50 +7,58 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.aggregates import correlation, share_where
-from shelfcast.functions.numbers import or_zero
+from shelfcast.functions.aggregates import correlation, share_where, varies
+from shelfcast.functions.numbers import or_zero, share_of
 from shelfcast.operators.ranking import top_rows, with_running_totals
-from shelfcast.operators.tables import name_table, stack, union_all
+from shelfcast.operators.tables import literal_table, name_table, named, union_all
 from shelfcast.runtime import materialize
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 
-def exact_quantiles(
-    rows: DataFrame, value: str, quantiles: Mapping[str, float], by: Sequence[str] = ()
-) -> DataFrame:
-    """Linearly interpolated quantiles of the non-null values, one row per group.
+def _ranked_values(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    """Each distinct value with its ``copies``, and running totals of those and of their ``mass``.
 
-    Spark's ``percentile`` gathers every distinct value of a group in one task. This counts the
-    values, ranks them across the cluster, and picks those next to each wanted position.
+    Null has no copies, but keeps a group without values in sight.
     """
-    counts = rows.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count("*").alias("copies"))
-    ranked = with_running_totals(counts, [value], ["copies"], by)
+    counts = rows.groupBy(*by, value).agg(F.count(value).alias("copies"), F.sum(value).alias("mass"))
+    return with_running_totals(counts, [value], ["copies", "mass"], by)
 
-    def value_at(position: Column) -> Column:
-        return F.min(F.when(F.col("copies_so_far") > position, F.col(value)))
 
-    def quantile(fraction: float) -> Column:
-        position = (F.col("copies_overall") - 1) * fraction
-        below, above = value_at(F.floor(position)), value_at(F.ceil(position))
-        return below + (above - below) * F.max(position - F.floor(position))
+def _quantile(value: str, fraction: float) -> Column:
+    """An aggregate over `_ranked_values` that picks the values next to a position and interpolates."""
+    position = (F.col("copies_overall") - 1) * fraction
+    below, above = (
+        F.min(F.when(F.col("copies_so_far") > nearest(position), F.col(value))) for nearest in (F.floor, F.ceil)
+    )
+    return below + (above - below) * F.max(position - F.floor(position))
 
-    return ranked.groupBy(*by).agg(*(quantile(part).alias(name) for name, part in quantiles.items()))
 
+def exact_quantiles(rows: DataFrame, value: str, quantiles: Mapping[str, float], by: Sequence[str] = ()) -> DataFrame:
+    """Linearly interpolated quantiles of the non-null values, one row per group.
 
-def describe(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
-    """Count, mean, sample deviation, extremes, exact quartiles and share of zeros per group."""
-    moments = rows.groupBy(*by).agg(
-        F.count(value).alias("value_count"),
-        F.avg(value).alias("mean"),
-        F.stddev_samp(value).alias("std"),
-        F.min(value).alias("minimum"),
-        F.max(value).alias("maximum"),
-        share_where(F.col(value) == 0).alias("zero_share"),
-    )
-    return moments.join(exact_quantiles(rows, value, QUARTILES, by), list(by), "left").select(
-        *by, "value_count", "mean", "std", "minimum", *QUARTILES, "maximum", "zero_share"
-    )
+    Spark's ``percentile`` gathers every distinct value of a group in one task. This counts the
+    values and ranks them across the cluster.
+    """
+    picks = {name: _quantile(value, fraction) for name, fraction in quantiles.items()}
+    return _ranked_values(rows, value, by).groupBy(*by).agg(*named(picks))
+
+
+def describe(rows: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
+    """Count, mean, sample deviation, extremes, exact quartiles and share of zeros, in one pass over ``rows``."""
+    copies, count = F.col("copies"), or_zero(F.sum("copies"))
+    mean = F.try_divide("mass_overall", "copies_overall")
+    scatter = F.when(varies(value), F.sum(copies * F.pow(F.col(value) - mean, 2))).otherwise(0.0)
+    summary = {
+        "value_count": count,
+        "mean": F.max(mean),
+        "std": F.sqrt(share_of(scatter, count - 1)),
+        "minimum": F.min(value),
+        **{name: _quantile(value, fraction) for name, fraction in QUARTILES.items()},
+        "maximum": F.max(value),
+        "zero_share": share_of(F.sum(F.when(F.col(value) == 0, copies).otherwise(0)), count),
+    }
+    return _ranked_values(rows, value, by).groupBy(*by).agg(*named(summary))
 
 
 def histogram(rows: DataFrame, columns: Sequence[str], bins: int = 100) -> DataFrame:
@@ -132,12 +140,10 @@ def feature_summary(
     rows: DataFrame, features: Sequence[str], keep: Sequence[str], **measures: Column
 ) -> DataFrame:
     """One row per feature, also for an empty table, with aggregates over ``value`` and ``keep``."""
-    summary = (
-        stack(rows, features, "feature", keep)
-        .groupBy("feature")
-        .agg(*(measure.alias(name) for name, measure in measures.items()))
-    )
-    return name_table(rows.sparkSession, "feature", features).join(summary, "feature", "left")
+    values = F.posexplode(F.array(*features).cast("array<double>")).alias("position", "value")
+    summary = rows.select(*keep, values).groupBy("position").agg(*named(measures))
+    names = literal_table(rows.sparkSession, ["position", "feature"], enumerate(features))
+    return names.join(summary, "position", "left").drop("position")
 
 
 def rank_by_correlation(rows: DataFrame, features: Sequence[str], target: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,6 +13,8 @@ from shelfcast.terms import SEED
 
 Ordering = Sequence[str | Column]
 
+LARGE_SAMPLE = 100
+
 
 def with_running_totals(
     rows: DataFrame, order: Ordering, measures: Sequence[str], by: Sequence[str] = ()
@@ -77,12 +80,22 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     return latest.select(*(name if name in keys else f"latest.{name}" for name in rows.columns))
 
 
-def row_hash(keys: Sequence[str], seed: int = SEED) -> Column:
-    """A random-looking 64-bit number that depends only on a row's keys and the seed."""
-    return F.xxhash64(F.lit(seed), *keys)
+def row_draw(keys: Sequence[str], seed: int = SEED) -> Column:
+    """A number spread evenly over [0, 1) that depends only on a row's keys and the seed.
+
+    Unlike ``rand``, it is the same in any row order, and when a lost task is run again.
+    """
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 11) / float(1 << 53)
 
 
 def sample_rows(rows: DataFrame, keys: Sequence[str], n: int, seed: int = SEED) -> DataFrame:
-    """``n`` rows drawn evenly without replacement, the same in any row order or partitioning."""
-    drawn = rows.withColumn("draw", row_hash(keys, seed)).orderBy("draw", *keys).limit(n)
-    return drawn.drop("draw")
+    """``n`` rows drawn evenly without replacement: those with the lowest `row_draw`."""
+    drawn = rows.withColumn("draw", row_draw(keys, seed))
+    if n > LARGE_SAMPLE:
+        # Every task would offer its own lowest n. Counting first shows how low a draw must be.
+        magnitude = F.ceil(F.log2(F.greatest("draw", F.lit(2.0**-53))))
+        counts = sorted(drawn.groupBy(magnitude).count().collect())
+        reached = itertools.accumulate(count for _, count in counts)
+        enough = next((power for (power, _), total in zip(counts, reached) if total >= n), 0)
+        drawn = drawn.where(magnitude <= enough)
+    return drawn.orderBy("draw", *keys).limit(n).drop("draw")

@@ -66,7 +66,7 @@ def price_demand_panel(routes: DataFrame, include_current: bool = True) -> DataF
         rolling(F.sum("price")) / WEEK,
         rolling(F.sum("discount_cents")) / 100,
         rolling(F.var_samp("quantity")),
-        F.round(rolling(F.skewness("quantity")) * unbiased, COMPARED_DECIMALS),
+        F.rint(rolling(F.skewness("quantity")) * unbiased * 10**COMPARED_DECIMALS) / 10**COMPARED_DECIMALS + 0.0,
         *(F.lag("quantity", n, 0.0).over(order) for n in LAG_DAYS),
         *calendar_features("order_date").values(),
         trend,

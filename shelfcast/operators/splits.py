@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.errors import NotEnoughHistory
 from shelfcast.operators.calendar import Span
-from shelfcast.operators.ranking import row_hash, with_running_totals
+from shelfcast.operators.ranking import row_draw, with_running_totals
 from shelfcast.terms import SEED
 
 TRAIN_SHARE = 0.7
@@ -84,7 +84,7 @@ def expanding_folds(dates: Span, folds: int = 5) -> list[Span]:
 
 def random_part(keys: Sequence[str], shares: Mapping[str, float], seed: int = SEED) -> Column:
     """One of the names in ``shares``, drawn with those chances from a hash of the row's keys."""
-    draw = F.shiftrightunsigned(row_hash(keys, seed), 11) / float(1 << 53)
+    draw = row_draw(keys, seed)
     *names, last = shares
     limits = itertools.accumulate(shares[name] for name in names)
     return F.coalesce(*(F.when(draw < limit, name) for name, limit in zip(names, limits)), F.lit(last))
@@ -98,7 +98,7 @@ def stratified_part(
     Rows hash into a fixed number of slots, and each class is cut at the slot that comes closest
     to its share. Only slot counts are shuffled, so a class may hold nearly all rows.
     """
-    slot = F.pmod(row_hash(keys, seed), F.lit(STRATUM_SLOTS))
+    slot = F.floor(row_draw(keys, seed) * STRATUM_SLOTS)
     stratum = Window.partitionBy(label)
     below = F.sum("count").over(stratum.orderBy("slot")) - F.col("count")
     cuts = (

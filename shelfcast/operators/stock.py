@@ -20,6 +20,7 @@ from shelfcast.functions.numbers import (
 from shelfcast.operators.profiling import exact_quantiles
 from shelfcast.operators.ranking import mark_top, top_rows
 from shelfcast.operators.series import SERIES_DATE
+from shelfcast.runtime import materialize
 from shelfcast.terms import HORIZON, PAIR, SERIES
 
 # Published forecasts leave out rows below this many units.
@@ -76,11 +77,12 @@ def align_forecast(outcomes: DataFrame, forecast: DataFrame, how: str = "full")
     return outcomes.join(forecast, list(SERIES_DATE), how).fillna(0.0)
 
 
-def decompose(aligned: DataFrame) -> DataFrame:
+def decompose(aligned: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Split each row into stock that sold, stock left over and demand that was missed."""
     actual, predicted = F.col("actual_quantity"), F.col("predicted_quantity")
     useful, excess, error = F.least(predicted, actual), floor_at_zero(predicted - actual), F.abs(predicted - actual)
     return aligned.select(
+        *keep,
         *SERIES_DATE,
         actual,
         predicted,
@@ -162,6 +164,12 @@ def worst_offenders(scores: DataFrame, n: int = 20) -> DataFrame:
     )
 
 
+def most_missed(decomposed: DataFrame, n: int) -> DataFrame:
+    """The keys of the ``n`` series with the most missed demand. Being so few, they are broadcast."""
+    missed = decomposed.groupBy(*SERIES).agg(F.sum("missed_quantity").alias("missed"))
+    return F.broadcast(materialize(missed.orderBy(F.desc("missed"), *SERIES).limit(n).drop("missed")))
+
+
 def bucket_scorecard(decomposed: DataFrame) -> DataFrame:
     """Forecast quality by the size of actual demand."""
     pooled = ("row_count", *QUANTITIES, "vfr", "osr")

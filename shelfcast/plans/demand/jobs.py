@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.numbers import log_quantity, run_rate_quantity
 from shelfcast.models import explain, smoothing, trend_season
 from shelfcast.models.demand import PURCHASE, QUANTITY, PairDemand, SeriesDemand, forecast_quantity
-from shelfcast.models.learners import QUICK, Examples, Learners, Model, fit, plain_inputs
+from shelfcast.models.learners import QUICK, Examples, Learners, fit, plain_inputs
 from shelfcast.operators import facts, metrics, pairs, rfm, routes, series, splits, stock
 from shelfcast.operators.calendar import Span, own_timelines
 from shelfcast.operators.cleaning import active_series
@@ -41,11 +41,11 @@ def _errors_by_part(forecast: DataFrame, split: splits.DateSplit, actual: str =
     return metrics.regression_metrics(forecast.withColumn("part", split.part()), actual, "predicted_quantity", ["part"])
 
 
-def _rolled_up_backtest(inputs: Inputs, demand: PairDemand, model: Model) -> DataFrame:
-    """Every series on every test date, with its outcome, baselines and the sum of its pairs' forecasts."""
+def _rolled_up_backtest(inputs: Inputs, pair_forecast: DataFrame, dates: Span) -> DataFrame:
+    """Every series on each of ``dates``, with its outcome, baselines and the sum of its pairs' forecasts."""
     purchases = inputs.stored_purchases
-    outcomes = series.baseline_panel(facts.daily_demand(purchases, SERIES), Span.of(purchases).first, demand.split.test)
-    return stock.align_forecast(outcomes, stock.bottom_up(demand.forecast(model, demand.split.test)), "left")
+    outcomes = series.baseline_panel(facts.daily_demand(purchases, SERIES), Span.of(purchases).first, dates)
+    return stock.align_forecast(outcomes, stock.bottom_up(dates.rows_of(pair_forecast)), "left")
 
 
 def _report_backtest(output: Output, backtest: DataFrame, errors: DataFrame) -> None:
@@ -82,9 +82,11 @@ def inventory_plan(
         return plan
 
     def report() -> None:
+        tested = materialize(demand.forecast(model, demand.split.test))
+        backtest = _rolled_up_backtest(inputs, tested, demand.split.test)
         output.report(
-            forecast_errors=_errors_by_part(demand.forecast(model, demand.split.test), demand.split),
-            pooled_metrics=stock.inventory_metrics(stock.decompose(_rolled_up_backtest(inputs, demand, model))),
+            forecast_errors=_errors_by_part(tested, demand.split),
+            pooled_metrics=stock.inventory_metrics(stock.decompose(backtest)),
         )
 
     plan, _ = concurrently(spark, publish, report)
@@ -124,9 +126,9 @@ def bottom_up_backtest(
     """
     inputs = Inputs(spark, data)
     demand = _pair_demand(inputs)
-    model = demand.fit_quantity(learners.pair_quantity)
-    backtest = materialize(_rolled_up_backtest(inputs, demand, model))
-    errors = _errors_by_part(demand.forecast(model, demand.split.held_out), demand.split)
+    held_out = materialize(demand.forecast(demand.fit_quantity(learners.pair_quantity), demand.split.held_out))
+    backtest = materialize(_rolled_up_backtest(inputs, held_out, demand.split.test))
+    errors = _errors_by_part(held_out, demand.split)
     _report_backtest(Output(spark, "bottom_up_backtest", output_dir), backtest, errors)
     return backtest
 
@@ -141,12 +143,35 @@ def direct_inventory_backtest(
     inputs = Inputs(spark, data)
     demand = _series_demand(inputs, inputs.purchases)
     held_out = materialize(demand.forecast(demand.fit_quantity(learners.series_quantity), demand.split.held_out))
-    backtest = held_out.where(demand.split.test.holds("as_of_date"))
+    backtest = demand.split.test.rows_of(held_out)
     errors = _errors_by_part(held_out, demand.split, "actual_quantity")
     _report_backtest(Output(spark, "direct_inventory_backtest", output_dir), backtest, errors)
     return backtest
 
 
+def forecast_approach_comparison(spark: SparkSession, data: Source, learners: Learners = QUICK) -> DataFrame:
+    """Compare the bottom-up and direct forecasts and both naive baselines on the same series and dates.
+
+    The two backtests cover different rows. Here every series counts for every approach, so demand
+    for a series that an approach cannot see is missed by it.
+    """
+    inputs = Inputs(spark, data)
+    by_pair, by_series = _pair_demand(inputs), _series_demand(inputs, inputs.stored_purchases)
+    dates = Span(max(by_pair.split.test.first, by_series.split.test.first), by_pair.split.test.last)
+    pair_forecast, series_forecast = concurrently(
+        spark,
+        lambda: by_pair.forecast(by_pair.fit_quantity(learners.pair_quantity), dates, labels=False),
+        lambda: by_series.forecast(by_series.fit_quantity(learners.series_quantity), dates),
+    )
+    direct = series_forecast.select(*series.SERIES_DATE, F.col("predicted_quantity").alias("direct"))
+    both = stock.align_forecast(_rolled_up_backtest(inputs, pair_forecast, dates), direct)
+    baselines = [f"{name}_baseline" for name in stock.BASELINES]
+    approaches = [F.col("predicted_quantity").alias("bottom_up"), "direct", *baselines]
+    rows = both.unpivot([*series.SERIES_DATE, "actual_quantity", *baselines], approaches, "approach", "forecast")
+    decomposed = stock.decompose(rows.withColumnRenamed("forecast", "predicted_quantity"), keep=["approach"])
+    return stock.inventory_metrics(decomposed, by=["approach"])
+
+
 def pair_purchase_probability(
     spark: SparkSession, data: Source, output_dir: str | None = None, learners: Learners = QUICK
 ) -> DataFrame:
@@ -195,7 +220,7 @@ def two_stage_quantity(
         gated.alias("predicted_quantity"),
     )
     Output(spark, "two_stage_quantity", output_dir).report(forecast_errors=_errors_by_part(forecast, demand.split))
-    return forecast.where(demand.split.test.holds("as_of_date"))
+    return demand.split.test.rows_of(forecast)
 
 
 def run_rate_inventory_plan(

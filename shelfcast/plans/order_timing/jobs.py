@@ -14,7 +14,7 @@ from shelfcast.operators.customers import customer_histories
 from shelfcast.operators.day_profiles import by_day, leaderboard, ranking_quality, with_overlap
 from shelfcast.operators.splits import DateSplit
 from shelfcast.plans.inputs import Inputs
-from shelfcast.runtime import concurrently, materialize
+from shelfcast.runtime import materialize
 from shelfcast.sources.readers import Source
 from shelfcast.sources.sinks import Output
 from shelfcast.terms import CUSTOMER_DATE
@@ -46,13 +46,11 @@ def order_profile(
     timing = order_timing(Inputs(spark, data), nested=True)
     strategies = Strategies.prepare(timing, learners)
     chain = strategies.tuned_budget_chain()
-    today = chain.run(strategies.with_count(timing.rows(timing.calendar.tail(), labels=False)))
+    today = timing.calendar.tail()
+    unlabelled = strategies.with_count(timing.rows(today, labels=False))
+    scored = chain.run(strategies.test.unionByName(unlabelled, allowMissingColumns=True))
+    tested, profiles = timing.split.test.rows_of(scored), today.rows_of(scored)
     kept = [*CUSTOMER_DATE, COUNT, "threshold"]
-    tested, profiles = concurrently(
-        spark,
-        lambda: strategies.budget_chain(chain),
-        lambda: materialize(today.select(*kept, "day_scores", "predicted_days")),
-    )
     output = Output(spark, "order_profile", output_dir)
     output.calendar_csv("order_profile", profiles, timing.calendar.last)
     output.report(

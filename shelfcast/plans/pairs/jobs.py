@@ -67,6 +67,16 @@ def pair_feature_profile(spark: SparkSession, data: Source) -> DataFrame:
     return profiling.class_profile(panel, pairs.NUMERIC_FEATURES, "will_purchase_next14d", "quantity_next14d")
 
 
+def pair_class_summary(spark: SparkSession, data: Source) -> DataFrame:
+    """Describe coming quantity, purchase count and lapse for the pairs that go on to buy, and the rest.
+
+    These columns have long tails, so their quartiles say more than the means of the feature profile.
+    """
+    measures = ["quantity_next14d", "purchase_day_count_of_this_item", "stop_ratio"]
+    values = stack(_labelled_features(Inputs(spark, data)), measures, "column_name", ["will_purchase_next14d"])
+    return profiling.describe(values, "value", ["column_name", "will_purchase_next14d"])
+
+
 def pair_label_distribution(spark: SparkSession, data: Source, output_dir: str | None = None) -> DataFrame:
     """Show how rare purchases are among the demand labels, and which warehouses serve them.
 
@@ -115,7 +125,7 @@ def warehouse_rule_accuracy(spark: SparkSession, data: Source, output_dir: str |
     daily = materialize(metrics.confusion_matrix(buying, actual, predicted, ["as_of_date"]))
     split = DateSplit.cut(distinct_days(daily))
     confusion = (
-        daily.where(split.held_out.holds("as_of_date"))
+        split.held_out.rows_of(daily)
         .groupBy(split.part().alias("part"), "actual", "predicted")
         .agg(F.sum("row_count").alias("row_count"))
     )
@@ -145,8 +155,7 @@ def customer_catalogue_size(spark: SparkSession, data: Source, output_dir: str |
         .groupBy("customer_id")
         .agg(F.count_distinct("item_name").alias("catalogue_size"))
     )
-    summary = profiling.describe(stack(sizes, ["catalogue_size"], "measure"), "value", ["measure"])
-    Output(spark, "customer_catalogue_size", output_dir).report(sizes=summary)
+    Output(spark, "customer_catalogue_size", output_dir).report(sizes=profiling.describe(sizes, "catalogue_size"))
     return sizes
 
 

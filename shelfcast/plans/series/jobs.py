@@ -14,7 +14,7 @@ from shelfcast.plans.inputs import Inputs
 from shelfcast.runtime import materialize
 from shelfcast.sources.readers import Source
 from shelfcast.sources.sinks import Output
-from shelfcast.terms import SERIES
+from shelfcast.terms import PAIR, SERIES
 
 WAREHOUSES = (1, 2, 3, 4, 5, 6)
 SHORT_HISTORY_DAYS = (30, 60)
@@ -62,7 +62,8 @@ def top_series_extract(
         picked = tied_for_largest(materialize(totals), "series_quantity")
     else:
         picked = totals.join(chosen, list(SERIES), "left_semi")
-    extract = materialize(purchases.join(picked, list(SERIES)).select(*purchases.columns, "series_quantity"))
+    rows = purchases.join(picked, list(SERIES))
+    extract = materialize(rows.select(*PAIR, "order_date", "warehouse_id", "quantity", "series_quantity"))
     Output(spark, "top_series_extract", output_dir).csv("extract", extract)
     return extract
 
@@ -105,6 +106,14 @@ def series_features_global(spark: SparkSession, data: Source) -> DataFrame:
     return series.global_panel(inputs.stored_purchases, inputs.calendar.labelled())
 
 
+def item_demand_summary(spark: SparkSession, data: Source) -> DataFrame:
+    """Describe each item's trailing 14-day demand over its warehouses and dates.
+
+    Shows how far the scale and the share of idle periods differ between the items that one model serves.
+    """
+    return profiling.describe(series_features(spark, data), "quantity_last14d", ["item_name"])
+
+
 def series_feature_correlations(spark: SparkSession, data: Source) -> DataFrame:
     """Rank the series features by how closely they track the next 14 days of demand."""
     inputs = Inputs(spark, data)

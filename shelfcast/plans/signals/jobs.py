@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators import facts, signals
+from shelfcast.operators import facts, signals, stock
 from shelfcast.operators.calendar import Span
 from shelfcast.plans.inputs import Inputs
 from shelfcast.plans.stock.jobs import align_planned
@@ -65,10 +65,8 @@ def signal_screen(spark: SparkSession, data: Source, output_dir: str | None = No
     inputs = Inputs(spark, data)
     purchases = inputs.stored_purchases
     daily = materialize(facts.daily_demand(purchases, SERIES))
-    missed = align_planned(inputs, daily).groupBy(*SERIES).agg(F.sum("missed_quantity").alias("missed"))
-    sold = missed.join(daily.select(*SERIES).distinct(), list(SERIES), "left_semi")
-    # At most series_count rows, so the purchases can be narrowed down without being shuffled.
-    worst = F.broadcast(materialize(sold.orderBy(F.desc("missed"), *SERIES).limit(series_count)))
+    sold = align_planned(inputs, daily).join(daily.select(*SERIES).distinct(), list(SERIES), "left_semi")
+    worst = stock.most_missed(sold, series_count)
     span = Span.of(daily)
     timelines = signals.demand_timelines(daily.join(worst, "item_name", "left_semi"), span)
     screened = signals.with_warehouse_timeline(timelines.join(worst, list(SERIES), "left_semi"), daily, span)

@@ -44,7 +44,7 @@ def publish_stock_plan(spark: SparkSession, data: Source, output_dir: str | None
     """
     planned = read_table(spark, data, "planner_quantities")
     latest = Span.of(planned, "as_of_date").tail()
-    forecast = planned.where(latest.holds("as_of_date")).withColumn(
+    forecast = latest.rows_of(planned).withColumn(
         "predicted_quantity", floor_at_zero("planned_quantity")
     )
     plan = materialize(stock.stock_plan(forecast))
@@ -83,7 +83,7 @@ def align_planned(inputs: Inputs, series_days: DataFrame) -> DataFrame:
     sales, runs = concurrently(inputs.spark, lambda: Span.of(series_days), lambda: distinct_days(planned))
     judged = Span(sales.first, inputs.calendar.labelled().last) if sales.days else sales
     outcomes = series.baseline_panel(series_days, sales.first, [day for day in runs if day in judged.days])
-    forecast = planned.where(judged.holds("as_of_date")).withColumnRenamed("planned_quantity", "predicted_quantity")
+    forecast = judged.rows_of(planned).withColumnRenamed("planned_quantity", "predicted_quantity")
     return stock.decompose(stock.align_forecast(outcomes, stock.bottom_up(forecast)))
 
 
@@ -115,6 +115,16 @@ def worst_stock_offenders(spark: SparkSession, data: Source) -> DataFrame:
     return stock.worst_offenders(stock_scorecard(spark, data))
 
 
+def missed_series_history(spark: SparkSession, data: Source, series_count: int = 4) -> DataFrame:
+    """Follow forecast and demand from date to date for the series with the most missed demand.
+
+    Tells a forecast that is always too low from one that missed a single burst.
+    """
+    aligned = materialize(forecast_alignment(spark, data))
+    history = aligned.join(stock.most_missed(aligned, series_count), list(SERIES))
+    return history.select(*series.SERIES_DATE, *stock.QUANTITIES)
+
+
 def bucket_scorecard(spark: SparkSession, data: Source) -> DataFrame:
     """Show how the quality of past stock forecasts changes with the size of actual demand."""
     return stock.bucket_scorecard(materialize(forecast_alignment(spark, data)))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from shelfcast.errors import SetupError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+MAX_CONCURRENT_ACTIONS = 16
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -73,6 +74,6 @@ def spread(frame: DataFrame, *keys: str | Column) -> DataFrame:
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=MAX_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

@@ -29,7 +29,25 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def _glob(spark: SparkSession, folder: str, pattern: str):
+    system, location = _resolve(spark, f"{escape_glob(folder)}/{pattern}")
+    return system.globStatus(location) or []
+
+
+def any_matching(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether anything under ``folder`` matches a glob pattern."""
+    return len(_glob(spark, folder, pattern)) > 0
+
+
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under ``folder`` that match a glob pattern."""
-    system, location = _resolve(spark, f"{escape_glob(folder)}/{pattern}")
-    return [status.getPath().toString() for status in system.globStatus(location) or []]
+    return [status.getPath().toString() for status in _glob(spark, folder, pattern)]
+
+
+def move(spark: SparkSession, path: str, to: str) -> None:
+    """Give a file or folder a new path that is not in use."""
+    system, source = _resolve(spark, path)
+    _, target = _resolve(spark, to)
+    system.mkdirs(target.getParent())
+    if system.exists(target) or not system.rename(source, target):
+        raise OSError(f"Could not move {path} to {to}.")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.errors import InputError
 from shelfcast.sources import files
+from shelfcast.sources.export_files import read_export_files
 from shelfcast.sources.schemas import TABLES, ddl
 
 Source = str | os.PathLike | Mapping[str, str]
@@ -53,7 +54,9 @@ def open_table(spark: SparkSession, data: Source, table: str) -> DataFrame:
     place = locate(spark, data, table)
     if place.startswith(CATALOG_PREFIX):
         return spark.table(place.removeprefix(CATALOG_PREFIX))
-    return read_csv(spark, place) if _is_csv(spark, place) else spark.read.parquet(place)
+    if not _is_csv(spark, place):
+        return spark.read.parquet(place)
+    return read_export_files(spark, place) if table == "export_rows" else read_csv(spark, place)
 
 
 def read_stream(
@@ -100,4 +103,4 @@ def conform(raw: DataFrame, table: str, columns: Sequence[str] = ()) -> DataFram
 def _is_csv(spark: SparkSession, place: str) -> bool:
     if place.endswith(".parquet"):
         return False
-    return place.lower().endswith(CSV_SUFFIXES) or bool(files.matching(spark, place, "*.csv*"))
+    return place.lower().endswith(CSV_SUFFIXES) or files.any_matching(spark, place, "*.csv*")

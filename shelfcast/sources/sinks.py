@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import logging
 import os
+import uuid
+from collections.abc import Callable
+from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +14,13 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import iso_date
 from shelfcast.runtime import concurrently, fresh_folder
+from shelfcast.sources import files
 from shelfcast.terms import HORIZON
 
 log = logging.getLogger(__name__)
 
 REPORTS = "reports"
+EARLIER = "_earlier"
 
 # Spark trims text and escapes with backslashes unless told otherwise; item names must survive.
 CSV_WRITE_OPTIONS = {
@@ -29,9 +34,9 @@ CSV_WRITE_OPTIONS = {
 class Output:
     """A job's output folder, by default a new one under the shared checkpoint folder.
 
-    Every delivery is a subfolder of part files with a name that the job fixes. A rerun replaces
-    those deliveries and leaves the rest of the folder alone. The part files of a sorted
-    delivery are in order by file name.
+    Every delivery is a subfolder of part files with a name that the job fixes. Those of a sorted
+    delivery are in order by file name. A rerun replaces a delivery only once the new one is
+    complete, and keeps the old one under ``_earlier/``, so yesterday's plan can still be looked up.
     """
 
     def __init__(self, spark: SparkSession, job: str, folder: str | os.PathLike | None = None):
@@ -45,12 +50,12 @@ class Output:
 
     def table(self, name: str, rows: DataFrame) -> DataFrame:
         """Write ``rows`` as Parquet and return the table as stored."""
-        rows.write.mode("overwrite").parquet(self.path(name))
+        self._deliver(name, rows.write.parquet)
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def csv(self, name: str, rows: DataFrame) -> None:
         """Write ``rows`` as headered CSV."""
-        rows.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(self.path(name))
+        self._deliver(name, rows.write.options(**CSV_WRITE_OPTIONS).csv)
 
     def report(self, **reports: DataFrame) -> None:
         """Write each report as CSV under ``reports/``, side by side."""
@@ -69,3 +74,13 @@ class Output:
             for day in range(HORIZON)
         )
         self.csv(name, profiles.select("customer_id", *flags))
+
+    def _deliver(self, name: str, write: Callable[[str], None]) -> None:
+        target = self.path(name)
+        if not files.exists(self.spark, target):
+            write(target)
+            return
+        incoming = self.path(f"_incoming-{uuid.uuid4().hex}")
+        write(incoming)
+        files.move(self.spark, target, self.path(f"{EARLIER}/{name}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%fZ}"))
+        files.move(self.spark, incoming, target)

@@ -8,6 +8,7 @@ run again.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,10 +32,13 @@ class BatchTable:
         return sorted(int(re.search(r"=(-?\d+)/_SUCCESS$", marker)[1]) for marker in markers)
 
     def append(self, batch: int, rows: DataFrame) -> None:
-        """Store ``rows`` as ``batch``, over any unfinished attempt, unless it is there already."""
-        if batch not in self.batches():
-            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.mode("overwrite").parquet(f"{self.path}/batch={batch}")
+        """Store ``rows`` as ``batch`` unless it is there already. An unfinished attempt is kept apart."""
+        if batch in self.batches():
+            return
+        folder = f"{self.path}/batch={batch}"
+        if files.exists(self.spark, folder):
+            files.move(self.spark, folder, f"{self.path}/_unfinished/{batch}-{uuid.uuid4().hex}")
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
 
     def read(self) -> DataFrame:
         """All finished rows."""

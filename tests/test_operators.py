@@ -74,6 +74,12 @@ def test_a_sample_depends_on_the_seed_but_not_on_row_order(spark):
     assert drawn != sorted(sample_rows(rows, ["id"], 10, seed=1).collect())
 
 
+def test_a_large_sample_extends_a_small_one(spark):
+    rows = spark.range(5000)
+    small, large, everything = (sample_rows(rows, ["id"], n).collect() for n in (50, 700, 9000))
+    assert len(everything) == 5000 and everything[:700] == large and large[:50] == small
+
+
 def test_small_needs_add_up_before_they_are_rounded(spark):
     rows = [(customer, "A", 1, 0.3) for customer in range(4)] + [(0, "B", 1, 0.99)]
     forecast = spark.createDataFrame(

@@ -81,6 +81,8 @@ def test_published_files_keep_item_names_and_are_replaced_by_a_rerun(spark, tmp_
     assert pairs.columns == ["customer_id", "item_name", "warehouse_id", PERIOD]
     assert sorted(row.item_name for row in pairs.collect()) == sorted(ODD_NAMES)
     assert (output / "notes.txt").exists()
+    (earlier,) = (output / "_earlier" / "stock_plan").iterdir()
+    assert list(read_delivery(earlier).item_name) == ["stale"]
 
 
 def test_each_model_gets_a_calendar_of_its_own_latest_run(spark, tmp_path):
@@ -123,6 +125,18 @@ def test_files_can_be_merged_one_by_one_out_of_order_and_again(spark, awkward, t
     assert_same_rows(merged.toArrow(), defined(awkward, "merge_order_exports"))
 
 
+def test_raw_export_files_load_like_their_rows_even_when_split(spark, awkward, tmp_path):
+    rows = pq.read_table(awkward / "export_rows.parquet").to_pandas()
+    for (kind, file_id), lines in rows.groupby(["file_kind", "file_id"]):
+        (tmp_path / f"{kind}-{file_id}.csv").write_text("\r\n".join(lines.line_text), encoding="utf-8-sig")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        loaded = ingest.load_order_exports(spark, {"export_rows": tmp_path})
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert_same_rows(loaded.toArrow(), defined(awkward, "load_order_exports"))
+
+
 def test_a_quoted_header_is_understood(spark, tmp_path):
     header = '"order_item_id",order_id,"item_name",quantity,price_per_unit,amount,discount_amount,profit'
     folder = write_tables(tmp_path, export_rows=export_file(1, "lines", [header, '"007",2," a ",-0.5,,"",1,2']))

@@ -60,17 +60,17 @@ def strict_matches(true_mask: Column, predicted_mask: Column) -> Column:
     return F.bit_count(true_mask.bitwiseAND(predicted_mask))
 
 
-def tolerant_matches(
-    true_mask: Column, predicted_mask: Column, tolerance: int = 1, horizon: int = HORIZON
-) -> Column:
+def tolerant_matches(true_mask: Column, predicted_mask: Column, tolerance: int = 1) -> Column:
     """The number of predicted days that find a true day at most ``tolerance`` days away.
 
     Predicted days choose in calendar order, and each takes the earliest true day still free.
     """
+    if tolerance == 1:
+        return strict_matches(true_mask, predicted_mask) + _off_by_one_matches(true_mask, predicted_mask)
     neighbourhood = (1 << (2 * tolerance + 1)) - 1
     days = F.arrays_zip(
-        F.lit([1 << day for day in range(horizon)]).alias("bit"),
-        F.lit([(neighbourhood << day) >> tolerance for day in range(horizon)]).alias("reach"),
+        F.lit([1 << day for day in range(HORIZON)]).alias("bit"),
+        F.lit([(neighbourhood << day) >> tolerance for day in range(HORIZON)]).alias("reach"),
     )
 
     def choose(free: Column, day: Column) -> Column:
@@ -78,10 +78,19 @@ def tolerant_matches(
         earliest = options.bitwiseAND(-options)
         return F.when(predicted_mask.bitwiseAND(day["bit"]) == 0, free).otherwise(free - earliest)
 
-    unmatched = F.aggregate(days, true_mask.cast("long"), choose)
+    return F.bit_count(true_mask - F.aggregate(days, true_mask.cast("long"), choose))
+
+
+def _off_by_one_matches(true_mask: Column, predicted_mask: Column) -> Column:
+    """What one day of tolerance adds to the exact matches, without a loop over the days.
+
+    Write 1 for a day that is only true, 2 for only predicted and 3 for both. A 1 and a 2 make one
+    more match if they are neighbours, or if only 3s lie between them, which then all shift by a day.
+    """
+    digits = F.bin(true_mask).cast("long") + 2 * F.bin(predicted_mask).cast("long")
     exact = true_mask.bitwiseAND(predicted_mask)
-    one_contains_the_other = (exact == true_mask) | (exact == predicted_mask)
-    return F.bit_count(F.when(one_contains_the_other, exact).otherwise(true_mask - unmatched))
+    both_have_spare_days = (exact != true_mask) & (exact != predicted_mask)
+    return F.when(both_have_spare_days, F.regexp_count(digits.cast("string"), F.lit("13*2|23*1"))).otherwise(0)
 
 
 def jaccard(matches: Column, true_days: Column, predicted_days: Column) -> Column:

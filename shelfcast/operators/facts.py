@@ -14,6 +14,7 @@ from pyspark.sql.types import StringType
 
 from shelfcast.functions.dates import parse_order_date
 from shelfcast.functions.numbers import cents, or_zero
+from shelfcast.operators.tables import with_pinned
 from shelfcast.terms import PAIR, ROUTE
 
 # The money columns of an order, and what their daily sums are called.
@@ -34,9 +35,7 @@ def with_order_dates(orders: DataFrame) -> DataFrame:
 
 def dated_orders(orders: DataFrame) -> DataFrame:
     """The orders whose date is readable, with ``order_date`` as a date."""
-    # Behind a plain projection, the filter would be pushed down and parse every date again.
-    parsed = orders.withColumn("order_date", F.explode(F.array(order_date(orders))))
-    return parsed.where(F.col("order_date").isNotNull())
+    return with_pinned(orders, "order_date", order_date(orders)).where(F.col("order_date").isNotNull())
 
 
 def unreadable_dates(orders: DataFrame) -> DataFrame:

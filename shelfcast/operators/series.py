@@ -13,7 +13,7 @@ from shelfcast.operators.calendar import Span, by_date, densify, so_far
 from shelfcast.operators.facts import daily_demand
 from shelfcast.operators.history import History, as_of_dates
 from shelfcast.operators.ranking import top_rows
-from shelfcast.operators.tables import named
+from shelfcast.operators.tables import named, with_pinned
 from shelfcast.runtime import spread
 from shelfcast.terms import HORIZON, SERIES, TRAILING_DAYS
 
@@ -220,7 +220,10 @@ def global_panel(purchases: DataFrame, dates: Span) -> DataFrame:
     local = demand_histories(daily_demand(purchases, SERIES))
     items = demand_histories(daily_demand_and_reach(purchases, ["item_name"]), ["item_name"], ITEM)
     dated = as_of_dates(local.join(items.hint("merge"), "item_name"), dates, LOCAL.first_day)
-    return dated.select(*SERIES_DATE, *named(demand_features() | volatility_and_growth() | item_features()))
+    own = demand_features() | volatility_and_growth()
+    # In one projection, both halves would make a generated method too large for the JVM to compile.
+    halfway = with_pinned(dated.withColumns(own), "as_of_date", F.col("as_of_date"))
+    return halfway.select(*SERIES_DATE, *own, *named(item_features()))
 
 
 def baseline_panel(series_days: DataFrame, first_day: int, dates: Span | Sequence[int]) -> DataFrame:

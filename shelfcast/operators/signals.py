@@ -19,7 +19,7 @@ from shelfcast.functions.timelines import active_days, quantile, smoothed, total
 from shelfcast.operators.calendar import Span, timelines
 from shelfcast.operators.profiling import exact_quantiles
 from shelfcast.operators.series import item_adoption
-from shelfcast.operators.tables import Lookup, named, stack
+from shelfcast.operators.tables import Lookup, named, stack, with_pinned
 from shelfcast.runtime import spread
 from shelfcast.terms import SERIES
 
@@ -37,14 +37,15 @@ SPIKE_RADIUS = 30
 
 def local_timelines(series_days: DataFrame, span: Span) -> DataFrame:
     """Each series' ``local`` daily demand, with the series of one item in the same partition."""
-    return timelines(spread(series_days, "item_name"), SERIES, span, local="quantity")
+    series = timelines(spread(series_days, "item_name"), SERIES, span, local="quantity")
+    return with_pinned(series, "local", F.col("local"))
 
 
 def demand_timelines(series_days: DataFrame, span: Span) -> DataFrame:
     """`local_timelines` beside the ``item``'s demand in all warehouses, and in the ``other`` ones."""
     items = timelines(spread(series_days, "item_name"), ["item_name"], span, item="quantity")
     other = F.zip_with("item", "local", lambda item, local: floor_at_zero(item - local))
-    return local_timelines(series_days, span).join(items.hint("merge"), "item_name").withColumn("other", other)
+    return with_pinned(local_timelines(series_days, span).join(items.hint("merge"), "item_name"), "other", other)
 
 
 def with_warehouse_timeline(series: DataFrame, series_days: DataFrame, span: Span) -> DataFrame:
@@ -71,7 +72,8 @@ def daily_rows(series: DataFrame, span: Span) -> DataFrame:
 def lead_lag_curves(series: DataFrame) -> DataFrame:
     """The correlation of demand elsewhere with local demand, one row for each lag."""
     curves = series.select(*SERIES, F.size("local").alias("days"), lagged_correlations("other", "local").alias("curve"))
-    return curves.select("*", F.posexplode("curve").alias("lag_days", "correlation")).select(
+    # An inner explode would make the optimizer compute each curve twice, once to see that it is not empty.
+    return curves.select("*", F.posexplode_outer("curve").alias("lag_days", "correlation")).select(
         *SERIES, "lag_days", F.greatest(F.col("days") - F.col("lag_days"), F.lit(0)).alias("points"), "correlation"
     )
 
@@ -160,9 +162,7 @@ def align_on_spikes(
     """The 7-day sums of all four timelines on the days around each series' first spike."""
     # No week can exceed the floor unless some day exceeds a seventh of it.
     weekly = series.where(F.array_max("local") * 7 > floor).withColumn("weeks", smoothed("local"))
-    limit = F.greatest(F.lit(floor), quantile("weeks", SPIKE_QUANTILE))
-    # Exploding a single value keeps the optimizer from repeating its sort for every week.
-    limited = weekly.withColumn("threshold", F.explode(F.array(limit)))
+    limited = with_pinned(weekly, "threshold", F.greatest(F.lit(floor), quantile("weeks", SPIKE_QUANTILE)))
     above = F.transform("weeks", lambda week: week - F.col("threshold") > SPIKE_MARGIN)
     spike = F.col("spike")
     around = F.sequence(F.greatest(spike - radius, F.lit(0)), F.least(spike + radius, F.size("local") - 1))

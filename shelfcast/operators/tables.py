@@ -20,6 +20,15 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def with_pinned(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like ``withColumn``, but the value is computed at this point of the plan, once per row.
+
+    The optimizer copies a plain projection into later filters and lambdas, and merges it with its
+    neighbours. It does neither across a generator, so the value passes through a one-row explode.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Append tables with the same columns, keeping repeats."""
     return reduce(DataFrame.unionByName, frames)

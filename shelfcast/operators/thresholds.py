@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.numbers import COMPARED_DECIMALS, or_zero, percent_reached
 from shelfcast.functions.profiles import day_mask
 from shelfcast.operators.day_profiles import tolerant_jaccard
+from shelfcast.operators.tables import with_pinned
 from shelfcast.terms import HORIZON
 
 # The grids are whole percents and tenths, so that no step drifts.
@@ -36,33 +38,54 @@ def best_settings(grid: DataFrame, score: str, **defaults: int) -> tuple[int, ..
     return tuple(best or defaults.values())
 
 
+def _with_cutoffs_reached(rows: DataFrame, cutoffs: Sequence[float]) -> DataFrame:
+    """Add ``reached``, the highest cut-off that a row's ``score`` reaches, by binary search."""
+    rising = F.lit([-math.inf, *sorted(cutoffs)])
+    rows = rows.withColumn("found", F.lit(0))
+    for power in reversed(range(len(cutoffs).bit_length())):
+        further = F.col("found") + 2**power
+        rows = rows.withColumn(
+            "found", F.when(F.col("score") >= F.get(rising, further), further).otherwise(F.col("found"))
+        )
+    return rows.withColumn("reached", F.get(rising, "found"))
+
+
 def _cutoff_scores(profiles: DataFrame, scores: str, cutoffs: Sequence[float], by: Sequence[str]) -> DataFrame:
     """Mean tolerant Jaccard and flagged days for each cut-off, by its ``position`` in the list.
 
-    Whatever the cut-off, the flagged days are a row's k best. So each row is matched against its
-    true days once per k, and a cut-off only has to count the scores that reach it.
+    Lowering the cut-off flags a row's days one by one, best first, and each changes the row's
+    overlap by a step. Those steps are summed by the cut-off at which they happen, so the work per
+    row does not grow with the grid. A first step, which always happens, is that of flagging nothing.
     """
     bits = F.lit([1 << day for day in range(HORIZON)]).alias("bit")
     ranked = profiles.select(
         *by,
         F.sort_array(F.arrays_zip(F.col(scores).alias("score"), bits), asc=False).alias("days"),
-        day_mask(F.col("order_days")).alias("true_mask"),
+        day_mask("order_days").alias("true_mask"),
     )
-    best_k = itertools.accumulate((F.col("days")[day]["bit"] for day in range(HORIZON)), initial=F.lit(0))
-    overlaps = ranked.select(
+    best_k = F.array(*itertools.accumulate((F.get("days", day)["bit"] for day in range(HORIZON)), initial=F.lit(0)))
+    overlaps = with_pinned(ranked, "masks", best_k).select(
         *by,
-        F.col("days.score").alias("scores"),
-        F.transform(F.array(*best_k), lambda mask: tolerant_jaccard(F.col("true_mask"), mask)).alias("overlaps"),
+        F.array_prepend("days.score", math.inf).alias("scores"),
+        F.transform("masks", lambda mask: tolerant_jaccard(F.col("true_mask"), mask)).alias("overlaps"),
     )
-    flagged = F.expr(" + ".join(f"int(scores[{day}] >= cutoff)" for day in range(HORIZON)))
-    return (
-        overlaps.select("*", F.posexplode(F.lit(list(cutoffs))).alias("position", "cutoff"))
-        .withColumn("flagged", flagged)
-        .groupBy(*by, "position")
+    flagged = F.col("flagged")
+    step = F.get("overlaps", flagged) - or_zero(F.get("overlaps", flagged - 1))
+    steps = (
+        _with_cutoffs_reached(overlaps.select("*", F.posexplode_outer("scores").alias("flagged", "score")), cutoffs)
+        .groupBy(*by, "reached")
         .agg(
-            F.avg(F.col("overlaps")[F.col("flagged")]).alias("tolerant_jaccard"), F.sum("flagged").alias("flagged_days")
+            F.sum(step).alias("overlap"), F.count_if(flagged == 0).alias("cases"), F.count_if(flagged > 0).alias("days")
         )
     )
+    overlap, cases, days = (
+        F.sum(F.when(F.col("reached") >= F.col("cutoff"), F.col(name))) for name in ("overlap", "cases", "days")
+    )
+    return (
+        steps.select("*", F.posexplode(F.lit(list(cutoffs))).alias("position", "cutoff"))
+        .groupBy(*by, "position")
+        .agg((overlap / cases).alias("tolerant_jaccard"), days.alias("flagged_days"))
+    )
 
 
 def threshold_grid(

@@ -72,6 +72,12 @@ def spread(frame: DataFrame, *keys: str | Column) -> DataFrame:
     return frame.repartition(shuffle_width(frame.sparkSession), *keys)
 
 
+def fan_out(scan: DataFrame) -> DataFrame:
+    """Deal out a scan with fewer splits than cores, ahead of costly work per row. Large ones stay put."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max_workers=MAX_CONCURRENT_ACTIONS) as pool:

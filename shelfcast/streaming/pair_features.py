@@ -26,9 +26,10 @@ class PairFeatureFlow(PurchaseDayFlow):
 
     def apply_batch(self, changed: DataFrame, batch: int) -> None:
         super().apply_batch(changed, batch)
-        purchases = self.purchases.read()
-        seen = Span.of(purchases)
-        emitted_through = max(self.features.batches(), default=seen.first)
-        final = Span(emitted_through + 1, seen.last - self.grace_days)
-        if final.days:
-            self.features.append(final.last, pair_panel(pair_histories(purchases), final))
+        touched = Span.of(self.purchases.changes.read_batches([batch]))
+        final_through = touched.last - self.grace_days
+        emitted_through = max(self.features.batches(), default=None)
+        if touched.days and (emitted_through is None or final_through > emitted_through):
+            purchases = self.purchases.read()
+            start = Span.of(purchases).first if emitted_through is None else emitted_through + 1
+            self.features.append(final_through, pair_panel(pair_histories(purchases), Span(start, final_through)))

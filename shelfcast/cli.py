@@ -15,7 +15,7 @@ from shelfcast.plans.registry import all_jobs, jobs_by_area
 from shelfcast.runtime import build_session
 from shelfcast.sources import files
 from shelfcast.sources.readers import read_csv
-from shelfcast.sources.schemas import TABLES
+from shelfcast.sources.schemas import READABLE_TABLES
 from shelfcast.sources.sinks import REPORTS, Output
 
 LEARNERS = {"quick": QUICK, "thorough": THOROUGH}
@@ -30,7 +30,7 @@ def build_parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=sorted(all_jobs()), metavar="JOB")
     run.add_argument("--output", required=True, metavar="FOLDER", help="where the result, files and reports go")
     run.add_argument("--data", metavar="FOLDER", help="a folder that holds the input tables under their names")
-    for table in TABLES:
+    for table in READABLE_TABLES:
         run.add_argument(f"--{table.replace('_', '-')}", metavar="PATH", help="one input, in place of --data")
     run.add_argument("--learners", choices=LEARNERS, default="quick", help="how much to spend on fitting models")
     run.add_argument("--master", help="the Spark master, unless spark-submit sets it")
@@ -57,7 +57,7 @@ def run_job(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _table_paths(options: argparse.Namespace) -> dict[str, str]:
-    return {table: getattr(options, table) for table in TABLES if getattr(options, table)}
+    return {table: getattr(options, table) for table in READABLE_TABLES if getattr(options, table)}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

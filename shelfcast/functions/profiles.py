@@ -33,6 +33,16 @@ def normalize(scores: Column) -> Column:
     )
 
 
+def centre(scores: Column) -> Column:
+    """Each day's score minus the profile's mean."""
+    return F.aggregate(
+        scores,
+        F.lit(0.0),
+        lambda total, score: total + score,
+        lambda total: F.transform(scores, lambda score: score - total / F.size(scores)),
+    )
+
+
 def expected_orders(shares: Column, count: Column) -> Column:
     """Spread a predicted order count over the days by their shares, floored at 0."""
     return F.transform(shares, lambda share: floor_at_zero(share * count))

@@ -217,7 +217,9 @@ def fit(
     if stops_early:
         estimator.setValidationIndicatorCol("is_validation")
     # Declaring the classes saves a pass, and keeps a class that the training rows happen to lack.
-    declared = {"ml_attr": {"type": "nominal", "num_vals": classes}} if classes else {}
+    # Binary logistic regression must not be told: it would take a lone class 0 for class 1.
+    declare = classes > 2 or (classes == 2 and not isinstance(learner, Linear))
+    declared = {"ml_attr": {"type": "nominal", "num_vals": classes}} if declare else {}
     rows = (examples.rows if stops_early else examples.training).select(
         array_to_vector(input_array(inputs)).alias("features"),
         label.cast("double").alias("label", metadata=declared),

@@ -5,14 +5,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import date_of
 from shelfcast.models.learners import Examples, Learner, Model, fit, plain_inputs
 from shelfcast.operators.calendar import Span
-from shelfcast.operators.cleaning import fill_missing
-from shelfcast.operators.customers import CUSTOMER_FEATURES, MISSING, customer_panel
+from shelfcast.operators.customers import CUSTOMER_FEATURES, customer_panel, feature_columns, order_labels
 from shelfcast.operators.splits import DateSplit, expanding_folds
 from shelfcast.operators.tables import union_all
 from shelfcast.runtime import concurrently
@@ -32,11 +31,17 @@ class OrderTiming:
     histories: DataFrame
     calendar: Span
     split: DateSplit
+    features: dict[str, Column]
+
+    @classmethod
+    def prepare(cls, histories: DataFrame, calendar: Span, nested: bool = False) -> OrderTiming:
+        """Raises `NotEnoughHistory` if there are too few labelled dates to split."""
+        split = DateSplit.for_fitting(calendar.labelled().days, nested=nested)
+        return cls(histories, calendar, split, feature_columns(calendar.first, filled=True))
 
     def rows(self, dates: Span, labels: bool = True) -> DataFrame:
         """Every customer's features on ``dates``, with gaps filled."""
-        panel = customer_panel(self.histories, self.calendar, dates, labels)
-        return fill_missing(panel, dict.fromkeys(CUSTOMER_FEATURES, MISSING))
+        return customer_panel(self.histories, dates, self.features | (order_labels() if labels else {}))
 
     def fit_count_model(self, learner: Learner, dates: Span | None = None) -> Model:
         """Learn the order count on ``dates``, by default the training and validation periods."""

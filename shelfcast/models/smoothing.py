@@ -62,15 +62,17 @@ def _fit(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     a two-variable least-squares problem and only the weights need a grid.
     """
     grid = np.array(list(itertools.product(ALPHAS, BETAS, PHIS))).T
-    from_zero, _, _ = _smooth(values, lengths, *grid, 0.0, 0.0)
+    means = values.sum(axis=1, keepdims=True) / lengths[:, None]
+    from_mean, _, _ = _smooth(values, lengths, *grid, means, 0.0)
     silence = np.zeros((2, values.shape[1]))
     unit_starts = np.eye(2)[:, :, None]
     response, _, _ = _smooth(silence, np.full(2, values.shape[1]), *grid, *unit_starts)
 
     gram = np.einsum("dig,djg->dgij", response, response).cumsum(axis=0)[lengths - 1]
-    pull = np.einsum("dig,dsg->sgi", response, from_zero)
+    pull = np.einsum("dig,dsg->sgi", response, from_mean)
     starts = -np.linalg.solve(gram + 1e-9 * np.eye(2), pull[..., None])[..., 0]
-    sse = np.einsum("dsg,dsg->sg", from_zero, from_zero) + (starts * pull).sum(axis=-1)
+    sse = np.einsum("dsg,dsg->sg", from_mean, from_mean) + (starts * pull).sum(axis=-1)
+    starts[..., 0] += means
 
     best = sse.argmin(axis=1)
     chosen = np.hstack([grid.T[best], starts[np.arange(len(best)), best]])

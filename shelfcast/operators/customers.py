@@ -107,20 +107,20 @@ def order_labels() -> dict[str, Column]:
     return {"order_days": ORDERS.coming_flags(), "target_order_count": ORDERS.events(1, HORIZON)}
 
 
-def customer_panel(
-    histories: DataFrame, calendar: Span, dates: Span | None = None, labels: bool = False
-) -> DataFrame:
-    """`CUSTOMER_FEATURES`, and `order_labels` if asked, on ``dates`` or on all of ``calendar``."""
-    columns = order_frequency(calendar.first) | last_orders() | customer_totals() | weekly_rhythm()
-    features = {name: columns[name] for name in CUSTOMER_FEATURES}
-    return as_of_dates(histories, dates or calendar).select(
-        *CUSTOMER_DATE, *named(features), *named(order_labels() if labels else {})
-    )
+def feature_columns(first_day: int, filled: bool = False) -> dict[str, Column]:
+    """`CUSTOMER_FEATURES`, if ``filled`` with `MISSING` in place of null."""
+    columns = order_frequency(first_day) | last_orders() | customer_totals() | weekly_rhythm()
+    return {name: F.coalesce(columns[name], F.lit(MISSING)) if filled else columns[name] for name in CUSTOMER_FEATURES}
+
+
+def customer_panel(histories: DataFrame, dates: Span, columns: dict[str, Column]) -> DataFrame:
+    """The given feature or label columns for every customer on each of ``dates``."""
+    return as_of_dates(histories, dates).select(*CUSTOMER_DATE, *named(columns))
 
 
 def label_panel(histories: DataFrame, dates: Span) -> DataFrame:
     """`order_labels`, with each flag's share of the count in ``day_shares``."""
-    labelled = as_of_dates(histories, dates).select(*CUSTOMER_DATE, *named(order_labels()))
+    labelled = customer_panel(histories, dates, order_labels())
     share = 1 / F.greatest("target_order_count", F.lit(1))
     shares = F.array(*(F.get("order_days", day) * share for day in range(HORIZON)))
     return labelled.withColumn("day_shares", shares)

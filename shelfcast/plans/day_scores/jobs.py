@@ -56,9 +56,7 @@ def top_k_order_days(spark: SparkSession, data: Source, output_dir: str | None =
         run = calendars.where((F.col("model_name") == model) & Span(day, day).holds("as_of_date"))
         output.calendar_csv(f"calendars/model-{quote(model, safe='')}", run, day)
 
-    incomplete = scores.where(~day_profiles.is_complete()).groupBy(*MODEL, "as_of_date").agg(
-        F.count("*").alias("row_count")
-    )
+    incomplete = scores.where(~day_profiles.is_complete()).withColumn("day_scores", F.to_json("day_scores"))
     latest_runs = calendars.groupBy(*MODEL).agg(F.unix_date(F.max("as_of_date"))).collect()
     concurrently(
         spark, lambda: output.report(incomplete_rows=incomplete), *(partial(write_run, *run) for run in latest_runs)

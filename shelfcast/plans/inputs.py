@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -52,6 +53,9 @@ class Inputs:
 
     @cached_property
     def purchases(self) -> DataFrame:
+        """The purchase fact: a stored one if the caller names its path, else joined from orders and lines."""
+        if isinstance(self.data, Mapping) and "purchase_days" in self.data:
+            return self.table("purchase_days")
         return facts.purchase_days(self.orders(*ORDER_KEYS), self.lines(*LINE_QUANTITY))
 
     @cached_property

@@ -12,7 +12,6 @@ from shelfcast.models.strategies import Strategies
 from shelfcast.operators import metrics
 from shelfcast.operators.customers import customer_histories
 from shelfcast.operators.day_profiles import by_day, leaderboard, ranking_quality, with_overlap
-from shelfcast.operators.splits import DateSplit
 from shelfcast.plans.inputs import Inputs
 from shelfcast.runtime import materialize
 from shelfcast.sources.readers import Source
@@ -24,10 +23,7 @@ LEADERBOARD_DECIMALS = 4
 
 def order_timing(inputs: Inputs, nested: bool = False) -> OrderTiming:
     """Store the customer histories and split their dates; raises if there are too few."""
-    histories = inputs.store(customer_histories(inputs.customer_days))
-    return OrderTiming(
-        histories, inputs.calendar, DateSplit.for_fitting(inputs.calendar.labelled().days, nested=nested)
-    )
+    return OrderTiming.prepare(inputs.store(customer_histories(inputs.customer_days)), inputs.calendar, nested)
 
 
 def _count_accuracy(test: DataFrame) -> DataFrame:

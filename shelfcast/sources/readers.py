@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.errors import InputError
 from shelfcast.sources import files
 from shelfcast.sources.export_files import read_export_files
-from shelfcast.sources.schemas import TABLES, ddl
+from shelfcast.sources.schemas import READABLE_TABLES, ddl
 
 Source = str | os.PathLike | Mapping[str, str]
 
@@ -70,7 +70,7 @@ def read_stream(
         # The file source takes a folder or a pattern, so a lone file is spelled as a pattern.
         folder, _, name = place.rpartition("/")
         place = f"{files.escape_glob(folder or '.')}/{{{files.escape_glob(name)}}}"
-    reader = spark.readStream.schema(ddl(TABLES[table]))
+    reader = spark.readStream.schema(ddl(READABLE_TABLES[table]))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(place)
@@ -87,7 +87,7 @@ def conform(raw: DataFrame, table: str, columns: Sequence[str] = ()) -> DataFram
     A column that is already a date stays one, so the typed tables that the loading jobs write
     are valid input for all others.
     """
-    declared, found = TABLES[table], dict(raw.dtypes)
+    declared, found = READABLE_TABLES[table], dict(raw.dtypes)
     columns = columns or tuple(declared)
     missing = [name for name in columns if name not in found]
     if missing:

@@ -78,6 +78,17 @@ TABLES = {
     "planner_day_scores": PLANNER_DAY_SCORES,
 }
 
+PURCHASE_DAYS = {
+    "customer_id": "bigint",
+    "item_name": "string",
+    "order_date": "date",
+    "quantity": "double",
+    "warehouse_id": "bigint",
+}
+
+# Besides the inputs, jobs can read the purchase fact that an earlier job has stored.
+READABLE_TABLES = TABLES | {"purchase_days": PURCHASE_DAYS}
+
 ORDER_MONEY = ("amount", "discount", "net_order_amount", "profit")
 ORDER_NAMES = ("order_status", "warehouse_name", "customer_name", "poc_name")
 

@@ -10,7 +10,8 @@ from shelfcast.operators.customers import CUSTOMER_FEATURES
 from shelfcast.plans.customers.jobs import customer_features, scaled_model_inputs
 from shelfcast.plans.day_scores.jobs import top_k_order_days
 from shelfcast.plans.ingest import jobs as ingest
-from shelfcast.plans.stock.jobs import publish_stock_plan
+from shelfcast.plans.stock.jobs import publish_stock_plan, trailing_rate_stock_plan
+from shelfcast.runtime import materialize, shared_folder
 from shelfcast.sources.readers import read_csv, read_table
 from shelfcast.sources.stored import KeyedTable
 from tests.brute_force import read_delivery
@@ -95,7 +96,7 @@ def test_each_model_gets_a_calendar_of_its_own_latest_run(spark, tmp_path):
         calendar = read_delivery(tmp_path / "out" / "calendars" / folder)
         assert list(calendar.columns) == ["customer_id", *(day(offset + step).isoformat() for step in range(1, 15))]
         assert calendar.values.tolist() == [[1, 1] + [0] * 13]
-    assert read_delivery(tmp_path / "out" / "reports" / "incomplete_rows").row_count.tolist() == [1]
+    assert read_delivery(tmp_path / "out" / "reports" / "incomplete_rows").customer_id.tolist() == [2]
 
 
 def test_loaded_exports_feed_the_other_jobs_and_rejects_keep_their_text(spark, awkward, tmp_path):
@@ -108,6 +109,23 @@ def test_loaded_exports_feed_the_other_jobs_and_rejects_keep_their_text(spark, a
     assert not ingest.purchase_days(spark, tmp_path).isEmpty()
 
 
+def test_a_stored_purchase_fact_stands_in_for_the_lines(spark, awkward, tmp_path):
+    ingest.purchase_days(spark, awkward, tmp_path)
+    data = {"order_headers": awkward / "order_headers.parquet", "purchase_days": tmp_path / "purchase_days"}
+    assert_same_rows(trailing_rate_stock_plan(spark, data).toArrow(), defined(awkward, "trailing_rate_stock_plan"))
+
+
+def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, tmp_path):
+    session, before = spark.newSession(), shared_folder(spark)
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+    try:
+        assert materialize(session.range(3)).count() == 3
+    finally:
+        spark.sparkContext.setCheckpointDir(before)
+    assert list(tmp_path.rglob("part-*"))
+
+
 def test_cleaning_and_daily_facts_report_what_they_left_out(spark, awkward, tmp_path):
     kept = ingest.clean_orders(spark, awkward, tmp_path).count()
     ingest.customer_days(spark, awkward, tmp_path)

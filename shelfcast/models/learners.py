@@ -13,10 +13,12 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRe
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.operators.tables import with_pinned
 from shelfcast.terms import SEED
 
 # Below this many input values a task costs more to schedule than to run, and learners run many passes.
 MIN_VALUES_PER_TASK = 800_000
+MAX_INLINED_INPUTS = 64
 
 # A model's inputs: numeric columns by name, or one ready array of doubles.
 ModelInputs = Mapping[str, Column] | Column
@@ -168,8 +170,9 @@ class Model:
         """Add the prediction, the positive class's probability, or an array with one per class."""
         if self.fitted is None:
             return rows.withColumn(name, F.lit([1 / self.classes] * self.classes if self.classes > 2 else 0.0))
-        if self.classes == 2 and isinstance(self.fitted, LogisticRegressionModel):
-            return rows.withColumn(name, _logistic_probability(self.fitted, input_array(self.inputs)))
+        is_logistic = self.classes == 2 and isinstance(self.fitted, LogisticRegressionModel)
+        if is_logistic and self.fitted.numFeatures <= MAX_INLINED_INPUTS:
+            return _score_logistic(self.fitted, rows, input_array(self.inputs), name)
         output = vector_to_array(F.col("model_output")) if self.classes else F.col("model_output")
         scored = self.fitted.transform(rows.withColumn("features", array_to_vector(input_array(self.inputs))))
         return scored.select(*rows.columns, (output[1] if self.classes == 2 else output).alias(name))
@@ -180,11 +183,11 @@ class Model:
         return dict(zip(self.inputs, shares))
 
 
-def _logistic_probability(fitted: LogisticRegressionModel, inputs: Column) -> Column:
-    """What ``transform`` gives, as one expression. Chains apply 14 models in a row, at three UDFs each."""
-    weights = F.expr(f"array({', '.join(f'{weight}d' for weight in fitted.coefficients.toArray())})")
-    terms = F.zip_with(inputs, weights, lambda value, weight: value * weight)
-    return 1 / (1 + F.exp(-F.aggregate(terms, F.lit(fitted.intercept), lambda total, term: total + term)))
+def _score_logistic(fitted: LogisticRegressionModel, rows: DataFrame, inputs: Column, name: str) -> DataFrame:
+    """What ``transform`` gives, as plain arithmetic. Chains apply 14 models in a row, at three UDFs each."""
+    terms = (f"get(model_inputs, {i}) * {weight}d" for i, weight in enumerate(fitted.coefficients.toArray()))
+    log_odds = F.expr(" + ".join(terms)) + fitted.intercept
+    return with_pinned(rows, "model_inputs", inputs).select(*rows.columns, (1 / (1 + F.exp(-log_odds))).alias(name))
 
 
 def plain_inputs(*names: str) -> dict[str, Column]:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.ml import Estimator, Transformer
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, LogisticRegressionModel, RandomForestClassifier
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators.tables import with_pinned
+from shelfcast.runtime import concurrently
 from shelfcast.terms import SEED
 
 # Below this many input values a task costs more to schedule than to run, and learners run many passes.
@@ -149,9 +151,15 @@ class Examples:
     def with_columns(self, columns: dict[str, Column]) -> Examples:
         return replace(self, rows=self.rows.withColumns(columns))
 
-    def shared_by(self, fits: int) -> Examples:
-        """The same rows for several fits that run side by side, and so need fewer tasks each."""
-        return replace(self, tasks=math.ceil(self.tasks / fits))
+    def fit_each(self, fits: Sequence[Callable[[Examples], Model]]) -> list[Model]:
+        """Run several fits on these rows, as many side by side as it takes to keep the cores busy.
+
+        Each fit caches its own copy of the rows, so those that fill the cluster run one at a time.
+        """
+        spark = self.rows.sparkSession
+        share = replace(self, tasks=math.ceil(self.tasks / len(fits)))
+        at_once = math.ceil(2 * spark.sparkContext.defaultParallelism / share.tasks)
+        return concurrently(spark, *(partial(one_fit, share) for one_fit in fits), at_once=at_once)
 
     def training_means(self, *values: Column) -> list[float]:
         """The mean of each value over the training rows, 0 if there are none."""

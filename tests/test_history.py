@@ -21,7 +21,7 @@ def look_up(spark, values: dict[int, float], *columns):
     """The columns on each of 60 as-of dates, for one key with the given values by day offset."""
     rows = [(1, day(offset), value, value * value) for offset, value in values.items()]
     events = spark.createDataFrame(rows, "key int, order_date date, q double, q_squared double")
-    histories = SALES.collect(events, ["key"], states=["q"], sums=["q", "q_squared"])
+    histories = SALES.collect(events, ["key"], states=["q"], sums=["q", "q_squared"], listed=["q"])
     return as_of_dates(histories, Span(day_number(0), day_number(59))).orderBy("day").select(*columns).collect()
 
 

@@ -75,7 +75,8 @@ class CategoryCodes:
 
     def columns(self) -> dict[str, Column]:
         """Each category's code, under the name of its column."""
-        return {lookup.key: F.coalesce(f"{lookup.key}_code", F.lit(self.overall)) for lookup in self.lookups}
+        names = (name for lookup in self.lookups for name in lookup.keys)
+        return {name: F.coalesce(f"{name}_code", F.lit(self.overall)) for name in names}
 
 
 def balanced_weight(label: Column, positive_rate: float) -> Column:

@@ -27,9 +27,7 @@ from shelfcast.terms import HORIZON
 ROUNDING_NOISE = 2e-15
 
 
-def as_of_dates(
-    histories: DataFrame, dates: Span | Sequence[int], start: Column | None = None
-) -> DataFrame:
+def as_of_dates(histories: DataFrame, dates: Span | Sequence[int], start: Column | None = None) -> DataFrame:
     """Repeat each history for the given day numbers, from its own ``start`` day; a null start never comes.
 
     Adds ``as_of_date`` and its number ``day``, to which `History` lookups refer.
@@ -49,7 +47,15 @@ class History:
     """Builds and reads the array columns, all starting with ``name``, of one kind of key.
 
     Lookups take days relative to the as-of date, both ends included: ``(-7, -1)`` is the week
-    before it and ``(1, 14)`` the fortnight after. A start of None means "from the beginning".
+    before it and ``(1, 14)`` the fortnight after. A start of None means "from the beginning"::
+
+        sales = History("sales")
+        histories = sales.collect(daily, ["item_name"], sums=["quantity"])
+        as_of_dates(histories, span).select("item_name", "as_of_date", sales.sum_of("quantity", -7))
+
+    ``<name>_states`` holds an empty state and then the state after each event. ``<name>_index``
+    holds, for each day from ``<name>_first`` on, the number of earlier events, which is also the
+    position of the state in force on that day.
     """
 
     name: str

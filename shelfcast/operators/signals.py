@@ -26,7 +26,8 @@ from shelfcast.terms import SERIES
 SCOPES = ("local", "other", "item", "warehouse")
 
 MIN_ACTIVE_DAYS = 5
-STRONG_CORRELATIONS = {"050": 0.5, "070": 0.7}
+CLEAR_CORRELATION = 0.5
+STRONG_CORRELATION = 0.7
 
 # A spike is a week above both this many units and this quantile of the series' own weeks.
 SPIKE_FLOOR = 1000.0
@@ -134,18 +135,16 @@ def screen_signals(series: DataFrame, purchases: DataFrame, span: Span) -> DataF
 
 
 def lead_summary(leads: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Typical best lags and correlations, and how many series have a lead worth acting on."""
+    """Typical best lags and correlations, and how many leads are clear (above 0.5) or strong (above 0.7)."""
     lag, corr = F.col("best_lag_days"), F.col("best_corr")
     shares = leads.groupBy(*by).agg(
         F.count("*").alias("series"),
         F.avg(lag).alias("mean_best_lag_days"),
         F.avg(corr).alias("mean_best_corr"),
         share_where(lag > 0).alias("share_leading"),
-        share_where(F.coalesce(corr > STRONG_CORRELATIONS["050"], F.lit(False))).alias("share_above_050"),
-        *(
-            F.count_if((lag > 0) & (corr > level)).alias(f"leading_above_{name}")
-            for name, level in STRONG_CORRELATIONS.items()
-        ),
+        (F.count_if(corr > CLEAR_CORRELATION) / F.count("*")).alias("share_clear"),
+        F.count_if((lag > 0) & (corr > CLEAR_CORRELATION)).alias("clear_leads"),
+        F.count_if((lag > 0) & (corr > STRONG_CORRELATION)).alias("strong_leads"),
     )
     measures = ["best_lag_days", "best_corr"]
     medians = (

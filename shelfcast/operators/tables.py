@@ -56,11 +56,11 @@ class Lookup:
     """A table with one row per key, of measured size, to be joined onto far larger ones."""
 
     table: DataFrame
-    key: str
+    keys: Sequence[str]
     fits_in_memory: bool
 
     @classmethod
-    def of(cls, table: DataFrame, key: str, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> Lookup:
+    def of(cls, table: DataFrame, *keys: str, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> Lookup:
         """Compute ``table`` and weigh it."""
         stored = materialize(table)
         row_bytes = F.lit(16 * len(stored.columns))
@@ -70,7 +70,7 @@ class Lookup:
             elif kind.startswith("array"):
                 row_bytes += 8 * F.coalesce(F.array_size(name), F.lit(0))
         weight = stored.agg(F.sum(row_bytes)).first()[0] or 0
-        return cls(stored, key, weight <= limit_bytes)
+        return cls(stored, keys, weight <= limit_bytes)
 
     def attach(self, rows: DataFrame, salt_by: Sequence[str]) -> DataFrame:
         """Left-join the table onto ``rows``.
@@ -79,7 +79,7 @@ class Lookup:
         ``salt_by`` so that a popular key does not land in one task.
         """
         if self.fits_in_memory:
-            return rows.join(F.broadcast(self.table), self.key, "left")
+            return rows.join(F.broadcast(self.table), list(self.keys), "left")
         salted = rows.withColumn("salt", F.pmod(F.xxhash64(*salt_by), F.lit(LOOKUP_SALTS)).cast("int"))
         copies = self.table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_SALTS - 1))))
-        return salted.join(copies.hint("merge"), [self.key, "salt"], "left").drop("salt")
+        return salted.join(copies.hint("merge"), [*self.keys, "salt"], "left").drop("salt")

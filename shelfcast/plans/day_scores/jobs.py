@@ -47,9 +47,8 @@ def top_k_order_days(spark: SparkSession, data: Source, output_dir: str | None =
     Writes each model's latest run under ``calendars/`` and reports the incomplete rows.
     """
     scores = read_table(spark, data, "planner_day_scores")
-    calendars = _decode(scores.where(day_profiles.is_complete())).select(
-        *CUSTOMER_DATE, *MODEL, "order_count", "predicted_days"
-    )
+    decoded = _decode(scores.where(day_profiles.is_complete()))
+    calendars = decoded.select(*CUSTOMER_DATE, *MODEL, "order_count", "predicted_days")
     output = Output(spark, "top_k_order_days", output_dir)
 
     def write_run(model: str, day: int) -> None:

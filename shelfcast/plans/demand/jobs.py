@@ -205,9 +205,8 @@ def two_stage_quantity(
         lambda: demand.fit_purchase(learners.pair_purchase),
         lambda: demand.fit_quantity_if_bought(learners.pair_quantity),
     )
-    rows = forecast_quantity(
-        amount, buys.score(demand.rows(demand.split.held_out), "probability"), "quantity_if_bought"
-    )
+    rows = buys.score(demand.rows(demand.split.held_out), "probability")
+    rows = forecast_quantity(amount, rows, "quantity_if_bought")
     scored = materialize(rows.select(*PAIR_DATE, QUANTITY, PURCHASE, "probability", "quantity_if_bought"))
     threshold = demand.purchase_threshold(scored)
     gated = F.when(F.col("probability") >= threshold, F.col("quantity_if_bought")).otherwise(0.0)
@@ -293,12 +292,11 @@ def shapley_attributions(
 ) -> DataFrame:
     """Explain a sample of pair demand predictions feature by feature, and rank the features by effect."""
     demand = _pair_demand(Inputs(spark, data))
+    test = demand.rows(demand.split.test, labels=False)
     model, sample = concurrently(
         spark,
         lambda: demand.fit_quantity(learners.pair_quantity),
-        lambda: materialize(
-            spread(sample_rows(demand.rows(demand.split.test, labels=False), PAIR_DATE, sample_size), *PAIR_DATE)
-        ),
+        lambda: materialize(spread(sample_rows(test, PAIR_DATE, sample_size), *PAIR_DATE)),
     )
     attributions = materialize(explain.shapley_values(model, sample, PAIR_DATE))
     Output(spark, "shapley_attributions", output_dir).report(feature_ranking=explain.rank_attributions(attributions))

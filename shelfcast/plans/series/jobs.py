@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfcast.operators import profiling, series
 from shelfcast.operators.calendar import Span, densify
 from shelfcast.operators.ranking import mark_top, tied_for_largest
+from shelfcast.operators.tables import Lookup
 from shelfcast.plans.inputs import Inputs
 from shelfcast.runtime import materialize
 from shelfcast.sources.readers import Source
@@ -62,7 +63,8 @@ def top_series_extract(
         picked = tied_for_largest(materialize(totals), "series_quantity")
     else:
         picked = totals.join(chosen, list(SERIES), "left_semi")
-    rows = purchases.join(picked, list(SERIES))
+    marked = Lookup.of(picked, *SERIES).attach(purchases, salt_by=["customer_id"])
+    rows = marked.where(F.col("series_quantity").isNotNull())
     extract = materialize(rows.select(*PAIR, "order_date", "warehouse_id", "quantity", "series_quantity"))
     Output(spark, "top_series_extract", output_dir).csv("extract", extract)
     return extract

@@ -14,7 +14,7 @@ from shelfcast.sources import files
 
 FILE_GLOB = "{orders,lines}-[0-9]*.csv*"
 FILE_NAME = r"^(orders|lines)-([0-9]+)"
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def read_export_files(spark: SparkSession, folder: str) -> DataFrame:

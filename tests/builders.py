@@ -24,7 +24,7 @@ ARROW_TYPES = {
 }
 
 # Names that differ only in case, blanks or Unicode form, or that need quoting in CSV.
-ODD_NAMES = ["Rice", "rice", " Rice ", "", 'Plates 10", deep', "चावल", "Café", "Café", "back\\slash", "𝔸", "ｚ"]
+ODD_NAMES = ["Rice", "rice", " Rice ", "", 'Plates 10", deep', "चावल", "Café", "Cafe\u0301", "back\\slash", "𝔸", "ｚ"]
 
 
 def day(offset: int) -> date:

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from shelfcast.functions.numbers import COMPARED_DECIMALS, or_zero, percent_reached
 from shelfcast.functions.profiles import day_mask
 from shelfcast.operators.day_profiles import tolerant_jaccard
-from shelfcast.operators.tables import with_pinned
 from shelfcast.terms import HORIZON
 
 # The grids are whole percents and tenths, so that no step drifts.
@@ -63,11 +62,15 @@ def _cutoff_scores(profiles: DataFrame, scores: str, cutoffs: Sequence[float], b
         F.sort_array(F.arrays_zip(F.col(scores).alias("score"), bits), asc=False).alias("days"),
         day_mask("order_days").alias("true_mask"),
     )
-    best_k = F.array(*itertools.accumulate((F.get("days", day)["bit"] for day in range(HORIZON)), initial=F.lit(0)))
-    overlaps = with_pinned(ranked, "masks", best_k).select(
+    best_k = F.aggregate(
+        "days",
+        F.array(F.lit(0)),
+        lambda masks, day: F.concat(masks, F.array(F.element_at(masks, -1) + day["bit"])),
+    )
+    overlaps = ranked.select(
         *by,
         F.array_prepend("days.score", math.inf).alias("scores"),
-        F.transform("masks", lambda mask: tolerant_jaccard(F.col("true_mask"), mask)).alias("overlaps"),
+        F.transform(best_k, lambda mask: tolerant_jaccard(F.col("true_mask"), mask)).alias("overlaps"),
     )
     flagged = F.col("flagged")
     step = F.get("overlaps", flagged) - or_zero(F.get("overlaps", flagged - 1))

@@ -64,6 +64,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def store(frame: DataFrame) -> DataFrame:
+    """Like `materialize`, as Parquet: later reads skip columns and rows, and know the table's size."""
+    spark = frame.sparkSession
+    folder = fresh_folder(spark, "table")
+    frame.write.parquet(folder)
+    return spark.read.schema(frame.schema).parquet(folder)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The configured number of shuffle partitions, or one per core if none is configured."""
     configured = spark.conf.get("spark.sql.shuffle.partitions", None)

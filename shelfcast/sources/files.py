@@ -24,6 +24,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and host, so that it names the same place in every process."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def escape_glob(path: str) -> str:
     """A glob pattern that matches exactly ``path``."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

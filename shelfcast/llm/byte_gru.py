@@ -36,8 +36,8 @@ def _states(weights: Weights, segments: np.ndarray, tape: list | None = None) ->
     """The zero state and the state after each step. ``tape`` receives what the gradients need."""
     units = weights["state"].shape[-1]
     states = np.zeros((len(segments) + 1, 2, units, segments.shape[1]), weights["state"].dtype)
-    for step, symbols in enumerate(_both_ways(segments)):
-        embedded = np.take(weights["bytes"], symbols, axis=1).swapaxes(0, 1)
+    for step, symbols in enumerate(_both_ways(np.ascontiguousarray(segments))):
+        embedded = np.take(weights["bytes"], symbols, axis=1, mode="wrap").swapaxes(0, 1)
         from_input, from_state = weights["input"] @ embedded, weights["state"] @ states[step]
         gates = from_input[:, : 2 * units] + from_state[:, : 2 * units]
         gates *= 0.5

@@ -43,7 +43,10 @@ ONLY_WITHIN_WORDS = "!|+("
 FILLERS = ".-_*~/\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}"
 
 KEEP, FIRST_LETTER, SECOND_LETTER, DROP = range(4)
-STAND_IN_COST, FILLER_COST, SPACING_COST, DOUBLING_COST, FURTHER_REPEAT_COST = 20, 40, 10, 60, 10
+STAND_IN_COST, FILLER_COST, DOUBLING_COST, FURTHER_REPEAT_COST = 10, 40, 60, 10
+# Gaps among three or more lone characters are probably spacing, and free to drop. Keeping one
+# costs, except at either end of the run, where a word of one letter may stand.
+KEPT_SPACING_COST = 40
 IMPOSSIBLE = -1
 
 # The model's alphabet: white space, each other ASCII character but A-Z, and classes for the rest.
@@ -164,9 +167,12 @@ def _lattice(points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     channel = np.zeros((len(places), 4), np.int16)
     has_letter = is_stand_in[places, None] & (LETTERS_OF.take(points[places], axis=0, mode="clip") > 0)
     channel[:, [FIRST_LETTER, SECOND_LETTER]] = np.where(has_letter, STAND_IN_COST, IMPOSSIBLE)
+    before, here, after = (is_spacing.take(places + offset, mode="clip") for offset in (-2, 0, 2))
+    is_spelled_out, is_gap = here & (before | after), here | is_filler[places]
+    channel[:, KEEP] = (before & here & after) * KEPT_SPACING_COST
     channel[:, DROP] = np.select(
-        [is_repeat[places] & is_repeat[places - 1], is_repeat[places], is_spacing[places], is_filler[places]],
-        [FURTHER_REPEAT_COST, DOUBLING_COST, SPACING_COST, FILLER_COST],
+        [is_repeat[places] & is_repeat[places - 1], is_repeat[places], is_spelled_out, is_gap],
+        [FURTHER_REPEAT_COST, DOUBLING_COST, 0, FILLER_COST],
         IMPOSSIBLE,
     )
     return places, channel, np.diff(np.append(np.flatnonzero(~follows_choice[places]), len(places)))

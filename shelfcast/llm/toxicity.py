@@ -25,10 +25,10 @@ from shelfcast.operators.tables import with_pinned
 TOXIC_FROM = 0.7
 STEM_BYTES = (4, 5, 6, 7)
 MAX_CUES = 20_000
-# The G statistic that a cue must reach, which chance gives one time in a thousand.
-SIGNIFICANT = 9.55
+# The G statistic that a cue must reach, which chance gives one time in two hundred.
+SIGNIFICANT = 6.63
 # Penalties on the weights and on their squares, in units of one document's log loss.
-LASSO, RIDGE = 0.1, 0.02
+LASSO, RIDGE = 0.02, 0.003
 STEPS, LEARNING_RATE = 300, 0.2
 SLICE_BYTES = 1 << 19
 
@@ -79,7 +79,8 @@ def train(sample: Sample, character_costs: np.ndarray) -> ToxicityModel:
         by_cue = np.bincount(cue, strength * errors[text], len(cues)) + LASSO + RIDGE * weights["cues"]
         return {"cues": by_cue, "bias": errors.sum(keepdims=True)}
 
-    fitted = training.minimise({"cues": np.zeros(len(cues)), "bias": np.full(1, prior)}, gradients, STEPS, LEARNING_RATE)
+    start = {"cues": np.zeros(len(cues)), "bias": np.full(1, prior)}
+    fitted = training.minimise(start, gradients, STEPS, LEARNING_RATE)
     used = fitted["cues"] > 0
     return ToxicityModel(character_costs, cues[used], fitted["cues"][used], float(fitted["bias"][0]))
 

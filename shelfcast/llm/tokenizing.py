@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from shelfcast.errors import SetupError
-from shelfcast.llm.batches import bounds_of, flattened, list_lengths, text_bytes, text_slices
+from shelfcast.llm.batches import PAD, bounds_of, flattened, list_lengths, text_bytes, text_slices
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_FILE = "byte_bpe_50k.json"
@@ -25,6 +27,13 @@ MEMORY_BYTES = 24 << 20
 
 IDS = pa.large_list(pa.uint32())
 
+# A piece that the byte-level pattern leaves whole: Latin or Cyrillic letters, perhaps after a blank.
+PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]*$"
+WORDS_PER_CALL = 32
+# Byte-level vocabularies spell visible Latin-1 bytes as themselves, and number the rest from 256.
+IS_VISIBLE_BYTE = np.array([chr(byte).isprintable() and byte != ord(" ") for byte in range(256)])
+BYTE_SPELLING = np.where(IS_VISIBLE_BYTE, np.arange(256), 255 + np.cumsum(~IS_VISIBLE_BYTE)).astype("<u2")
+
 
 def load_encoder(spark: SparkSession, path: str | None = None) -> Encoder:
     """An encoder for a tokenizer file, by default the byte-level BPE in the folder that the environment names."""
@@ -46,6 +55,7 @@ class Encoder:
         self.largest_id = max(tokenizer.get_vocab().values())
         self._tokenizer = spark.sparkContext.broadcast(tokenizer)
         self._cuts_words = _keeps_words_apart(tokenizer)
+        self._divider_id = _divider_id(tokenizer) if self._cuts_words else None
         self._forget()
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -75,6 +85,24 @@ class Encoder:
     def _encode(self, pieces: pa.Array) -> pa.Array:
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        if self._divider_id is None:
+            return self._encode_each(pieces)
+        is_plain = pc.match_substring_regex(pieces, PLAIN_WORD).to_numpy(zero_copy_only=False)
+        encoded = self._encode_each(pieces.filter(~is_plain)), self._encode_together(pieces.filter(is_plain))
+        return pa.concat_arrays(encoded).take(np.argsort(np.argsort(is_plain, kind="stable")))
+
+    def _encode_together(self, words: pa.Array) -> pa.Array:
+        """Plain words go straight to the merges, many in a call, divided by a byte that merges with nothing."""
+        data, bounds = text_bytes(words)
+        spelled = BYTE_SPELLING[np.insert(data, bounds[1:], PAD)].tobytes().decode("utf-16-le")
+        edges = [*(bounds + np.arange(len(bounds)))[::WORDS_PER_CALL], len(spelled)]
+        runs = [spelled[start:stop] for start, stop in zip(edges, edges[1:])]
+        encodings = Tokenizer(self._tokenizer.value.model).encode_batch_fast(runs)
+        ids = flattened(pa.array([encoding.ids for encoding in encodings], IDS))
+        dividers = np.flatnonzero(ids == self._divider_id)
+        return pa.LargeListArray.from_arrays(bounds_of(np.diff(dividers, prepend=-1) - 1), np.delete(ids, dividers))
+
+    def _encode_each(self, pieces: pa.Array) -> pa.Array:
         encodings = self._tokenizer.value.encode_batch_fast(pieces.to_pylist(), add_special_tokens=False)
         return pa.array([encoding.ids for encoding in encodings], IDS)
 
@@ -94,18 +122,30 @@ def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
     return splitter.use_regex and not splitter.add_prefix_space
 
 
+def _divider_id(tokenizer: Tokenizer) -> int | None:
+    """The id of the byte `PAD`, if the merges alone decide a plain word's ids and none takes that byte."""
+    model, divider = tokenizer.model, chr(BYTE_SPELLING[PAD])
+    if not isinstance(model, BPE) or model.ignore_merges or model.continuing_subword_prefix or model.end_of_word_suffix:
+        return None
+    if any(re.match(PLAIN_WORD, token.content) for token in tokenizer.get_added_tokens_decoder().values()):
+        return None
+    is_merged = any(divider in token and token != divider for token in tokenizer.get_vocab())
+    return None if is_merged else tokenizer.token_to_id(divider)
+
+
 def _word_ends(data: np.ndarray) -> np.ndarray:
     """Flags for the places between bytes where the byte-level pattern is sure to split.
 
-    They lie before a blank or line feed that follows a visible character, and before a comma or
-    full stop that follows an ASCII letter.
+    They lie before a blank or line feed that follows a visible character, before a comma or full
+    stop that follows an ASCII letter, and after a lone line feed that an ASCII letter follows.
     """
     before, after = data[:-1], data[1:]
     is_visible = (before > 0x20) & (before < 0x7F)
     # No character from U+00C0 to U+07FF is white space.
     is_visible[1:] |= (before[:-1] >= 0xC3) & (before[:-1] <= 0xDF)
-    is_letter = ((before | 0x20) >= ord("a")) & ((before | 0x20) <= ord("z"))
+    is_letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
     is_end = np.zeros(len(data) + 1, bool)
     is_end[1:-1] = is_visible & ((after == ord(" ")) | (after == ord("\n")))
-    is_end[1:-1] |= is_letter & ((after == ord(",")) | (after == ord(".")))
+    is_end[1:-1] |= is_letter[:-1] & ((after == ord(",")) | (after == ord(".")))
+    is_end[1:-1] |= is_end[:-2] & (before == ord("\n")) & is_letter[1:]
     return is_end

@@ -26,7 +26,7 @@ def costs():
         ("the little t u r n i p is", "the little turnip is"),
         ("the little T.U.R.N.1.P is", "the little turnip is"),
         ("what a siiilllly gooooose you", "what a silly goose you"),
-        ("the l!ttle tur​nip is", "the little turnip is"),
+        ("the l!ttle tur\u200bnip is", "the little turnip is"),
         *zip(SENTENCES, SENTENCES),
     ],
 )

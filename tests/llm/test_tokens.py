@@ -16,7 +16,7 @@ from shelfcast.llm.token_shards import read_manifest, read_token_shards, write_t
 from tests.llm.corpus import DOCUMENTS, as_tuples, prose, with_clutter
 
 # Made-up fragments around which a tokenizer's splitting is easy to get wrong.
-FRAGMENTS = [*"ab.,'sé×7日🙂 \n\t\r\x00\x1c\x85\xa0 　", "  ", "'ll", " the", "...", "<|endoftext|>"]
+FRAGMENTS = [*"ab.,'séíЖà×7日🙂 \n\t\r\x00\x1c\x85\xa0\u2003\u3000", "  ", "'ll", " the", "...", "<|endoftext|>"]
 
 
 def odd_texts() -> list[str | None]:
@@ -65,7 +65,7 @@ def test_the_histogram_answers_totals_quantiles_and_every_limit(spark, encode):
 def test_bytes_that_are_not_utf8_count_as_replacement_characters(spark, encode):
     # Deliberately corrupted text, made up for this test.
     docs = spark.range(1).selectExpr("cast(x'61FF62' AS string) AS text")
-    assert with_token_count(docs).select("n_tokens").first()[0] == len(encode("a�b"))
+    assert with_token_count(docs).select("n_tokens").first()[0] == len(encode("a\ufffdb"))
 
 
 @pytest.mark.parametrize("bits", [1, 3, 8, 15, 16, 17, 31, 32])

@@ -71,7 +71,6 @@ class _Chunks:
         groups = (self.starts[first : first + CHUNKS_AT_ONCE] for first in range(0, len(self.starts), CHUNKS_AT_ONCE))
         layers = _Layers(weights)
         responses = np.concatenate([layers(chunks[starts])[-1] for starts in groups])
-        responses = responses.reshape(-1, WINDOWS_PER_CHUNK, FILTERS)
         responses[np.arange(WINDOWS_PER_CHUNK) >= self.windows[:, None]] = -np.inf
         return responses
 
@@ -86,14 +85,17 @@ def _echoes(stream: np.ndarray) -> np.ndarray:
 
 
 def _patches(values: np.ndarray, width: int) -> np.ndarray:
-    """For rows of positions by channels: one flat row for every run of ``width`` positions."""
+    """For rows of positions by channels: the flat values of every run of ``width`` positions."""
     rows, positions, channels = values.shape
     runs = np.ndarray((rows, positions - width + 1, width * channels), values.dtype, values, strides=values.strides)
-    return np.ascontiguousarray(runs).reshape(-1, width * channels)
+    return np.ascontiguousarray(runs)
 
 
 class _Layers:
-    """The two convolutions. A call gives the inputs and outputs of both, for rows of symbols."""
+    """The two convolutions. A call gives the inputs and outputs of both, for rows of symbols.
+
+    Each row is its own small matrix product, which BLAS does faster than it can share out a large one.
+    """
 
     def __init__(self, weights: Weights):
         self._weights = weights
@@ -104,8 +106,8 @@ class _Layers:
         narrow_in = _patches(np.take(self._embeddings, symbols, axis=0), NARROW)
         narrow_out = narrow_in @ self._weights["narrow"]
         narrow_out *= narrow_out > 0
-        pooled = narrow_out.reshape(-1, POOL * FILTERS) @ self._averaging
-        wide_in = _patches(pooled.reshape(len(symbols), -1, FILTERS), WIDE)
+        pooled = narrow_out.reshape(len(symbols), -1, POOL * FILTERS) @ self._averaging
+        wide_in = _patches(pooled, WIDE)
         return narrow_in, narrow_out, wide_in, wide_in @ self._weights["wide"]
 
 
@@ -132,9 +134,9 @@ def gradients(weights: Weights, texts: pa.Array, targets: np.ndarray) -> Weights
 
     d_logit = (sigmoid(logit) - targets.astype(logit.dtype)) / len(targets)
     d_features = d_logit[:, None] * weights["output"] * (features > 0)
-    d_wide = (d_features[:, :, None] * np.eye(FILTERS, dtype=logit.dtype)).reshape(-1, FILTERS)
-    d_pooled = (d_wide @ weights["wide"].T).reshape(-1, FILTERS)
-    d_narrow = np.repeat(d_pooled / POOL, POOL, axis=0) * (narrow_out > 0)
+    d_wide = (d_features[:, :, None] * np.eye(FILTERS, dtype=logit.dtype)).reshape(-1, 1, FILTERS)
+    d_pooled = (d_wide @ weights["wide"].T).reshape(-1, WIDE, FILTERS)
+    d_narrow = np.repeat(d_pooled / POOL, POOL, axis=1) * (narrow_out > 0)
     d_patches = (d_narrow @ weights["narrow"].T).reshape(len(symbols), -1, NARROW, EMBEDDING)
     d_embedded = np.zeros((*symbols.shape, EMBEDDING), logit.dtype)
     for offset in range(NARROW):
@@ -144,8 +146,8 @@ def gradients(weights: Weights, texts: pa.Array, targets: np.ndarray) -> Weights
     return {
         "bytes": d_symbols[:256] + d_symbols[256:],
         "echo": d_symbols[256:].sum(axis=0),
-        "narrow": narrow_in.T @ d_narrow,
-        "wide": wide_in.T @ d_wide,
+        "narrow": (narrow_in.swapaxes(1, 2) @ d_narrow).sum(axis=0),
+        "wide": np.einsum("wpi,wpf->if", wide_in, d_wide),
         "wide_bias": d_features.sum(axis=0),
         "output": d_logit @ features,
         "bias": d_logit.sum(keepdims=True),

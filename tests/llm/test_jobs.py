@@ -90,7 +90,9 @@ def test_each_stage_of_the_pipeline_removes_what_it_should(spark, tmp_path, enco
     assert as_tuples(good) == as_tuples(docs.where("kind != 'junk'"))
     assert as_tuples(distinct) == as_tuples(good.where("kind != 'copy'").distinct())
     assert as_tuples(fresh) == as_tuples(distinct.where("kind != 'leak'"))
-    assert mixed.columns == docs.columns and mixed.exceptAll(fresh).count() == 0 and mixed.count() > 100
+    assert mixed.columns == docs.columns and mixed.exceptAll(fresh).count() == 0
+    selected, offered = (sum(len((row.text or "").split()) for row in rows.collect()) for rows in (mixed, fresh))
+    assert 0.8 * offered <= selected < offered
     ids = [(row.doc_id, np.array([*encode(row.text), 0], "<u4")) for row in mixed.collect()]
     assert as_tuples(packed.drop("start")) == as_tuples((doc_id, len(each), zlib.crc32(each)) for doc_id, each in ids)
 

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from shelfcast.errors import ShelfcastError
-from shelfcast.models.learners import QUICK, THOROUGH
+from shelfcast.models.learners import STANDARD, THOROUGH
 from shelfcast.plans.registry import all_jobs, jobs_by_area
 from shelfcast.runtime import build_session
 from shelfcast.sources import files
@@ -18,7 +18,7 @@ from shelfcast.sources.readers import read_csv
 from shelfcast.sources.schemas import READABLE_TABLES
 from shelfcast.sources.sinks import REPORTS, Output
 
-LEARNERS = {"quick": QUICK, "thorough": THOROUGH}
+LEARNERS = {"standard": STANDARD, "thorough": THOROUGH}
 SHOWN_ROWS = 25
 
 
@@ -32,7 +32,8 @@ def build_parser() -> argparse.ArgumentParser:
     run.add_argument("--data", metavar="FOLDER", help="a folder that holds the input tables under their names")
     for table in READABLE_TABLES:
         run.add_argument(f"--{table.replace('_', '-')}", metavar="PATH", help="one input, in place of --data")
-    run.add_argument("--learners", choices=LEARNERS, default="quick", help="how much to spend on fitting models")
+    run.add_argument("--models", metavar="FOLDER", help="the output folder of the job that stored the models")
+    run.add_argument("--learners", choices=LEARNERS, default="standard", help="how much to spend on fitting models")
     run.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     return parser
 
@@ -47,13 +48,14 @@ def list_jobs() -> None:
 def run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run the job, store what it returns as the table ``result``, and show that and its reports."""
     job = all_jobs()[options.job]
-    offered = {"output_dir": options.output, "learners": LEARNERS[options.learners]}
+    offered = {"output_dir": options.output, "model_dir": options.models, "learners": LEARNERS[options.learners]}
     accepted = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
     output = Output(spark, options.job, options.output)
     output.table("result", job(spark, options.data or _table_paths(options), **accepted)).show(SHOWN_ROWS)
     for report in files.matching(spark, output.path(REPORTS), "*"):
-        print(report)
-        read_csv(spark, report).show(SHOWN_ROWS)
+        if current := files.current_version(spark, report):
+            print(current)
+            read_csv(spark, current).show(SHOWN_ROWS)
 
 
 def _table_paths(options: argparse.Namespace) -> dict[str, str]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -11,9 +12,13 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.aggregates import varies
 from shelfcast.functions.numbers import or_zero
+from shelfcast.operators.calendar import Span
 from shelfcast.operators.profiling import feature_summary
 from shelfcast.operators.tables import Lookup, literal_table
 from shelfcast.runtime import concurrently, materialize
+from shelfcast.terms import HORIZON
+
+WEEK = 7
 
 # Stands in for the share of a class that never occurs, so that weights stay positive and finite.
 RAREST_CLASS = 1e-6
@@ -50,22 +55,45 @@ class Scaler:
 
 @dataclass(frozen=True)
 class CategoryCodes:
-    """Each category's mean training label, drawn towards the overall mean when it has few rows.
+    """How each category's mean label compares with that of all rows, as a ratio that is 1 without evidence.
 
-    A tree can then tell any number of items apart through one ordered input. The codes stay in
-    tables, because the catalogue grows with the business; unseen categories get the overall mean.
+    A tree can then tell any number of items apart through one ordered input. A row's code comes only
+    from training weeks whose labels were complete before its date, or the model would learn to
+    trust codes that hold its own label. The codes stay in tables, because the catalogue grows with
+    the business.
     """
 
     lookups: Sequence[Lookup]
-    overall: float
+    last_training_day: int
+
+    @classmethod
+    def fit(
+        cls, rows: DataFrame, dates: Span, categories: Sequence[str], label: str, prior_rows: int = 100
+    ) -> CategoryCodes:
+        """From the training rows on ``dates``. A category leans on all rows as if by ``prior_rows``."""
+        by_week = rows.groupBy(*categories, _weeks_before(dates.last).alias("age"))
+        cells = materialize(by_week.agg(F.sum(label).alias("total"), F.count("*").alias("size")))
+        weeks = cells.groupBy("age").agg(F.sum("total").alias("total"), F.sum("size").alias("size")).collect()
+
+        def code_from(age: int) -> Column:
+            older = [week for week in weeks if week.age >= age]
+            mean = math.fsum(week.total for week in older) / max(1, sum(week.size for week in older))
+            total, size = (or_zero(F.sum(F.when(F.col("age") >= age, F.col(name)))) for name in ("total", "size"))
+            return (total / mean + prior_rows) / (size + prior_rows) if mean else F.lit(1.0)
+
+        codes = F.array(*map(code_from, range(len(dates.days) // WEEK + 1)))
+        tables = (partial(Lookup.of, cells.groupBy(name).agg(codes.alias(f"{name}_codes")), name) for name in categories)
+        return cls(concurrently(rows.sparkSession, *tables), dates.last)
+
+    def to_tables(self) -> dict[str, DataFrame]:
+        """A table for each category, from which `from_tables` restores the codes."""
+        last_day = F.lit(self.last_training_day)
+        return {lookup.keys[0]: lookup.table.withColumn("last_training_day", last_day) for lookup in self.lookups}
 
     @classmethod
-    def fit(cls, rows: DataFrame, categories: Sequence[str], label: str, prior_rows: int = 100) -> CategoryCodes:
-        cells = materialize(rows.groupBy(*categories).agg(F.sum(label).alias("total"), F.count("*").alias("size")))
-        overall = cells.agg(or_zero(F.sum("total") / F.sum("size"))).first()[0]
-        code = (F.sum("total") + overall * prior_rows) / (F.sum("size") + prior_rows)
-        tables = (partial(Lookup.of, cells.groupBy(name).agg(code.alias(f"{name}_code")), name) for name in categories)
-        return cls(concurrently(rows.sparkSession, *tables), overall)
+    def from_tables(cls, tables: Mapping[str, DataFrame]) -> CategoryCodes:
+        lookups = [Lookup.of(table.drop("last_training_day"), name) for name, table in tables.items()]
+        return cls(lookups, next(iter(tables.values())).first().last_training_day)
 
     def attach(self, rows: DataFrame, row_keys: Sequence[str]) -> DataFrame:
         """Add what `columns` reads to rows that are identified by ``row_keys``."""
@@ -74,9 +102,14 @@ class CategoryCodes:
         return rows
 
     def columns(self) -> dict[str, Column]:
-        """Each category's code, under the name of its column."""
+        """Each category's code on the row's ``as_of_date``, under the name of its column."""
+        youngest = F.greatest(_weeks_before(self.last_training_day) + 1 + math.ceil(HORIZON / WEEK), F.lit(0))
         names = (name for lookup in self.lookups for name in lookup.keys)
-        return {name: F.coalesce(f"{name}_code", F.lit(self.overall)) for name in names}
+        return {name: F.coalesce(F.get(f"{name}_codes", youngest), F.lit(1.0)) for name in names}
+
+
+def _weeks_before(day: int) -> Column:
+    return F.floor((day - F.unix_date("as_of_date")) / WEEK).cast("int")
 
 
 def balanced_weight(label: Column, positive_rate: float) -> Column:

@@ -1,148 +1,104 @@
-"""MLlib learners behind one small interface, and the settings for each model in the library."""
+"""The learners behind one small interface, and the settings for each model in the library."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.ml import Estimator, Transformer
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, LogisticRegressionModel, RandomForestClassifier
+import numpy as np
+import pyarrow as pa
+from pyspark.ml import Transformer
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.errors import InputError
+from shelfcast.functions.arrow import in_chunks, matrix_of
+from shelfcast.models.boosting import Boosting, Curve, boost
+from shelfcast.models.logistic import fit_logistic, probabilities
+from shelfcast.models.passes import Passes
+from shelfcast.models.trees import Trees
 from shelfcast.operators.tables import with_pinned
 from shelfcast.runtime import concurrently
-from shelfcast.terms import SEED
 
-# Below this many input values a task costs more to schedule than to run, and learners run many passes.
-MIN_VALUES_PER_TASK = 800_000
 MAX_INLINED_INPUTS = 64
+SCORED_AT_ONCE = 10_000
+# Each fit stores its own compact copy of the rows, and holds histograms on the driver.
+FITS_AT_ONCE = 3
 
 # A model's inputs: numeric columns by name, or one ready array of doubles.
 ModelInputs = Mapping[str, Column] | Column
 
 
-@dataclass(frozen=True)
-class Boosting:
-    """Gradient-boosted trees, stopped early on validation rows. Costs a pass per tree and level."""
-
-    trees: int
-    rate: float
-    depth: int
-    bins: int = 32
-    min_leaf_rows: int = 20
-    min_improvement: float = 1e-3
-
-    def estimator(self, classify: bool) -> Estimator:
-        return (GBTClassifier if classify else GBTRegressor)(
-            maxIter=self.trees,
-            stepSize=self.rate,
-            maxDepth=self.depth,
-            maxBins=self.bins,
-            minInstancesPerNode=self.min_leaf_rows,
-            validationTol=self.min_improvement,
-            seed=SEED,
-        )
-
-
 @dataclass(frozen=True)
 class Forest:
-    """Trees that each see all rows but a random choice of inputs. They grow together, a pass per level."""
+    """The mean of trees that each see all rows, but a random choice of inputs and split points."""
 
     trees: int
     depth: int
-    bins: int = 32
-    min_leaf_rows: int = 20
+    prior_rows: float = 20
 
-    def estimator(self, classify: bool) -> Estimator:
-        return (RandomForestClassifier if classify else RandomForestRegressor)(
-            numTrees=self.trees,
-            maxDepth=self.depth,
-            maxBins=self.bins,
-            minInstancesPerNode=self.min_leaf_rows,
-            bootstrap=False,
-            seed=SEED,
-        )
+    def as_one_cohort(self) -> Boosting:
+        return Boosting(self.trees, 1 / self.trees, self.depth, cohort=self.trees, prior_rows=self.prior_rows)
 
 
 @dataclass(frozen=True)
 class Linear:
-    """Ridge or logistic regression, on inputs standardised over the training rows."""
+    """Ridge or logistic regression on standardised inputs. It ends on convergence, well before ``iterations``."""
 
-    iterations: int = 20
+    iterations: int = 300
     penalty: float = 1e-3
 
-    def estimator(self, classify: bool) -> Estimator:
-        return (LogisticRegression if classify else LinearRegression)(
-            maxIter=self.iterations, regParam=self.penalty, standardization=True, tol=1e-4
-        )
-
 
 Learner = Boosting | Forest | Linear
 
 
 @dataclass(frozen=True)
 class Learners:
-    """Which learner serves which purpose.
+    """Which learner serves which purpose."""
 
-    On a cluster, a fit costs what its passes over the rows cost. The defaults are therefore
-    mostly forests, which come close to a few boosted trees in a fraction of the passes.
-    """
-
-    order_count: Learner = Forest(trees=8, depth=6)
-    order_day: Learner = Linear(iterations=12)
-    day_ranker: Learner = Forest(trees=4, depth=6)
+    order_count: Learner = Boosting(trees=200, rate=0.03, depth=6)
+    order_day: Learner = Linear()
+    day_ranker: Learner = Boosting(trees=100, rate=0.03, depth=6)
     day_distribution: Linear = Linear()
-    next_day: Learner = Forest(trees=8, depth=6)
+    next_day: Learner = Boosting(trees=200, rate=0.03, depth=6, patience=50)
     order_logistic: Linear = Linear()
-    order_forest: Forest = Forest(trees=10, depth=6)
-    order_boosted: Boosting = Boosting(trees=5, rate=0.2, depth=4)
-    order_sequence: Learner = Linear(iterations=15, penalty=1e-2)
-    pair_quantity: Boosting | Forest = Forest(trees=6, depth=8, bins=128)
-    pair_purchase: Learner = Forest(trees=6, depth=7)
-    series_quantity: Learner = Forest(trees=10, depth=7, bins=128)
-    daily_rate: Learner = Forest(trees=8, depth=8)
+    order_forest: Forest = Forest(trees=100, depth=8)
+    order_boosted: Boosting = Boosting(trees=200, rate=0.03, depth=6, patience=50)
+    order_sequence: Linear = Linear(penalty=1e-2)
+    pair_quantity: Boosting | Forest = Boosting(trees=300, rate=0.03, depth=8, patience=250, absolute_error=True)
+    pair_purchase: Learner = Boosting(trees=200, rate=0.03, depth=6, patience=50)
+    series_quantity: Learner = Boosting(trees=2000, rate=0.03, depth=8, patience=250)
+    daily_rate: Learner = Boosting(trees=200, rate=0.03, depth=8)
 
 
-QUICK = Learners()
+STANDARD = Learners()
 
-# Many small steps, for when accuracy is worth thousands of passes over the training rows.
+# More and smaller steps, and boosted day models, for several times the passes.
 THOROUGH = Learners(
-    order_count=Boosting(trees=500, rate=0.03, depth=6, min_improvement=0),
-    order_day=Boosting(trees=500, rate=0.05, depth=6),
+    order_count=Boosting(trees=500, rate=0.03, depth=6),
+    order_day=Boosting(trees=500, rate=0.05, depth=6, cohort=12),
     day_ranker=Boosting(trees=500, rate=0.03, depth=8),
-    day_distribution=Linear(iterations=100),
-    next_day=Boosting(trees=1000, rate=0.001, depth=10, min_improvement=0),
-    order_logistic=Linear(iterations=100),
-    order_forest=Forest(trees=200, depth=20),
-    order_boosted=Boosting(trees=1000, rate=0.001, depth=10, min_improvement=0),
-    order_sequence=Linear(iterations=100, penalty=1e-2),
-    pair_quantity=Boosting(trees=300, rate=0.03, depth=8, bins=256, min_improvement=0),
-    pair_purchase=Boosting(trees=5000, rate=0.03, depth=8, min_improvement=0),
-    series_quantity=Boosting(trees=2000, rate=0.03, depth=8, bins=256, min_improvement=0),
-    daily_rate=Boosting(trees=1500, rate=0.08, depth=8),
+    next_day=Boosting(trees=1000, rate=0.001, depth=10, cohort=50, patience=50),
+    order_forest=Forest(trees=200, depth=10),
+    order_boosted=Boosting(trees=1000, rate=0.001, depth=10, cohort=50, patience=50),
+    pair_purchase=Boosting(trees=5000, rate=0.03, depth=8, patience=250),
+    daily_rate=Boosting(trees=1500, rate=0.08, depth=8, cohort=8),
 )
 
 
 @dataclass(frozen=True)
 class Examples:
-    """Counted rows to learn from, of which those with ``is_validation`` only stop boosting early."""
+    """Rows to learn from, of which those with ``is_validation`` only choose the number of trees."""
 
     rows: DataFrame
-    training_count: int
-    validation_count: int
-    tasks: int
 
     @classmethod
-    def of(cls, rows: DataFrame, is_validation: Column | None = None, values_per_row: int = 20) -> Examples:
-        marked = rows.withColumn("is_validation", F.lit(False) if is_validation is None else is_validation)
-        total, validation = marked.agg(F.count("*"), F.count_if("is_validation")).first()
-        tasks = max(1, math.ceil(total * values_per_row / MIN_VALUES_PER_TASK))
-        return cls(marked, total - validation, validation, tasks)
+    def of(cls, rows: DataFrame, is_validation: Column | None = None) -> Examples:
+        return cls(rows.withColumn("is_validation", F.lit(False) if is_validation is None else is_validation))
 
     @property
     def training(self) -> DataFrame:
@@ -151,51 +107,120 @@ class Examples:
     def with_columns(self, columns: dict[str, Column]) -> Examples:
         return replace(self, rows=self.rows.withColumns(columns))
 
-    def fit_each(self, fits: Sequence[Callable[[Examples], Model]]) -> list[Model]:
-        """Run several fits on these rows, as many side by side as it takes to keep the cores busy.
-
-        Each fit caches its own copy of the rows, so those that fill the cluster run one at a time.
-        """
-        spark = self.rows.sparkSession
-        share = replace(self, tasks=math.ceil(self.tasks / len(fits)))
-        at_once = math.ceil(2 * spark.sparkContext.defaultParallelism / share.tasks)
-        return concurrently(spark, *(partial(one_fit, share) for one_fit in fits), at_once=at_once)
-
     def training_means(self, *values: Column) -> list[float]:
         """The mean of each value over the training rows, 0 if there are none."""
         return [mean or 0.0 for mean in self.training.agg(*map(F.avg, values)).first()]
 
 
 @dataclass(frozen=True)
-class Model:
-    """A fitted MLlib model with the recipe for its inputs. Without training rows there is none."""
+class Question:
+    """What one of several classifiers of the same rows learns. Equally named arrays of inputs are shared."""
+
+    arrays: Mapping[str, Column]
+    label: Column
+    weight: Column
+
+    @property
+    def inputs(self) -> Column:
+        return F.concat(*self.arrays.values())
+
+
+@dataclass(frozen=True)
+class Untrained:
+    """What a fit without training rows gives: zeros, or equal shares of several classes."""
 
     inputs: ModelInputs
-    fitted: Transformer | None
-    classes: int = 0
+    classes: int
 
     def score(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the prediction, the positive class's probability, or an array with one per class."""
-        if self.fitted is None:
-            return rows.withColumn(name, F.lit([1 / self.classes] * self.classes if self.classes > 2 else 0.0))
-        is_logistic = self.classes == 2 and isinstance(self.fitted, LogisticRegressionModel)
-        if is_logistic and self.fitted.numFeatures <= MAX_INLINED_INPUTS:
-            return _score_logistic(self.fitted, rows, input_array(self.inputs), name)
-        output = vector_to_array(F.col("model_output")) if self.classes else F.col("model_output")
-        scored = self.fitted.transform(rows.withColumn("features", array_to_vector(input_array(self.inputs))))
-        return scored.select(*rows.columns, (output[1] if self.classes == 2 else output).alias(name))
+        return rows.withColumn(name, F.lit([1 / self.classes] * self.classes if self.classes > 2 else 0.0))
 
     def importances(self) -> dict[str, float]:
-        """Each input's share of the impurity that a tree model's splits remove."""
-        shares = self.fitted.featureImportances.toArray().tolist() if self.fitted else [0.0] * len(self.inputs)
-        return dict(zip(self.inputs, shares))
+        return dict.fromkeys(self.inputs, 0.0)
 
 
-def _score_logistic(fitted: LogisticRegressionModel, rows: DataFrame, inputs: Column, name: str) -> DataFrame:
-    """What ``transform`` gives, as plain arithmetic. Chains apply 14 models in a row, at three UDFs each."""
-    terms = (f"get(model_inputs, {i}) * {weight}d" for i, weight in enumerate(fitted.coefficients.toArray()))
-    log_odds = F.expr(" + ".join(terms)) + fitted.intercept
-    return with_pinned(rows, "model_inputs", inputs).select(*rows.columns, (1 / (1 + F.exp(-log_odds))).alias(name))
+@dataclass(frozen=True)
+class TreeModel:
+    """Trees whose output is a 'value', 'log_odds' or a 'share' of positives, and the curve of their fit."""
+
+    inputs: ModelInputs
+    trees: Trees
+    output: str
+    curve: Curve | None = None
+
+    def score(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the prediction, or the positive class's probability."""
+        trees = replace(self.trees, covers=None)
+
+        def sum_of_trees(inputs):
+            return pa.array(trees.output(matrix_of(inputs)))
+
+        value = in_chunks(sum_of_trees, "double", SCORED_AT_ONCE)(input_array(self.inputs))
+        share = F.least(F.greatest(value, F.lit(0.0)), F.lit(1.0))
+        scores = {"value": value, "log_odds": 1 / (1 + F.exp(-value)), "share": share}
+        return with_pinned(rows, name, scores[self.output])
+
+    def importances(self) -> dict[str, float]:
+        """Each input's share of the training loss that the splits removed."""
+        gains = np.bincount(self.trees.inputs.ravel(), self.trees.gains.ravel(), len(self.inputs))
+        return dict(zip(self.inputs, (gains / (gains.sum() or 1)).tolist()))
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """The model as one row, from which `from_table` restores it."""
+        arrays = {name: values.astype(float).tolist() for name, values in self.trees.arrays().items()}
+        fields = {"input_names": list(self.inputs), "output": self.output, "constant": self.trees.constant}
+        columns = {name: [value] for name, value in (fields | {"depth": self.trees.inputs.shape[1]}).items()}
+        matrices = {name: pa.array([rows], pa.list_(pa.list_(pa.float64()))) for name, rows in arrays.items()}
+        return spark.createDataFrame(pa.table(columns | matrices))
+
+    @classmethod
+    def from_table(cls, table: DataFrame, inputs: Mapping[str, Column]) -> TreeModel:
+        """Raises `InputError` if the stored model was fitted on other ``inputs``."""
+        (row,) = table.toArrow().to_pylist()
+        if row.pop("input_names") != list(inputs):
+            raise InputError("The stored model has other inputs than this version uses. Fit it again.")
+        output, empty = row.pop("output"), Trees.none(row.pop("constant"), row.pop("depth"))
+        return cls(inputs, empty.extended(**row), output)
+
+
+@dataclass(frozen=True)
+class LogisticModel:
+    """A coefficient for each input, and the intercept last."""
+
+    inputs: ModelInputs
+    coefficients: np.ndarray
+
+    def score(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the positive class's probability: if narrow as plain arithmetic, since chains apply 14 in a row."""
+        coefficients, inputs = self.coefficients, input_array(self.inputs)
+
+        def wide_logistic(arrays):
+            return pa.array(probabilities(coefficients, matrix_of(arrays)))
+
+        if len(coefficients) > MAX_INLINED_INPUTS:
+            return with_pinned(rows, name, in_chunks(wide_logistic, "double", SCORED_AT_ONCE)(inputs))
+        *weights, intercept = coefficients.tolist()
+        log_odds = F.expr(" + ".join(f"get(model_inputs, {i}) * {weight}d" for i, weight in enumerate(weights)))
+        probability = 1 / (1 + F.exp(-log_odds - intercept))
+        return with_pinned(rows, "model_inputs", inputs).select(*rows.columns, probability.alias(name))
+
+
+@dataclass(frozen=True)
+class MllibModel:
+    """A ridge regression, or a softmax regression over several classes."""
+
+    inputs: ModelInputs
+    fitted: Transformer
+    classes: int
+
+    def score(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the prediction, or an array with each class's probability."""
+        scored = self.fitted.transform(rows.withColumn("features", array_to_vector(input_array(self.inputs))))
+        output = vector_to_array(F.col("model_output")) if self.classes else F.col("model_output")
+        return scored.select(*rows.columns, output.alias(name))
+
+
+Model = Untrained | TreeModel | LogisticModel | MllibModel
 
 
 def plain_inputs(*names: str) -> dict[str, Column]:
@@ -205,7 +230,7 @@ def plain_inputs(*names: str) -> dict[str, Column]:
 
 def input_array(inputs: ModelInputs) -> Column:
     """The inputs as one array of doubles."""
-    return inputs if isinstance(inputs, Column) else F.array(*inputs.values()).cast("array<double>")
+    return (inputs if isinstance(inputs, Column) else F.array(*inputs.values())).cast("array<double>")
 
 
 def fit(
@@ -217,24 +242,62 @@ def fit(
     weight: Column | None = None,
 ) -> Model:
     """Fit a regressor for least squared error or, given ``classes``, a classifier of labels from 0."""
-    if not examples.training_count:
-        return Model(inputs, None, classes)
-    estimator = learner.estimator(classify=classes > 0)
+    label, weight = label.cast("double"), (F.lit(1) if weight is None else weight).cast("double")
+    if isinstance(learner, Linear):
+        if classes != 2:
+            return _fit_with_mllib(learner, examples.training, inputs, label, classes, weight)
+        return fit_classifiers(learner, examples, [Question({"features": input_array(inputs)}, label, weight)])[0]
+
+    if isinstance(learner, Forest):
+        rows, settings, output = examples.training, learner.as_one_cohort(), "share" if classes else "value"
+    else:
+        rows, settings, output = examples.rows, learner, "log_odds" if classes else "value"
+    columns = input_array(inputs).alias("features"), label.alias("label"), weight.alias("weight"), "is_validation"
+    fitted = boost(rows.select(*columns), settings, logistic=output == "log_odds")
+    if fitted is None:
+        return Untrained(inputs, classes)
+    trees, curve = fitted
+    return TreeModel(inputs, trees, output, curve)
+
+
+def fit_classifiers(learner: Learner, examples: Examples, questions: Sequence[Question]) -> list[Model]:
+    """A binary classifier for each question. Logistic ones share one stored table and every pass."""
+    if not isinstance(learner, Linear):
+        fits = (partial(fit, learner, examples, asked.inputs, asked.label, 2, asked.weight) for asked in questions)
+        return concurrently(examples.rows.sparkSession, *fits, at_once=FITS_AT_ONCE)
+
+    arrays = {name: array for question in questions for name, array in question.arrays.items()}
+    arrays["labels"] = F.array(*(question.label for question in questions))
+    arrays["weights"] = F.array(*(question.weight for question in questions))
+    passes = Passes(examples.training.select(*(input_array(array).alias(name) for name, array in arrays.items())))
+    first = passes.rows.first()
+    if first is None:
+        return [Untrained(question.inputs, 2) for question in questions]
+    names = [list(question.arrays) for question in questions]
+
+    def designs(batch):
+        matrices = {name: matrix_of(batch[name]) for name in batch.column_names}
+        for model, own in enumerate(names):
+            inputs = np.hstack([matrices[name] for name in own])
+            yield model, inputs, matrices["labels"][:, model], matrices["weights"][:, model]
+
+    widths = [sum(len(first[name]) for name in own) for own in names]
+    fitted = fit_logistic(passes, designs, widths, learner.penalty, learner.iterations)
+    return [LogisticModel(question.inputs, coefficients) for question, coefficients in zip(questions, fitted)]
+
+
+def _fit_with_mllib(
+    learner: Linear, training: DataFrame, inputs: ModelInputs, label: Column, classes: int, weight: Column
+) -> Model:
+    if training.isEmpty():
+        return Untrained(inputs, classes)
+    settings = {"maxIter": learner.iterations, "regParam": learner.penalty, "weightCol": "weight", "tol": 1e-6}
     if classes:
-        estimator.setProbabilityCol("model_output").setRawPredictionCol("").setPredictionCol("")
+        estimator = LogisticRegression(probabilityCol="model_output", rawPredictionCol="", predictionCol="", **settings)
     else:
-        estimator.setPredictionCol("model_output")
-    stops_early = isinstance(learner, Boosting) and examples.validation_count > 0
-    if stops_early:
-        estimator.setValidationIndicatorCol("is_validation")
+        estimator = LinearRegression(predictionCol="model_output", **settings)
     # Declaring the classes saves a pass, and keeps a class that the training rows happen to lack.
-    # Binary logistic regression must not be told: it would take a lone class 0 for class 1.
-    declare = classes > 2 or (classes == 2 and not isinstance(learner, Linear))
-    declared = {"ml_attr": {"type": "nominal", "num_vals": classes}} if declare else {}
-    rows = (examples.rows if stops_early else examples.training).select(
-        array_to_vector(input_array(inputs)).alias("features"),
-        label.cast("double").alias("label", metadata=declared),
-        (F.lit(1.0) if weight is None else weight).alias("weight"),
-        "is_validation",
-    )
-    return Model(inputs, estimator.setWeightCol("weight").fit(rows.coalesce(examples.tasks)), classes)
+    declared = {"ml_attr": {"type": "nominal", "num_vals": classes}} if classes else {}
+    features = array_to_vector(input_array(inputs)).alias("features")
+    rows = training.select(features, label.alias("label", metadata=declared), weight.alias("weight"))
+    return MllibModel(inputs, estimator.fit(rows), classes)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import date_of
-from shelfcast.models.learners import Examples, Learner, Model, fit, plain_inputs
+from shelfcast.models.learners import FITS_AT_ONCE, Examples, Learner, Model, fit, plain_inputs
 from shelfcast.operators.calendar import Span
 from shelfcast.operators.customers import CUSTOMER_FEATURES, customer_panel, feature_columns, order_labels
 from shelfcast.operators.splits import DateSplit, expanding_folds
@@ -43,10 +43,10 @@ class OrderTiming:
         """Every customer's features on ``dates``, with gaps filled."""
         return customer_panel(self.histories, dates, self.features | (order_labels() if labels else {}))
 
-    def fit_count_model(self, learner: Learner, dates: Span | None = None) -> Model:
+    def fit_count_model(self, learner: Learner, dates: Span | None = None, started_only: bool = True) -> Model:
         """Learn the order count on ``dates``, by default the training and validation periods."""
-        rows = started(self.rows(dates or self.split.fitting))
-        examples = Examples.of(rows, self.split.validation.holds("as_of_date"))
+        rows = self.rows(dates or self.split.fitting)
+        examples = Examples.of(started(rows) if started_only else rows, self.split.validation.holds("as_of_date"))
         return fit(learner, examples, plain_inputs(*CUSTOMER_FEATURES), F.col("target_order_count"))
 
     def out_of_fold_counts(self, learner: Learner, folds: int = 5) -> DataFrame:
@@ -63,4 +63,4 @@ class OrderTiming:
 
         blocks = expanding_folds(self.split.train, folds) or [Span.over([])]
         predictions = (partial(predict, number, dates) for number, dates in enumerate(blocks, start=1))
-        return union_all(concurrently(self.histories.sparkSession, *predictions))
+        return union_all(concurrently(self.histories.sparkSession, *predictions, at_once=FITS_AT_ONCE))

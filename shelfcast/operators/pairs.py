@@ -69,8 +69,8 @@ def pair_histories(purchases: DataFrame) -> DataFrame:
         F.sort_array(F.collect_set(F.unix_date("order_date"))).alias("visits_days"),
         F.collect_set("lane").alias("lane"),
     )
-    copies = VISITS.indexed(visits).drop("visits_days").withColumn("lane", F.explode("lane"))
-    return pairs.join(spread(copies, *place).hint("merge"), place).drop("lane")
+    copies = VISITS.indexed(spread(visits.withColumn("lane", F.explode("lane")), *place)).drop("visits_days")
+    return pairs.join(copies.hint("merge"), place).drop("lane")
 
 
 def purchase_totals() -> dict[str, Column]:

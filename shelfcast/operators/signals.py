@@ -34,6 +34,8 @@ SPIKE_FLOOR = 1000.0
 SPIKE_QUANTILE = 0.9
 SPIKE_MARGIN = 1e-9
 SPIKE_RADIUS = 30
+# A week's quantity is rounded so that a purchase and its return leave no buyer.
+BUYER_DECIMALS = 9
 
 
 def local_timelines(series_days: DataFrame, span: Span) -> DataFrame:
@@ -176,3 +178,30 @@ def align_on_spikes(
             *_weekly_sums(),
         )
     )
+
+
+def spike_buyers(spikes: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Who bought in the week up to each series' ``spike_date``, against the week before it.
+
+    Purchases are summed per customer before anything is summed per series, so both steps combine
+    on the map side.
+    """
+    age = F.datediff("spike_date", "order_date")
+    recent = Lookup.of(spikes, *SERIES).attach(purchases, salt_by=["customer_id"]).where(age.between(0, 13))
+    customers = recent.groupBy(*SERIES, "spike_date", "customer_id").agg(
+        F.sum(F.when(age < 7, F.col("quantity")).otherwise(0.0)).alias("spike"),
+        F.sum(F.when(age >= 7, F.col("quantity")).otherwise(0.0)).alias("previous"),
+    )
+    bought, bought_before = F.round("spike", BUYER_DECIMALS), F.round("previous", BUYER_DECIMALS)
+    is_buyer, is_activated = bought > 0, (bought > 0) & (bought_before <= 0)
+    of_buyers = F.sum(F.when(is_buyer, bought))
+    return customers.groupBy(*SERIES, "spike_date").agg(
+        F.sum("spike").alias("spike_quantity"),
+        F.sum("previous").alias("previous_quantity"),
+        F.count_if(is_buyer).alias("buyers"),
+        F.count_if(bought_before > 0).alias("previous_buyers"),
+        F.count_if(is_activated).alias("activated_buyers"),
+        (F.sum(F.when(is_activated, bought).otherwise(0.0)) / of_buyers).alias("activated_share"),
+        F.min(F.struct(-bought, "customer_id"))["customer_id"].alias("top_customer_id"),
+        (F.max(bought) / of_buyers).alias("top_share"),
+    )

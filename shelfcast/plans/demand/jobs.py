@@ -5,20 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.functions.numbers import log_quantity, run_rate_quantity
+from shelfcast.functions.numbers import log_quantity, round_quantity, run_rate_quantity
 from shelfcast.models import explain, smoothing, trend_season
-from shelfcast.models.demand import PURCHASE, QUANTITY, PairDemand, SeriesDemand, forecast_quantity
-from shelfcast.models.learners import QUICK, Examples, Learners, fit, plain_inputs
-from shelfcast.operators import facts, metrics, pairs, rfm, routes, series, splits, stock
+from shelfcast.models.demand import (
+    PURCHASE,
+    QUANTITY,
+    PairDemand,
+    SeriesDemand,
+    deliver_model,
+    forecast_from_stored,
+    forecast_quantity,
+)
+from shelfcast.models.learners import STANDARD, Examples, Learner, Learners, fit, plain_inputs
+from shelfcast.operators import exports, facts, metrics, pairs, rfm, routes, series, splits, stock
 from shelfcast.operators.calendar import Span, own_timelines
 from shelfcast.operators.cleaning import active_series
 from shelfcast.operators.pairs import PAIR_DATE
 from shelfcast.operators.ranking import sample_rows
+from shelfcast.operators.tables import named
+from shelfcast.plans.ingest.jobs import merge_exports
 from shelfcast.plans.inputs import Inputs
 from shelfcast.plans.next_day.jobs import fit_next_day_model
 from shelfcast.plans.order_timing.jobs import order_timing
 from shelfcast.plans.stock.jobs import write_pair_forecast, write_plan
-from shelfcast.runtime import concurrently, materialize, spread
+from shelfcast.runtime import concurrently, materialize, spread, store
 from shelfcast.sources.readers import Source
 from shelfcast.sources.sinks import Output
 from shelfcast.terms import PAIR, ROUTE, SERIES
@@ -27,6 +37,9 @@ LARGEST_ERRORS = 25
 MIN_SMOOTHING_SPAN = 30
 MIN_SEASONAL_ORDER_DAYS = 16
 
+PAIR_MODEL = "models/pair_quantity"
+SERIES_MODEL = "models/series_quantity"
+
 
 def _pair_demand(inputs: Inputs, nested: bool = False) -> PairDemand:
     return PairDemand.prepare(materialize(pairs.pair_histories(inputs.stored_purchases)), inputs.calendar, nested)
@@ -62,7 +75,7 @@ def _report_backtest(output: Output, backtest: DataFrame, errors: DataFrame) ->
 
 
 def inventory_plan(
-    spark: SparkSession, data: Source, output_dir: str | None = None, learners: Learners = QUICK
+    spark: SparkSession, data: Source, output_dir: str | None = None, learners: Learners = STANDARD
 ) -> DataFrame:
     """Learn each customer's item demand and roll it up into a 14-day stock plan per warehouse.
 
@@ -82,7 +95,7 @@ def inventory_plan(
         return plan
 
     def report() -> None:
-        tested = materialize(demand.forecast(model, demand.split.test))
+        tested = store(demand.forecast(model, demand.split.test))
         backtest = _rolled_up_backtest(inputs, tested, demand.split.test)
         output.report(
             forecast_errors=_errors_by_part(tested, demand.split),
@@ -95,7 +108,7 @@ def inventory_plan(
 
 
 def customer_item_forecast(
-    spark: SparkSession, data: Source, output_dir: str | None = None, learners: Learners = QUICK
+    spark: SparkSession, data: Source, output_dir: str | None = None, learners: Learners = STANDARD
 ) -> DataFrame:
     """Forecast how much of each known item every customer will buy in the next 14 days, and where.
 
@@ -117,8 +130,72 @@ def customer_item_forecast(
     )
 
 
+def boosted_demand_training(
+    spark: SparkSession, data: Source, output_dir: str | None = None, learners: Learners = STANDARD
+) -> DataFrame:
+    """Train the boosted pair and series demand models, and follow their errors tree by tree.
+
+    Delivers both under ``models/``, cut to the size with the least validation error, and reports
+    their errors on the validation and test dates.
+    """
+    inputs, output = Inputs(spark, data), Output(spark, "boosted_demand_training", output_dir)
+    purchases = inputs.stored_purchases
+
+    def train(demand: PairDemand | SeriesDemand, learner: Learner, delivery: str, actual: str):
+        model = demand.fit_quantity(learner)
+        deliver_model(output, delivery, model, demand.codes)
+        return model, _errors_by_part(demand.forecast(model, demand.split.held_out), demand.split, actual)
+
+    (by_pair, pair_errors), (by_series, series_errors) = concurrently(
+        spark,
+        lambda: train(_pair_demand(inputs, nested=True), learners.pair_quantity, PAIR_MODEL, QUANTITY),
+        lambda: train(_series_demand(inputs, purchases), learners.series_quantity, SERIES_MODEL, "actual_quantity"),
+    )
+    output.report(pair_quantity_errors=pair_errors, series_quantity_errors=series_errors)
+    return explain.curve_table(spark, {"pair_quantity": by_pair, "series_quantity": by_series})
+
+
+def refresh_from_exports(
+    spark: SparkSession,
+    data: Source,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    learners: Learners = STANDARD,
+) -> DataFrame:
+    """Take fresh export files into the stored tables, and reissue the stock plan from the stored model.
+
+    ``model_dir`` is the output folder of `boosted_demand_training`, by default this job's own. Only
+    if it has no pair model is one fitted, on the tables without the files. Keeps the tables
+    ``orders`` and ``lines``, and delivers their rejects, ``purchase_days`` and the CSV ``stock_plan``.
+    It can be stopped and repeated freely.
+    """
+    inputs, output = Inputs(spark, data), Output(spark, "refresh_from_exports", output_dir)
+    models = Output(spark, "refresh_from_exports", model_dir or output.folder)
+    if not models.current(PAIR_MODEL):
+        demand = _pair_demand(inputs, nested=True)
+        deliver_model(models, PAIR_MODEL, demand.fit_quantity(learners.pair_quantity), demand.codes)
+    orders, lines = concurrently(
+        spark,
+        lambda: merge_exports(inputs, output, "order_headers", exports.ORDER_LAYOUT, "order_id"),
+        lambda: merge_exports(inputs, output, "order_lines", exports.LINE_LAYOUT, "order_item_id"),
+    )
+    purchases = output.table("purchase_days", facts.purchase_days(orders, lines))
+    today = Span.of(orders).tail()
+    forecast = forecast_from_stored(models, PAIR_MODEL, pairs.pair_panel(pairs.pair_histories(purchases), today))
+    totals = {
+        "pair_count": F.count("*"),
+        "total_quantity": F.sum("total_quantity_of_this_item_till_now"),
+        "quantity_last30d": F.sum("item_quantity_last30d"),
+        "predicted_quantity": round_quantity(F.sum("predicted_quantity")),
+    }
+    by_series = forecast.withColumnRenamed(pairs.USUAL_WAREHOUSE, "warehouse_id").groupBy(*SERIES)
+    plan = materialize(by_series.agg(*named(totals)).withColumn("listed", stock.is_listed()))
+    write_plan(output, plan.where("listed"), today.last)
+    return plan.select(*SERIES, *named(stock.forecast_period(today.last)), *totals, "listed")
+
+
 def bottom_up_backtest(
-    spark: SparkSession, data: Source, output_dir: str | None = None, learners: Learners = QUICK
+    spark: SparkSession, data: Source, output_dir: str | None = None, learners: Learners = STANDARD
 ) -> DataFrame:
     """Fit pair demand on early dates, roll it up to warehouses and judge it on later dates.
 
@@ -126,7 +203,7 @@ def bottom_up_backtest(
     """
     inputs = Inputs(spark, data)
     demand = _pair_demand(inputs)
-    held_out = materialize(demand.forecast(demand.fit_quantity(learners.pair_quantity), demand.split.held_out))
+    held_out = store(demand.forecast(demand.fit_quantity(learners.pair_quantity), demand.split.held_out))
     backtest = materialize(_rolled_up_backtest(inputs, held_out, demand.split.test))
     errors = _errors_by_part(held_out, demand.split)
     _report_backtest(Output(spark, "bottom_up_backtest", output_dir), backtest, errors)
@@ -134,7 +211,7 @@ def bottom_up_backtest(
 
 
 def direct_inventory_backtest(
-    spark: SparkSession, data: Source, output_dir: str | None = None, learners: Learners = QUICK
+    spark: SparkSession, data: Source, output_dir: str | None = None, learners: Learners = STANDARD
 ) -> DataFrame:
     """Forecast 14-day demand directly per warehouse and item, and judge it on later dates.
 
@@ -142,14 +219,14 @@ def direct_inventory_backtest(
     """
     inputs = Inputs(spark, data)
     demand = _series_demand(inputs, inputs.purchases)
-    held_out = materialize(demand.forecast(demand.fit_quantity(learners.series_quantity), demand.split.held_out))
+    held_out = store(demand.forecast(demand.fit_quantity(learners.series_quantity), demand.split.held_out))
     backtest = demand.split.test.rows_of(held_out)
     errors = _errors_by_part(held_out, demand.split, "actual_quantity")
     _report_backtest(Output(spark, "direct_inventory_backtest", output_dir), backtest, errors)
     return backtest
 
 
-def forecast_approach_comparison(spark: SparkSession, data: Source, learners: Learners = QUICK) -> DataFrame:
+def forecast_approach_comparison(spark: SparkSession, data: Source, learners: Learners = STANDARD) -> DataFrame:
     """Compare the bottom-up and direct forecasts and both naive baselines on the same series and dates.
 
     The two backtests cover different rows. Here every series counts for every approach, so demand
@@ -173,7 +250,7 @@ def forecast_approach_comparison(spark: SparkSession, data: Source, learners: Le
 
 
 def pair_purchase_probability(
-    spark: SparkSession, data: Source, output_dir: str | None = None, learners: Learners = QUICK
+    spark: SparkSession, data: Source, output_dir: str | None = None, learners: Learners = STANDARD
 ) -> DataFrame:
     """Learn the probability that a customer buys a known item again within 14 days.
 
@@ -181,7 +258,7 @@ def pair_purchase_probability(
     """
     demand = _pair_demand(Inputs(spark, data))
     rows = demand.fit_purchase(learners.pair_purchase).score(demand.rows(demand.split.held_out), "probability")
-    scored = materialize(rows.select(*PAIR_DATE, demand.split.part().alias("part"), PURCHASE, "probability"))
+    scored = store(rows.select(*PAIR_DATE, demand.split.part().alias("part"), PURCHASE, "probability"))
     threshold = demand.purchase_threshold(scored)
     calls = scored.withColumns(
         {"threshold": F.lit(threshold), "flagged": (F.col("probability") >= threshold).cast("int")}
@@ -196,7 +273,7 @@ def pair_purchase_probability(
 
 
 def two_stage_quantity(
-    spark: SparkSession, data: Source, output_dir: str | None = None, learners: Learners = QUICK
+    spark: SparkSession, data: Source, output_dir: str | None = None, learners: Learners = STANDARD
 ) -> DataFrame:
     """Forecast intermittent pair demand in two stages: whether the pair buys, then how much."""
     demand = _pair_demand(Inputs(spark, data))
@@ -207,7 +284,7 @@ def two_stage_quantity(
     )
     rows = buys.score(demand.rows(demand.split.held_out), "probability")
     rows = forecast_quantity(amount, rows, "quantity_if_bought")
-    scored = materialize(rows.select(*PAIR_DATE, QUANTITY, PURCHASE, "probability", "quantity_if_bought"))
+    scored = store(rows.select(*PAIR_DATE, QUANTITY, PURCHASE, "probability", "quantity_if_bought"))
     threshold = demand.purchase_threshold(scored)
     gated = F.when(F.col("probability") >= threshold, F.col("quantity_if_bought")).otherwise(0.0)
     forecast = scored.select(
@@ -223,7 +300,7 @@ def two_stage_quantity(
 
 
 def run_rate_inventory_plan(
-    spark: SparkSession, data: Source, output_dir: str | None = None, learners: Learners = QUICK
+    spark: SparkSession, data: Source, output_dir: str | None = None, learners: Learners = STANDARD
 ) -> DataFrame:
     """Learn a daily rate for regularly bought items, and plan 14 days of stock from it.
 
@@ -233,7 +310,7 @@ def run_rate_inventory_plan(
     """
     regular = routes.regular_routes(materialize(Inputs(spark, data).route_days))
     ranges = splits.ordered_holdout_ranges(regular, ROUTE)
-    panel = materialize(
+    panel = store(
         routes.price_demand_panel(regular)
         .join(spread(ranges, *ROUTE).hint("merge"), list(ROUTE))
         .withColumns({"part": splits.holdout_position()["part"], "log_quantity": log_quantity("quantity")})
@@ -287,7 +364,7 @@ def shapley_attributions(
     spark: SparkSession,
     data: Source,
     output_dir: str | None = None,
-    learners: Learners = QUICK,
+    learners: Learners = STANDARD,
     sample_size: int = 10_000,
 ) -> DataFrame:
     """Explain a sample of pair demand predictions feature by feature, and rank the features by effect."""
@@ -298,12 +375,12 @@ def shapley_attributions(
         lambda: demand.fit_quantity(learners.pair_quantity),
         lambda: materialize(spread(sample_rows(test, PAIR_DATE, sample_size), *PAIR_DATE)),
     )
-    attributions = materialize(explain.shapley_values(model, sample, PAIR_DATE))
+    attributions = materialize(explain.shapley_values(model, sample, PAIR_DATE).drop("feature_value"))
     Output(spark, "shapley_attributions", output_dir).report(feature_ranking=explain.rank_attributions(attributions))
     return attributions
 
 
-def feature_importance(spark: SparkSession, data: Source, learners: Learners = QUICK) -> DataFrame:
+def feature_importance(spark: SparkSession, data: Source, learners: Learners = STANDARD) -> DataFrame:
     """Rank the inputs of the two demand models and the two order models by how much each relies on them."""
     inputs = Inputs(spark, data)
     purchases = inputs.stored_purchases

@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import order_count
-from shelfcast.models.learners import QUICK, Learners
-from shelfcast.models.order_count import COUNT, OrderTiming
+from shelfcast.models import explain
+from shelfcast.models.learners import STANDARD, THOROUGH, Learners
+from shelfcast.models.order_count import COUNT, OrderTiming, started
 from shelfcast.models.strategies import Strategies
-from shelfcast.operators import metrics
+from shelfcast.operators import metrics, rfm
 from shelfcast.operators.customers import customer_histories
 from shelfcast.operators.day_profiles import by_day, leaderboard, ranking_quality, with_overlap
 from shelfcast.plans.inputs import Inputs
-from shelfcast.runtime import materialize
+from shelfcast.plans.next_day.jobs import deliver_tomorrow, fit_next_day_model
+from shelfcast.runtime import concurrently, materialize, store
 from shelfcast.sources.readers import Source
 from shelfcast.sources.sinks import Output
 from shelfcast.terms import CUSTOMER_DATE
@@ -31,7 +33,7 @@ def _count_accuracy(test: DataFrame) -> DataFrame:
 
 
 def order_profile(
-    spark: SparkSession, data: Source, output_dir: str | None = None, learners: Learners = QUICK
+    spark: SparkSession, data: Source, output_dir: str | None = None, learners: Learners = STANDARD
 ) -> DataFrame:
     """Predict on which of the next 14 days each customer will order.
 
@@ -65,24 +67,65 @@ def order_profile(
 
 
 def order_count_model(
-    spark: SparkSession, data: Source, output_dir: str | None = None, learners: Learners = QUICK
+    spark: SparkSession, data: Source, output_dir: str | None = None, learners: Learners = STANDARD
 ) -> DataFrame:
-    """Learn on how many of the next 14 days each customer will order, and test it on later dates."""
+    """Learn on how many of the next 14 days each customer will order, and test it on later dates.
+
+    Reports the accuracy on all test rows, and on those of customers who had ordered by then. The
+    model learns from such rows only, and is meant for no others.
+    """
     timing = order_timing(Inputs(spark, data))
     scored = timing.fit_count_model(learners.order_count).score(timing.rows(timing.split.test), COUNT)
-    test = materialize(scored.select(*CUSTOMER_DATE, "target_order_count", COUNT))
-    Output(spark, "order_count_model", output_dir).report(count_accuracy=_count_accuracy(test))
-    return test.withColumn("order_count", order_count(COUNT))
+    test = materialize(scored.select(*CUSTOMER_DATE, "days_since_first_order", "target_order_count", COUNT))
+    Output(spark, "order_count_model", output_dir).report(
+        count_accuracy=_count_accuracy(test), started_count_accuracy=_count_accuracy(started(test))
+    )
+    return test.drop("days_since_first_order").withColumn("order_count", order_count(COUNT))
+
+
+def order_count_attributions(
+    spark: SparkSession, data: Source, output_dir: str | None = None, learners: Learners = STANDARD
+) -> DataFrame:
+    """Explain every test prediction of the order count feature by feature, and rank the features by effect."""
+    timing = order_timing(Inputs(spark, data))
+    model, test = timing.fit_count_model(learners.order_count), timing.rows(timing.split.test, labels=False)
+    attributions = store(explain.shapley_values(model, test, CUSTOMER_DATE))
+    ranking = explain.rank_attributions(attributions)
+    Output(spark, "order_count_attributions", output_dir).report(feature_ranking=ranking)
+    return attributions
+
+
+def boosted_order_training(
+    spark: SparkSession, data: Source, output_dir: str | None = None, learners: Learners = THOROUGH
+) -> DataFrame:
+    """Train the boosted order-count and next-day models, and follow their errors tree by tree.
+
+    Delivers both under ``models/``, cut to the size with the least validation error. Reports the
+    count's accuracy on the test dates, and writes tomorrow's ``order_probabilities``.
+    """
+    inputs, output = Inputs(spark, data), Output(spark, "boosted_order_training", output_dir)
+    timing, spending = order_timing(inputs, nested=True), materialize(rfm.spend_histories(inputs.customer_days))
+    count, next_day = concurrently(
+        spark,
+        lambda: timing.fit_count_model(learners.order_count, started_only=False),
+        lambda: fit_next_day_model(spending, inputs.calendar, learners),
+    )
+    models = {"order_count": count, "next_day": next_day}
+    for name, model in models.items():
+        output.table(f"models/{name}", model.to_table(spark))
+    output.report(count_accuracy=_count_accuracy(count.score(timing.rows(timing.split.test), COUNT)))
+    deliver_tomorrow(next_day, spending, inputs.calendar, output)
+    return explain.curve_table(spark, models)
 
 
-def out_of_fold_counts(spark: SparkSession, data: Source, learners: Learners = QUICK) -> DataFrame:
+def out_of_fold_counts(spark: SparkSession, data: Source, learners: Learners = STANDARD) -> DataFrame:
     """Predict order counts for training rows from earlier dates only, as input for second-stage models."""
     counts = order_timing(Inputs(spark, data)).out_of_fold_counts(learners.order_count)
     return counts.select(*CUSTOMER_DATE, "fold", "train_end_date", "target_order_count", COUNT)
 
 
 def classifier_chain_profile(
-    spark: SparkSession, data: Source, output_dir: str | None = None, learners: Learners = QUICK
+    spark: SparkSession, data: Source, output_dir: str | None = None, learners: Learners = STANDARD
 ) -> DataFrame:
     """Decide the test dates' next 14 days one after another, each call feeding the next."""
     profiles = Strategies.prepare(order_timing(Inputs(spark, data)), learners).classifier_chain()
@@ -102,7 +145,7 @@ def _deliver_top_k(profiles: DataFrame, output: Output) -> DataFrame:
 
 
 def day_ranker_profile(
-    spark: SparkSession, data: Source, output_dir: str | None = None, learners: Learners = QUICK
+    spark: SparkSession, data: Source, output_dir: str | None = None, learners: Learners = STANDARD
 ) -> DataFrame:
     """Learn to rank the next 14 days by chance of an order, and flag as many as the predicted count."""
     profiles = Strategies.prepare(order_timing(Inputs(spark, data)), learners).ranker_top_k()
@@ -110,7 +153,7 @@ def day_ranker_profile(
 
 
 def independent_day_profile(
-    spark: SparkSession, data: Source, output_dir: str | None = None, learners: Learners = QUICK
+    spark: SparkSession, data: Source, output_dir: str | None = None, learners: Learners = STANDARD
 ) -> DataFrame:
     """Score each of the next 14 days on its own, and flag as many as the predicted count."""
     profiles = Strategies.prepare(order_timing(Inputs(spark, data)), learners).independent_top_k()
@@ -118,7 +161,7 @@ def independent_day_profile(
 
 
 def day_distribution_profile(
-    spark: SparkSession, data: Source, output_dir: str | None = None, learners: Learners = QUICK
+    spark: SparkSession, data: Source, output_dir: str | None = None, learners: Learners = STANDARD
 ) -> DataFrame:
     """Learn how orders spread over the next 14 days, and turn the shares into order days in three ways."""
     profiles = Strategies.prepare(order_timing(Inputs(spark, data)), learners).distribution()
@@ -134,7 +177,7 @@ def day_distribution_profile(
 
 
 def profile_strategy_comparison(
-    spark: SparkSession, data: Source, output_dir: str | None = None, learners: Learners = QUICK
+    spark: SparkSession, data: Source, output_dir: str | None = None, learners: Learners = STANDARD
 ) -> DataFrame:
     """Fit seven ways of spreading a predicted order count over 14 days, and compare them.
 

@@ -57,6 +57,15 @@ def spike_alignment(spark: SparkSession, data: Source, floor: float = signals.SP
     return signals.align_on_spikes(_all_timelines(daily, span), span, floor)
 
 
+def spike_buyers(spark: SparkSession, data: Source, floor: float = signals.SPIKE_FLOOR) -> DataFrame:
+    """Show whether each series' first spike came from one large buyer or from many becoming active together."""
+    purchases = materialize(Inputs(spark, data).purchases)
+    span = Span.of(purchases)
+    daily = materialize(facts.daily_demand(purchases, SERIES))
+    spikes = signals.align_on_spikes(_all_timelines(daily, span), span, floor, radius=0)
+    return signals.spike_buyers(spikes.select(*SERIES, "spike_date"), purchases)
+
+
 def signal_screen(spark: SparkSession, data: Source, output_dir: str | None = None, series_count: int = 8) -> DataFrame:
     """For the most under-forecast series, test which wider signals would have warned of their demand.
 

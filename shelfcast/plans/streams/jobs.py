@@ -12,16 +12,19 @@ from shelfcast.sources.sinks import Output
 from shelfcast.streaming.customer_state import CustomerStateFlow
 from shelfcast.streaming.pair_features import PairFeatureFlow
 from shelfcast.streaming.purchase_days import PurchaseDayFlow
-from shelfcast.streaming.queries import await_all
+from shelfcast.streaming.queries import await_end
 
 
 def stream_purchase_days(
     spark: SparkSession, data: Source, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep the daily purchase fact up to date from a feed with late and repeated messages."""
+    """Keep the daily purchase fact up to date from a feed with late and repeated messages.
+
+    Files may arrive in any order.
+    """
     feed = read_stream(spark, data, "line_feed", files_per_batch)
     flow = PurchaseDayFlow(spark, Output(spark, "stream_purchase_days", output_dir).folder)
-    await_all(flow.start(feed, availableNow=True))
+    await_end(flow.start(feed, availableNow=True))
     return flow.purchases.read()
 
 
@@ -35,7 +38,7 @@ def stream_pair_features(
     feed = read_stream(spark, data, "line_feed", files_per_batch)
     output = Output(spark, "stream_pair_features", output_dir)
     flow = PairFeatureFlow(spark, output.folder)
-    await_all(flow.start(feed, availableNow=True))
+    await_end(flow.start(feed, availableNow=True))
     output.report(dropped_messages=flow.set_aside().groupBy("reason").count())
     return flow.features.read()
 
@@ -46,5 +49,5 @@ def stream_customer_state(
     """Keep each customer's ordering habits current from a stream of orders, back-dated ones included."""
     orders = read_stream(spark, data, "order_headers", files_per_batch)
     flow = CustomerStateFlow(spark, Output(spark, "stream_customer_state", output_dir).folder)
-    await_all(flow.start(orders, availableNow=True))
+    await_end(flow.start(orders, availableNow=True))
     return flow.habits()

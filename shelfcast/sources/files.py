@@ -6,6 +6,10 @@ import re
 
 from pyspark.sql import SparkSession
 
+# Written last into a folder, this file marks it as complete.
+DONE = "_SUCCESS"
+VERSION = "version-"
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -50,6 +54,24 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in _glob(spark, folder, pattern)]
 
 
+def mark_done(spark: SparkSession, folder: str) -> None:
+    """Mark ``folder`` as complete."""
+    system, location = _resolve(spark, f"{folder}/{DONE}")
+    system.createNewFile(location)
+
+
+def current_version(spark: SparkSession, folder: str) -> str | None:
+    """The latest complete version under ``folder``, if there is one."""
+    markers = matching(spark, folder, f"{VERSION}*/{DONE}")
+    return max(markers).removesuffix(f"/{DONE}") if markers else None
+
+
+def next_version(spark: SparkSession, folder: str) -> str:
+    """A path for the version after all those under ``folder``, complete or not."""
+    numbers = (int(path.rpartition(VERSION)[2]) for path in matching(spark, folder, f"{VERSION}{'[0-9]' * 8}"))
+    return f"{folder}/{VERSION}{max(numbers, default=0) + 1:08d}"
+
+
 def move(spark: SparkSession, path: str, to: str) -> None:
     """Give a file or folder a new path that is not in use."""
     system, source = _resolve(spark, path)

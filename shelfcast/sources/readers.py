@@ -2,7 +2,7 @@
 
 Jobs name their input with a `Source`. That is a folder holding ``<table>.parquet``,
 ``<table>.csv`` or ``<table>/``, or a mapping from table name to a path or to
-``table:<catalog name>``.
+``table:<catalog name>``. Another job's delivery is read at its current version.
 """
 
 from __future__ import annotations
@@ -40,7 +40,7 @@ def locate(spark: SparkSession, data: Source, table: str) -> str:
             if spark.catalog.tableExists(place.removeprefix(CATALOG_PREFIX)):
                 return place
         elif files.exists(spark, place):
-            return place
+            return files.current_version(spark, place) or place
     raise InputError(f"Input {table} is missing: found nothing at {' or '.join(candidates)}.")
 
 

@@ -4,9 +4,7 @@ from __future__ import annotations
 
 import logging
 import os
-import uuid
-from collections.abc import Callable
-from datetime import datetime, timezone
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +18,6 @@ from shelfcast.terms import HORIZON
 log = logging.getLogger(__name__)
 
 REPORTS = "reports"
-EARLIER = "_earlier"
 
 # Spark trims text and escapes with backslashes unless told otherwise; item names must survive.
 CSV_WRITE_OPTIONS = {
@@ -34,9 +31,10 @@ CSV_WRITE_OPTIONS = {
 class Output:
     """A job's output folder, by default a new one under the shared checkpoint folder.
 
-    Every delivery is a subfolder of part files with a name that the job fixes. Those of a sorted
-    delivery are in order by file name. A rerun replaces a delivery only once the new one is
-    complete, and keeps the old one under ``_earlier/``, so yesterday's plan can still be looked up.
+    Every delivery is a subfolder with a name that the job fixes, and each run adds a numbered
+    version to it. The current one is the highest with a ``_SUCCESS`` marker, which is written last.
+    So a rerun replaces a delivery in one step, nothing is moved or copied, and yesterday's plan can
+    still be looked up. The part files of a sorted delivery are in order by name.
     """
 
     def __init__(self, spark: SparkSession, job: str, folder: str | os.PathLike | None = None):
@@ -48,10 +46,27 @@ class Output:
         """Where the delivery called ``name`` goes."""
         return f"{self.folder}/{name}"
 
+    def current(self, name: str) -> str | None:
+        """The folder of that delivery's current version, if it has one."""
+        return files.current_version(self.spark, self.path(name))
+
     def table(self, name: str, rows: DataFrame) -> DataFrame:
         """Write ``rows`` as Parquet and return the table as stored."""
-        self._deliver(name, rows.write.parquet)
-        return self.spark.read.schema(rows.schema).parquet(self.path(name))
+        return self.spark.read.schema(rows.schema).parquet(self._deliver(name, rows.write.parquet))
+
+    def tables(self, name: str, tables: Mapping[str, DataFrame]) -> None:
+        """Write several Parquet tables that only make sense together, as one delivery."""
+
+        def write_all(version: str) -> None:
+            writes = (partial(rows.write.parquet, f"{version}/{table}") for table, rows in tables.items())
+            concurrently(self.spark, *writes)
+
+        self._deliver(name, write_all)
+
+    def read_tables(self, name: str, tables: Sequence[str]) -> dict[str, DataFrame]:
+        """The current version of what `tables` wrote."""
+        version = self.current(name)
+        return {table: self.spark.read.parquet(f"{version}/{table}") for table in tables}
 
     def csv(self, name: str, rows: DataFrame) -> None:
         """Write ``rows`` as headered CSV."""
@@ -75,12 +90,8 @@ class Output:
         )
         self.csv(name, profiles.select("customer_id", *flags))
 
-    def _deliver(self, name: str, write: Callable[[str], None]) -> None:
-        target = self.path(name)
-        if not files.exists(self.spark, target):
-            write(target)
-            return
-        incoming = self.path(f"_incoming-{uuid.uuid4().hex}")
-        write(incoming)
-        files.move(self.spark, target, self.path(f"{EARLIER}/{name}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%fZ}"))
-        files.move(self.spark, incoming, target)
+    def _deliver(self, name: str, write: Callable[[str], None]) -> str:
+        version = files.next_version(self.spark, self.path(name))
+        write(version)
+        files.mark_done(self.spark, version)
+        return version

@@ -9,9 +9,9 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfcast.operators.ranking import latest_rows
@@ -38,7 +38,8 @@ class BatchTable:
         folder = f"{self.path}/batch={batch}"
         if files.exists(self.spark, folder):
             files.move(self.spark, folder, f"{self.path}/_unfinished/{batch}-{uuid.uuid4().hex}")
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+        self._writer(rows).parquet(folder)
+        files.mark_done(self.spark, folder)
 
     def read(self) -> DataFrame:
         """All finished rows."""
@@ -46,10 +47,47 @@ class BatchTable:
 
     def read_batches(self, batches: Sequence[int]) -> DataFrame:
         """The rows of the given batches; if there are any, with their ``batch`` number."""
-        if not batches:
+        return self._read_folders([f"batch={batch}" for batch in batches])
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write
+
+    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
             return self.spark.createDataFrame([], self.schema).limit(0)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/batch={batch}" for batch in batches))
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+
+
+class PartitionedLog(BatchTable):
+    """An append-only table whose batches are split by a whole number, ``part``, such as a week."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, part: Column):
+        super().__init__(spark, path, schema)
+        self.part = part
+
+    def parts_in(self, rows: DataFrame) -> set[int]:
+        """The parts that these rows belong to. The calendar or the number of buckets bounds them."""
+        return {part for (part,) in rows.select(self.part).distinct().collect()}
+
+    def pieces(self, batches: Sequence[int], parts: Collection[int] | None = None) -> list[tuple[int, int]]:
+        """Each (batch, part) that has rows, among these batches and, if given, parts."""
+        if not batches or (parts is not None and not parts):
+            return []
+        of_batch, of_part = ("*" if some is None else f"{{{','.join(map(str, some))}}}" for some in (batches, parts))
+        folders = files.matching(self.spark, self.path, f"batch={of_batch}/part={of_part}")
+        return sorted(tuple(map(int, re.search(r"=(-?\d+)/part=(-?\d+)$", folder).groups())) for folder in folders)
+
+    def latest_of_parts(self, parts: Collection[int] | None = None) -> dict[int, int]:
+        """The last finished batch that holds each part."""
+        return {part: batch for batch, part in self.pieces(self.batches(), parts)}
+
+    def read_pieces(self, pieces: Sequence[tuple[int, int]]) -> DataFrame:
+        """The rows of the given `pieces`; if there are any, with their ``batch`` number."""
+        return self._read_folders([f"batch={batch}/part={part}" for batch, part in pieces]).drop("part")
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.withColumn("part", self.part).hint("rebalance", "part").write.partitionBy("part")
 
 
 class KeyedTable:
@@ -107,3 +145,46 @@ class KeyedTable:
         snapshot = self.snapshots.batches()[-1:]
         pending = [batch for batch in self.changes.batches() if not snapshot or batch > snapshot[0]]
         return snapshot, pending
+
+
+class PartitionedTable:
+    """Like `KeyedTable`, but split by a ``part`` that follows from the key.
+
+    A read opens only the parts that it asks for, and a snapshot rewrites only those that changed
+    since the last one. So the cost of a batch does not grow with the parts that it leaves alone.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        part: Column,
+        snapshot_every: int = 20,
+    ):
+        self.snapshots = PartitionedLog(spark, f"{path}/snapshots", schema, part)
+        self.changes = PartitionedLog(spark, f"{path}/changes", schema, part)
+        self.keys = list(keys)
+        self.snapshot_every = snapshot_every
+
+    def upsert(self, batch: int, rows: DataFrame) -> None:
+        """Apply ``rows``, one per key. Repeating a finished batch changes nothing."""
+        self.changes.append(batch, rows)
+        pending = self._pending()
+        if len(pending) >= self.snapshot_every:
+            self.snapshots.append(pending[-1], self.read({part for _, part in self.changes.pieces(pending)}))
+
+    def read(self, parts: Collection[int] | None = None) -> DataFrame:
+        """These parts, or all, as they stand now."""
+        settled = [(batch, part) for part, batch in self.snapshots.latest_of_parts(parts).items()]
+        pending = self.changes.pieces(self._pending(), parts)
+        changed = self.changes.read_pieces(pending)
+        if len({batch for batch, _ in pending}) > 1:
+            changed = latest_rows(changed, self.keys, ["batch"])
+        kept = self.snapshots.read_pieces(settled).join(changed, self.keys, "left_anti")
+        return changed.drop("batch").unionByName(kept.drop("batch"))
+
+    def _pending(self) -> list[int]:
+        snapshot = self.snapshots.batches()[-1:]
+        return [batch for batch in self.changes.batches() if not snapshot or batch > snapshot[0]]

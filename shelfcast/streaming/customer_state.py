@@ -12,10 +12,11 @@ from shelfcast.operators.facts import customer_days
 from shelfcast.operators.history import with_running_mode
 from shelfcast.runtime import spread
 from shelfcast.sources.schemas import ddl
-from shelfcast.sources.stored import KeyedTable
-from shelfcast.streaming.queries import stream_settings
+from shelfcast.sources.stored import PartitionedTable
+from shelfcast.streaming.queries import start_batches
 
 ORDER_DAY = ("customer_id", "order_date", "net_order_amount")
+CUSTOMER_BUCKETS = 32
 
 CUSTOMER_STATE = {
     "customer_id": "bigint",
@@ -55,27 +56,26 @@ class CustomerStateFlow:
     """Upserts the customers whose orders arrive into the table ``customers``.
 
     No order is too late, so no watermark could ever expire a day. The days are therefore kept in
-    the stored row instead of in stream state, and each batch rewrites only its own customers.
+    the stored row instead of in stream state, and each batch rewrites only its own customers and
+    reads only their buckets. The number of ``buckets`` must stay the same for a folder.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = CUSTOMER_BUCKETS):
         self.spark = spark
         self.folder = folder
-        self.customers = KeyedTable(spark, f"{folder}/customers", ddl(CUSTOMER_STATE), ["customer_id"])
+        bucket = F.pmod(F.xxhash64("customer_id"), F.lit(buckets))
+        self.customers = PartitionedTable(spark, f"{folder}/customers", ddl(CUSTOMER_STATE), ["customer_id"], bucket)
 
-    def start(self, orders: DataFrame, **trigger: bool | str) -> list[StreamingQuery]:
+    def start(self, orders: DataFrame, **trigger: bool | str) -> StreamingQuery:
         """Start or resume the flow with the arguments of ``DataStreamWriter.trigger``."""
-        writer = orders.select(*ORDER_DAY).writeStream.foreachBatch(self.apply_batch)
-        with stream_settings(self.spark):
-            return [
-                writer.option("checkpointLocation", f"{self.folder}/checkpoints/customers").trigger(**trigger).start()
-            ]
+        checkpoint = f"{self.folder}/checkpoints/customers"
+        return start_batches(orders.select(*ORDER_DAY), self.apply_batch, checkpoint, **trigger)
 
     def apply_batch(self, orders: DataFrame, batch: int) -> None:
         """Fold one micro-batch into the table. A batch that is stored already is not added again."""
         days = customer_days(orders).select(*ORDER_DAY)
-        if self.customers.last_batch() is not None:
-            touched = self.customers.read().join(days, "customer_id", "left_semi")
+        if self.customers.changes.batches():
+            touched = self.customers.read(self.customers.changes.parts_in(days)).join(days, "customer_id", "left_semi")
             days = customer_days(days.unionByName(touched.select("customer_id", F.inline("days"))))
         self.customers.upsert(batch, customer_state(days))
 

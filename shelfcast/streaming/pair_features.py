@@ -2,34 +2,44 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.operators.calendar import Span
-from shelfcast.operators.pairs import pair_histories, pair_panel
+from shelfcast.operators.history import as_of_dates
 from shelfcast.sources.stored import BatchTable
-from shelfcast.streaming.purchase_days import GRACE_DAYS, PurchaseDayFlow
+from shelfcast.streaming.pair_state import PAIR_STATE, advance, features_of
+from shelfcast.streaming.purchase_days import GRACE_DAYS, PurchaseDayFlow, weeks_of
 
 
 class PairFeatureFlow(PurchaseDayFlow):
     """Keeps the purchase fact, and appends to ``features`` every as-of date that has become final.
 
-    A date's features are final once all earlier days are past their grace period. They come from
-    the stored fact through the batch operators, so the two cannot drift apart, idle pairs get
-    their rows without timers, and no customer's items have to share one task's state. Each append
-    is numbered by its last date, which makes a replay after a stop a no-op.
+    A date's features are final once all earlier days are past their grace period. Closing days
+    reads each pair's last stored state and those days' purchases, never the history behind them.
+    The states are a table, so idle pairs get their rows without timers and no customer's items
+    share one task. Appends are numbered by their last date, which makes a replay a no-op.
     """
 
     def __init__(self, spark: SparkSession, folder: str, grace_days: int = GRACE_DAYS):
         super().__init__(spark, folder, grace_days)
-        schema = pair_panel(pair_histories(self.purchases.read()), Span.over([])).schema
+        self.states = BatchTable(spark, f"{folder}/pair_states", PAIR_STATE)
+        schema = features_of(as_of_dates(self.states.read_batches([]), [])).schema
         self.features = BatchTable(spark, f"{folder}/pair_features", schema)
 
-    def apply_batch(self, changed: DataFrame, batch: int) -> None:
-        super().apply_batch(changed, batch)
-        touched = Span.of(self.purchases.changes.read_batches([batch]))
-        final_through = touched.last - self.grace_days
-        emitted_through = max(self.features.batches(), default=None)
-        if touched.days and (emitted_through is None or final_through > emitted_through):
-            purchases = self.purchases.read()
-            start = Span.of(purchases).first if emitted_through is None else emitted_through + 1
-            self.features.append(final_through, pair_panel(pair_histories(purchases), Span(start, final_through)))
+    def reason(self) -> Column:
+        """Emitted rows are never revised, so a file that comes after its days have closed is set aside."""
+        emitted = self.features.batches()[-1:]
+        return F.coalesce(super().reason(), *(F.when(F.unix_date("order_date") < day, "day_closed") for day in emitted))
+
+    def apply_batch(self, messages: DataFrame, batch: int) -> None:
+        super().apply_batch(messages, batch)
+        touched = Span.of(self.kept.read_pieces(self.kept.pieces([batch])))
+        emitted, final_through = self.features.batches()[-1:], touched.last - self.grace_days
+        if not touched.days or (emitted and final_through <= emitted[0]):
+            return
+        closing = Span(emitted[0] if emitted else touched.first, final_through - 1)
+        purchases = self.purchases.read(weeks_of(closing.days)).where(closing.holds("order_date"))
+        advanced = advance(self.states.read_batches(emitted), purchases, Span(closing.first + 1, final_through))
+        self.states.append(final_through, advanced.where(F.col("day") == final_through).drop("day", "as_of_date"))
+        self.features.append(final_through, features_of(advanced))

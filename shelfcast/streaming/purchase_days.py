@@ -6,15 +6,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfcast.functions.dates import SECONDS_PER_DAY, utc_day
+from shelfcast.functions.dates import utc_day
 from shelfcast.functions.numbers import or_zero
+from shelfcast.runtime import concurrently
 from shelfcast.sources.schemas import LINE_FEED, ddl
-from shelfcast.sources.stored import KeyedTable
-from shelfcast.streaming.queries import stream_settings
+from shelfcast.sources.stored import BatchTable, PartitionedLog, PartitionedTable
+from shelfcast.streaming.queries import start_batches
 from shelfcast.terms import PAIR
 
 # A message counts if it arrives at most this many days after its order date.
 GRACE_DAYS = 2
+DAYS_PER_PART = 7
+
+PAIR_DAY = (*PAIR, "order_date")
+MESSAGE = [name for name in LINE_FEED if name != "received_at"]
 
 PURCHASE_DAY = {
     "customer_id": "bigint",
@@ -37,21 +42,9 @@ def set_aside_reason(grace_days: int = GRACE_DAYS) -> Column:
     )
 
 
-def purchase_day_updates(feed: DataFrame, grace_days: int = GRACE_DAYS) -> DataFrame:
-    """A stream of each purchase day's current totals, with redelivered messages counted once.
-
-    In a feed that arrives in order, a message that counts is never more than ``grace_days``
-    behind the newest order date. The watermark trails by one day more, so it drops nothing that
-    counts, and state is held for open days only.
-    """
-    messages = (
-        feed.where(set_aside_reason(grace_days).isNull())
-        .drop("received_at")
-        .withColumn("order_time", F.timestamp_seconds(F.unix_date("order_date").cast("long") * SECONDS_PER_DAY))
-        .withWatermark("order_time", f"{grace_days + 1} days")
-        .dropDuplicates()
-    )
-    totals = messages.groupBy(*PAIR, "order_date", "order_time").agg(
+def purchase_totals(messages: DataFrame) -> DataFrame:
+    """Each purchase day's totals, with messages that differ only in their arrival counted once."""
+    totals = messages.select(*MESSAGE).distinct().groupBy(*PAIR_DAY).agg(
         F.sum(or_zero("quantity")).alias("quantity"),
         F.count("*").alias("line_count"),
         F.max(F.struct("order_id", "warehouse_id"))["warehouse_id"].alias("warehouse_id"),
@@ -59,39 +52,56 @@ def purchase_day_updates(feed: DataFrame, grace_days: int = GRACE_DAYS) -> DataF
     return totals.select(*PURCHASE_DAY)
 
 
+def weeks_of(days: range) -> set[int]:
+    """The parts of the stored tables that hold these day numbers."""
+    return {day // DAYS_PER_PART for day in days}
+
+
 class PurchaseDayFlow:
-    """Upserts changed purchase days into ``purchases``, and files what does not count.
+    """Upserts changed purchase days into ``purchases``, and files every message in ``kept`` or ``aside``.
 
-    Tables and stream checkpoints all live under ``folder``, which every executor must reach.
+    A watermark would silently discard a file that arrives out of order. The messages are therefore
+    stored by week instead of held in stream state, and a batch adds up its own purchase days again
+    from the weeks that it touches. Everything lives under ``folder``, which every executor must reach.
     """
 
     def __init__(self, spark: SparkSession, folder: str, grace_days: int = GRACE_DAYS):
         self.spark = spark
         self.folder = folder
         self.grace_days = grace_days
-        self.purchases = KeyedTable(spark, f"{folder}/purchase_days", ddl(PURCHASE_DAY), [*PAIR, "order_date"])
+        week = F.floor(F.unix_date("order_date") / DAYS_PER_PART)
+        self.purchases = PartitionedTable(spark, f"{folder}/purchase_days", ddl(PURCHASE_DAY), PAIR_DAY, week)
+        self.kept = PartitionedLog(spark, f"{folder}/messages", ddl(LINE_FEED), week)
+        self.aside = BatchTable(spark, f"{folder}/set_aside", ddl(LINE_FEED | {"reason": "string"}))
 
-    def start(self, feed: DataFrame, **trigger: bool | str) -> list[StreamingQuery]:
+    def start(self, feed: DataFrame, **trigger: bool | str) -> StreamingQuery:
         """Start or resume the flow with the arguments of ``DataStreamWriter.trigger``."""
-        aside = feed.withColumn("reason", set_aside_reason(self.grace_days)).where(F.col("reason").isNotNull())
-        updates = purchase_day_updates(feed, self.grace_days)
-        writers = {
-            "purchase_days": updates.writeStream.outputMode("update").foreachBatch(self.apply_batch),
-            "set_aside": aside.writeStream.format("parquet").option("path", f"{self.folder}/set_aside"),
-        }
-        with stream_settings(self.spark):
-            return [
-                writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}").trigger(**trigger).start()
-                for name, writer in writers.items()
-            ]
-
-    def apply_batch(self, changed: DataFrame, batch: int) -> None:
-        """Store one micro-batch of `purchase_day_updates`. Spark may replay it after a stop."""
-        if batch in self.purchases.changes.batches():
-            # The rows are stored already, but Spark commits its state only if they are computed.
-            changed.write.format("noop").mode("append").save()
-        self.purchases.upsert(batch, changed)
+        return start_batches(feed, self.apply_batch, f"{self.folder}/checkpoints/purchase_days", **trigger)
+
+    def reason(self) -> Column:
+        """Why a message that arrives now does not count, or null."""
+        return set_aside_reason(self.grace_days)
+
+    def apply_batch(self, messages: DataFrame, batch: int) -> None:
+        """Store one micro-batch. Each step is skipped if a run that stopped has finished it."""
+        judged = messages.withColumn("reason", self.reason())
+        concurrently(
+            self.spark,
+            lambda: self.aside.append(batch, judged.where(F.isnotnull("reason"))),
+            lambda: self.kept.append(batch, judged.where(F.isnull("reason")).drop("reason")),
+        )
+        own = self.kept.pieces([batch])
+        same_weeks = self.kept.pieces(self.kept.batches(), {week for _, week in own})
+        new = self.kept.read_pieces(own).drop("batch")
+        earlier = self.kept.read_pieces([piece for piece in same_weeks if piece not in own]).drop("batch")
+        self.purchases.upsert(batch, purchase_totals(new.unionByName(earlier.join(new, list(PAIR_DAY), "left_semi"))))
 
     def set_aside(self) -> DataFrame:
         """The messages that did not count, each with its ``reason``."""
-        return self.spark.read.schema(ddl(LINE_FEED | {"reason": "string"})).parquet(f"{self.folder}/set_aside")
+        return self.aside.read()
+
+    def ledger(self) -> DataFrame:
+        """How many ``messages`` were 'counted', 'repeated' or set aside for each reason. They add up to the feed."""
+        deliveries = self.kept.read().groupBy(*MESSAGE).count()
+        kept = deliveries.agg(F.count("*").alias("counted"), F.sum(F.col("count") - 1).alias("repeated")).fillna(0)
+        return kept.unpivot([], None, "outcome", "messages").union(self.set_aside().groupBy("reason").count())

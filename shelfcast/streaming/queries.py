@@ -1,52 +1,24 @@
-"""Starting streaming queries and waiting for them."""
+"""Starting streaming queries."""
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfcast.runtime import shuffle_width
 
-log = logging.getLogger(__name__)
+def start_batches(
+    stream: DataFrame, apply_batch: Callable[[DataFrame, int], None], checkpoint: str, **trigger: bool | str
+) -> StreamingQuery:
+    """Start or resume handing a stream's micro-batches to ``apply_batch``, which may see the last one again."""
+    writer = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
+    return writer.trigger(**trigger).start()
 
 
-@contextmanager
-def stream_settings(spark: SparkSession) -> Iterator[None]:
-    """Defaults for the queries started within the block; settings made by the caller win.
-
-    No flow emits anything when only its watermark moves, so batches without data are turned off
-    and expired state is dropped with the next real one.
-    """
-    defaults = {
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-        "spark.sql.shuffle.partitions": str(shuffle_width(spark)),
-    }
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+def await_end(query: StreamingQuery) -> None:
+    """Wait until the query ends, and stop it if the wait is interrupted."""
     try:
-        for name in unset:
-            spark.conf.set(name, defaults[name])
-        yield
+        query.awaitTermination()
     finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
-def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until all queries end. If one fails, stop the others and raise its error."""
-    try:
-        for query in queries:
-            query.awaitTermination()
-            _warn_of_disorder(query)
-    finally:
-        for query in queries:
-            query.stop()
-
-
-def _warn_of_disorder(query: StreamingQuery) -> None:
-    dropped = sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
-    if dropped:
-        log.warning("%d rows came after their day had closed: the feed's files are out of order.", dropped)
+        query.stop()

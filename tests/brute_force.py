@@ -40,7 +40,12 @@ def rank_correlation(one: pd.Series, other: pd.Series) -> float:
     return one.rank().corr(other.rank())
 
 
-def read_delivery(folder: Path) -> pd.DataFrame:
+def versions(folder: Path) -> list[Path]:
+    """The complete versions of a delivery, oldest first."""
+    return sorted(marker.parent for marker in Path(folder).glob("version-*/_SUCCESS"))
+
+
+def read_delivery(folder: Path, version: int = -1) -> pd.DataFrame:
     """A delivered CSV as an outside tool reads it: the part files in name order, text untouched."""
-    parts = [pd.read_csv(part, keep_default_na=False) for part in sorted(Path(folder).glob("part-*.csv"))]
+    parts = [pd.read_csv(part, keep_default_na=False) for part in sorted(versions(folder)[version].glob("part-*.csv"))]
     return pd.concat([part for part in parts if len(part)] or parts, ignore_index=True)

@@ -1,38 +1,106 @@
-"""Every learner serves every purpose, and encodings come from training rows alone."""
+"""Every learner serves every purpose, under any partitioning, and encodings come from earlier rows alone."""
 
+from dataclasses import replace
+
+import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from shelfcast.errors import InputError
 from shelfcast.models.encoding import CategoryCodes, balanced_weight
-from shelfcast.models.learners import Boosting, Examples, Forest, Linear, fit, plain_inputs
+from shelfcast.models.learners import (
+    Boosting,
+    Examples,
+    Forest,
+    Linear,
+    Question,
+    TreeModel,
+    fit,
+    fit_classifiers,
+    plain_inputs,
+)
+from shelfcast.models.passes import DIRECT_TASKS
+from shelfcast.operators.calendar import Span
+from tests.builders import day, day_number
 
-LEARNERS = [Boosting(trees=2, rate=0.3, depth=4), Forest(trees=2, depth=4), Linear()]
+LEARNERS = [Boosting(trees=2, rate=1, depth=9, cohort=1, prior_rows=0), Forest(2, depth=9, prior_rows=0), Linear()]
+SMALL = Boosting(trees=30, rate=0.1, depth=3, cohort=5)
 
 
 @pytest.fixture(scope="module")
 def examples(spark):
-    """The label follows x in training, and contradicts it on the validation rows."""
-    rows = spark.range(1000).selectExpr("id % 10 as x", "if(id < 600, id % 10, 9 - id % 10) as y", "id")
+    """The label is x in training. On the validation rows it lies twice as far from the mean."""
+    rows = spark.range(1000).selectExpr("id % 10 as x", "if(id < 600, id % 10, 2 * (id % 10) - 4.5d) as y", "id")
     return Examples.of(rows, F.col("id") >= 600)
 
 
+@pytest.fixture(scope="module")
+def noisy(spark):
+    """Long-tailed inputs and labels, of which the last quarter validate."""
+    draw = np.random.default_rng(0)
+    inputs = draw.lognormal(size=(2000, 4)) - [0, 0, 1, 0]
+    labels = inputs[:, 0] * inputs[:, 1] + 3 * draw.normal(size=2000)
+    rows = spark.createDataFrame(np.c_[np.arange(2000), inputs, labels].tolist(), ["id", *"abcd", "y"])
+    return Examples.of(rows, F.col("id") >= 1500)
+
+
 @pytest.mark.parametrize("learner", LEARNERS)
 def test_validation_rows_are_never_learnt_from(examples, learner):
     regressor = fit(learner, examples, plain_inputs("x"), F.col("y"))
-    classifier = fit(learner, examples, plain_inputs("x"), F.col("y") > 4, classes=2)
+    classifier = fit(learner, examples, plain_inputs("x"), F.col("y") > 6, classes=2)
     for row in classifier.score(regressor.score(examples.rows, "value"), "chance").collect():
-        assert row.value == pytest.approx(row.x, abs=0.01) and (row.chance > 0.5) == (row.x > 4)
+        assert row.value == pytest.approx(row.x, abs=0.01) and (row.chance > 0.5) == (row.x > 6)
 
 
-def test_the_logistic_expression_equals_the_fitted_model(examples):
-    model = fit(Linear(), examples, plain_inputs("x", "id"), F.col("y") % 3 == 0, classes=2)
-    rows = model.score(examples.rows, "chance").withColumn("features", array_to_vector(F.array("x", "id")))
-    for row in model.fitted.transform(rows).collect():
-        assert row.chance == pytest.approx(row.model_output[1], rel=1e-12)
+def test_validation_labels_choose_the_number_of_trees_and_end_the_growth(noisy):
+    contradicted = F.when(F.col("is_validation"), 6 - F.col("y")).otherwise(F.col("y"))
+    honest, misled = (fit(replace(SMALL, patience=7), noisy, plain_inputs(*"abcd"), y) for y in (F.col("y"), contradicted))
+    assert len(honest.trees) == honest.curve.errors[:, 1].argmin() > 10
+    assert len(misled.trees) == 0 and misled.curve.errors[:, 0].tolist() == honest.curve.errors[:8, 0].tolist()
 
+    assert honest.curve[:2] == (1500, 500)
+    for count in (0, 3, len(honest.trees)):
+        rows = replace(honest, trees=honest.trees.first(count)).score(noisy.rows, "p").toPandas()
+        errors = ((rows.p - rows.y) ** 2).groupby(rows.is_validation).mean() ** 0.5
+        assert honest.curve.errors[count] == pytest.approx(errors.tolist())
 
-@pytest.mark.parametrize("learner", LEARNERS)
+
+@pytest.mark.parametrize("classes", [0, 2])
+def test_partitioning_and_row_order_change_no_bit_of_a_model(noisy, classes):
+    label, weight = F.col("y") > 2 if classes else F.col("y"), 0.3 + F.col("d")
+    one, many = (
+        fit(SMALL, Examples(rows), plain_inputs(*"abcd"), label, classes, weight)
+        for rows in (noisy.rows.coalesce(1), noisy.rows.repartition(DIRECT_TASKS + 1, "c").sortWithinPartitions("b"))
+    )
+    np.testing.assert_equal(vars(one.trees), vars(many.trees))
+    np.testing.assert_equal(one.curve.errors, many.curve.errors)
+
+
+def test_a_stored_model_is_the_fitted_one(spark, noisy):
+    model = fit(SMALL, noisy, plain_inputs(*"abcd"), F.col("y"))
+    for cut in (model, replace(model, trees=model.trees.first(0))):
+        np.testing.assert_equal(vars(TreeModel.from_table(cut.to_table(spark), plain_inputs(*"abcd")).trees), vars(cut.trees))
+    with pytest.raises(InputError, match="other inputs"):
+        TreeModel.from_table(model.to_table(spark), plain_inputs("a"))
+
+
+def test_logistic_fits_that_share_passes_converge_to_mllibs_optimum(noisy):
+    shared, own = F.array("a", "b", F.lit(7.0)), F.array("c", 1000 * F.col("d"), 2 * F.col("a"))
+    questions = [
+        Question({"shared": shared}, F.col("y") > 1, F.lit(1.0)),
+        Question({"shared": shared, "own": own}, F.col("y") > 8, 0.3 + F.col("d")),
+    ]
+    for question, model in zip(questions, fit_classifiers(Linear(), noisy, questions)):
+        rows = model.score(noisy.training, "chance").withColumns(
+            {"features": array_to_vector(question.inputs), "label": question.label.cast("int"), "w": question.weight}
+        )
+        for row in LogisticRegression(regParam=Linear().penalty, tol=1e-12, weightCol="w").fit(rows).transform(rows).head(99):
+            assert row.chance == pytest.approx(row.probability[1], abs=1e-4)
+
+
+@pytest.mark.parametrize("learner", [Boosting(trees=2, rate=0.3, depth=4), Forest(trees=2, depth=4), Linear()])
 @pytest.mark.parametrize("only_class", [0, 1])
 def test_a_single_class_is_predicted_as_such(examples, learner, only_class):
     label = F.lit(only_class)
@@ -40,9 +108,11 @@ def test_a_single_class_is_predicted_as_such(examples, learner, only_class):
     assert {round(row.chance) for row in model.score(examples.rows, "chance").collect()} == {only_class}
 
 
-def test_rare_and_unseen_categories_lean_on_the_overall_mean(spark):
-    training = spark.createDataFrame([("common", 0.0)] * 9 + [("rare", 10.0)], "item string, y double")
-    codes = CategoryCodes.fit(training, ["item"], "y", prior_rows=1)
-    rows = spark.createDataFrame([("common",), ("rare",), ("unseen",)], "item string")
-    found = dict(codes.attach(rows, ["item"]).select("item", codes.columns()["item"]).collect())
-    assert found == {"common": 0.1, "rare": 5.5, "unseen": 1.0}
+def test_codes_lean_on_the_overall_mean_and_use_only_labels_that_were_complete(spark):
+    early, late = [("common", day(6), 0.0)] * 9 + [("rare", day(6), 10.0)], [("common", day(27), 12.0)]
+    training = spark.createDataFrame(early + late, "item string, as_of_date date, y double")
+    codes = CategoryCodes.fit(training, Span(day_number(0), day_number(27)), ["item"], "y", prior_rows=1)
+    asked = [(item, day(offset)) for item in ("common", "rare", "unseen") for offset in (20, 21, 41, 42)]
+    rows = codes.attach(spark.createDataFrame(asked, "item string, as_of_date date"), ["item"])
+    found = rows.orderBy("item", "as_of_date").select(codes.columns()["item"]).toPandas().values.reshape(3, 4)
+    np.testing.assert_allclose(found, [[1, 0.1, 0.1, 7 / 11], [1, 5.5, 5.5, 3], [1, 1, 1, 1]])

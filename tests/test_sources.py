@@ -2,6 +2,7 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from shelfcast.cli import main
 from shelfcast.errors import InputError
@@ -13,8 +14,9 @@ from shelfcast.plans.ingest import jobs as ingest
 from shelfcast.plans.stock.jobs import publish_stock_plan, trailing_rate_stock_plan
 from shelfcast.runtime import materialize, shared_folder
 from shelfcast.sources.readers import read_csv, read_table
-from shelfcast.sources.stored import KeyedTable
-from tests.brute_force import read_delivery
+from shelfcast.sources.sinks import Output
+from shelfcast.sources.stored import KeyedTable, PartitionedTable
+from tests.brute_force import read_delivery, versions
 from tests.builders import ODD_NAMES, csv_lines, day, export_file, line, order, write_tables
 from tests.comparison import assert_same_rows, defined
 
@@ -78,12 +80,21 @@ def test_published_files_keep_item_names_and_are_replaced_by_a_rerun(spark, tmp_
     publish_stock_plan(spark, write_tables(tmp_path / "new", planner_quantities=planned(ODD_NAMES)), output)
     plan = read_delivery(output / "stock_plan")
     assert list(plan.columns) == ["warehouse_id", "item_name", PERIOD] and list(plan.item_name) == ODD_NAMES
-    pairs = read_csv(spark, str(output / "customer_item_forecast"))
+    pairs = read_csv(spark, str(versions(output / "customer_item_forecast")[-1]))
     assert pairs.columns == ["customer_id", "item_name", "warehouse_id", PERIOD]
     assert sorted(row.item_name for row in pairs.collect()) == sorted(ODD_NAMES)
     assert (output / "notes.txt").exists()
-    (earlier,) = (output / "_earlier" / "stock_plan").iterdir()
-    assert list(read_delivery(earlier).item_name) == ["stale"]
+    assert list(read_delivery(output / "stock_plan", version=-2).item_name) == ["stale"]
+
+
+def test_a_rerun_that_stops_midway_leaves_the_earlier_plan_current(spark, tmp_path):
+    output = Output(spark, "plan", tmp_path)
+    output.csv("stock_plan", spark.range(3))
+    with pytest.raises(Exception, match="stopped midway"):
+        output.csv("stock_plan", spark.range(1000).selectExpr("if(id < 999, id, raise_error('stopped midway')) AS id"))
+    assert read_csv(spark, output.current("stock_plan")).count() == len(read_delivery(tmp_path / "stock_plan")) == 3
+    output.csv("stock_plan", spark.range(5))
+    assert read_csv(spark, output.current("stock_plan")).count() == 5
 
 
 def test_each_model_gets_a_calendar_of_its_own_latest_run(spark, tmp_path):
@@ -102,7 +113,7 @@ def test_each_model_gets_a_calendar_of_its_own_latest_run(spark, tmp_path):
 def test_loaded_exports_feed_the_other_jobs_and_rejects_keep_their_text(spark, awkward, tmp_path):
     verdicts = ingest.load_order_exports(spark, awkward, tmp_path).toPandas()
     ingest.load_line_exports(spark, awkward, tmp_path)
-    rejected = pq.read_table(tmp_path / "rejected_orders").to_pandas()
+    rejected = pq.read_table(versions(tmp_path / "rejected_orders")[-1]).to_pandas()
     assert set(rejected.reject_reason) == {"header", "shape", "id", "date", "number"}
     assert len(rejected.merge(pq.read_table(awkward / "export_rows.parquet").to_pandas())) == len(rejected)
     assert ingest.customer_days(spark, tmp_path).toPandas().num_orders.sum() + len(rejected) == len(verdicts)
@@ -175,8 +186,18 @@ def test_a_keyed_table_ignores_unfinished_and_repeated_batches(spark, tmp_path):
     assert table.snapshots.batches() == [0, 2]
 
 
+def test_a_partitioned_table_reads_and_rewrites_only_touched_parts(spark, tmp_path):
+    schema = "key int, value string"
+    table = PartitionedTable(spark, str(tmp_path), schema, ["key"], F.expr("key div 10"), snapshot_every=2)
+    for batch, rows in enumerate([[(1, "a"), (11, "b")], [(21, "c")], [(11, "d")], [(12, "e")], [(21, "f")]]):
+        table.upsert(batch, spark.createDataFrame(rows, schema))
+    assert sorted(table.read().collect()) == [(1, "a"), (11, "d"), (12, "e"), (21, "f")]
+    assert table.snapshots.latest_of_parts() == {0: 1, 1: 3, 2: 1}
+    assert table.read([2]).collect() == [(21, "f")] and all("part=2" in path for path in table.read([2]).inputFiles())
+
+
 def test_a_stored_scaler_scales_later_rows_alike(spark, awkward, tmp_path):
     scaled = scaled_model_inputs(spark, awkward, tmp_path).drop("part")
-    scaler = Scaler.from_table(spark.read.parquet(str(tmp_path / "scaler")))
+    scaler = Scaler.from_table(spark.read.parquet(str(versions(tmp_path / "scaler")[-1])))
     again = scaler.apply(customer_features(spark, awkward).fillna(-1, CUSTOMER_FEATURES))
     assert_same_rows(again.join(scaled, ["customer_id", "as_of_date"], "left_semi").toArrow(), scaled.toArrow())

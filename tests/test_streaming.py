@@ -2,13 +2,14 @@
 
 import os
 import random
+from collections.abc import Iterable
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelfcast.plans.streams import jobs
-from shelfcast.sources.stored import BatchTable
+from shelfcast.sources.stored import BatchTable, PartitionedTable
 from shelfcast.streaming.purchase_days import PurchaseDayFlow
 from tests.brute_force import read_delivery
 from tests.builders import arrow_table, awkward_feed
@@ -24,7 +25,7 @@ STREAMS = {
 }
 
 
-def deliver(folder, table: str, rows: list[dict], parts: range) -> None:
+def deliver(folder, table: str, rows: list[dict], parts: Iterable[int]) -> None:
     """Let some of the files that make up ``rows`` arrive, in order."""
     (folder / table).mkdir(exist_ok=True)
     for part in parts:
@@ -59,6 +60,35 @@ def test_a_stream_survives_batching_a_crash_and_restarts(spark, awkward, tmp_pat
     assert_same_rows(run().toArrow(), defined(awkward, name))
 
 
+@pytest.mark.parametrize("name", ["stream_purchase_days", "stream_pair_features"])
+def test_every_message_is_accounted_for_when_a_file_arrives_last(spark, awkward, tmp_path, name):
+    rows = pq.read_table(awkward / "line_feed.parquet").to_pylist()
+    for parts in ((0, 2, 3), (1,)):
+        deliver(tmp_path, "line_feed", rows, parts)
+        result = getattr(jobs, name)(spark, tmp_path, tmp_path / "out")
+    ledger = dict(PurchaseDayFlow(spark, str(tmp_path / "out")).ledger().collect())
+    assert sum(ledger.values()) == len(rows) and ledger["repeated"] > 0
+    if name == "stream_purchase_days":
+        assert_same_rows(result.toArrow(), defined(awkward, name))
+        assert ledger["counted"] == result.toPandas().line_count.sum()
+    else:
+        assert ledger["day_closed"] > 0
+
+
+def test_closing_days_reads_only_their_weeks(spark, awkward, tmp_path, monkeypatch):
+    read, weeks = PartitionedTable.read, []
+
+    def recorded_read(self, parts=None):
+        weeks.append(parts)
+        return read(self, parts)
+
+    monkeypatch.setattr(PartitionedTable, "read", recorded_read)
+    deliver(tmp_path, "line_feed", pq.read_table(awkward / "line_feed.parquet").to_pylist(), range(2))
+    jobs.stream_pair_features(spark, tmp_path, files_per_batch=1)
+    first, second = weeks
+    assert min(first) < max(first) <= min(second)
+
+
 def test_late_and_invalid_messages_are_set_aside_by_their_utc_date(spark, awkward, tmp_path):
     complete = [message for message in awkward_feed() if None not in (message["order_date"], message["item_name"])]
     delays = [(message["received_at"].date() - message["order_date"]).days for message in complete]

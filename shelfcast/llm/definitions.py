@@ -10,8 +10,8 @@ worded AS (
         translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+') AS words
     FROM documents),
 shingles AS MATERIALIZED (
-    SELECT DISTINCT doc_id,
-        unnest([array_to_string(words[i:i + 4], ' ') FOR i IN generate_series(1, greatest(len(words) - 4, 1))]) AS shingle
+    SELECT DISTINCT doc_id, unnest(
+        [array_to_string(words[i:i + 4], ' ') FOR i IN generate_series(1, greatest(len(words) - 4, 1))]) AS shingle
     FROM worded WHERE len(words) > 0),
 sizes AS MATERIALIZED (SELECT doc_id, count(*) AS n FROM shingles GROUP BY doc_id),
 shared AS (
@@ -45,8 +45,8 @@ worded AS MATERIALIZED (
     FROM texts),
 widths AS (SELECT DISTINCT least(len(words), 10) AS width FROM worded WHERE item_id IS NOT NULL AND len(words) > 0),
 windows AS MATERIALIZED (
-    SELECT doc_id, item_id, width, unnest(generate_series(1, len(words) - width + 1)) AS place,
-        unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN generate_series(1, len(words) - width + 1)]) AS run
+    SELECT doc_id, item_id, width, unnest(generate_series(1, len(words) - width + 1)) AS place, unnest(
+        [array_to_string(words[i:i + width - 1], ' ') FOR i IN generate_series(1, len(words) - width + 1)]) AS run
     FROM worded JOIN widths ON item_id IS NULL OR width = least(len(words), 10)),
 found AS MATERIALIZED (
     SELECT d.doc_id, i.item_id, d.width, d.place, d.place - i.place AS shift

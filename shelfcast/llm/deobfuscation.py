@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.batches import bounds_of, ranges, run_bounds, text_slices, valid_text
+from shelfcast.llm.batches import bounds_of, run_bounds, text_slices, valid_text
 
 # The letters that each character may stand in for.
 STAND_INS = {

@@ -67,8 +67,7 @@ def embedding_groups(
         return ones[here], others[here]
 
     grouped = links.with_groups(members.drop("vector"), nodes, links.compare_tiles(blocks, tiles, close_pairs))
-    component = F.col("first.id")
-    return grouped.select("vec_id", "n_links", component.alias("component_id"), component.eqNullSafe(F.col("vec_id")).alias("kept"))
+    return grouped.selectExpr("vec_id", "n_links", "`first`.id AS component_id", "`first`.id <=> vec_id AS kept")
 
 
 def _has_direction(vector: Column) -> Column:

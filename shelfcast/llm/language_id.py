@@ -89,6 +89,5 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     is_known = F.col("text").rlike(r"\p{L}") & F.lit(bool(model.languages))
     best = F.array_max("lang_shares")
     language = F.get(F.lit(model.languages).cast("array<string>"), F.array_position("lang_shares", best) - 1)
-    return scored.withColumns(
-        {"lang_pred": F.when(is_known, language).otherwise(UNDETERMINED), "score": F.when(is_known, best).otherwise(0.0)}
-    )
+    predicted = F.when(is_known, language).otherwise(UNDETERMINED)
+    return scored.withColumns({"lang_pred": predicted, "score": F.when(is_known, best).otherwise(0.0)})

@@ -63,7 +63,8 @@ def compare_tiles(nodes: DataFrame, tiles: DataFrame, find_pairs: PairFinder) ->
         links = np.zeros(len(rows), np.int64)
         np.add.at(links, ones, copies[others])
         np.add.at(links, others, copies[ones])
-        return pa.table({"node": names, "peer": _smallest_reached(names, ones, others), "links": links}).filter(links > 0)
+        peers = _smallest_reached(names, ones, others)
+        return pa.table({"node": names, "peer": peers, "links": links}).filter(links > 0)
 
     sides = settle(tiles.select("left", "right", F.explode(F.array_distinct(F.array("left", "right"))).alias("block")))
     by_tile = spread(nodes.join(sides, "block"), "left", "right").groupBy("left", "right")

@@ -81,7 +81,8 @@ def draw_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> Sampl
     texts = texts.groupBy("label", "place").agg(F.min(F.coalesce(valid_text(), F.lit(""))).alias("text"))
     used = F.sum(F.octet_length("text")).over(Window.partitionBy("label").orderBy("place"))
     fitting = texts.where(F.octet_length("text") <= text_bytes / 4).withColumn("used", used)
-    drawn = fitting.where(F.col("used") <= text_bytes).toArrow().sort_by([("label", "ascending"), ("place", "ascending")])
+    drawn = fitting.where(F.col("used") <= text_bytes).toArrow()
+    drawn = drawn.sort_by([("label", "ascending"), ("place", "ascending")])
 
     classes, targets = np.unique(drawn["label"].to_numpy(), return_inverse=True)
     counts = np.array([totals[label] for label in classes.tolist()])

@@ -12,7 +12,8 @@ def trained_on(row) -> list[str]:
 
 
 def test_each_of_three_speakers_is_the_assistant_once(spark):
-    turns = [(1, 3, "cy", "Hm"), (1, 0, "system", "Be kind"), (1, 1, "ann", "Hi 🙂"), (1, 2, "bo", "é"), (1, 4, "ann", "Ok")]
+    turns = [(1, 3, "cy", "Hm"), (1, 0, "system", "Be kind"), (1, 1, "ann", "Hi 🙂")]
+    turns += [(1, 2, "bo", "é"), (1, 4, "ann", "Ok")]
     rotated = rotate_perspectives(spark.createDataFrame(turns, TURNS))
     rows = {row.perspective: row for row in rotated.collect()}
     assert rows["bo"].text == (

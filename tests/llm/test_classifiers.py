@@ -30,12 +30,13 @@ def junk(draw: random.Random) -> str:
 
 def test_the_quality_network_finds_junk_anywhere_in_a_text(spark):
     draw = random.Random(13)
-    rows = [(place, prose(draw, draw.randint(3, 150)), 1) if place % 4 else (place, junk(draw), 0) for place in range(300)]
+    rows = [(i, prose(draw, draw.randint(3, 150)), 1) if i % 4 else (i, junk(draw), 0) for i in range(300)]
     docs = spark.createDataFrame([*rows, *rows[:9], (None, "no id", 0), (300, None, 1), (301, "x", None)], LABELLED)
     model = quality.fit_quality_model(docs, docs, "label")
 
     long = prose(draw, 30_000)
-    good, bad = [long, *(prose(draw, 80) for _ in range(50))], [f"{long} {'ha ' * 60}", *(junk(draw) for _ in range(50))]
+    good = [long, *(prose(draw, 80) for _ in range(50))]
+    bad = [f"{long} {'ha ' * 60}", *(junk(draw) for _ in range(50))]
     null, empty, *rest = scored(spark, quality.with_quality, model, [None, "", *good, *bad])
     assert [row.predicted for row in rest] == [1] * 51 + [0] * 51 and null.score == pytest.approx(empty.score)
     cluttered = with_clutter(docs.where("doc_id < 300"), "score")

@@ -30,7 +30,8 @@ def all_pairs_jaccard(rows: list[tuple], size: int = 5, percent: int = 75) -> li
     sets = [{tuple(w[i : i + size]) for i in range(max(len(w) - size + 1, bool(w)))} for w in worded]
     shared = np.array([[len(a & b) for b in sets] for a in sets])
     sizes = shared.diagonal()
-    linked = (shared > 0) & (100 * shared >= percent * (sizes + sizes[:, None] - shared)) & ~np.eye(len(sets), dtype=bool)
+    linked = (shared > 0) & (100 * shared >= percent * (sizes + sizes[:, None] - shared))
+    np.fill_diagonal(linked, False)
     ids = [doc_id for doc_id, _ in rows]
     return list(zip(ids, sizes.tolist(), smallest_reachable(ids, linked), linked.sum(axis=1).tolist()))
 

@@ -76,7 +76,7 @@ def test_each_stage_of_the_pipeline_removes_what_it_should(spark, tmp_path, enco
         "blank": [None, ""],
     }
     kinds = [(kind, text) for kind, some in texts.items() for text in some]
-    rows = [(doc_id, text, ["en", None][doc_id % 2], f"src{doc_id % 3}", kind) for doc_id, (kind, text) in enumerate(kinds)]
+    rows = [(i, text, ["en", None][i % 2], f"src{i % 3}", kind) for i, (kind, text) in enumerate(kinds)]
     rows += [rows[20], (None, prose(draw, 40), "de", None, "clean")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, kind string")
     docs = with_clutter(docs, "score", "domain", "doc", "epoch", "rank")

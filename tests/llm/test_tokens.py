@@ -96,7 +96,8 @@ def test_widths_are_minimal_and_damage_is_noticed():
 
 
 def test_shards_hold_every_row_in_id_order(spark, encode, tmp_path):
-    rows = [*((7 * place % 67 - 9, text) for place, text in enumerate(odd_texts())), (3, "tie"), (3, "tie"), (None, "x")]
+    rows = [(7 * place % 67 - 9, text) for place, text in enumerate(odd_texts())]
+    rows += [(3, "tie"), (3, "tie"), (None, "x")]
     docs, folder = with_clutter(spark.createDataFrame(rows, DOCUMENTS), "start", "shard"), str(tmp_path / "a corpus")
     write_token_shards(docs, folder, shards=5)
     written = sorted(read_token_shards(spark, folder).collect(), key=lambda row: row.start)

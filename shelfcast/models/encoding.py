@@ -82,8 +82,9 @@ class CategoryCodes:
             return (total / mean + prior_rows) / (size + prior_rows) if mean else F.lit(1.0)
 
         codes = F.array(*map(code_from, range(len(dates.days) // WEEK + 1)))
-        tables = (partial(Lookup.of, cells.groupBy(name).agg(codes.alias(f"{name}_codes")), name) for name in categories)
-        return cls(concurrently(rows.sparkSession, *tables), dates.last)
+        tables = {name: cells.groupBy(name).agg(codes.alias(f"{name}_codes")) for name in categories}
+        lookups = (partial(Lookup.of, table, name) for name, table in tables.items())
+        return cls(concurrently(rows.sparkSession, *lookups), dates.last)
 
     def to_tables(self) -> dict[str, DataFrame]:
         """A table for each category, from which `from_tables` restores the codes."""

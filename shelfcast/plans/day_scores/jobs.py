@@ -8,6 +8,7 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.errors import InputError
 from shelfcast.functions.numbers import order_count
 from shelfcast.functions.profiles import expected_orders, normalize, top_k_flags
 from shelfcast.operators import day_profiles, facts, metrics, thresholds
@@ -19,6 +20,7 @@ from shelfcast.sources.readers import Source, read_table
 from shelfcast.sources.sinks import Output
 from shelfcast.terms import CUSTOMER_DATE
 
+MAX_CALENDARS = 100
 MODEL = ["model_name"]
 ORDER_THRESHOLD = 0.5
 
@@ -56,7 +58,9 @@ def top_k_order_days(spark: SparkSession, data: Source, output_dir: str | None =
         output.calendar_csv(f"calendars/model-{quote(model, safe='')}", run, day)
 
     incomplete = scores.where(~day_profiles.is_complete()).withColumn("day_scores", F.to_json("day_scores"))
-    latest_runs = calendars.groupBy(*MODEL).agg(F.unix_date(F.max("as_of_date"))).collect()
+    latest_runs = calendars.groupBy(*MODEL).agg(F.unix_date(F.max("as_of_date"))).take(MAX_CALENDARS + 1)
+    if len(latest_runs) > MAX_CALENDARS:
+        raise InputError(f"Input planner_day_scores names over {MAX_CALENDARS} models, and each needs its own file.")
     concurrently(
         spark, lambda: output.report(incomplete_rows=incomplete), *(partial(write_run, *run) for run in latest_runs)
     )

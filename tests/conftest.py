@@ -28,6 +28,15 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="module")
+def two_partitions(spark):
+    """A fit makes dozens of passes, and on tiny tables their cost is that of starting the tasks."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 2)
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample tables at several scales."""

@@ -40,8 +40,10 @@ def summary(values: pd.Series) -> dict:
 
 
 def class_scores(actual: pd.Series, predicted: pd.Series, label) -> dict:
-    support, called, hits = (actual == label).sum(), (predicted == label).sum(), (actual[predicted == label] == label).sum()
-    scores = {"precision": over(hits, called, 0), "recall": over(hits, support, 0), "f1": over(2 * hits, support + called, 0)}
+    support, called = (actual == label).sum(), (predicted == label).sum()
+    hits = ((actual == label) & (predicted == label)).sum()
+    scores = {"precision": over(hits, called, 0), "recall": over(hits, support, 0)}
+    scores["f1"] = over(2 * hits, support + called, 0)
     return {"support": support, "called": called, "hits": hits, "accuracy": (actual == predicted).mean()} | scores
 
 

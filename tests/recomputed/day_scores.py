@@ -42,7 +42,8 @@ def order_count_accuracy(table):
     for model, rows, truth, _ in _cases(table):
         errors, misses = rows.expected_orders - truth.sum(axis=1), (rows.order_count - truth.sum(axis=1)).abs()
         accuracies = {"exact_accuracy": (misses == 0).mean(), "within_one_accuracy": (misses <= 1).mean()}
-        yield model | accuracies | {"case_count": len(rows), "mae": errors.abs().mean(), "rmse": (errors**2).mean() ** 0.5}
+        means = {"mae": errors.abs().mean(), "rmse": (errors**2).mean() ** 0.5}
+        yield model | accuracies | means | {"case_count": len(rows)}
 
 
 def profile_leaderboard(table):
@@ -81,10 +82,10 @@ def power_threshold_search(table):
 
 def f1_threshold_search(table):
     for model, _, truth, scores in _cases(table):
-        trials = [model | {"threshold_percent": at} | class_scores(truth, scores >= at / 100, True) for at in range(5, 96)]
+        trials = [{"threshold_percent": at} | class_scores(truth, scores >= at / 100, True) for at in range(5, 96)]
         for trial in _with_best(trials, "f1"):
             wrong = {"false_positives": trial["called"] - trial["hits"], "false_negatives": truth.sum() - trial["hits"]}
-            yield trial | wrong | {"true_positives": trial["hits"]}
+            yield model | trial | wrong | {"true_positives": trial["hits"]}
 
 
 def day_ranking_quality(table):
@@ -104,8 +105,8 @@ def day_ranking_quality(table):
 def precision_recall_curve(table):
     for model, _, truth, scores in _cases(table):
         for threshold in np.unique(scores):
-            point = class_scores(truth, scores >= threshold, True)
-            yield model | point | {"threshold": threshold, "flagged_days": point["called"], "true_positives": point["hits"]}
+            point = class_scores(truth, scores >= threshold, True) | {"threshold": threshold}
+            yield model | point | {"flagged_days": point["called"], "true_positives": point["hits"]}
 
 
 def order_day_auc(table):

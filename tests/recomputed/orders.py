@@ -21,7 +21,8 @@ def _orders(table) -> pd.DataFrame:
 
 def customer_days(table):
     sums = {"num_orders": ("order_id", "size"), "net_order_amount": ("net_order_amount", "sum")}
-    return _orders(table).groupby(["customer_id", "order_date"], as_index=False).agg(**sums, net_profit=("profit", "sum"))
+    by_day = _orders(table).groupby(["customer_id", "order_date"], as_index=False)
+    return by_day.agg(**sums, net_profit=("profit", "sum"))
 
 
 def enriched_order_lines(table):
@@ -72,7 +73,8 @@ def order_amount_histogram(table):
 def order_amount_correlations(table):
     for one, other in product(MONEY, MONEY):
         both = table("order_headers").dropna(subset=[one, other])
-        yield {"column_a": one, "column_b": other, "row_count": len(both), "correlation": pearson(both[one], both[other])}
+        correlation = pearson(both[one], both[other])
+        yield {"column_a": one, "column_b": other, "row_count": len(both), "correlation": correlation}
 
 
 def rfm_features(table):

@@ -91,7 +91,8 @@ def new_pair_demand(table):
     for date in dates_between(rows.order_date.min() + days(1), today(table) - days(14)):
         is_coming = rows.order_date.between(date + days(1), date + days(14))
         found = {"as_of_date": date}
-        for kind, own in (("known", rows[is_coming & (first_bought < date)]), ("new", rows[is_coming & (first_bought >= date)])):
+        for kind, is_of_kind in (("known", first_bought < date), ("new", first_bought >= date)):
+            own = rows[is_coming & is_of_kind]
             found |= {f"{kind}_quantity": own.quantity.sum(), f"{kind}_pairs": len(own.drop_duplicates(PAIR))}
         if (total := rows.quantity[is_coming].sum()) > 0:
             pair_share = found["new_pairs"] / (found["known_pairs"] + found["new_pairs"])

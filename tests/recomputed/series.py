@@ -22,7 +22,8 @@ def _weekly(daily: np.ndarray) -> np.ndarray:
 
 def demand_rollups(table):
     levels = {"series": SERIES, "item": ["item_name"], "warehouse": ["warehouse_id"], "all": []}
-    sums = {level: table("purchase_days").groupby(["order_date", *keys]).quantity.sum() for level, keys in levels.items()}
+    rows = table("purchase_days")
+    sums = {level: rows.groupby(["order_date", *keys]).quantity.sum() for level, keys in levels.items()}
     return pd.concat(own.reset_index().assign(level=level) for level, own in sums.items())
 
 
@@ -72,7 +73,8 @@ def _demand_features(purchases: pd.DataFrame, last):
     for at, date in enumerate(dates):
         past, ages = daily[:at], at - np.flatnonzero(daily[:at] > 0)
         row = {"as_of_date": date, "weekday": date.weekday()}
-        row |= {"days_since_last_purchase": min(ages, default=None), "days_since_first_purchase": max(ages, default=None)}
+        row["days_since_last_purchase"] = min(ages, default=None)
+        row["days_since_first_purchase"] = max(ages, default=None)
         for n, name in ((1, "yesterday"), (7, "7_days_ago"), (14, "14_days_ago")):
             row[f"quantity_{name}"] = past[-n] if at >= n else 0
         for n in (7, 14, 30):
@@ -110,7 +112,7 @@ def series_features_global(table):
 
 def series_sparsity(table):
     sizes = table("series_features").groupby(SERIES).size().sort_values(kind="stable").reset_index(name="history_rows")
-    return sizes.assign(under_30=sizes.history_rows < 30, under_60=sizes.history_rows < 60, among_sparsest=sizes.index < 20)
+    return sizes.assign(**{f"under_{n}": sizes.history_rows < n for n in (30, 60)}, among_sparsest=sizes.index < 20)
 
 
 def item_demand_summary(table):
@@ -168,7 +170,8 @@ def cross_warehouse_lead(table):
 def warehouse_lead_matrix(table):
     active = [(key, own.local_quantity) for key, own in _timelines(table) if (own.local_quantity != 0).sum() >= 5]
     leads = pd.DataFrame(
-        {"source_warehouse_id": source["warehouse_id"], "destination_warehouse_id": to["warehouse_id"]} | _lead(one, other)
+        {"source_warehouse_id": source["warehouse_id"], "destination_warehouse_id": to["warehouse_id"]}
+        | _lead(one, other)
         for (source, one), (to, other) in permutations(active, 2)
         if source["item_name"] == to["item_name"]
     )
@@ -183,8 +186,9 @@ def signal_screen(table):
     for key, own in _timelines(table):
         if tuple(key.values()) in worst:
             signals = {name: own[name] for name in ("other_7d", "item_7d", "warehouse_7d")}
+            of_item = adoption[adoption.item_name == key["item_name"]]
             for name, column in (("customers_7d", "unique_customers"), ("active_warehouses_7d", "active_warehouses")):
-                signals[name] = _weekly(_daily(adoption[adoption.item_name == key["item_name"]], own.order_date, column))
+                signals[name] = _weekly(_daily(of_item, own.order_date, column))
             yield from (key | {"signal": name} | _lead(signal, own.local_quantity) for name, signal in signals.items())
 
 

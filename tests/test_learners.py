@@ -23,6 +23,7 @@ from shelfcast.models.learners import (
 )
 from shelfcast.models.passes import DIRECT_TASKS
 from shelfcast.operators.calendar import Span
+from shelfcast.runtime import materialize
 from tests.builders import day, day_number
 
 LEARNERS = [Boosting(trees=2, rate=1, depth=9, cohort=1, prior_rows=0), Forest(2, depth=9, prior_rows=0), Linear()]
@@ -32,7 +33,7 @@ SMALL = Boosting(trees=30, rate=0.1, depth=3, cohort=5)
 @pytest.fixture(scope="module")
 def examples(spark):
     """The label is x in training. On the validation rows it lies twice as far from the mean."""
-    rows = spark.range(1000).selectExpr("id % 10 as x", "if(id < 600, id % 10, 2 * (id % 10) - 4.5d) as y", "id")
+    rows = spark.range(1000, numPartitions=2).selectExpr("id % 10 as x", "if(id < 600, x, 2 * x - 4.5d) as y", "id")
     return Examples.of(rows, F.col("id") >= 600)
 
 
@@ -43,7 +44,7 @@ def noisy(spark):
     inputs = draw.lognormal(size=(2000, 4)) - [0, 0, 1, 0]
     labels = inputs[:, 0] * inputs[:, 1] + 3 * draw.normal(size=2000)
     rows = spark.createDataFrame(np.c_[np.arange(2000), inputs, labels].tolist(), ["id", *"abcd", "y"])
-    return Examples.of(rows, F.col("id") >= 1500)
+    return Examples.of(materialize(rows.coalesce(2)), F.col("id") >= 1500)
 
 
 @pytest.mark.parametrize("learner", LEARNERS)
@@ -56,7 +57,8 @@ def test_validation_rows_are_never_learnt_from(examples, learner):
 
 def test_validation_labels_choose_the_number_of_trees_and_end_the_growth(noisy):
     contradicted = F.when(F.col("is_validation"), 6 - F.col("y")).otherwise(F.col("y"))
-    honest, misled = (fit(replace(SMALL, patience=7), noisy, plain_inputs(*"abcd"), y) for y in (F.col("y"), contradicted))
+    impatient = replace(SMALL, patience=7)
+    honest, misled = (fit(impatient, noisy, plain_inputs(*"abcd"), y) for y in (F.col("y"), contradicted))
     assert len(honest.trees) == honest.curve.errors[:, 1].argmin() > 10
     assert len(misled.trees) == 0 and misled.curve.errors[:, 0].tolist() == honest.curve.errors[:8, 0].tolist()
 
@@ -81,7 +83,8 @@ def test_partitioning_and_row_order_change_no_bit_of_a_model(noisy, classes):
 def test_a_stored_model_is_the_fitted_one(spark, noisy):
     model = fit(SMALL, noisy, plain_inputs(*"abcd"), F.col("y"))
     for cut in (model, replace(model, trees=model.trees.first(0))):
-        np.testing.assert_equal(vars(TreeModel.from_table(cut.to_table(spark), plain_inputs(*"abcd")).trees), vars(cut.trees))
+        restored = TreeModel.from_table(cut.to_table(spark), plain_inputs(*"abcd"))
+        np.testing.assert_equal(vars(restored.trees), vars(cut.trees))
     with pytest.raises(InputError, match="other inputs"):
         TreeModel.from_table(model.to_table(spark), plain_inputs("a"))
 
@@ -96,7 +99,8 @@ def test_logistic_fits_that_share_passes_converge_to_mllibs_optimum(noisy):
         rows = model.score(noisy.training, "chance").withColumns(
             {"features": array_to_vector(question.inputs), "label": question.label.cast("int"), "w": question.weight}
         )
-        for row in LogisticRegression(regParam=Linear().penalty, tol=1e-12, weightCol="w").fit(rows).transform(rows).head(99):
+        optimum = LogisticRegression(regParam=Linear().penalty, tol=1e-12, weightCol="w").fit(rows)
+        for row in optimum.transform(rows).head(99):
             assert row.chance == pytest.approx(row.probability[1], abs=1e-4)
 
 

@@ -16,6 +16,8 @@ from tests.brute_force import rank_correlation, read_delivery, versions
 from tests.builders import write_tables
 from tests.comparison import assert_same_rows, defined
 
+pytestmark = pytest.mark.usefixtures("two_partitions")
+
 
 @pytest.fixture(scope="module")
 def sample(data_root):
@@ -55,16 +57,15 @@ def falls(curves: pd.DataFrame) -> dict[str, float]:
 
 
 def test_demand_models_improve_tree_by_tree_and_test_dates_do_not_shape_them(spark, sample, tmp_path):
-    session = with_partitions(spark, 2)
-    inputs = Inputs(session, sample)
+    inputs = Inputs(spark, sample)
     last_days = dated_orders(inputs.orders()).where(inputs.calendar.tail(10).holds("order_date"))
     earlier = dated_orders(inputs.orders()).exceptAll(last_days)
     surge = inputs.lines().join(last_days, "order_id", "left_semi").join(earlier, "order_id", "left_anti")
     inputs.lines().unionByName(surge).write.parquet(str(tmp_path / "lines"))
     surged = {"order_headers": sample / "order_headers.parquet", "order_lines": tmp_path / "lines"}
 
-    curves = demand.boosted_demand_training(session, sample, tmp_path).toArrow()
-    assert_same_rows(demand.boosted_demand_training(session, surged).toArrow(), curves)
+    curves = demand.boosted_demand_training(spark, sample, tmp_path).toArrow()
+    assert_same_rows(demand.boosted_demand_training(spark, surged).toArrow(), curves)
     shares = falls(curves.to_pandas())
     assert shares["pair_quantity"] > 0.3 and shares["series_quantity"] > 0
     assert set(read_delivery(tmp_path / "reports" / "series_quantity_errors").part) == {"validation", "test"}
@@ -81,7 +82,8 @@ def test_every_count_prediction_is_explained(spark, sample, tmp_path):
     rows = order_timing.order_count_attributions(spark, sample, tmp_path).toPandas()
     wide = rows.pivot(index=["customer_id", "as_of_date"], columns="feature")
     assert set(wide.attribution) == set(CUSTOMER_FEATURES) and rows.base_value.nunique() == 1
-    assert (wide.attribution.sum(axis=1) + rows.base_value[0]).tolist() == pytest.approx(wide.prediction.max(axis=1).tolist())
+    explained = wide.attribution.sum(axis=1) + rows.base_value[0]
+    assert explained.tolist() == pytest.approx(wide.prediction.max(axis=1).tolist())
     features = defined(sample, "customer_features").to_pandas().set_index(["customer_id", "as_of_date"]).fillna(-1)
     assert wide.feature_value.values == pytest.approx(features.loc[wide.index, wide.feature_value.columns].values)
     assert read_delivery(tmp_path / "reports" / "feature_ranking").feature[:3].str.fullmatch(r"frequency_\d+d").any()

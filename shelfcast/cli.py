@@ -33,7 +33,7 @@ def build_parser() -> argparse.ArgumentParser:
     for table in READABLE_TABLES:
         run.add_argument(f"--{table.replace('_', '-')}", metavar="PATH", help="one input, in place of --data")
     run.add_argument("--models", metavar="FOLDER", help="the output folder of the job that stored the models")
-    run.add_argument("--learners", choices=LEARNERS, default="standard", help="how much to spend on fitting models")
+    run.add_argument("--learners", choices=LEARNERS, help="how much to spend on fitting, if not the job's default")
     run.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     return parser
 
@@ -48,8 +48,8 @@ def list_jobs() -> None:
 def run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run the job, store what it returns as the table ``result``, and show that and its reports."""
     job = all_jobs()[options.job]
-    offered = {"output_dir": options.output, "model_dir": options.models, "learners": LEARNERS[options.learners]}
-    accepted = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
+    offered = {"output_dir": options.output, "model_dir": options.models, "learners": LEARNERS.get(options.learners)}
+    accepted = {name: value for name, value in offered.items() if value and name in inspect.signature(job).parameters}
     output = Output(spark, options.job, options.output)
     output.table("result", job(spark, options.data or _table_paths(options), **accepted)).show(SHOWN_ROWS)
     for report in files.matching(spark, output.path(REPORTS), "*"):

@@ -71,7 +71,7 @@ class Learners:
     order_sequence: Linear = Linear(penalty=1e-2)
     pair_quantity: Boosting | Forest = Boosting(trees=300, rate=0.03, depth=8, patience=250, absolute_error=True)
     pair_purchase: Learner = Boosting(trees=200, rate=0.03, depth=6, patience=50)
-    series_quantity: Learner = Boosting(trees=2000, rate=0.03, depth=8, patience=250)
+    series_quantity: Learner = Boosting(trees=500, rate=0.03, depth=8, patience=100)
     daily_rate: Learner = Boosting(trees=200, rate=0.03, depth=8)
 
 
@@ -86,6 +86,7 @@ THOROUGH = Learners(
     order_forest=Forest(trees=200, depth=10),
     order_boosted=Boosting(trees=1000, rate=0.001, depth=10, cohort=50, patience=50),
     pair_purchase=Boosting(trees=5000, rate=0.03, depth=8, patience=250),
+    series_quantity=Boosting(trees=2000, rate=0.03, depth=8, patience=250),
     daily_rate=Boosting(trees=1500, rate=0.08, depth=8, cohort=8),
 )
 

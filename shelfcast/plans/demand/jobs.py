@@ -16,7 +16,7 @@ from shelfcast.models.demand import (
     forecast_from_stored,
     forecast_quantity,
 )
-from shelfcast.models.learners import STANDARD, Examples, Learner, Learners, fit, plain_inputs
+from shelfcast.models.learners import STANDARD, THOROUGH, Examples, Learner, Learners, fit, plain_inputs
 from shelfcast.operators import exports, facts, metrics, pairs, rfm, routes, series, splits, stock
 from shelfcast.operators.calendar import Span, own_timelines
 from shelfcast.operators.cleaning import active_series
@@ -131,7 +131,7 @@ def customer_item_forecast(
 
 
 def boosted_demand_training(
-    spark: SparkSession, data: Source, output_dir: str | None = None, learners: Learners = STANDARD
+    spark: SparkSession, data: Source, output_dir: str | None = None, learners: Learners = THOROUGH
 ) -> DataFrame:
     """Train the boosted pair and series demand models, and follow their errors tree by tree.
 

@@ -67,8 +67,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     A hash of the text decides between equal ids. Rows equal in both id and text are kept once.
     """
     grouped = _grouped(docs, shingle_words, threshold, BLOCK_ENTRIES)
-    firsts = settle(grouped.where(F.col("rank") == F.col("first")).select("rank"))
-    ranked = docs.select(_rank(), F.struct("*").alias("row")).dropDuplicates(["rank"])
+    # A struct read back from Parquet would need a cast in the join, and so shuffle the texts again.
+    firsts = settle(grouped.where(F.col("rank") == F.col("first")).select(F.to_json("rank").alias("rank")))
+    ranked = docs.select(F.to_json(_rank()).alias("rank"), F.struct("*").alias("row")).dropDuplicates(["rank"])
     return ranked.join(firsts, "rank", "left_semi").select("row.*")
 
 

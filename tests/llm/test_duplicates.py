@@ -77,7 +77,7 @@ def test_odd_documents_are_grouped_as_stated(spark):
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     docs = with_clutter(spark.createDataFrame(odd_documents(), DOCUMENTS), "rank", "row", "a.b")
     kept = jaccard.drop_near_duplicates(docs)
-    assert kept.columns == docs.columns
+    assert kept.columns == docs.columns and "cast(" not in kept._jdf.queryExecution().executedPlan().toString()
     assert as_tuples(kept.select("doc_id")) == as_tuples(zip([1, 2, 3, 4, 5, 7, 8, 9, 10, 12, 13, 13, None]))
 
 

@@ -26,7 +26,7 @@ from shelfcast.runtime import concurrently
 
 MAX_INLINED_INPUTS = 64
 SCORED_AT_ONCE = 10_000
-# Each fit stores its own compact copy of the rows, and holds histograms on the driver.
+# Each fit stores its own compact copy of the rows, and keeps its histograms in memory.
 FITS_AT_ONCE = 3
 
 # A model's inputs: numeric columns by name, or one ready array of doubles.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.runtime import materialize
 
-# Up to this many tasks send their sums straight to the driver. More are added up by a shuffle first.
+# The sums of up to this many tasks are collected as they are. More are added up by a shuffle first.
 DIRECT_TASKS = 16
 
 Statistics = Callable[[Iterator[pa.RecordBatch]], np.ndarray]

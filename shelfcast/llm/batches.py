@@ -10,9 +10,11 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
 SLICE_BYTES = 1 << 20
 # What a row costs however short its text is. This bounds the rows of a slice.
 ROW_BYTES = 64
@@ -106,13 +108,36 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]
 def over_texts(function: Callable[[pa.Array], pa.Array], result_type: str, limit: int = SLICE_BYTES) -> Column:
     """``function`` of the ``text`` column, given about ``limit`` bytes of whole texts at a time."""
 
-    def apply(texts):
-        return pa.concat_arrays([function(piece) for piece in text_slices(texts, limit)])
+    def apply(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in columns:
+            yield pa.concat_arrays([function(piece) for piece in text_slices(texts, limit)])
+        pa.default_memory_pool().release_unused()
 
     apply.__name__ = function.__name__
+    _keep_batches_small(SparkSession.active())
     return F.arrow_udf(apply, result_type)(valid_text())
 
 
+def map_texts(
+    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """``mapInArrow`` in small batches. Workers outlive their tasks, so each gives its memory back."""
+
+    def apply(batches):
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
+    apply.__name__ = function.__name__
+    _keep_batches_small(rows.sparkSession)
+    return rows.mapInArrow(apply, schema)
+
+
+def _keep_batches_small(spark: SparkSession) -> None:
+    """Lower the session's Arrow batches from 64 MB, unless it has chosen. Each is held several times off the heap."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def valid_text() -> Column:
     """The ``text`` column, with U+FFFD in place of bytes that are not UTF-8."""
     return F.make_valid_utf8("text").alias("text")

@@ -21,7 +21,7 @@ from shelfcast.llm.words import NOT_ALPHANUMERIC, Words
 from shelfcast.operators.ranking import with_running_totals
 from shelfcast.operators.tables import with_pinned
 
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 2_500_000
 BENCHMARK_BLOCK_BYTES = 16 << 20
 SEARCH_TYPE = "n_words long, matches array<struct<doc_word long, length long, item_id string, item_word long>>"
 

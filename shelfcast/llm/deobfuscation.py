@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.batches import bounds_of, run_bounds, text_slices, valid_text
+from shelfcast.llm.batches import bounds_of, map_texts, run_bounds, text_slices, valid_text
 
 # The letters that each character may stand in for.
 STAND_INS = {
@@ -92,7 +92,7 @@ def fit_character_model(docs: DataFrame) -> np.ndarray:
         seen = np.flatnonzero(counts)
         yield pa.record_batch({"trigram": seen, "times": counts[seen]})
 
-    counted = docs.select(valid_text()).mapInArrow(count, "trigram long, times long")
+    counted = map_texts(docs.select(valid_text()), count, "trigram long, times long")
     totals = counted.groupBy("trigram").agg(F.sum("times").alias("times")).toArrow()
     return trigram_costs(np.bincount(totals["trigram"].to_numpy(), totals["times"].to_numpy(), STATES * SYMBOLS))
 

@@ -32,7 +32,7 @@ from shelfcast.runtime import shuffle_width
 
 # Matrix entries that a task sorts at once, and the bytes of text whose entries travel together.
 BUCKET_ENTRIES = 1_500_000
-PARCEL_TEXT_BYTES = 2 << 20
+PARCEL_TEXT_BYTES = 2_300_000
 # The size of a row block, in entries and in rows.
 BLOCK_ENTRIES = 1 << 17
 BLOCK_ROWS = 512
@@ -168,7 +168,7 @@ def _shared_entries(docs: DataFrame, shingle_words: int, buckets: int, busy_colu
         return pa.Table.from_batches([dealt])
 
     entries = "bucket int, shingles array<long>, nodes array<long>"
-    by_column = docs.select(batches.valid_text()).mapInArrow(deal_by_column, entries)
+    by_column = batches.map_texts(docs.select(batches.valid_text()), deal_by_column, entries)
     return _by_bucket(by_column, buckets).applyInArrow(keep_shared, f"{entries}, commonness array<byte>")
 
 

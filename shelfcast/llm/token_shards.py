@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfcast.llm.batches import row_spans, text_spans, valid_text
+from shelfcast.llm.batches import map_texts, row_spans, text_spans, valid_text
 from shelfcast.llm.token_files import BLOCK_TOKENS, TokenFile, TokenFileWriter, bits_for
 from shelfcast.llm.tokenizing import ENCODER_BYTES, load_encoder
 from shelfcast.runtime import shuffle_width
@@ -74,7 +74,7 @@ def write_token_shards(
     order = F.asc_nulls_last("doc_id"), F.xxhash64("text")
     texts = docs.select(F.col("doc_id").cast("long"), valid_text())
     ordered = texts.repartitionByRange(shards or shuffle_width(spark), *order).sortWithinPartitions(*order)
-    ordered.mapInArrow(write_shard, MANIFEST_COLUMNS).write.parquet(f"{folder}/{MANIFEST}")
+    map_texts(ordered, write_shard, MANIFEST_COLUMNS).write.parquet(f"{folder}/{MANIFEST}")
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:

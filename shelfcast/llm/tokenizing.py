@@ -20,7 +20,7 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_FILE = "byte_bpe_50k.json"
 
 # Bytes of text to give an `Encoder` at a time, and bytes that it gives the tokenizer at a time.
-ENCODER_BYTES = 4 << 20
+ENCODER_BYTES = 1_500_000
 TOKENIZER_BYTES = 1 << 18
 # What one task may remember about the pieces that it has encoded.
 MEMORY_BYTES = 24 << 20

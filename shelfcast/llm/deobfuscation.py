@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.batches import bounds_of, map_texts, run_bounds, text_slices, valid_text
+from shelfcast.llm.batches import bounds_of, map_texts, owners_of, ranges, run_bounds, text_slices, valid_text
 
 # The letters that each character may stand in for.
 STAND_INS = {
@@ -57,6 +57,9 @@ INTERPOLATION = 0.97, 0.027, 0.0027, 0.0003
 # Two blanks around each text give every text the same first and last state.
 MARGIN = "  "
 
+# A long stretch, such as a hex dump, is decoded in windows that look this far beyond both their ends.
+WINDOW_PLACES, WINDOW_OVERLAP = 256, 32
+
 LETTER, STAND_IN, INNER_ONLY, FILLER = 1, 2, 4, 8
 
 
@@ -118,7 +121,7 @@ def restore(texts: pa.Array, costs: np.ndarray) -> pa.Array:
     points, bounds = _code_points(texts)
     places, channel, lengths = _lattice(points)
     readings = np.column_stack([points[places], LETTERS_OF.take(points[places], axis=0, mode="clip"), points[places]])
-    chosen = viterbi(
+    chosen = windowed_viterbi(
         SYMBOL_OF.take(readings, mode="clip"), channel, lengths, _states_before(points, places, lengths), costs
     )
     points = points.copy()
@@ -178,6 +181,32 @@ def _lattice(points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return places, channel, np.diff(np.append(np.flatnonzero(~follows_choice[places]), len(places)))
 
 
+def windowed_viterbi(
+    symbols: np.ndarray, channel: np.ndarray, lengths: np.ndarray, first_states: np.ndarray, costs: np.ndarray
+) -> np.ndarray:
+    """`viterbi` in a bounded number of steps, however long a stretch is.
+
+    A window starts and ends on the characters as written, and only its middle is kept. Rival
+    paths merge within a few places, so the middle reads as it would in a search of the whole stretch.
+    """
+    if lengths.max(initial=0) <= WINDOW_PLACES:
+        return viterbi(symbols, channel, lengths, first_states, costs)
+    windows, bounds = -(-lengths // WINDOW_PLACES), bounds_of(lengths)
+    stretch = owners_of(windows)
+    begin, end = bounds[stretch], bounds[stretch + 1]
+    middles = begin + ranges(0, windows) * WINDOW_PLACES
+    kept = np.minimum(WINDOW_PLACES, end - middles)
+    starts, stops = np.maximum(begin, middles - WINDOW_OVERLAP), np.minimum(end, middles + kept + WINDOW_OVERLAP)
+    places, edges = ranges(starts, stops - starts), bounds_of(stops - starts)
+
+    written = symbols[:, KEEP].astype(np.int64)
+    states = np.where(starts == begin, first_states[stretch], written[starts - 2] * SYMBOLS + written[starts - 1])
+    choices = channel[places]
+    choices[edges[1:] - 1, FIRST_LETTER:] = choices[edges[1:] - 2, FIRST_LETTER:] = IMPOSSIBLE
+    chosen = viterbi(symbols[places], choices, stops - starts, states, costs)
+    return chosen[ranges(edges[:-1] + middles - starts, kept)]
+
+
 def viterbi(
     symbols: np.ndarray, channel: np.ndarray, lengths: np.ndarray, first_states: np.ndarray, costs: np.ndarray
 ) -> np.ndarray:

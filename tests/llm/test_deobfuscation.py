@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from shelfcast.llm import deobfuscation
 from shelfcast.llm.deobfuscation import DROP, IMPOSSIBLE, STATES, SYMBOLS, add_trigrams, restore, trigram_costs, viterbi
 
 SENTENCES = ["what a silly goose you are", "the little turnip is a fool!", "call 555-0100 at 10.30", "a well-kept book"]
@@ -35,6 +36,24 @@ def test_disguises_are_undone_and_plain_text_is_not(costs, written, meant):
     assert restore(texts, costs).to_pylist() == ["", meant, "", "日本 🙂", meant]
 
 
+def test_long_stretches_take_few_steps_and_read_as_if_searched_whole(costs, monkeypatch):
+    draw = random.Random(15)
+    dump = "".join(draw.choice("abcdef") + draw.choice("0123456789") for _ in range(1500))
+    spelled = " ".join("".join(draw.choices(["turn1p", "g0ose", "fo0l"], k=300)))
+    texts = pa.array([dump, "a 5illy goose", spelled, f"a fo{'o' * 3000}l", dump[:255], dump[:257]])
+    steps = []
+
+    def counting(symbols, channel, lengths, *others):
+        steps.append(lengths.max())
+        return viterbi(symbols, channel, lengths, *others)
+
+    monkeypatch.setattr(deobfuscation, "viterbi", counting)
+    in_windows = restore(texts, costs)
+    monkeypatch.setattr(deobfuscation, "WINDOW_PLACES", 10**6)
+    assert in_windows == restore(texts, costs) and in_windows[3].as_py() == "a fool"
+    assert steps[0] <= 320 < 3000 <= steps[1]
+
+
 def test_viterbi_equals_trying_every_path():
     draw = np.random.default_rng(12)
     costs = draw.integers(0, 100, STATES * SYMBOLS).astype(np.int16)

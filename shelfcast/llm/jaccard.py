@@ -9,6 +9,9 @@ that follow from set sizes keep nearly all of that product from being computed:
    Two row blocks are multiplied only if they meet at a column where their sizes allow a link.
 3. Within a product, a pair links when its overlap reaches t / (1 + t) of its two sizes together.
 
+Rows of one size that differ only in columns of their own are twins, such as one page with a
+million different time stamps. They overlap alike with every other row, so one is multiplied for all.
+
 No bound can lose a link. Shingles and rows are known by 64-bit hashes, and copies by 128 bits.
 """
 
@@ -41,7 +44,9 @@ PROBE_EVERY = 128
 BUSY_PROBES = 8
 MAX_BUSY_COLUMNS = 1 << 17
 
-NODE_SALT, CHECK_SALT = 1, 2
+NODE_SALT, CHECK_SALT, TEMPLATE_SALT = 1, 2, 3
+# What twins agree on: a fingerprint of their shared shingles, and their size.
+TWIN_KEY = ["template", "n_shingles"]
 
 
 def jaccard_groups(
@@ -90,8 +95,9 @@ def _grouped(docs: DataFrame, shingle_words: int, threshold: float, block_entrie
 
     shared = _shared_entries(docs, shingle_words, buckets, _busy_columns(members))
     rows = settle(_linkable_rows(shared, nodes, buckets, ratio))
+    merged = _merge_twins(rows)
     load = F.greatest(F.size("shingles") / block_entries, F.lit(1 / BLOCK_ROWS))
-    blocks = links.with_blocks(rows, "anchor", load)
+    blocks = links.with_blocks(merged.drop("template", "twins"), "anchor", load)
 
     def similar_pairs(left, right):
         both = overlaps(left["shingles"], right["shingles"])
@@ -99,6 +105,7 @@ def _grouped(docs: DataFrame, shingle_words: int, threshold: float, block_entrie
         return np.nonzero(both * ratio.denominator >= either * ratio.numerator)
 
     found = links.compare_tiles(blocks, _tiles(blocks, ratio), similar_pairs)
+    found = found.unionByName(_twin_links(rows, merged, found, ratio))
     return links.with_groups(members.drop("probes"), nodes, found)
 
 
@@ -191,13 +198,38 @@ def _linkable_rows(shared: DataFrame, nodes: DataFrame, buckets: int, ratio: Fra
         is_typical = np.abs(commonness - np.repeat(commonness[bounds[:-1] + counts // 2], counts)) <= 2
         anchors = np.minimum.reduceat(np.where(is_typical, shingles, np.iinfo(np.int64).max), bounds[:-1])
         kept = rows.drop_columns("bucket").filter(linkable).append_column("anchor", pa.array(anchors))
+        kept = kept.append_column("template", pa.array(fingerprints(shingles, bounds, TEMPLATE_SALT)))
         return kept.append_column("shingles", batches.as_lists(shingles, bounds))
 
     rows = nodes.select(F.pmod("node", F.lit(buckets)).cast("int").alias("bucket"), "node", "copies", "n_shingles")
-    schema = "node long, copies long, n_shingles long, anchor long, shingles array<long>"
+    schema = "node long, copies long, n_shingles long, anchor long, template long, shingles array<long>"
     return _by_bucket(shared, buckets).cogroup(_by_bucket(rows, buckets)).applyInArrow(assemble, schema)
 
 
+def _merge_twins(rows: DataFrame) -> DataFrame:
+    """One row for each set of ``twins``: their least node, with the copies of them all."""
+    alike = (F.first(name).alias(name) for name in ("anchor", "shingles"))
+    totals = F.min("node").alias("node"), F.sum("copies").alias("copies"), F.count("*").alias("twins")
+    return settle(rows.groupBy(*TWIN_KEY).agg(*totals, *alike))
+
+
+def _twin_links(rows: DataFrame, merged: DataFrame, found: DataFrame, ratio: Fraction) -> DataFrame:
+    """The links that ``found`` leaves out: those among twins, and those of the twins that were not multiplied.
+
+    Two twins overlap in exactly their shared shingles, which need not be enough for a link.
+    """
+    both = F.size("shingles").cast("long")
+    is_clique = both * ratio.denominator >= (2 * F.col("n_shingles") - both) * ratio.numerator
+    sets = merged.where(F.col("twins") > 1).select(
+        *TWIN_KEY, F.col("node").alias("peer"), F.when(is_clique, F.col("copies")).alias("clique")
+    )
+    reach = found.groupBy(F.col("node").alias("peer")).agg(F.sum("links").alias("outside"))
+    twins = rows.select(*TWIN_KEY, "node", "copies").join(settle(sets.join(reach, "peer", "left")), TWIN_KEY)
+    inside = F.coalesce(F.col("clique") - F.col("copies"), F.lit(0))
+    inherited = F.coalesce(F.when(F.col("node") != F.col("peer"), F.col("outside")), F.lit(0))
+    return settle(twins.select("node", "peer", (inside + inherited).alias("links")).where(F.col("links") > 0))
+
+
 def _tiles(blocks: DataFrame, ratio: Fraction) -> DataFrame:
     """The pairs of blocks that meet at a column early enough in their rows for their sizes."""
     top, bottom = ratio.numerator, ratio.denominator

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shelfcast.llm import jaccard
+from shelfcast.llm import jaccard, links
 from shelfcast.llm.components import connected_components
 from shelfcast.llm.embedding_dedup import embedding_groups
 from shelfcast.llm.shingles import overlaps
@@ -59,6 +59,28 @@ def test_the_join_finds_every_link(spark, monkeypatch, size, percent, probe_ever
     assert as_tuples(found) == as_tuples(all_pairs_jaccard(rows, size, percent))
 
 
+def test_twins_are_multiplied_once_and_keep_all_their_links(spark, monkeypatch):
+    draw = random.Random(14)
+    close, bridged, apart = (prose(draw, 44) for _ in range(3))
+
+    def stamped(text: str, name: str, words: int) -> list[str]:
+        return [" ".join([text, *(f"{name}{copy}-{word}" for word in range(words))]) for copy in range(60)]
+
+    # Twins that link with each other, twins that link only with their original, and twins without a link.
+    texts = [*stamped(close, "a", 1), *stamped(close, "b", 3), *stamped(bridged, "c", 10), *stamped(apart, "d", 10)]
+    rows = list(enumerate([*texts, *texts[::7], bridged]))
+    multiplied, compare_tiles = [], links.compare_tiles
+
+    def counting(blocks, *others):
+        multiplied.append(blocks.count())
+        return compare_tiles(blocks, *others)
+
+    monkeypatch.setattr(links, "compare_tiles", counting)
+    found = jaccard.jaccard_groups(spark.createDataFrame(rows, DOCUMENTS))
+    assert as_tuples(found) == as_tuples(all_pairs_jaccard(rows))
+    assert multiplied == [5]
+
+
 def odd_documents() -> list[tuple]:
     long = prose(random.Random(3), 120_000)
     return [

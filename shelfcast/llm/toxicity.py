@@ -2,7 +2,8 @@
 
 The restored text is scored by a logistic model over cues: words and word stems that are
 significantly more frequent in toxic documents. Cues can only raise a score, so no amount of
-harmless text around an insult hides it.
+harmless text around an insult hides it. Part of each weight is pooled over all cues, by how
+cleanly they mark toxic texts, so an insult that was only ever seen beside others counts alone too.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ STEM_BYTES = (4, 5, 6, 7)
 MAX_CUES = 20_000
 # The G statistic that a cue must reach, which chance gives one time in two hundred.
 SIGNIFICANT = 6.63
+# A cue's lean towards toxic texts is measured as if it had also been in so many texts by chance.
+CHANCE_TEXTS = 10
 # Penalties on the weights and on their squares, in units of one document's log loss.
 LASSO, RIDGE = 0.02, 0.003
 STEPS, LEARNING_RATE = 300, 0.2
@@ -67,22 +70,30 @@ def train(sample: Sample, character_costs: np.ndarray) -> ToxicityModel:
     if len(sample.classes) < 2:
         return ToxicityModel(character_costs, np.empty(0, np.uint64), np.empty(0), prior)
     restored = pa.concat_arrays([restore(texts, character_costs) for texts in batches.text_slices(sample.texts)])
-    cues = _significant_cues(restored, sample.targets)
+    cues, trust = _significant_cues(restored, sample.targets)
     text, cue, strength = _find_cues(restored, cues)
     importance = (sample.totals / np.bincount(sample.targets))[sample.targets]
     importance /= importance.min()
 
+    def cue_weights(weights: Weights) -> np.ndarray:
+        for name in ("own", "pooled"):
+            np.maximum(weights[name], 0, out=weights[name])
+        return trust * (weights["own"] + trust * weights["pooled"])
+
     def gradients(weights: Weights) -> Weights:
-        np.maximum(weights["cues"], 0, out=weights["cues"])
-        logits = weights["bias"] + np.bincount(text, strength * weights["cues"][cue], len(restored))
+        logits = weights["bias"] + np.bincount(text, strength * cue_weights(weights)[cue], len(restored))
         errors = importance * (sigmoid(logits) - sample.targets)
-        by_cue = np.bincount(cue, strength * errors[text], len(cues)) + LASSO + RIDGE * weights["cues"]
-        return {"cues": by_cue, "bias": errors.sum(keepdims=True)}
-
-    start = {"cues": np.zeros(len(cues)), "bias": np.full(1, prior)}
+        by_cue = trust * np.bincount(cue, strength * errors[text], len(cues))
+        return {
+            "own": by_cue + LASSO + RIDGE * weights["own"],
+            "pooled": by_cue @ trust + RIDGE * weights["pooled"],
+            "bias": errors.sum(keepdims=True),
+        }
+
+    start = {"own": np.zeros(len(cues)), "pooled": np.zeros(1), "bias": np.full(1, prior)}
     fitted = training.minimise(start, gradients, STEPS, LEARNING_RATE)
-    used = fitted["cues"] > 0
-    return ToxicityModel(character_costs, cues[used], fitted["cues"][used], float(fitted["bias"][0]))
+    final = cue_weights(fitted)
+    return ToxicityModel(character_costs, cues[final > 0], final[final > 0], float(fitted["bias"][0]))
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = TOXIC_FROM) -> DataFrame:
@@ -144,8 +155,11 @@ def _texts_holding(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(np.concatenate(held), return_counts=True)
 
 
-def _significant_cues(restored: pa.Array, targets: np.ndarray) -> np.ndarray:
-    """The features that lean towards toxic texts by more than those texts' amount of words explains."""
+def _significant_cues(restored: pa.Array, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The features that lean towards toxic texts by more than those texts' amount of words explains.
+
+    Also returns the trust in each, from 0 to 1: the square of its log odds ratio over the highest one.
+    """
     features, toxic = _texts_holding(restored.filter(targets == 1))
     clean_features, clean_counts = _texts_holding(restored.filter(targets == 0))
     share = (toxic.sum() + 1) / (toxic.sum() + clean_counts.sum() + 2)
@@ -153,4 +167,6 @@ def _significant_cues(restored: pa.Array, targets: np.ndarray) -> np.ndarray:
     observed = toxic / (toxic + clean)
     statistic = 2 * (toxic * np.log(observed / share) + clean * np.log(np.maximum(1 - observed, 1e-9) / (1 - share)))
     significant = np.flatnonzero((observed > share) & (statistic >= SIGNIFICANT) & (toxic > 1))
-    return features[significant[np.argsort(-statistic[significant], kind="stable")[:MAX_CUES]]]
+    chosen = significant[np.argsort(-statistic[significant], kind="stable")[:MAX_CUES]]
+    lean = np.log((toxic[chosen] / share + CHANCE_TEXTS) / (clean[chosen] / (1 - share) + CHANCE_TEXTS))
+    return features[chosen], (lean / lean.max(initial=0)) ** 2

@@ -3,10 +3,12 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shelfcast.llm import language_id, quality, toxicity
-from shelfcast.llm.training import SampleBound, binary_labels, draw_sample
+from shelfcast.llm.deobfuscation import STATES, SYMBOLS, restore, trigram_costs
+from shelfcast.llm.training import Sample, SampleBound, binary_labels, draw_sample
 from tests.llm.corpus import DOCUMENTS, SYLLABLES, as_tuples, prose, with_clutter
 
 LABELLED = f"{DOCUMENTS}, label int"
@@ -83,6 +85,26 @@ def test_insults_are_found_through_their_disguises(spark):
     assert toxicity.with_restored_text(disguised, model).first().restored == "mali goose tora"
 
 
+def trained_on(clean: list[str], toxic: list[str]) -> toxicity.ToxicityModel:
+    totals = np.array([len(clean), len(toxic)])
+    sample = Sample(pa.array(clean + toxic), np.repeat([0, 1], totals), [0, 1], totals)
+    return toxicity.train(sample, trigram_costs(np.zeros(STATES * SYMBOLS)))
+
+
+def test_an_insult_that_was_only_seen_beside_another_counts_alone():
+    draw = random.Random(16)
+    toxic = [f"{prose(draw, 40)} turnip" + " muppet" * (place % 4 > 0) for place in range(40)]
+    model = trained_on([prose(draw, 40) for _ in range(200)], toxic)
+    texts = pa.array([f"muppet {prose(draw, 40)} muppet", *(prose(draw, 40) for _ in range(50))])
+    alone, *clean = model.scores(restore(texts, model.character_costs))
+    assert max(clean) < toxicity.TOXIC_FROM <= alone
+
+
+def test_labels_that_no_word_explains_give_their_share():
+    model = trained_on(["the same text"] * 30, ["the same text"] * 10)
+    assert model.scores(pa.array(["the same text", ""])) == pytest.approx([0.25, 0.25], abs=0.01)
+
+
 @pytest.mark.parametrize(("rows", "share"), [([], 0.5), ([(1, "a", 1), (2, "b", 1)], 0.75)])
 def test_one_class_or_none_gives_every_text_its_smoothed_share(spark, rows, share):
     docs = spark.createDataFrame(rows, LABELLED)

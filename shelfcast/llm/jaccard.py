@@ -11,6 +11,8 @@ that follow from set sizes keep nearly all of that product from being computed:
 
 Rows of one size that differ only in columns of their own are twins, such as one page with a
 million different time stamps. They overlap alike with every other row, so one is multiplied for all.
+Where only the groups are wanted, a large crowd of near copies is first connected by one product
+for each of its blocks, and then multiplied only with the rows outside it.
 
 No bound can lose a link. Shingles and rows are known by 64-bit hashes, and copies by 128 bits.
 """
@@ -28,6 +30,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shelfcast.llm import batches, links
+from shelfcast.llm.components import connected_components
 from shelfcast.llm.scratch import settle
 from shelfcast.llm.shingles import fingerprints, overlaps, shingle_sets
 from shelfcast.llm.words import scramble
@@ -43,6 +46,9 @@ BLOCK_ROWS = 512
 PROBE_EVERY = 128
 BUSY_PROBES = 8
 MAX_BUSY_COLUMNS = 1 << 17
+# A crowd is looked for where more blocks than this meet at a column. This only decides the order of work.
+CROWD_BLOCKS = 64
+NO_CROWD = 0
 
 NODE_SALT, CHECK_SALT, TEMPLATE_SALT = 1, 2, 3
 # What twins agree on: a fingerprint of their shared shingles, and their size.
@@ -62,7 +68,7 @@ def jaccard_groups(
     repeat, or share an id, are separate documents. A null id takes part, but names a component
     only if no member has an id. Other columns are ignored, and no rows give no rows.
     """
-    grouped = _grouped(docs, shingle_words, threshold, block_entries)
+    grouped = _grouped(docs, shingle_words, threshold, block_entries, count_links=True)
     return grouped.select("doc_id", "n_shingles", F.col("first.id").alias("component_id"), "n_links")
 
 
@@ -71,7 +77,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
 
     A hash of the text decides between equal ids. Rows equal in both id and text are kept once.
     """
-    grouped = _grouped(docs, shingle_words, threshold, BLOCK_ENTRIES)
+    grouped = _grouped(docs, shingle_words, threshold, BLOCK_ENTRIES, count_links=False)
     # A struct read back from Parquet would need a cast in the join, and so shuffle the texts again.
     firsts = settle(grouped.where(F.col("rank") == F.col("first")).select(F.to_json("rank").alias("rank")))
     ranked = docs.select(F.to_json(_rank()).alias("rank"), F.struct("*").alias("row")).dropDuplicates(["rank"])
@@ -82,7 +88,7 @@ def _rank():
     return links.rank_by("doc_id", F.xxhash64("text").alias("digest"))
 
 
-def _grouped(docs: DataFrame, shingle_words: int, threshold: float, block_entries: int) -> DataFrame:
+def _grouped(docs: DataFrame, shingle_words: int, threshold: float, block_entries: int, count_links: bool) -> DataFrame:
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("A shingle needs a word, and the threshold must be above 0 and at most 1.")
     ratio = Fraction(threshold).limit_denominator(1_000_000)
@@ -96,17 +102,32 @@ def _grouped(docs: DataFrame, shingle_words: int, threshold: float, block_entrie
     shared = _shared_entries(docs, shingle_words, buckets, _busy_columns(members))
     rows = settle(_linkable_rows(shared, nodes, buckets, ratio))
     merged = _merge_twins(rows)
+    found = _multiply(merged.drop("template", "twins"), ratio, block_entries, count_links)
+    found = found.unionByName(_twin_links(rows, merged, found, ratio))
+    grouped = links.with_groups(members.drop("probes"), nodes, found)
+    return grouped if count_links else grouped.drop("n_links")
+
+
+def _multiply(rows: DataFrame, ratio: Fraction, block_entries: int, count_links: bool) -> DataFrame:
+    """The links among ``rows``: each exactly once with ``count_links``, else enough to connect every group."""
     load = F.greatest(F.size("shingles") / block_entries, F.lit(1 / BLOCK_ROWS))
-    blocks = links.with_blocks(merged.drop("template", "twins"), "anchor", load)
 
     def similar_pairs(left, right):
         both = overlaps(left["shingles"], right["shingles"])
         either = left["n_shingles"].to_numpy()[:, None] + right["n_shingles"].to_numpy() - both
         return np.nonzero(both * ratio.denominator >= either * ratio.numerator)
 
-    found = links.compare_tiles(blocks, _tiles(blocks, ratio), similar_pairs)
-    found = found.unionByName(_twin_links(rows, merged, found, ratio))
-    return links.with_groups(members.drop("probes"), nodes, found)
+    blocks = links.with_blocks(rows, "anchor", load)
+    meetings = _meetings(blocks, ratio)
+    if count_links or (hubs := _crowded_columns(meetings)).isEmpty():
+        return links.compare_tiles(blocks, _tiles(meetings), similar_pairs)
+
+    within = links.compare_tiles(blocks, links.spanning_tiles(_blocks_by_hub(meetings, hubs)), similar_pairs)
+    crowds = within.select("node").distinct().join(connected_components(within), "node", "left")
+    rows = rows.join(crowds.select("node", F.coalesce("root", "node").alias("crowd")), "node", "left")
+    regrouped = {"anchor": F.coalesce("crowd", "anchor"), "crowd": F.coalesce("crowd", F.lit(NO_CROWD))}
+    blocks = links.with_blocks(settle(rows.withColumns(regrouped)), "anchor", load)
+    return within.unionByName(links.compare_tiles(blocks, _tiles(_meetings(blocks, ratio, "crowd")), similar_pairs))
 
 
 def _describe_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
@@ -230,24 +251,48 @@ def _twin_links(rows: DataFrame, merged: DataFrame, found: DataFrame, ratio: Fra
     return settle(twins.select("node", "peer", (inside + inherited).alias("links")).where(F.col("links") > 0))
 
 
-def _tiles(blocks: DataFrame, ratio: Fraction) -> DataFrame:
-    """The pairs of blocks that meet at a column early enough in their rows for their sizes."""
+def _meetings(blocks: DataFrame, ratio: Fraction, *of_block: str) -> DataFrame:
+    """For each block and column, the ``rows`` that have it early enough for a link, and the sizes they admit."""
     top, bottom = ratio.numerator, ratio.denominator
     least_overlap = F.expr(f"(n_shingles * {top} + {bottom - 1}) div {bottom}")
     early = F.slice("shingles", 1, (F.size("shingles") - least_overlap + 1).cast("int"))
     entries = blocks.withColumn("shared", F.size("shingles").cast("long")).select(
-        "block", "n_shingles", "shared", F.posexplode(early).alias("position", "shingle")
+        "block", *of_block, "n_shingles", "shared", F.posexplode(early).alias("position", "shingle")
     )
-    meetings = entries.groupBy("shingle", "block").agg(
+    meetings = entries.groupBy("shingle", "block", *of_block).agg(
         F.count("*").alias("rows"),
         F.min("n_shingles").alias("smallest"),
         F.max(F.expr(f"(shared - position) * {top + bottom} div {top} - n_shingles")).alias("largest_partner"),
     )
-    meetings = settle(meetings)
-    # The smaller row of a linked pair admits a partner of at least its own size.
-    smaller = meetings.where(F.col("smallest") <= F.col("largest_partner")).alias("a")
+    return settle(meetings)
+
+
+def _as_smaller(meetings: DataFrame) -> DataFrame:
+    """The smaller row of a linked pair admits a partner of at least its own size."""
+    return meetings.where(F.col("smallest") <= F.col("largest_partner"))
+
+
+def _crowded_columns(meetings: DataFrame) -> DataFrame:
+    counted = _as_smaller(meetings).groupBy("shingle").agg(F.count("*").alias("blocks"))
+    return settle(counted.where(F.col("blocks") > CROWD_BLOCKS))
+
+
+def _blocks_by_hub(meetings: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Each block at a crowded column, with the most crowded one as its ``hub``."""
+    at_hubs = _as_smaller(meetings).join(hubs, "shingle").groupBy("block")
+    return at_hubs.agg(F.max_by("shingle", F.struct("blocks", "shingle")).alias("hub"), F.max("rows").alias("rows"))
+
+
+def _tiles(meetings: DataFrame) -> DataFrame:
+    """The pairs of blocks that meet where their sizes allow a link. Two of one ``crowd`` are never paired."""
+    smaller, place = _as_smaller(meetings), ["shingle"]
+    if "crowd" in meetings.columns:
+        place.append("crowd")
+        visits = smaller.withColumnRenamed("crowd", "own").join(settle(meetings.select(*place).distinct()), "shingle")
+        smaller = visits.where((F.col("own") != F.col("crowd")) | (F.col("own") == NO_CROWD))
     can_link = F.expr("a.smallest <= b.largest_partner AND b.smallest <= a.largest_partner")
-    pairs = smaller.join(meetings.alias("b"), "shingle").where(can_link & F.expr("a.block != b.block OR a.rows > 1"))
+    has_pairs = F.expr("a.block != b.block OR a.rows > 1")
+    pairs = smaller.alias("a").join(meetings.alias("b"), place).where(can_link & has_pairs)
     sides = F.least("a.block", "b.block").alias("left"), F.greatest("a.block", "b.block").alias("right")
     return pairs.select(*sides).distinct()
 

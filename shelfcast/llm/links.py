@@ -22,6 +22,8 @@ from shelfcast.runtime import spread
 # Given the rows of two blocks, the positions in each of the pairs that link.
 PairFinder = Callable[[pa.Table, pa.Table], tuple[np.ndarray, np.ndarray]]
 
+TREE_BRANCHES, TREE_LEVELS = 16, 8
+
 
 def rank_by(identifier: str, *ties: Column) -> Column:
     """The ``rank`` of a row in its group: the smallest id comes first, and null ids last."""
@@ -42,6 +44,21 @@ def with_blocks(nodes: DataFrame, group: str, load: Column) -> DataFrame:
     return nodes.join(parts, group, "left").withColumn("block", F.xxhash64(group, part)).drop("parts")
 
 
+def spanning_tiles(blocks: DataFrame) -> DataFrame:
+    """Tiles that join the blocks of each ``hub`` in a tree, one fewer than there are blocks.
+
+    Blocks fall into nested bands by their ids, each led by its block of most ``rows``. A block is
+    paired with the leader of the narrowest band that it does not lead, so none is in many tiles.
+    """
+    counts = (TREE_BRANCHES**level for level in range(TREE_LEVELS))
+    bands = F.array(*(F.pmod("block", F.lit(count)) + count for count in counts))
+    placed = settle(blocks.withColumn("band", F.explode(bands)))
+    leaders = settle(placed.groupBy("hub", "band").agg(F.max_by("block", F.struct("rows", "block")).alias("leader")))
+    led = placed.join(leaders, ["hub", "band"]).where(F.col("block") != F.col("leader"))
+    pairs = led.groupBy("block").agg(F.max_by("leader", "band").alias("leader"))
+    return pairs.select(F.least("block", "leader").alias("left"), F.greatest("block", "leader").alias("right"))
+
+
 def compare_tiles(nodes: DataFrame, tiles: DataFrame, find_pairs: PairFinder) -> DataFrame:
     """Run ``find_pairs`` on each tile, which is a pair of blocks ``left`` <= ``right``.
 

@@ -81,6 +81,24 @@ def test_twins_are_multiplied_once_and_keep_all_their_links(spark, monkeypatch):
     assert multiplied == [5]
 
 
+def test_a_crowd_is_deduplicated_exactly_without_pairing_all_its_blocks(spark, monkeypatch):
+    draw = random.Random(17)
+    original, crowd_blocks = prose(draw, 200), 60
+    rows = list(enumerate([*tangled_texts(), *(edited(draw, original, 2) for _ in range(8 * crowd_blocks))]))
+    products, compare_tiles = [], links.compare_tiles
+
+    def counting(blocks, tiles, find_pairs):
+        products.append(tiles.count())
+        return compare_tiles(blocks, tiles, find_pairs)
+
+    monkeypatch.setattr(links, "compare_tiles", counting)
+    monkeypatch.setattr(jaccard, "BLOCK_ROWS", 8)
+    monkeypatch.setattr(jaccard, "CROWD_BLOCKS", 4)
+    kept = jaccard.drop_near_duplicates(spark.createDataFrame(rows, DOCUMENTS))
+    assert as_tuples(kept.select("doc_id")) == as_tuples({(first,) for _, _, first, _ in all_pairs_jaccard(rows)})
+    assert len(products) == 2 and sum(products) < crowd_blocks**2 / 8
+
+
 def odd_documents() -> list[tuple]:
     long = prose(random.Random(3), 120_000)
     return [

@@ -1,4 +1,4 @@
-"""Near-duplicate embeddings: spherical k-means cells, and blocked cosine products within each."""
+"""Near-duplicate embeddings: spherical k-means cells, and blocked cosine products of all that can link."""
 
 from __future__ import annotations
 
@@ -13,9 +13,13 @@ from shelfcast.llm import batches, links
 from shelfcast.llm.scratch import settle
 from shelfcast.llm.spherical_kmeans import improve_centroids, nearest_cells, unit_rows
 from shelfcast.operators.ranking import row_draw, sample_rows
+from shelfcast.runtime import spread
 
 BLOCK_ROWS = 512
-SMALLEST_CELL_ROWS = 256
+# A vector is shuffled once for each of its tiles, so a side of a tile holds the rows of several products.
+PRODUCTS_PER_TILE = 8
+# In radians, and well above what rounding does to an arc cosine. It can only add tiles.
+ANGLE_SLACK = 1e-4
 # The centroids are broadcast, so they are limited to 32 MB.
 MAX_CENTROID_VALUES = 1 << 23
 LLOYD_STEPS = 4
@@ -24,15 +28,16 @@ LLOYD_STEPS = 4
 def embedding_groups(
     vectors: DataFrame,
     threshold: float = 0.95,
-    probes: int = 3,
     fit_rows_per_cell: int = 32,
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Link rows whose ``embedding`` has a cosine of ``threshold`` or more, and keep one of each group.
 
-    Every vector is put into its ``probes`` nearest cells, and compared in double precision with
-    all others there. So no false link is made, and a link is missed only if its ends share no
-    cell. The centroids are fitted on about ``fit_rows_per_cell`` vectors each.
+    Every vector has one cell, that of its nearest centroid. Two cells are compared in double
+    precision unless their centroids are further apart than both radii and the threshold's angle
+    together, which rules out any link. So no link is missed and no false one is made. Where cells
+    do not lie apart, the work grows with the square of the distinct vectors. The centroids are fitted
+    on about ``fit_rows_per_cell`` vectors each, and ``block_rows`` vectors are multiplied at a time.
 
     Returns a row for each input row: ``vec_id``, ``n_links``, ``component_id`` (the smallest id
     that links lead to) and ``kept`` (whether that is its own id).
@@ -41,8 +46,8 @@ def embedding_groups(
     nothing. Vectors of different lengths never link. Repeated rows link with each other. A null
     id names a component only if no member has an id. Other columns are ignored, and no rows give no rows.
     """
-    if not 0 < threshold <= 1 or probes < 1:
-        raise ValueError("The threshold must be above 0 and at most 1, and a vector needs a cell.")
+    if not 0 < threshold <= 1:
+        raise ValueError("The threshold must be above 0 and at most 1.")
     vector = F.col("embedding")
     members = vectors.select(
         "vec_id",
@@ -52,21 +57,12 @@ def embedding_groups(
         vector.alias("vector"),
     )
     nodes = links.collapse_copies(members, "vector")
-    cells = _cells(nodes, _fit_centroids(nodes, probes, fit_rows_per_cell), probes)
-    placed = settle(nodes.select("node", "copies", "vector", cells.alias("cells")))
-    blocks = links.with_blocks(placed.withColumn("cell", F.explode("cells")), "cell", F.lit(1 / block_rows))
-    parts = blocks.select("cell", "block").distinct()
-    tiles = parts.toDF("cell", "left").join(parts.toDF("cell", "right"), "cell").where(F.col("left") <= F.col("right"))
-
-    def close_pairs(left, right):
-        ones, others = np.nonzero(unit_rows(left["vector"]) @ unit_rows(right["vector"]).T >= threshold)
-        # A pair that shares several cells counts in the lowest of them.
-        own = batches.flattened(left["cells"]).reshape(len(left), -1, 1)[ones]
-        theirs = batches.flattened(right["cells"]).reshape(len(right), 1, -1)[others]
-        here = ~((own == theirs) & (own < left["cell"][0].as_py())).any(axis=(1, 2))
-        return ones[here], others[here]
-
-    grouped = links.with_groups(members.drop("vector"), nodes, links.compare_tiles(blocks, tiles, close_pairs))
+    side_rows = block_rows * PRODUCTS_PER_TILE
+    centroids = _fit_centroids(nodes, side_rows, fit_rows_per_cell)
+    placed = settle(nodes.withColumn("home", _home(nodes, centroids)).select("node", "copies", "vector", "home.*"))
+    blocks = links.with_blocks(placed, "cell", F.lit(1 / side_rows))
+    tiles = _tiles(blocks, _cells_in_reach(placed, centroids, threshold))
+    grouped = links.with_groups(members.drop("vector"), nodes, _compare_tiles(blocks, tiles, threshold, block_rows))
     return grouped.selectExpr("vec_id", "n_links", "`first`.id AS component_id", "`first`.id <=> vec_id AS kept")
 
 
@@ -76,41 +72,106 @@ def _has_direction(vector: Column) -> Column:
     return (largest > 0) & (largest < math.inf) & ~F.exists(vector, F.isnull)
 
 
-def _fit_centroids(nodes: DataFrame, probes: int, rows_per_cell: int) -> np.ndarray:
+def _fit_centroids(nodes: DataFrame, side_rows: int, rows_per_cell: int) -> np.ndarray:
     """Centroids for the vectors of the commonest length.
 
     Their number grows with the root of the rows, which balances assigning against comparing.
+    Cells much smaller than the ``side_rows`` of a tile would only add to the shuffle.
     """
     lengths = nodes.groupBy(F.size("vector").alias("length")).count()
     commonest = lengths.orderBy(F.desc("count"), "length").first()
     if commonest is None:
         return np.zeros((1, 0), np.float32)
     length, rows = commonest
-    wanted = probes * min(math.sqrt(rows), rows / SMALLEST_CELL_ROWS)
+    wanted = min(math.sqrt(rows), rows / side_rows)
     count = max(1, min(math.ceil(wanted), MAX_CENTROID_VALUES // length))
 
     usual = nodes.where(F.size("vector") == length).select("node", "vector")
     centroids = unit_rows(sample_rows(usual, ["node"], count).toArrow()["vector"]).astype(np.float32)
-    if count > probes:
+    if count > 1:
         sample = settle(usual.where(row_draw(["node"]) < count * rows_per_cell / rows))
         for _ in range(LLOYD_STEPS):
             centroids = improve_centroids(sample, centroids)
     return centroids
 
 
-def _cells(nodes: DataFrame, centroids: np.ndarray, probes: int) -> Column:
-    """The cells of each ``vector``. All vectors of another length than the centroids share a cell."""
+def _directions(centroids: np.ndarray) -> np.ndarray:
+    """The centroids as unit rows in double precision."""
+    rows = centroids.astype(np.float64)
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+
+def _home(nodes: DataFrame, centroids: np.ndarray) -> Column:
+    """The ``cell`` of each ``vector``, and its ``angle`` to that centroid.
+
+    Vectors of another length than the centroids share a cell per length, with a negative number.
+    """
     shared = nodes.sparkSession.sparkContext.broadcast(centroids)
-    count, length = min(probes, len(centroids)), centroids.shape[1]
+    length = centroids.shape[1]
 
     def assign(vectors: pa.Array) -> pa.Array:
         lengths = batches.list_lengths(vectors)
         is_usual = lengths == length
-        counts = np.where(is_usual, count, 1)
-        cells = np.repeat(-lengths, counts).astype(np.int32)
+        cells, angles = -lengths.astype(np.int32), np.zeros(len(vectors))
         if is_usual.any():
-            nearest = nearest_cells(unit_rows(vectors.filter(is_usual)), shared.value, count)
-            cells[np.repeat(is_usual, counts)] = nearest.ravel()
-        return batches.as_lists(cells, batches.bounds_of(counts))
-
-    return F.arrow_udf(assign, "array<int>")("vector")
+            rows = unit_rows(vectors.filter(is_usual))
+            nearest = nearest_cells(rows, shared.value, 1)[:, 0]
+            cells[is_usual] = nearest
+            angles[is_usual] = np.arccos((rows * _directions(shared.value[nearest])).sum(axis=1).clip(-1, 1))
+        return pa.StructArray.from_arrays([cells, angles], ["cell", "angle"])
+
+    return F.arrow_udf(assign, "cell int, angle double")("vector")
+
+
+def _cells_in_reach(placed: DataFrame, centroids: np.ndarray, threshold: float) -> DataFrame:
+    """Each pair ``cell`` <= ``other`` between which the triangle inequality allows a link."""
+    cells = settle(placed.groupBy("cell").agg(F.max("angle").alias("radius")))
+    measured = cells.where(F.col("cell") >= 0).toArrow()
+    radii = np.full(len(centroids), -np.inf)
+    radii[measured["cell"].to_numpy()] = measured["radius"].to_numpy()
+    shared = placed.sparkSession.sparkContext.broadcast((centroids, radii))
+    reach = math.acos(threshold) + ANGLE_SLACK
+
+    def in_reach(numbers: pa.Array) -> pa.Array:
+        centres, radius = _directions(shared.value[0]), shared.value[1]
+
+        def others(cell: int) -> np.ndarray:
+            apart = np.arccos((centres[cell:] @ centres[cell]).clip(-1, 1))
+            return cell + np.flatnonzero(apart <= radius[cell] + radius[cell:] + reach)
+
+        return pa.array([others(cell) if cell >= 0 else [cell] for cell in numbers.to_pylist()], pa.list_(pa.int64()))
+
+    return spread(cells, "cell").select("cell", F.explode(F.arrow_udf(in_reach, "array<long>")("cell")).alias("other"))
+
+
+def _tiles(blocks: DataFrame, cell_pairs: DataFrame) -> DataFrame:
+    """Each pair of blocks of these pairs of cells, once."""
+    parts = settle(blocks.select("cell", "block").distinct())
+    pairs = cell_pairs.join(parts.toDF("cell", "left"), "cell").join(parts.toDF("other", "right"), "other")
+    return pairs.where((F.col("cell") != F.col("other")) | (F.col("left") <= F.col("right"))).select("left", "right")
+
+
+def _compare_tiles(blocks: DataFrame, tiles: DataFrame, threshold: float, block_rows: int) -> DataFrame:
+    """Like `links.compare_tiles`, but holding the pairs of only ``block_rows`` vectors at a time."""
+
+    def compare(rows):
+        is_left = rows["block"].to_numpy() == rows["left"].to_numpy()
+        rows, lefts = rows.take(np.argsort(~is_left)), is_left.sum()
+        units, names, copies = unit_rows(rows["vector"]), rows["node"].to_numpy(), rows["copies"].to_numpy()
+        counts, peers = np.zeros(len(rows), np.int64), names
+        for start in range(0, lefts, block_rows):
+            first = start if lefts == len(rows) else lefts
+            linked = units[start : min(start + block_rows, lefts)] @ units[first:].T >= threshold
+            ones, others = np.divmod(np.flatnonzero(linked), linked.shape[1])
+            ones, others = ones + start, others + first
+            ones, others = ones[ones < others], others[ones < others]
+            np.add.at(counts, ones, copies[others])
+            np.add.at(counts, others, copies[ones])
+            peers = links.smallest_reached(peers, ones, others)
+        return pa.table({"node": names, "peer": peers, "links": counts}).filter(counts > 0)
+
+    sides = settle(tiles.withColumn("block", F.explode(F.array_distinct(F.array("left", "right")))))
+    # Behind a shuffle the join copies each vector in one piece; behind a scan it copies value by value.
+    by_block = spread(blocks.select("block", "node", "copies", "vector"), "block")
+    by_tile = spread(by_block.join(sides, "block"), "left", "right").groupBy("left", "right")
+    return settle(by_tile.applyInArrow(compare, "node long, peer long, links long"))

@@ -80,7 +80,7 @@ def compare_tiles(nodes: DataFrame, tiles: DataFrame, find_pairs: PairFinder) ->
         links = np.zeros(len(rows), np.int64)
         np.add.at(links, ones, copies[others])
         np.add.at(links, others, copies[ones])
-        peers = _smallest_reached(names, ones, others)
+        peers = smallest_reached(names, ones, others)
         return pa.table({"node": names, "peer": peers, "links": links}).filter(links > 0)
 
     sides = settle(tiles.select("left", "right", F.explode(F.array_distinct(F.array("left", "right"))).alias("block")))
@@ -88,7 +88,7 @@ def compare_tiles(nodes: DataFrame, tiles: DataFrame, find_pairs: PairFinder) ->
     return settle(by_tile.applyInArrow(compare, "node long, peer long, links long"))
 
 
-def _smallest_reached(names: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+def smallest_reached(names: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
     """For each name, the smallest one that the edges between these positions lead to."""
     ordered, place = np.unique(names, return_inverse=True)
     root, ones, others = np.arange(len(ordered)), place[ones], place[others]

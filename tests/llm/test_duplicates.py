@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shelfcast.llm import jaccard, links
+from shelfcast.llm import embedding_dedup, jaccard, links
 from shelfcast.llm.components import connected_components
 from shelfcast.llm.embedding_dedup import embedding_groups
 from shelfcast.llm.shingles import overlaps
@@ -167,6 +167,44 @@ def test_cells_find_nine_in_ten_links_at_the_threshold_and_no_false_one(spark):
     assert set(found.component_id[-400:]) == {2399} and (found.kept == (found.vec_id == found.component_id)).all()
 
 
+def grouped_vectors(spark, vectors: np.ndarray, **options):
+    frame = spark.createDataFrame(pa.table({"vec_id": range(len(vectors)), "embedding": vectors.tolist()}))
+    return embedding_groups(frame, **options).toPandas().sort_values("vec_id", ignore_index=True)
+
+
+def test_a_crowd_of_distinct_near_copies_keeps_all_its_links(spark):
+    draw, crowd_rows = np.random.default_rng(7), 6667
+    others = draw.normal(size=(20_000 - crowd_rows, 64))
+    others /= np.linalg.norm(others, axis=1, keepdims=True)
+    crowd = turned(draw, np.tile(others[0], (crowd_rows, 1)), draw.uniform(0.97, 0.9999, crowd_rows))
+    vectors = np.concatenate([others, crowd])
+    true_links = np.concatenate([(panel @ vectors.T >= 0.95).sum(axis=1) - 1 for panel in np.split(vectors, 40)])
+
+    found = grouped_vectors(spark, vectors)
+    assert found.n_links.sum() == true_links.sum() and (found.n_links == true_links).all()
+    assert found.component_id.tolist() == [*range(len(others)), *[0] * crowd_rows]
+
+
+@pytest.mark.parametrize("threshold", [0.8, 0.995])
+def test_distant_cells_are_skipped_without_losing_a_link(spark, monkeypatch, threshold):
+    vectors = np.random.default_rng(8).normal(size=(1500, 3))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = vectors @ vectors.T >= threshold
+    np.fill_diagonal(linked, False)
+    shares, compare_tiles = [], embedding_dedup._compare_tiles
+
+    def counting(blocks, tiles, *others):
+        count = blocks.select("block").distinct().count()
+        shares.append(tiles.count() / (count * (count + 1) / 2))
+        return compare_tiles(blocks, tiles, *others)
+
+    monkeypatch.setattr(embedding_dedup, "_compare_tiles", counting)
+    found = grouped_vectors(spark, vectors, threshold=threshold, block_rows=8)
+    assert found.n_links.tolist() == linked.sum(axis=1).tolist()
+    assert found.component_id.tolist() == smallest_reachable(list(range(len(vectors))), linked)
+    assert shares[0] < 0.7
+
+
 def test_odd_vectors_are_grouped_as_stated(spark):
     undefined = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 0.0]]
     rows = [

@@ -11,7 +11,8 @@ import re
 import uuid
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.operators.ranking import latest_rows
@@ -19,12 +20,13 @@ from shelfcast.sources import files
 
 
 class BatchTable:
-    """An append-only table."""
+    """An append-only table. Its batches may be split by a whole number, ``part``, such as a week."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, part: Column | None = None):
         self.spark = spark
         self.path = path
         self.schema = schema
+        self.part = part
 
     def batches(self) -> list[int]:
         """The numbers of the finished batches, ascending."""
@@ -38,64 +40,63 @@ class BatchTable:
         folder = f"{self.path}/batch={batch}"
         if files.exists(self.spark, folder):
             files.move(self.spark, folder, f"{self.path}/_unfinished/{batch}-{uuid.uuid4().hex}")
-        self._writer(rows).parquet(folder)
+        if self.part is None:
+            rows.write.parquet(folder)
+        else:
+            rows.withColumn("part", self.part).hint("rebalance", "part").write.partitionBy("part").parquet(folder)
         files.mark_done(self.spark, folder)
 
     def read(self) -> DataFrame:
         """All finished rows."""
         return self.read_batches(self.batches()).drop("batch")
 
-    def read_batches(self, batches: Sequence[int]) -> DataFrame:
-        """The rows of the given batches; if there are any, with their ``batch`` number."""
-        return self._read_folders([f"batch={batch}" for batch in batches])
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write
-
-    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
+    def read_batches(self, batches: Sequence[int], parts: Collection[int] | None = None) -> DataFrame:
+        """The rows of the given batches, in these parts or all; if there are batches, with their ``batch`` number."""
+        if not batches:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+        rows = self._scan(batches, parts)
+        return rows if self.part is None else rows.drop("part")
+
+    def read_latest(self, parts: Collection[int] | None = None) -> DataFrame:
+        """These parts, or all, each from the last finished batch that holds it. An unsplit table is one part."""
+        if self.part is None:
+            return self.read_batches(self.batches()[-1:], parts).drop("batch")
+        latest = self.latest_of_parts(parts)
+        if not latest:
+            return self.read_batches([])
+        batch_of = F.create_map(*(F.lit(number).cast("long") for entry in latest.items() for number in entry))
+        rows = self._scan(sorted(set(latest.values())), parts)
+        return rows.where(F.col("batch") == batch_of[F.col("part")]).drop("batch", "part")
 
-
-class PartitionedLog(BatchTable):
-    """An append-only table whose batches are split by a whole number, ``part``, such as a week."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, part: Column):
-        super().__init__(spark, path, schema)
-        self.part = part
+    def latest_of_parts(self, parts: Collection[int] | None = None) -> dict[int, int]:
+        """The last finished batch that holds each part."""
+        batches = self.batches()
+        return dict(self._scan(batches, parts).groupBy("part").agg(F.max("batch")).collect()) if batches else {}
 
     def parts_in(self, rows: DataFrame) -> set[int]:
         """The parts that these rows belong to. The calendar or the number of buckets bounds them."""
         return {part for (part,) in rows.select(self.part).distinct().collect()}
 
-    def pieces(self, batches: Sequence[int], parts: Collection[int] | None = None) -> list[tuple[int, int]]:
-        """Each (batch, part) that has rows, among these batches and, if given, parts."""
-        if not batches or (parts is not None and not parts):
-            return []
-        of_batch, of_part = ("*" if some is None else f"{{{','.join(map(str, some))}}}" for some in (batches, parts))
-        folders = files.matching(self.spark, self.path, f"batch={of_batch}/part={of_part}")
-        return sorted(tuple(map(int, re.search(r"=(-?\d+)/part=(-?\d+)$", folder).groups())) for folder in folders)
-
-    def latest_of_parts(self, parts: Collection[int] | None = None) -> dict[int, int]:
-        """The last finished batch that holds each part."""
-        return {part: batch for batch, part in self.pieces(self.batches(), parts)}
-
-    def read_pieces(self, pieces: Sequence[tuple[int, int]]) -> DataFrame:
-        """The rows of the given `pieces`; if there are any, with their ``batch`` number."""
-        return self._read_folders([f"batch={batch}/part={part}" for batch, part in pieces]).drop("part")
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.withColumn("part", self.part).hint("rebalance", "part").write.partitionBy("part")
+    def _scan(self, batches: Sequence[int], parts: Collection[int] | None) -> DataFrame:
+        schema = self.schema
+        if self.part is not None:
+            # A batch without rows has no folders from which Spark could learn these columns.
+            fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+            schema = StructType(list(fields)).add("batch", "long").add("part", "long")
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        rows = reader.parquet(*(f"{self.path}/batch={batch}" for batch in batches))
+        return rows if parts is None else rows.where(F.col("part").isin(list(parts)))
 
 
 class KeyedTable:
     """A table in which an upserted row replaces all earlier rows with its key.
 
     An upsert writes only the changed rows, and reading lays them over the latest full snapshot.
-    After ``snapshot_every`` upserts a new snapshot keeps reads short. Folders older than the
-    latest snapshot are no longer read; removing them is left to the store's retention rules.
+    After ``snapshot_every`` upserts a new snapshot keeps reads short. Rows that a snapshot has
+    replaced are no longer read; removing their folders is left to the store's retention rules.
+
+    With a ``part`` that follows from the key, a read opens only the parts that it asks for, and a
+    snapshot rewrites only those that changed since the last one.
     """
 
     def __init__(
@@ -105,9 +106,10 @@ class KeyedTable:
         schema: StructType | str,
         keys: Sequence[str],
         snapshot_every: int = 20,
+        part: Column | None = None,
     ):
-        self.snapshots = BatchTable(spark, f"{path}/snapshots", schema)
-        self.changes = BatchTable(spark, f"{path}/changes", schema)
+        self.snapshots = BatchTable(spark, f"{path}/snapshots", schema, part)
+        self.changes = BatchTable(spark, f"{path}/changes", schema, part)
         self.keys = list(keys)
         self.snapshot_every = snapshot_every
 
@@ -125,66 +127,23 @@ class KeyedTable:
         self.changes.append(batch, rows)
         _, pending = self._current()
         if len(pending) >= self.snapshot_every:
-            self.snapshots.append(pending[-1], self.read())
+            parts = None if self.changes.part is None else self.changes.parts_in(self.changes.read_batches(pending))
+            self.snapshots.append(pending[-1], self.read(parts))
 
-    def read(self) -> DataFrame:
-        """The table as it stands now. Later writes do not change the returned frame."""
+    def read(self, parts: Collection[int] | None = None) -> DataFrame:
+        """These parts, or the whole table, as they stand now. Later writes do not change the returned frame."""
         snapshot, pending = self._current()
         if not pending:
-            return self.snapshots.read_batches(snapshot).drop("batch")
-        changed = self.changes.read_batches(pending)
+            return self.snapshots.read_latest(parts)
+        changed = self.changes.read_batches(pending, parts)
         if len(pending) > 1:
             changed = latest_rows(changed, self.keys, ["batch"])
         changed = changed.drop("batch")
         if not snapshot:
             return changed
-        kept = self.snapshots.read_batches(snapshot).join(changed, self.keys, "left_anti")
-        return changed.unionByName(kept.drop("batch"))
+        return changed.unionByName(self.snapshots.read_latest(parts).join(changed, self.keys, "left_anti"))
 
     def _current(self) -> tuple[list[int], list[int]]:
         snapshot = self.snapshots.batches()[-1:]
         pending = [batch for batch in self.changes.batches() if not snapshot or batch > snapshot[0]]
         return snapshot, pending
-
-
-class PartitionedTable:
-    """Like `KeyedTable`, but split by a ``part`` that follows from the key.
-
-    A read opens only the parts that it asks for, and a snapshot rewrites only those that changed
-    since the last one. So the cost of a batch does not grow with the parts that it leaves alone.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | str,
-        keys: Sequence[str],
-        part: Column,
-        snapshot_every: int = 20,
-    ):
-        self.snapshots = PartitionedLog(spark, f"{path}/snapshots", schema, part)
-        self.changes = PartitionedLog(spark, f"{path}/changes", schema, part)
-        self.keys = list(keys)
-        self.snapshot_every = snapshot_every
-
-    def upsert(self, batch: int, rows: DataFrame) -> None:
-        """Apply ``rows``, one per key. Repeating a finished batch changes nothing."""
-        self.changes.append(batch, rows)
-        pending = self._pending()
-        if len(pending) >= self.snapshot_every:
-            self.snapshots.append(pending[-1], self.read({part for _, part in self.changes.pieces(pending)}))
-
-    def read(self, parts: Collection[int] | None = None) -> DataFrame:
-        """These parts, or all, as they stand now."""
-        settled = [(batch, part) for part, batch in self.snapshots.latest_of_parts(parts).items()]
-        pending = self.changes.pieces(self._pending(), parts)
-        changed = self.changes.read_pieces(pending)
-        if len({batch for batch, _ in pending}) > 1:
-            changed = latest_rows(changed, self.keys, ["batch"])
-        kept = self.snapshots.read_pieces(settled).join(changed, self.keys, "left_anti")
-        return changed.drop("batch").unionByName(kept.drop("batch"))
-
-    def _pending(self) -> list[int]:
-        snapshot = self.snapshots.batches()[-1:]
-        return [batch for batch in self.changes.batches() if not snapshot or batch > snapshot[0]]

@@ -12,7 +12,7 @@ from shelfcast.operators.facts import customer_days
 from shelfcast.operators.history import with_running_mode
 from shelfcast.runtime import spread
 from shelfcast.sources.schemas import ddl
-from shelfcast.sources.stored import PartitionedTable
+from shelfcast.sources.stored import KeyedTable
 from shelfcast.streaming.queries import start_batches
 
 ORDER_DAY = ("customer_id", "order_date", "net_order_amount")
@@ -64,7 +64,7 @@ class CustomerStateFlow:
         self.spark = spark
         self.folder = folder
         bucket = F.pmod(F.xxhash64("customer_id"), F.lit(buckets))
-        self.customers = PartitionedTable(spark, f"{folder}/customers", ddl(CUSTOMER_STATE), ["customer_id"], bucket)
+        self.customers = KeyedTable(spark, f"{folder}/customers", ddl(CUSTOMER_STATE), ["customer_id"], part=bucket)
 
     def start(self, orders: DataFrame, **trigger: bool | str) -> StreamingQuery:
         """Start or resume the flow with the arguments of ``DataStreamWriter.trigger``."""

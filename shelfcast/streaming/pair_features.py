@@ -34,7 +34,7 @@ class PairFeatureFlow(PurchaseDayFlow):
 
     def apply_batch(self, messages: DataFrame, batch: int) -> None:
         super().apply_batch(messages, batch)
-        touched = Span.of(self.kept.read_pieces(self.kept.pieces([batch])))
+        touched = Span.of(self.kept.read_batches([batch]))
         emitted, final_through = self.features.batches()[-1:], touched.last - self.grace_days
         if not touched.days or (emitted and final_through <= emitted[0]):
             return

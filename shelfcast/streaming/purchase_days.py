@@ -10,7 +10,7 @@ from shelfcast.functions.dates import utc_day
 from shelfcast.functions.numbers import or_zero
 from shelfcast.runtime import concurrently
 from shelfcast.sources.schemas import LINE_FEED, ddl
-from shelfcast.sources.stored import BatchTable, PartitionedLog, PartitionedTable
+from shelfcast.sources.stored import BatchTable, KeyedTable
 from shelfcast.streaming.queries import start_batches
 from shelfcast.terms import PAIR
 
@@ -70,8 +70,8 @@ class PurchaseDayFlow:
         self.folder = folder
         self.grace_days = grace_days
         week = F.floor(F.unix_date("order_date") / DAYS_PER_PART)
-        self.purchases = PartitionedTable(spark, f"{folder}/purchase_days", ddl(PURCHASE_DAY), PAIR_DAY, week)
-        self.kept = PartitionedLog(spark, f"{folder}/messages", ddl(LINE_FEED), week)
+        self.purchases = KeyedTable(spark, f"{folder}/purchase_days", ddl(PURCHASE_DAY), PAIR_DAY, part=week)
+        self.kept = BatchTable(spark, f"{folder}/messages", ddl(LINE_FEED), part=week)
         self.aside = BatchTable(spark, f"{folder}/set_aside", ddl(LINE_FEED | {"reason": "string"}))
 
     def start(self, feed: DataFrame, **trigger: bool | str) -> StreamingQuery:
@@ -90,10 +90,9 @@ class PurchaseDayFlow:
             lambda: self.aside.append(batch, judged.where(F.isnotnull("reason"))),
             lambda: self.kept.append(batch, judged.where(F.isnull("reason")).drop("reason")),
         )
-        own = self.kept.pieces([batch])
-        same_weeks = self.kept.pieces(self.kept.batches(), {week for _, week in own})
-        new = self.kept.read_pieces(own).drop("batch")
-        earlier = self.kept.read_pieces([piece for piece in same_weeks if piece not in own]).drop("batch")
+        new = self.kept.read_batches([batch]).drop("batch")
+        others = [number for number in self.kept.batches() if number != batch]
+        earlier = self.kept.read_batches(others, self.kept.parts_in(new) if others else None).drop("batch")
         self.purchases.upsert(batch, purchase_totals(new.unionByName(earlier.join(new, list(PAIR_DAY), "left_semi"))))
 
     def set_aside(self) -> DataFrame:

@@ -15,7 +15,7 @@ from shelfcast.plans.stock.jobs import publish_stock_plan, trailing_rate_stock_p
 from shelfcast.runtime import materialize, shared_folder
 from shelfcast.sources.readers import read_csv, read_table
 from shelfcast.sources.sinks import Output
-from shelfcast.sources.stored import KeyedTable, PartitionedTable
+from shelfcast.sources.stored import KeyedTable
 from tests.brute_force import read_delivery, versions
 from tests.builders import ODD_NAMES, csv_lines, day, export_file, line, order, write_tables
 from tests.comparison import assert_same_rows, defined
@@ -188,12 +188,31 @@ def test_a_keyed_table_ignores_unfinished_and_repeated_batches(spark, tmp_path):
 
 def test_a_partitioned_table_reads_and_rewrites_only_touched_parts(spark, tmp_path):
     schema = "key int, value string"
-    table = PartitionedTable(spark, str(tmp_path), schema, ["key"], F.expr("key div 10"), snapshot_every=2)
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"], part=F.expr("key div 10"), snapshot_every=2)
     for batch, rows in enumerate([[(1, "a"), (11, "b")], [(21, "c")], [(11, "d")], [(12, "e")], [(21, "f")]]):
         table.upsert(batch, spark.createDataFrame(rows, schema))
     assert sorted(table.read().collect()) == [(1, "a"), (11, "d"), (12, "e"), (21, "f")]
     assert table.snapshots.latest_of_parts() == {0: 1, 1: 3, 2: 1}
-    assert table.read([2]).collect() == [(21, "f")] and all("part=2" in path for path in table.read([2]).inputFiles())
+    # The damage is made up for the test: a read that opens any other part fails.
+    for path in tmp_path.glob("*/batch=*/part=[01]/*.parquet"):
+        path.write_text("cut off")
+    assert table.read([2]).collect() == [(21, "f")]
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        table.read([1]).collect()
+
+
+def test_a_partitioned_table_takes_starting_rows_and_empty_or_unfinished_batches(spark, tmp_path):
+    schema = "key int, value string"
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"], part=F.expr("key div 10"), snapshot_every=2)
+    table.create(spark.createDataFrame([(-11, "a"), (1, "b")], schema))
+    for batch in (1, 2):
+        table.upsert(batch, spark.createDataFrame([], schema))
+        assert sorted(table.read().collect()) == [(-11, "a"), (1, "b")]
+    spark.createDataFrame([(1, "unfinished")], schema).write.parquet(str(tmp_path / "changes/batch=3/part=0"))
+    assert table.read([0]).collect() == [(1, "b")]
+    table.upsert(3, spark.createDataFrame([(-11, "c")], schema))
+    assert sorted(table.read().collect()) == [(-11, "c"), (1, "b")]
+    assert table.read([-1]).collect() == [(-11, "c")] and table.read([]).isEmpty() and table.read([7]).isEmpty()
 
 
 def test_a_stored_scaler_scales_later_rows_alike(spark, awkward, tmp_path):

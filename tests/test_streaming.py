@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelfcast.plans.streams import jobs
-from shelfcast.sources.stored import BatchTable, PartitionedTable
+from shelfcast.sources.stored import BatchTable, KeyedTable
 from shelfcast.streaming.purchase_days import PurchaseDayFlow
 from tests.brute_force import read_delivery
 from tests.builders import arrow_table, awkward_feed
@@ -76,13 +76,13 @@ def test_every_message_is_accounted_for_when_a_file_arrives_last(spark, awkward,
 
 
 def test_closing_days_reads_only_their_weeks(spark, awkward, tmp_path, monkeypatch):
-    read, weeks = PartitionedTable.read, []
+    read, weeks = KeyedTable.read, []
 
     def recorded_read(self, parts=None):
         weeks.append(parts)
         return read(self, parts)
 
-    monkeypatch.setattr(PartitionedTable, "read", recorded_read)
+    monkeypatch.setattr(KeyedTable, "read", recorded_read)
     deliver(tmp_path, "line_feed", pq.read_table(awkward / "line_feed.parquet").to_pylist(), range(2))
     jobs.stream_pair_features(spark, tmp_path, files_per_batch=1)
     first, second = weeks

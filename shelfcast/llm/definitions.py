@@ -1,4 +1,4 @@
-"""Plain SQL, in DuckDB's dialect, of what two of the corpus jobs return when ids are unique.
+"""Plain SQL, in DuckDB's dialect, of what some of the corpus jobs return when ids are unique.
 
 The statements favour the obvious over the fast, and are what the tests compare the jobs with.
 """
@@ -66,3 +66,41 @@ SELECT doc_id,
     coalesce((SELECT max(length) FROM matches WHERE matches.doc_id = worded.doc_id), 0) AS longest_match
 FROM worded LEFT JOIN hits USING (doc_id) WHERE item_id IS NULL
 """
+
+FILTER_INTERACTIONS = r"""
+WITH RECURSIVE
+worded AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS text,
+        regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents),
+judged AS MATERIALIZED (
+    SELECT part, quality, toxic, concat(
+        if(len(words) < 200, 'A', ''),
+        if(100 * len(list_distinct(words)) < 50 * len(words), 'B', ''),
+        if(100 * len(regexp_extract_all(text, '[A-Z]')) > 3 * length(text), 'C', ''),
+        if(regexp_matches(text, '[#$%&*|]'), 'D', ''),
+        if(doc_id > min(doc_id) OVER (PARTITION BY text), 'E', '')) AS failed
+    FROM worded LEFT JOIN labels USING (doc_id)),
+letters(letter) AS (VALUES ('A'), ('B'), ('C'), ('D'), ('E')),
+arranged(filter_order) AS (
+    SELECT ''
+    UNION ALL
+    SELECT filter_order || letter FROM arranged JOIN letters ON NOT contains(filter_order, letter)),
+steps AS (
+    SELECT filter_order, letter, CAST(strpos(filter_order, letter) AS INTEGER) AS step
+    FROM arranged JOIN letters ON length(filter_order) = 5),
+counted AS (
+    SELECT part, filter_order, step, letter,
+        count(*) FILTER (NOT fails AND NOT gone) AS kept,
+        count(*) FILTER (fails AND NOT gone) AS removed,
+        count(*) FILTER (fails AND gone) AS redundant,
+        count(*) FILTER (failed = letter) AS unique_fails,
+        count(*) FILTER (fails AND NOT gone AND quality = 1) AS good_lost,
+        count(*) FILTER (fails AND NOT gone AND toxic = 1) AS toxic_lost
+    FROM (
+        SELECT *, contains(failed, letter) AS fails,
+            translate(failed, left(filter_order, step - 1), '') <> failed AS gone
+        FROM judged, steps)
+    GROUP BY ALL)
+SELECT * EXCLUDE (letter), CAST(sum(removed) OVER (PARTITION BY part, letter) AS BIGINT) AS shapley FROM counted
+"""

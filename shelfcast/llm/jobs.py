@@ -7,7 +7,17 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import chat, decontamination, embedding_dedup, jaccard, language_id, mixing, quality, toxicity
+from shelfcast.llm import (
+    chat,
+    decontamination,
+    embedding_dedup,
+    filter_audit,
+    jaccard,
+    language_id,
+    mixing,
+    quality,
+    toxicity,
+)
 from shelfcast.llm.mixing import Level, Recipe
 from shelfcast.llm.scratch import settle
 from shelfcast.llm.token_counts import length_histogram, with_token_count
@@ -109,6 +119,18 @@ def packed_tokens(
     return export_tokens(open_table(spark, data, "documents"), output_dir, tokenizer_path)
 
 
+def filter_interactions(spark: SparkSession, data: Source) -> DataFrame:
+    """What five cleaning filters remove from each language in each of their orders, and at what cost in labels."""
+    filters = {
+        "A": filter_audit.too_short(words=200),
+        "B": filter_audit.too_repetitive(distinct_percent=50),
+        "C": filter_audit.too_many_capitals(percent=3),
+        "D": filter_audit.holds_any("#$%&*|"),
+    }
+    docs, labels = read_documents(spark, data), open_table(spark, data, "labels")
+    return filter_audit.audit_filters(docs, labels, filters, duplicates="E")
+
+
 def read_documents(spark: SparkSession, data: Source) -> DataFrame:
     """The documents, in at least one partition for each core."""
     return fan_out(open_table(spark, data, "documents"))

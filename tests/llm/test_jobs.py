@@ -26,11 +26,12 @@ def tables(data_root):
     [
         (jobs.near_duplicate_groups, definitions.NEAR_DUPLICATE_GROUPS),
         (jobs.benchmark_overlap, definitions.BENCHMARK_OVERLAP),
+        (jobs.filter_interactions, definitions.FILTER_INTERACTIONS),
     ],
-    ids=["near_duplicate_groups", "benchmark_overlap"],
+    ids=["near_duplicate_groups", "benchmark_overlap", "filter_interactions"],
 )
 def test_a_job_matches_its_sql(spark, tables, job, statement):
-    inputs = {name: pq.read_table(tables / f"{name}.parquet") for name in ("documents", "benchmark")}
+    inputs = {name: pq.read_table(tables / f"{name}.parquet") for name in ("documents", "benchmark", "labels")}
     assert_same_rows(job(spark, tables).toArrow(), run_sql(tables, statement, **inputs))
 
 

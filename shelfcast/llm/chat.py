@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.operators.ranking import with_position
 from shelfcast.operators.tables import with_pinned
 
 SYSTEM = "system"
 UNKNOWN_SPEAKER = "unknown"
-TURNS_PER_PART = 1024
 
 
 @dataclass(frozen=True)
@@ -29,13 +29,14 @@ def rotate_perspectives(
     turns: DataFrame,
     speaker: str = "role",
     template: ChatTemplate = ChatTemplate(),
-    turns_per_part: int = TURNS_PER_PART,
+    turns_per_part: int | None = None,
 ) -> DataFrame:
     """Render each dialogue once per participant, with them as the assistant and the others as named users.
 
     ``turns`` has ``conv_id``, the ``turn`` number, the ``speaker`` column and ``text``. Everyone
-    but `SYSTEM` is a participant. A dialogue comes in parts of ``turns_per_part`` turn numbers, so
-    that no row holds an endless one. Its whole rendering is the texts of its parts in order.
+    but `SYSTEM` is a participant. Turn numbers only give the order. A dialogue is rendered whole, as
+    part 0, so it must fit in one row. For endless logs, ``turns_per_part`` cuts it after every so many
+    turns without gathering it anywhere, and the system turns that open it open every part.
 
     Returns ``conv_id``, ``perspective``, ``part``, ``n_turns``, ``text`` and two loss masks:
     ``turn_mask`` flags the participant's turns, and ``loss_spans`` has the ``start`` and ``end`` of
@@ -52,8 +53,10 @@ def rotate_perspectives(
     is_placed = F.isnotnull("conv_id") & F.isnotnull("turn")
     # The keys are structs because nulls inside a struct are equal in a join.
     dialogue = F.struct("conv_id", F.when(~is_placed, F.xxhash64(line)).alias("stray")).alias("dialogue")
-    part = F.when(is_placed, F.floor(F.col("turn") / turns_per_part)).alias("part")
-    lines = turns.select(F.struct(dialogue, part).alias("place"), line.alias("line"))
+    lines = turns.select(dialogue, line.alias("line"))
+    lines = _in_parts(lines, turns_per_part) if turns_per_part else lines.withColumn("part", F.lit(0).cast("long"))
+    part = F.when(F.isnull("dialogue.stray"), F.col("part")).alias("part")
+    lines = lines.select(F.struct("dialogue", part).alias("place"), "line")
 
     # Participants are sent to the parts, so that the texts are shuffled only once.
     voices = lines.select("place", "place.dialogue", F.col("line.speaker").alias("perspective")).distinct()
@@ -75,6 +78,17 @@ def rotate_perspectives(
     )
 
 
+def _in_parts(lines: DataFrame, size: int) -> DataFrame:
+    """Each distinct line in the ``part`` that its rank gives, and the opening system lines in all later parts too."""
+    ranked = with_position(lines.distinct(), ["line"], "rank", by=["dialogue"])
+    placed = ranked.withColumn("part", F.floor((F.col("rank") - 1) / size))
+    first_part, in_order = placed.where(F.col("part") == 0), Window.partitionBy("dialogue").orderBy("rank")
+    others_so_far = F.count_if(~F.col("line.speaker").eqNullSafe(SYSTEM)).over(in_order)
+    opening = first_part.withColumn("others", others_so_far).where(F.col("others") == 0).select("dialogue", "line")
+    later_parts = placed.where(F.col("part") > 0).select("dialogue", "part").distinct()
+    return placed.drop("rank").unionByName(later_parts.join(opening, "dialogue"))
+
+
 def _piece(line: Column, perspective: Column, template: ChatTemplate) -> Column:
     """A turn's header and body as one participant sees it."""
     is_own = line["speaker"].eqNullSafe(perspective)

@@ -1,7 +1,12 @@
 """Every participant gets the dialogue from their side. All turns here are made up."""
 
+import itertools
+import random
+
+import pytest
+
 from shelfcast.llm.chat import ChatTemplate, rotate_perspectives
-from tests.llm.corpus import with_clutter
+from tests.llm.corpus import as_tuples, with_clutter
 
 TURNS = "conv_id long, turn long, role string, text string"
 SHORT = ChatTemplate("S:", "A:", "U(%s):", "$", " ")
@@ -62,3 +67,32 @@ def test_the_parts_of_a_long_dialogue_add_up_to_the_whole(spark):
         own = [part for part in parts if part.perspective == whole.perspective]
         assert "".join(part.text for part in own) == whole.text
         assert [text for part in own for text in trained_on(part)] == trained_on(whole)
+
+
+def render_plainly(turns: list[tuple], size: int | None) -> list[tuple]:
+    rows = []
+    for conv_id in {turn[0] for turn in turns}:
+        lines = [line[2:] for line in sorted(set(turns)) if line[0] == conv_id]
+        parts = [lines[first : first + (size or len(lines))] for first in range(0, len(lines), size or len(lines))]
+        opening = list(itertools.takewhile(lambda line: line[0] == "system", parts[0]))
+        for perspective in {speaker for speaker, _ in lines} - {"system"}:
+            for part, own in enumerate(parts):
+                text, mask, spans = "", [], []
+                for speaker, said in opening * bool(part) + own:
+                    text += {perspective: "A:", "system": "S:"}.get(speaker, f"U({speaker}):")
+                    mask.append(speaker == perspective)
+                    spans += [(len(text), len(text) + len(said) + 1)] * mask[-1]
+                    text += f"{said}$ "
+                rows.append((conv_id, perspective, part, len(mask), text, mask, spans))
+    return rows
+
+
+@pytest.mark.parametrize("size", [None, 5])
+def test_renderings_equal_a_plain_loop_however_turns_are_numbered(spark, size):
+    draw, speakers = random.Random(1), ["system", "system", "ann", "bo", "cy"]
+    turns = [(draw.randrange(20), 2000 * draw.randint(-4, 9), draw.choice(speakers), "é" * (i % 4)) for i in range(300)]
+    turns += [(20, turn, speakers[turn % 5], "long") for turn in range(1500)]
+    found = rotate_perspectives(spark.createDataFrame(turns, TURNS), template=SHORT, turns_per_part=size).collect()
+    assert as_tuples((*row[:-1], list(map(tuple, row.loss_spans))) for row in found) == as_tuples(
+        render_plainly(turns, size)
+    )

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.batches import bounds_of, map_texts, owners_of, ranges, run_bounds, text_slices, valid_text
+from shelfcast.llm.batches import bounds_of, map_texts, run_bounds, text_slices, valid_text
 
 # The letters that each character may stand in for.
 STAND_INS = {
@@ -43,7 +43,9 @@ ONLY_WITHIN_WORDS = "!|+("
 FILLERS = ".-_*~/\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}"
 
 KEEP, FIRST_LETTER, SECOND_LETTER, DROP = range(4)
-STAND_IN_COST, FILLER_COST, DOUBLING_COST, FURTHER_REPEAT_COST = 10, 40, 60, 10
+STAND_IN_COST, FILLER_COST = 10, 40
+# A letter that is written twice is probably meant so. One written more often may well be meant once.
+DOUBLING_COST, STRETCHING_COST, FURTHER_REPEAT_COST = 60, 20, 10
 # Gaps among three or more lone characters are probably spacing, and free to drop. Keeping one
 # costs, except at either end of the run, where a word of one letter may stand.
 KEPT_SPACING_COST = 40
@@ -54,11 +56,11 @@ SYMBOLS = 128
 STATES = SYMBOLS**2
 # The weights of the trigram, bigram, unigram and uniform estimates.
 INTERPOLATION = 0.97, 0.027, 0.0027, 0.0003
-# Two blanks around each text give every text the same first and last state.
-MARGIN = "  "
+# Two line breaks around each text give every text the same first and last state.
+MARGIN = "\n\n"
 
-# A long stretch, such as a hex dump, is decoded in windows that look this far beyond both their ends.
-WINDOW_PLACES, WINDOW_OVERLAP = 256, 32
+# Stretches of up to this length are searched in step. A longer one, such as a hex dump, is quicker alone.
+IN_STEP_PLACES = 256
 
 LETTER, STAND_IN, INNER_ONLY, FILLER = 1, 2, 4, 8
 
@@ -117,21 +119,25 @@ def trigram_costs(counts: np.ndarray) -> np.ndarray:
 
 
 def restore(texts: pa.Array, costs: np.ndarray) -> pa.Array:
-    """The likeliest reading of each text, in lower case. Null is the empty text."""
+    """The likeliest reading of each text, in lower case and with each run of blanks as one. Null is the empty text."""
     points, bounds = _code_points(texts)
+    is_blank = points == ord(" ")
+    points, bounds = _without(points, bounds, 1 + np.flatnonzero(is_blank[1:] & is_blank[:-1]))
     places, channel, lengths = _lattice(points)
     readings = np.column_stack([points[places], LETTERS_OF.take(points[places], axis=0, mode="clip"), points[places]])
-    chosen = windowed_viterbi(
+    chosen = best_readings(
         SYMBOL_OF.take(readings, mode="clip"), channel, lengths, _states_before(points, places, lengths), costs
     )
-    points = points.copy()
     points[places] = readings[np.arange(len(places)), chosen]
-    dropped = places[chosen == DROP]
-    whole = np.delete(points, dropped).tobytes().decode("utf-32-le")
-    edges = (bounds - np.searchsorted(dropped, bounds)).tolist()
+    points, bounds = _without(points, bounds, places[chosen == DROP])
+    whole, edges = points.tobytes().decode("utf-32-le"), bounds.tolist()
     return pa.array([whole[start + len(MARGIN) : stop] for start, stop in zip(edges, edges[1:])], pa.string())
 
 
+def _without(points: np.ndarray, bounds: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.delete(points, places), bounds - np.searchsorted(places, bounds)
+
+
 def _code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All texts in lower case, each after a margin and with a margin at the end, and their bounds."""
     lowered = pc.utf8_lower(texts.fill_null("")).to_pylist()
@@ -173,38 +179,47 @@ def _lattice(points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     before, here, after = (is_spacing.take(places + offset, mode="clip") for offset in (-2, 0, 2))
     is_spelled_out, is_gap = here & (before | after), here | is_filler[places]
     channel[:, KEEP] = (before & here & after) * KEPT_SPACING_COST
+    repeated, repeats, will_repeat = (is_repeat.take(places + offset, mode="clip") for offset in (-1, 0, 1))
     channel[:, DROP] = np.select(
-        [is_repeat[places] & is_repeat[places - 1], is_repeat[places], is_spelled_out, is_gap],
-        [FURTHER_REPEAT_COST, DOUBLING_COST, 0, FILLER_COST],
+        [repeated & repeats, repeats & will_repeat, repeats, is_spelled_out, is_gap],
+        [FURTHER_REPEAT_COST, STRETCHING_COST, DOUBLING_COST, 0, FILLER_COST],
         IMPOSSIBLE,
     )
     return places, channel, np.diff(np.append(np.flatnonzero(~follows_choice[places]), len(places)))
 
 
-def windowed_viterbi(
+def best_readings(
     symbols: np.ndarray, channel: np.ndarray, lengths: np.ndarray, first_states: np.ndarray, costs: np.ndarray
 ) -> np.ndarray:
-    """`viterbi` in a bounded number of steps, however long a stretch is.
+    """What `viterbi` gives, without making all stretches wait for the steps of a few long ones."""
+    is_short, bounds = lengths <= IN_STEP_PLACES, bounds_of(lengths)
+    chosen, short = np.empty(len(channel), np.int64), np.repeat(is_short, lengths)
+    chosen[short] = viterbi(symbols[short], channel[short], lengths[is_short], first_states[is_short], costs)
+    for stretch in np.flatnonzero(~is_short):
+        own = slice(*bounds[stretch : stretch + 2])
+        chosen[own] = _viterbi_alone(symbols[own], channel[own], int(first_states[stretch]), costs)
+    return chosen
 
-    A window starts and ends on the characters as written, and only its middle is kept. Rival
-    paths merge within a few places, so the middle reads as it would in a search of the whole stretch.
-    """
-    if lengths.max(initial=0) <= WINDOW_PLACES:
-        return viterbi(symbols, channel, lengths, first_states, costs)
-    windows, bounds = -(-lengths // WINDOW_PLACES), bounds_of(lengths)
-    stretch = owners_of(windows)
-    begin, end = bounds[stretch], bounds[stretch + 1]
-    middles = begin + ranges(0, windows) * WINDOW_PLACES
-    kept = np.minimum(WINDOW_PLACES, end - middles)
-    starts, stops = np.maximum(begin, middles - WINDOW_OVERLAP), np.minimum(end, middles + kept + WINDOW_OVERLAP)
-    places, edges = ranges(starts, stops - starts), bounds_of(stops - starts)
-
-    written = symbols[:, KEEP].astype(np.int64)
-    states = np.where(starts == begin, first_states[stretch], written[starts - 2] * SYMBOLS + written[starts - 1])
-    choices = channel[places]
-    choices[edges[1:] - 1, FIRST_LETTER:] = choices[edges[1:] - 2, FIRST_LETTER:] = IMPOSSIBLE
-    chosen = viterbi(symbols[places], choices, stops - starts, states, costs)
-    return chosen[ranges(edges[:-1] + middles - starts, kept)]
+
+def _viterbi_alone(symbols: np.ndarray, channel: np.ndarray, first_state: int, costs: np.ndarray) -> list[int]:
+    """`viterbi` for one stretch, with the same ties. A path is its last reading and the path before it."""
+    paths, cost_of = {first_state: (0, None)}, costs.item
+    for place in range(len(channel)):
+        readings, onward = list(enumerate(zip(symbols[place].tolist(), channel[place].tolist()))), {}
+        for state in sorted(paths):
+            so_far, path = paths[state]
+            for reading, (symbol, price) in readings:
+                if price != IMPOSSIBLE:
+                    trigram = state * SYMBOLS + symbol
+                    end, cost = (state, price) if reading == DROP else (trigram % STATES, price + cost_of(trigram))
+                    if end not in onward or so_far + cost < onward[end][0]:
+                        onward[end] = so_far + cost, (reading, path)
+        paths = onward
+    ((_, path),), chosen = paths.values(), []
+    while path:
+        reading, path = path
+        chosen.append(reading)
+    return chosen[::-1]
 
 
 def viterbi(

@@ -25,7 +25,6 @@ from shelfcast.operators.tables import with_pinned
 
 TOXIC_FROM = 0.7
 STEM_BYTES = (4, 5, 6, 7)
-MAX_CUES = 20_000
 # The G statistic that a cue must reach, which chance gives one time in two hundred.
 SIGNIFICANT = 6.63
 # A cue's lean towards toxic texts is measured as if it had also been in so many texts by chance.
@@ -166,7 +165,6 @@ def _significant_cues(restored: pa.Array, targets: np.ndarray) -> tuple[np.ndarr
     clean = np.append(clean_counts, 0)[pc.index_in(features, pa.array(clean_features)).fill_null(-1).to_numpy()]
     observed = toxic / (toxic + clean)
     statistic = 2 * (toxic * np.log(observed / share) + clean * np.log(np.maximum(1 - observed, 1e-9) / (1 - share)))
-    significant = np.flatnonzero((observed > share) & (statistic >= SIGNIFICANT) & (toxic > 1))
-    chosen = significant[np.argsort(-statistic[significant], kind="stable")[:MAX_CUES]]
+    chosen = np.flatnonzero((observed > share) & (statistic >= SIGNIFICANT) & (toxic > 1))
     lean = np.log((toxic[chosen] / share + CHANCE_TEXTS) / (clean[chosen] / (1 - share) + CHANCE_TEXTS))
     return features[chosen], (lean / lean.max(initial=0)) ** 2

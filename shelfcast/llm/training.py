@@ -63,7 +63,8 @@ def draw_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> Sampl
 
     The sample is the same under any partitioning. An id counts once for each label that it has,
     with the least of its texts. Rows without an id or label teach nothing, a null text is empty,
-    and a text that would take over a quarter of its class's bytes is passed over.
+    and a text that would take over a quarter of its class's bytes is passed over. But no class is
+    lost that way: one that has only such texts keeps its shortest, even beyond the bound.
     """
     labels = labels.select("doc_id", "label").dropna()
     totals = dict(labels.groupBy("label").agg(F.approx_count_distinct("doc_id")).limit(MAX_CLASSES + 1).collect())
@@ -79,9 +80,11 @@ def draw_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> Sampl
 
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     texts = texts.groupBy("label", "place").agg(F.min(F.coalesce(valid_text(), F.lit(""))).alias("text"))
-    used = F.sum(F.octet_length("text")).over(Window.partitionBy("label").orderBy("place"))
-    fitting = texts.where(F.octet_length("text") <= text_bytes / 4).withColumn("used", used)
-    drawn = fitting.where(F.col("used") <= text_bytes).toArrow()
+    size = F.octet_length("text")
+    used = F.sum(size).over(Window.partitionBy("label").orderBy("place"))
+    is_shortest = F.row_number().over(Window.partitionBy("label").orderBy(size, "place")) == 1
+    fitting = texts.withColumn("fits", is_shortest | (size <= text_bytes / 4)).where("fits").withColumn("used", used)
+    drawn = fitting.where(F.col("used") <= F.greatest(size, F.lit(text_bytes))).toArrow()
     drawn = drawn.sort_by([("label", "ascending"), ("place", "ascending")])
 
     classes, targets = np.unique(drawn["label"].to_numpy(), return_inverse=True)

@@ -1,6 +1,9 @@
 """The three classifiers are right on texts that they never saw. All texts are made up."""
 
+import math
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +12,7 @@ import pytest
 from shelfcast.llm import language_id, quality, toxicity
 from shelfcast.llm.deobfuscation import STATES, SYMBOLS, restore, trigram_costs
 from shelfcast.llm.training import Sample, SampleBound, binary_labels, draw_sample
+from shelfcast.llm.words import WHITESPACE, Words
 from tests.llm.corpus import DOCUMENTS, SYLLABLES, as_tuples, prose, with_clutter
 
 LABELLED = f"{DOCUMENTS}, label int"
@@ -129,3 +133,23 @@ def test_the_sample_is_bounded_balanced_and_the_same_under_any_partitioning(spar
     )
     assert np.bincount(by_rows.targets).tolist() == [40, 40] and by_rows.texts == reshuffled.texts
     assert np.bincount(by_bytes.targets).tolist() == [10, 10] and by_rows.totals == pytest.approx([2940, 60], rel=0.1)
+
+
+def test_a_class_of_only_very_long_texts_keeps_its_shortest(spark):
+    text = "repeat('long ', if(id < 10, 300 + id, 2)) AS text"
+    docs = spark.range(60).selectExpr("id AS doc_id", text, "int(id < 10) AS label")
+    sample = draw_sample(docs, docs, SampleBound(text_bytes=2000))
+    assert np.bincount(sample.targets).tolist() == [50, 1] and sample.texts[-1].as_py() == "long " * 300
+
+
+def test_toxicity_scores_equal_a_plain_count_of_cues():
+    draw = random.Random(17)
+    model = trained_on([prose(draw, 40) for _ in range(99)], [f"{prose(draw, 40)} {word}" for word in INSULTS * 9])
+    weight_of = dict(zip(model.cues.tolist(), model.weights))
+    texts = ["", *(f"{prose(draw, 20)}, {' '.join(draw.choices([*INSULTS, 'turnips'], k=k))}!" for k in range(9))]
+    for text, score in zip(texts, model.scores(pa.array(texts))):
+        words = re.findall(rb"[0-9a-z\x80-\xff]+", text.encode())
+        keys = [Words.of(pa.array([word.decode()]), WHITESPACE).hashes().item() for word in words]
+        keys += [int.from_bytes(word[:size], "little") for word in words for size in (4, 5, 6, 7) if len(word) >= size]
+        logit = model.bias + sum(weight_of.get(key, 0) * (1 + math.log(n)) for key, n in Counter(keys).items())
+        assert score == pytest.approx(1 / (1 + math.exp(-logit)))

@@ -25,6 +25,8 @@ def costs():
     [
         ("what a 5i11y g00$3 you are", "what a silly goose you are"),
         ("the little t u r n i p is", "the little turnip is"),
+        ("the little t  u  r   n  i  p is", "the little turnip is"),
+        *((f"the little t{'u' * times}rnip is", "the little turnip is") for times in (3, 4, 200, 300)),
         ("the little T.U.R.N.1.P is", "the little turnip is"),
         ("what a siiilllly gooooose you", "what a silly goose you"),
         ("the l!ttle tur\u200bnip is", "the little turnip is"),
@@ -44,13 +46,13 @@ def test_long_stretches_take_few_steps_and_read_as_if_searched_whole(costs, monk
     steps = []
 
     def counting(symbols, channel, lengths, *others):
-        steps.append(lengths.max())
+        steps.append(lengths.max(initial=0))
         return viterbi(symbols, channel, lengths, *others)
 
     monkeypatch.setattr(deobfuscation, "viterbi", counting)
-    in_windows = restore(texts, costs)
-    monkeypatch.setattr(deobfuscation, "WINDOW_PLACES", 10**6)
-    assert in_windows == restore(texts, costs) and in_windows[3].as_py() == "a fool"
+    alone = restore(texts, costs)
+    monkeypatch.setattr(deobfuscation, "IN_STEP_PLACES", 10**6)
+    assert alone == restore(texts, costs) and alone[3].as_py() == "a fool"
     assert steps[0] <= 320 < 3000 <= steps[1]
 
 
@@ -76,3 +78,37 @@ def test_viterbi_equals_trying_every_path():
     for state, places in zip(first_states, map(range, ends - lengths, ends)):
         paths = itertools.product(*(np.flatnonzero(channel[place] != IMPOSSIBLE) for place in places))
         assert cost_of(state, places, chosen[places]) == min(cost_of(state, places, path) for path in paths)
+
+
+def test_a_stretch_searched_alone_breaks_ties_as_it_would_in_step():
+    draw = np.random.default_rng(13)
+    costs, lengths = draw.integers(0, 2, STATES * SYMBOLS).astype(np.int16), draw.integers(3, 600, 30)
+    ends, first_states = lengths.cumsum(), draw.integers(0, STATES, len(lengths))
+    symbols, channel = draw.integers(0, 4, (ends[-1], 4)), draw.integers(0, 2, (ends[-1], 4))
+    channel[ends - 1, 1:] = channel[ends - 2, 1:] = IMPOSSIBLE
+    lattice = symbols, channel, lengths, first_states, costs
+    assert (deobfuscation.best_readings(*lattice) == viterbi(*lattice)).all()
+
+
+def readings_of(word: str, place: int) -> list[tuple[str, int]]:
+    """What a character inside a word of letters, digits and dots may mean, and at what cost."""
+    written, found = word[place], []
+    if place and written == word[place - 1]:
+        is_further, is_stretched = place > 1 and written == word[place - 2], written == word[place + 1 : place + 2]
+        found.append(("", 10 if is_further else 20 if is_stretched else 60))
+    letters = deobfuscation.STAND_INS.get(written, "")
+    return [(written, 0), *found, *((letter, 10) for letter in letters), *[("", 40)] * (written == ".")]
+
+
+def test_restored_words_cost_least_among_all_their_readings(costs):
+    def model_cost(word: str) -> int:
+        symbols = [0, 0, *(int(deobfuscation.SYMBOL_OF[ord(character)]) for character in word), 0, 0]
+        return sum(int(costs[a * STATES + b * SYMBOLS + c]) for a, b, c in zip(symbols, symbols[1:], symbols[2:]))
+
+    draw, pieces = random.Random(14), ["go", "oo", "se", "s1", "ll", "0o", "tu.rn", "1p", "55"]
+    words = ["f" + "".join(draw.choices(pieces, k=3)) for _ in range(100)]
+    for word, restored in zip(words, restore(pa.array(words), costs).to_pylist()):
+        paths = itertools.product(*(readings_of(word, place) for place in range(len(word))))
+        meanings = (("".join(letters), sum(prices)) for letters, prices in (zip(*path) for path in paths))
+        totals = [(price + model_cost(meant), meant) for meant, price in meanings]
+        assert (min(totals)[0], restored) in totals

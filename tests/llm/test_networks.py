@@ -1,5 +1,6 @@
 """The gradients of both networks are those of their losses, and batching changes no output."""
 
+import math
 import random
 
 import numpy as np
@@ -8,7 +9,9 @@ import pytest
 
 from shelfcast.llm import byte_cnn, byte_gru
 from shelfcast.llm.batches import PAD
-from tests.llm.corpus import prose
+from shelfcast.llm.language_id import SEGMENT_BYTES, LanguageModel, with_language
+from shelfcast.llm.quality import with_quality
+from tests.llm.corpus import DOCUMENTS, prose
 
 
 def assert_gradients(weights: dict, found: dict, loss) -> None:
@@ -58,3 +61,58 @@ def test_the_recurrent_gradients_and_padding():
     assert_gradients(weights, byte_gru.gradients(weights, segments, targets), loss)
     unpadded = byte_gru.probabilities(weights, segments[:7, 1:2])
     assert byte_gru.probabilities(weights, segments)[:7, :, 1:2] == pytest.approx(unpadded)
+
+
+def plain_quality_logit(weights: dict, text: bytes) -> float:
+    windows = max(1, math.ceil(len(text) / 8))
+    filled = text + bytes([PAD]) * 80
+    embedded = []
+    for at, byte in enumerate(filled):
+        echoes = at < len(text) and any(filled[before:][:4] == filled[at:][:4] for before in range(max(0, at - 32), at))
+        embedded.append(weights["bytes"][byte] + echoes * weights["echo"])
+    patches = [np.concatenate(embedded[at : at + 4]) for at in range(8 * windows + 56)]
+    narrow = np.maximum(patches @ weights["narrow"], 0)
+    pooled = [np.mean(narrow[at : at + 8], axis=0) for at in range(0, len(narrow), 8)]
+    strongest = np.max([np.concatenate(pooled[at : at + 8]) @ weights["wide"] for at in range(windows)], axis=0)
+    return (np.maximum(strongest + weights["wide_bias"], 0) @ weights["output"] + weights["bias"]).item()
+
+
+def plain_language_shares(weights: dict, text: bytes) -> np.ndarray:
+    def states(segment: bytes, way: int) -> list[np.ndarray]:
+        found = [np.zeros(weights["state"].shape[-1])]
+        for byte in segment:
+            read = np.split(weights["input"][way] @ weights["bytes"][:, byte], 3)
+            recalled = np.split(weights["state"][way] @ found[-1], 3)
+            reset, update = (1 / (1 + np.exp(-read[gate] - recalled[gate])) for gate in (0, 1))
+            found.append(update * found[-1] + (1 - update) * np.tanh(read[2] + reset * recalled[2]))
+        return found[1:]
+
+    labels = []
+    for segment in (text[start : start + SEGMENT_BYTES] for start in range(0, len(text), SEGMENT_BYTES)):
+        for forward, backward in zip(states(segment, 0), states(segment[::-1], 1)[::-1]):
+            odds = np.exp(weights["output"][0] @ forward + weights["output"][1] @ backward + weights["bias"][:, 0])
+            labels.append(odds / odds.sum())
+    return np.mean(labels, axis=0)
+
+
+def test_both_operators_score_as_plain_loops_do_and_repeated_rows_alike(spark):
+    draw = random.Random(12)
+    texts = ["a", "ha " * 40, *(prose(draw, words, "east") for words in (3, 20, 150))] * 2
+    docs = spark.createDataFrame([(1, text) for text in texts], DOCUMENTS)
+    filters = byte_cnn.initial_weights(np.random.default_rng(4))
+    recurrent = LanguageModel(["x", "y", "z"], byte_gru.initial_weights(np.random.default_rng(5), classes=3, units=4))
+    rows = with_language(with_quality(docs, filters).withColumnRenamed("score", "quality"), recurrent).collect()
+    assert sorted(row.text for row in rows) == sorted(texts)
+    for row in rows:
+        shares = plain_language_shares(recurrent.weights, row.text.encode())
+        assert row.lang_shares == pytest.approx(shares, abs=1e-5) and row.lang_pred == "xyz"[shares.argmax()]
+        logit = plain_quality_logit(filters, row.text.encode())
+        assert row.quality == pytest.approx(1 / (1 + math.exp(-logit)), abs=1e-5)
+
+
+def test_a_tie_goes_to_the_earlier_language(spark):
+    weights = byte_gru.initial_weights(np.random.default_rng(6), classes=3, units=4)
+    weights["output"][:], weights["bias"][0] = 0, -1
+    docs = spark.createDataFrame([(1, "text")], DOCUMENTS)
+    row = with_language(docs, LanguageModel(["x", "y", "z"], weights)).first()
+    assert row.lang_shares[1] == row.lang_shares[2] and row.lang_pred == "y"

@@ -118,6 +118,24 @@ def over_texts(function: Callable[[pa.Array], pa.Array], result_type: str, limit
     return F.arrow_udf(apply, result_type)(valid_text())
 
 
+def over_shards(function: Callable[[pa.Array], Iterator[pa.Array]], result_type: str, limit: int) -> Column:
+    """Like `over_texts`, but a shard of ``limit`` bytes may span batches, and its results may come in pieces."""
+
+    def apply(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        rest = None
+        for texts in columns:
+            *full, rest = text_slices(texts if rest is None else pa.concat_arrays([rest, texts]), limit)
+            for shard in full:
+                yield from function(shard)
+        if rest is not None:
+            yield from function(rest)
+        pa.default_memory_pool().release_unused()
+
+    apply.__name__ = function.__name__
+    _keep_batches_small(SparkSession.active())
+    return F.arrow_udf(apply, result_type)(valid_text())
+
+
 def map_texts(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:

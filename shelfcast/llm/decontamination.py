@@ -7,6 +7,9 @@ searches every benchmark suffix in it. No text is shuffled.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -16,14 +19,19 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm import batches
 from shelfcast.llm.scratch import settle
-from shelfcast.llm.suffix_array import STOP, build_suffix_array, longest_matches
+from shelfcast.llm.suffix_array import STOP, Matches, build_suffix_array, longest_matches
 from shelfcast.llm.words import NOT_ALPHANUMERIC, Words
 from shelfcast.operators.ranking import with_running_totals
-from shelfcast.operators.tables import with_pinned
+from shelfcast.operators.tables import union_all, with_pinned
 
+# A shard is searched for all of a block of the benchmark, so it is at least half as large as that.
 SHARD_BYTES = 2_500_000
 BENCHMARK_BLOCK_BYTES = 16 << 20
-SEARCH_TYPE = "n_words long, matches array<struct<doc_word long, length long, item_id string, item_word long>>"
+# The results of a shard are handed on whenever they name this many items.
+ITEMS_AT_ONCE = 1 << 18
+
+MATCHES = "array<struct<doc_word long, length long, item_id string, item_word long>>"
+SEARCH_TYPE = f"n_words long, matches {MATCHES}, item_ids array<string>"
 
 
 def with_benchmark_matches(
@@ -35,29 +43,32 @@ def with_benchmark_matches(
     passage counts if it has ``window_words`` words or is a whole item. The added columns replace
     any of the same names:
 
-    - ``matches``: each longest verbatim match as ``doc_word``, ``length``, ``item_id`` (as text)
-      and ``item_word``, in that order. Positions count words from 0.
-    - ``n_words``, ``n_hit`` (words inside any match), ``longest_match`` and the sorted ``item_ids``.
+    - ``matches``: in order, each verbatim match that lies within no longer one, as ``doc_word``,
+      ``length``, ``item_id`` (as text) and ``item_word``. Positions count words from 0. Of the
+      places in the benchmark that hold the passage, the least id and word are named.
+    - ``n_words``, ``n_hit`` (words inside any match), ``longest_match``, and the sorted
+      ``item_ids`` of all items that share a passage with the document.
 
     The benchmark is broadcast in blocks of ``block_bytes`` and one item, with a pass over the
-    documents for each. Null and empty texts have no words, and texts of any length are searched
-    whole. Repeated documents each get their row. A repeated item counts once, and one without an
-    id hits words but is not in ``item_ids``. An empty benchmark matches nothing.
+    documents for each, between which only hits are stored. A task's memory does not depend on how
+    many items and documents share a passage. Null and empty texts have no words, and texts of any
+    length are searched whole. Repeated documents each get their row. A repeated item counts once,
+    and one without an id hits words but is not in ``item_ids``. An empty benchmark matches nothing.
     """
     if window_words < 1:
         raise ValueError("A window needs a word.")
-    searched = docs.select("text", F.struct("*").alias("row"), F.array().alias("matches"))
-    for number, items in enumerate(_blocks(benchmark, block_bytes)):
-        found = with_pinned(settle(searched) if number else searched, "found", _search(items, window_words))
-        searched = found.select("text", "row", "found.n_words", F.concat("matches", "found.matches").alias("matches"))
+    *others, last = _blocks(benchmark, block_bytes)
+    searched = with_pinned(docs.select("text", F.struct("*").alias("row")), "found", _search(last, window_words))
+    searched = searched.select("text", "row", "found.*")
+    if others:
+        searched = _with_hits(searched, union_all([_hits(docs, items, window_words) for items in others]))
 
-    matches = F.sort_array("matches")
     added = {
         "n_words": F.col("n_words"),
-        "n_hit": _words_covered(matches),
+        "n_hit": _words_covered(F.col("matches")),
         "longest_match": F.coalesce(F.array_max("matches.length"), F.lit(0)),
-        "item_ids": F.sort_array(F.array_distinct(F.array_compact("matches.item_id"))),
-        "matches": matches,
+        "item_ids": F.col("item_ids"),
+        "matches": F.col("matches"),
     }
     kept = (F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added)
     return searched.select(*kept, *(column.alias(name) for name, column in added.items()))
@@ -88,34 +99,126 @@ def _numbered(words: Words, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndar
     return np.insert(numbers.astype(np.int32), words.bounds[1:], STOP), words.bounds + np.arange(len(words.bounds))
 
 
+@dataclass(frozen=True)
+class _Items:
+    """A block of the benchmark as numbered words. ``names`` are the distinct ids in order, null first."""
+
+    vocabulary: np.ndarray
+    words: np.ndarray
+    bounds: np.ndarray
+    names: pa.Array
+    name_of: np.ndarray
+    starts: np.ndarray
+    shortest: np.ndarray
+
+    @classmethod
+    def of(cls, block: pa.Table, window_words: int) -> _Items:
+        split = Words.of(block["text"].combine_chunks(), NOT_ALPHANUMERIC)
+        vocabulary, sizes = np.unique(split.hashes()), np.diff(split.bounds)
+        words, bounds = _numbered(split, vocabulary)
+        names = pa.concat_arrays([pa.nulls(1, block["item_id"].type), block["item_id"].unique().drop_null().sort()])
+        name_of = pc.index_in(block["item_id"], names).to_numpy()
+        by_name = np.lexsort((batches.ranges(0, sizes), np.repeat(name_of, sizes)))
+        starts = batches.ranges(bounds[:-1], sizes)[by_name].astype(np.int32)
+        shortest = np.repeat(np.minimum(sizes, window_words), sizes + 1).astype(np.int32)
+        return cls(vocabulary, words, bounds, names, name_of, starts, shortest)
+
+    def search(self, texts: pa.Array) -> Iterator[pa.Array]:
+        """The `SEARCH_TYPE` of each text of a shard, in pieces."""
+        words, bounds = _numbered(Words.of(texts, NOT_ALPHANUMERIC), self.vocabulary)
+        suffixes = build_suffix_array(words)
+        found = longest_matches(words, suffixes, self.words, self.starts, self.shortest)
+        described = pa.record_batch({"n_words": np.diff(bounds) - 1, "matches": self._outermost(found, bounds)})
+        held, size = [], 0
+        for done, names in enumerate(self._names_by_text(found.windows, suffixes, bounds), start=1):
+            held.append(names)
+            size += len(names)
+            if size >= ITEMS_AT_ONCE or done == len(texts):
+                ids = batches.as_lists(self.names.take(np.concatenate(held)), batches.bounds_of(list(map(len, held))))
+                yield described[done - len(held) : done].append_column("item_ids", ids).to_struct_array()
+                held, size = [], 0
+
+    def _outermost(self, found: Matches, bounds: np.ndarray) -> pa.Array:
+        """Each text's matches that reach further than all before them."""
+        starts = np.flatnonzero(found.lengths)
+        starts = starts[np.diff(np.maximum.accumulate(starts + found.lengths[starts]), prepend=0) > 0]
+        text, item = _owner(bounds, starts), _owner(self.bounds, found.sources[starts])
+        fields = {
+            "doc_word": starts - bounds[text],
+            "length": found.lengths[starts],
+            "item_id": self.names.take(self.name_of[item]),
+            "item_word": found.sources[starts] - self.bounds[item],
+        }
+        return batches.as_lists(pa.record_batch(fields).to_struct_array(), np.searchsorted(starts, bounds))
+
+    def _names_by_text(self, windows: np.ndarray, suffixes: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
+        """The numbers of the ids that each text shares a window with. Each distinct set of them is held once."""
+        starts, widths, low, high = windows
+        names, window = self.name_of[_owner(self.bounds, starts)], widths * len(suffixes) + low
+        order = np.lexsort((names, window))
+        order = order[batches.run_bounds(window[order], names[order])[:-1]]
+        edges, numbers = batches.run_bounds(window[order]), {}
+        set_of = [numbers.setdefault(own.tobytes(), len(numbers)) for own in np.split(names[order], edges)[1:-1]]
+        sets = [np.frombuffer(own, names.dtype) for own in numbers]
+
+        distinct = order[edges[:-1]]
+        occurrences = high[distinct] - low[distinct]
+        text = _owner(bounds, suffixes[batches.ranges(low[distinct], occurrences)])
+        text, own = np.divmod(np.unique(text * len(sets) + np.repeat(np.array(set_of, int), occurrences)), len(sets))
+        ends = np.searchsorted(text, np.arange(len(bounds))).tolist()
+
+        @lru_cache(maxsize=16)
+        def united(*chosen: int) -> np.ndarray:
+            return np.unique(np.concatenate([[0], *(sets[number] for number in chosen)]))[1:]
+
+        return (united(*own[first:stop].tolist()) for first, stop in zip(ends, ends[1:]))
+
+
+def _owner(bounds: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    return np.searchsorted(bounds, positions, "right") - 1
+
+
 def _search(items: DataFrame, window_words: int) -> Column:
-    """The number of words in ``text`` and its matches with one block of items."""
+    """The `SEARCH_TYPE` of ``text`` against one block of items."""
     block = items.select("item_id", "text").toArrow()
-    item_words = Words.of(block["text"].combine_chunks(), NOT_ALPHANUMERIC)
-    known = np.unique(item_words.hashes())
-    sizes = np.diff(item_words.bounds)
-    needed = np.repeat(np.minimum(sizes, window_words), sizes + 1).astype(np.int32)
-    shared = items.sparkSession.sparkContext.broadcast(
-        (known, *_numbered(item_words, known), needed, block["item_id"].combine_chunks())
-    )
+    shared = items.sparkSession.sparkContext.broadcast(vars(_Items.of(block, window_words)))
 
     def search_shard(texts):
-        vocabulary, test, item_bounds, shortest, item_ids = shared.value
-        words, doc_bounds = _numbered(Words.of(texts, NOT_ALPHANUMERIC), vocabulary)
-        found = longest_matches(words, build_suffix_array(words), test, shortest)
-        in_test, in_shard, lengths = found[:, np.argsort(found[1])]
-        item = np.searchsorted(item_bounds, in_test, "right") - 1
-        doc = np.searchsorted(doc_bounds, in_shard, "right") - 1
-        fields = {
-            "doc_word": in_shard - doc_bounds[doc],
-            "length": lengths,
-            "item_id": item_ids.take(item),
-            "item_word": in_test - item_bounds[item],
-        }
-        matches = batches.as_lists(pa.record_batch(fields).to_struct_array(), np.searchsorted(in_shard, doc_bounds))
-        return pa.record_batch({"n_words": np.diff(doc_bounds) - 1, "matches": matches}).to_struct_array()
+        return _Items(**shared.value).search(texts)
+
+    return batches.over_shards(search_shard, SEARCH_TYPE, max(SHARD_BYTES, block["text"].nbytes // 2))
+
+
+def _digest() -> Column:
+    return F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
+
+
+def _hits(docs: DataFrame, items: DataFrame, window_words: int) -> DataFrame:
+    """What a block finds, stored under a digest of each text in which it finds anything."""
+    found = with_pinned(docs.select("text"), "found", _search(items, window_words)).where(F.size("found.matches") > 0)
+    return settle(found.select(_digest().alias("digest"), "found").dropDuplicates(["digest"]))
 
-    return batches.over_texts(search_shard, SEARCH_TYPE, SHARD_BYTES)
+
+def _with_hits(searched: DataFrame, hits: DataFrame) -> DataFrame:
+    """Merge the stored hits of other blocks into ``matches`` and ``item_ids``."""
+
+    def extend(so_far: Column, ranked: Column) -> Column:
+        match, last = ranked["match"], F.try_element_at(so_far, F.lit(-1))
+        is_inside = match["doc_word"] + match["length"] <= last["doc_word"] + last["length"]
+        return F.when(is_inside, so_far).otherwise(F.array_append(so_far, match))
+
+    def of_all_blocks(name: str) -> Column:
+        return F.concat(name, F.coalesce(F.flatten(F.col("hits")[name]), F.array()))
+
+    by_text = settle(hits.groupBy("digest").agg(F.collect_list("found").alias("hits")))
+    ranked = F.transform(
+        of_all_blocks("matches"), lambda match: F.struct(match["doc_word"], -match["length"], match.alias("match"))
+    )
+    merged = {
+        "matches": F.aggregate(F.sort_array(ranked), F.array().cast(MATCHES), extend),
+        "item_ids": F.sort_array(F.array_distinct(of_all_blocks("item_ids"))),
+    }
+    return searched.withColumn("digest", _digest()).join(by_text, "digest", "left").withColumns(merged)
 
 
 def _words_covered(ordered_matches: Column) -> Column:

@@ -5,6 +5,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 
 from shelfcast.llm.batches import ranges, run_bounds
@@ -35,29 +37,57 @@ def build_suffix_array(words: np.ndarray) -> np.ndarray:
     return order[stops:]
 
 
-def longest_matches(words: np.ndarray, suffixes: np.ndarray, test: np.ndarray, shortest: np.ndarray) -> np.ndarray:
-    """Every match between ``test`` and ``words`` that cannot be extended at either end.
+class Matches(NamedTuple):
+    """For each position of the searched words, the ``lengths`` of its longest match and their ``sources`` in the test.
+
+    ``windows`` has four rows, and a column for each test position from which a match counts: that
+    position, the words that this takes, and the range of the suffix array in which they occur.
+    """
+
+    lengths: np.ndarray
+    sources: np.ndarray
+    windows: np.ndarray
+
+
+def longest_matches(
+    words: np.ndarray, suffixes: np.ndarray, test: np.ndarray, starts: np.ndarray, shortest: np.ndarray
+) -> Matches:
+    """Search the suffixes of ``test`` at ``starts``. A match from ``i`` counts if it has ``shortest[i]`` words.
 
-    Returns three rows: position in ``test``, position in ``words`` and length. A match from test
-    position ``i`` counts if it has ``shortest[i]`` words. All test suffixes are searched together:
-    each holds a range of the suffix array, which binary search narrows by one word at a time.
-    The suffixes that drop out of a range have then matched exactly the words so far.
+    All are searched together: each holds a range of the suffix array, which binary search narrows
+    by one word at a time. Those that agree so far hold the same range, and only the first of them
+    marks it. So however often a passage repeats on both sides, no pair of its occurrences is formed.
     """
-    starts = np.flatnonzero(test != STOP)
     low, high = np.zeros_like(starts), np.full_like(starts, len(suffixes))
-    found, depth = [np.empty((3, 0), np.int64)], 0
+    lengths, sources = np.zeros((2, len(words)), np.int64)
+    windows, depth = [np.empty((4, 0), np.int64)], 0
     while len(starts):
-        wanted = test[starts + depth]
-        new_low = _first_at_least(words[depth:], suffixes, wanted, low, high)
-        new_high = _first_at_least(words[depth:], suffixes, wanted + (wanted != STOP), new_low, high)
+        new_low, new_high = _narrowed(words[depth:], suffixes, test[starts + depth], low, high, is_whole=not depth)
         counted = np.flatnonzero(depth >= shortest[starts])
-        for first, stop in ((low[counted], new_low[counted]), (new_high[counted], high[counted])):
-            in_test, in_words = np.repeat(starts[counted], stop - first), suffixes[ranges(first, stop - first)]
-            begins_here = (test[in_test - 1] != words[in_words - 1]) | (test[in_test - 1] == STOP)
-            found.append(np.stack([in_test, in_words, np.full_like(in_test, depth)])[:, begins_here])
+        complete = counted[depth == shortest[starts[counted]]]
+        windows.append(np.stack([starts[complete], np.full_like(complete, depth), low[complete], high[complete]]))
+        firsts = counted[np.unique(low[counted], return_index=True)[1]]
+        # A range that loses nothing is marked at a greater depth.
+        ending = firsts[new_high[firsts] - new_low[firsts] < high[firsts] - low[firsts]]
+        marked = suffixes[ranges(low[ending], high[ending] - low[ending])]
+        lengths[marked], sources[marked] = depth, np.repeat(starts[ending], high[ending] - low[ending])
         alive = new_low < new_high
         starts, low, high, depth = starts[alive], new_low[alive], new_high[alive], depth + 1
-    return np.concatenate(found, axis=1)
+    return Matches(lengths, sources, np.concatenate(windows, axis=1))
+
+
+def _narrowed(
+    words: np.ndarray, suffixes: np.ndarray, wanted: np.ndarray, low: np.ndarray, high: np.ndarray, is_whole: bool
+) -> tuple[np.ndarray, np.ndarray]:
+    """The part of each range that goes on with the wanted word. In the whole array, each word is looked up once."""
+    if is_whole:
+        every = np.arange(wanted.max() + 2)
+        firsts = _first_at_least(words, suffixes, every, np.zeros_like(every), np.full_like(every, len(suffixes)))
+        return firsts[wanted], firsts[wanted + 1]
+    new_low = _first_at_least(words, suffixes, wanted, low, high)
+    is_found = (new_low < high) & (wanted != STOP)
+    is_found[is_found] = words[suffixes[new_low[is_found]]] == wanted[is_found]
+    return new_low, _first_at_least(words, suffixes, wanted + 1, new_low, np.where(is_found, high, new_low))
 
 
 def _first_at_least(

@@ -2,10 +2,13 @@
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from shelfcast.llm import decontamination
 from shelfcast.llm.decontamination import drop_contaminated, with_benchmark_matches
 from shelfcast.llm.suffix_array import STOP, build_suffix_array
 from tests.llm.corpus import DOCUMENTS, as_tuples, prose, with_clutter
@@ -28,6 +31,13 @@ def every_match(text: str | None, items: list[tuple], window: int) -> list[tuple
     return sorted(found)
 
 
+def outermost(matches: list[tuple]) -> list[tuple]:
+    """The first match of each passage that lies within no other."""
+    spans = {(at, at + length) for at, length, _, _ in matches}
+    outer = (span for span in spans if sum(start <= span[0] and span[1] <= end for start, end in spans) == 1)
+    return sorted(min(match for match in matches if match[:2] == (start, end - start)) for start, end in outer)
+
+
 @pytest.mark.parametrize("alphabet", [2, 3, 20])
 def test_suffixes_are_in_order(alphabet):
     words = np.random.default_rng(alphabet).integers(0, alphabet, 600)
@@ -51,7 +61,7 @@ def test_all_longest_matches_are_found_whatever_the_blocks(spark, block_bytes):
     assert len(found) == len(rows) and 10 < sum(row.n_hit > 0 for row in found) < len(rows)
     for row in found:
         matches = every_match(row.text, items, 5)
-        assert list(map(tuple, row.matches)) == matches and row.n_words == len(words_of(row.text))
+        assert list(map(tuple, row.matches)) == outermost(matches) and row.n_words == len(words_of(row.text))
         assert row.n_hit == len({at + step for at, length, _, _ in matches for step in range(length)})
         assert row.item_ids == sorted({item_id for _, _, item_id, _ in matches})
         assert row.longest_match == max((length for _, length, _, _ in matches), default=0)
@@ -74,3 +84,27 @@ def test_odd_documents_and_items(spark):
     assert as_tuples(drop_contaminated(docs, benchmark)) == as_tuples(docs.where("doc_id < 5"))
     assert drop_contaminated(docs, benchmark.limit(0)).count() == len(rows)
     assert with_benchmark_matches(docs.limit(0), benchmark).count() == 0
+
+
+def test_a_template_that_all_items_and_documents_share_takes_little_memory():
+    template, count = "answer the question below by choosing one of the four given options", 20_000
+    items = pa.table({"item_id": list(map(str, range(count))), "text": [f"{template} q{i}" for i in range(count)]})
+    texts = pa.array([f"page {i} {template} q{3 * i}" for i in range(count)])
+    block, lengths = decontamination._Items.of(items, 10), []
+    tracemalloc.start()
+    for piece in block.search(texts):
+        assert piece.nbytes < 1 << 23 and set(piece.field("item_ids").value_lengths().to_pylist()) == {count}
+        lengths += piece.field("matches").flatten().field("length").to_pylist()
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert lengths == [13 if 3 * i < count else 12 for i in range(count)] and peak < 1 << 27
+
+
+def test_no_text_of_a_document_is_stored_between_blocks(spark, monkeypatch):
+    settle, stored = decontamination.settle, []
+    monkeypatch.setattr(decontamination, "settle", lambda frame: stored.append(frame.columns) or settle(frame))
+    benchmark = spark.createDataFrame([(i, f"item {i}") for i in range(3)], ITEMS)
+    docs = spark.createDataFrame([(1, "item 0, item 2"), (1, "item 0, item 2"), (2, None)], DOCUMENTS)
+    found = with_benchmark_matches(docs, benchmark, block_bytes=80).select("doc_id", "n_hit", "item_ids")
+    assert as_tuples(found) == [(1, 4, ["0", "2"]), (1, 4, ["0", "2"]), (2, 0, [])]
+    assert stored[1:] == [["digest", "found"], ["digest", "found"], ["digest", "hits"]]

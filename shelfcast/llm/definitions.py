@@ -27,8 +27,7 @@ reached(doc_id, other) AS (
     SELECT reached.doc_id, links.other FROM reached JOIN links ON links.doc_id = reached.other)
 SELECT doc_id,
     coalesce((SELECT n FROM sizes WHERE sizes.doc_id = reached.doc_id), 0) AS n_shingles,
-    min(other) AS component_id,
-    (SELECT count(*) FROM links WHERE links.doc_id = reached.doc_id) AS n_links
+    min(other) AS component_id
 FROM reached GROUP BY doc_id
 """
 

@@ -56,20 +56,26 @@ TWIN_KEY = ["template", "n_shingles"]
 
 
 def jaccard_groups(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.75, block_entries: int = BLOCK_ENTRIES
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.75,
+    block_entries: int = BLOCK_ENTRIES,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link documents whose sets of word shingles have a Jaccard similarity of ``threshold`` or more.
 
     Words are runs of anything but ASCII white space, with A-Z in lower case. A text of fewer than
     ``shingle_words`` words is one shingle. Returns a row for each row of ``docs``: ``doc_id``,
-    ``n_shingles``, ``component_id`` (the smallest id that links lead to) and ``n_links``.
+    ``n_shingles``, ``component_id`` (the smallest id that links lead to) and, with ``count_links``,
+    ``n_links``. Counting takes work that grows with the square of a crowd of distinct near copies.
 
     A null or blank text links with nothing. Texts of any length are compared whole. Rows that
     repeat, or share an id, are separate documents. A null id takes part, but names a component
     only if no member has an id. Other columns are ignored, and no rows give no rows.
     """
-    grouped = _grouped(docs, shingle_words, threshold, block_entries, count_links=True)
-    return grouped.select("doc_id", "n_shingles", F.col("first.id").alias("component_id"), "n_links")
+    grouped = _grouped(docs, shingle_words, threshold, block_entries, count_links)
+    groups = "doc_id", "n_shingles", F.col("first.id").alias("component_id")
+    return grouped.select(*groups, "n_links") if count_links else grouped.select(*groups)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.75) -> DataFrame:

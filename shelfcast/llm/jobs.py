@@ -74,7 +74,7 @@ def toxicity_scores(spark: SparkSession, data: Source) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data: Source) -> DataFrame:
     """Each document's group of near duplicates, at a Jaccard similarity of 0.75 on five-word shingles."""
-    return jaccard.jaccard_groups(read_documents(spark, data))
+    return jaccard.jaccard_groups(read_documents(spark, data), count_links=False)
 
 
 def benchmark_overlap(spark: SparkSession, data: Source) -> DataFrame:

@@ -1,8 +1,9 @@
-"""Near-duplicate embeddings: spherical k-means cells, and blocked cosine products of all that can link."""
+"""Near-duplicate embeddings: spherical k-means cells, and blocked cosine products within each cell."""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -11,33 +12,40 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm import batches, links
 from shelfcast.llm.scratch import settle
-from shelfcast.llm.spherical_kmeans import improve_centroids, nearest_cells, unit_rows
+from shelfcast.llm.spherical_kmeans import cells_in_reach, improve_centroids, unit_rows, without_twins
 from shelfcast.operators.ranking import row_draw, sample_rows
+from shelfcast.operators.tables import Lookup
 from shelfcast.runtime import spread
 
 BLOCK_ROWS = 512
 # A vector is shuffled once for each of its tiles, so a side of a tile holds the rows of several products.
 PRODUCTS_PER_TILE = 8
-# In radians, and well above what rounding does to an arc cosine. It can only add tiles.
-ANGLE_SLACK = 1e-4
+# The margin of a cell, in standard deviations of how far a link reaches across a boundary.
+MARGIN_DEVIATIONS = 1.25
+# Well above what rounding does to a distance. It can only add visits.
+MARGIN_SLACK = 1e-6
 # The centroids are broadcast, so they are limited to 32 MB.
 MAX_CENTROID_VALUES = 1 << 23
-LLOYD_STEPS = 4
+LLOYD_STEPS = 3
 
 
 def embedding_groups(
     vectors: DataFrame,
     threshold: float = 0.95,
+    exact: bool = False,
     fit_rows_per_cell: int = 32,
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Link rows whose ``embedding`` has a cosine of ``threshold`` or more, and keep one of each group.
 
-    Every vector has one cell, that of its nearest centroid. Two cells are compared in double
-    precision unless their centroids are further apart than both radii and the threshold's angle
-    together, which rules out any link. So no link is missed and no false one is made. Where cells
-    do not lie apart, the work grows with the square of the distinct vectors. The centroids are fitted
-    on about ``fit_rows_per_cell`` vectors each, and ``block_rows`` vectors are multiplied at a time.
+    A vector lives in the cell of its nearest centroid, and visits every cell whose boundary with
+    its own is within a margin. In each cell, the residents are multiplied in double precision with
+    each other and with the visitors, so no false link is made. A link is missed only if both its
+    ends lie beyond the margin on either side of a boundary. With ``exact``, the margin is half the
+    longest link, which rules that out but prunes little in many dimensions. Otherwise it is what a
+    link in a random direction needs: about one in fifty at the threshold is missed, and hardly any
+    closer one. The centroids are fitted on about ``fit_rows_per_cell`` vectors each, and a crowded
+    cell is cut into tiles, in which ``block_rows`` vectors are multiplied at a time.
 
     Returns a row for each input row: ``vec_id``, ``n_links``, ``component_id`` (the smallest id
     that links lead to) and ``kept`` (whether that is its own id).
@@ -57,12 +65,11 @@ def embedding_groups(
         vector.alias("vector"),
     )
     nodes = links.collapse_copies(members, "vector")
-    side_rows = block_rows * PRODUCTS_PER_TILE
-    centroids = _fit_centroids(nodes, side_rows, fit_rows_per_cell)
-    placed = settle(nodes.withColumn("home", _home(nodes, centroids)).select("node", "copies", "vector", "home.*"))
-    blocks = links.with_blocks(placed, "cell", F.lit(1 / side_rows))
-    tiles = _tiles(blocks, _cells_in_reach(placed, centroids, threshold))
-    grouped = links.with_groups(members.drop("vector"), nodes, _compare_tiles(blocks, tiles, threshold, block_rows))
+    centroids = _fit_centroids(nodes, threshold, fit_rows_per_cell)
+    cells = _cells(nodes, centroids, _margin(centroids, threshold, exact))
+    placed = settle(nodes.select("node", "copies", "vector", F.inline(F.array(cells))))
+    found = _compare_tiles(_in_tiles(placed, block_rows * PRODUCTS_PER_TILE), threshold, block_rows)
+    grouped = links.with_groups(members.drop("vector"), nodes, found)
     return grouped.selectExpr("vec_id", "n_links", "`first`.id AS component_id", "`first`.id <=> vec_id AS kept")
 
 
@@ -72,37 +79,41 @@ def _has_direction(vector: Column) -> Column:
     return (largest > 0) & (largest < math.inf) & ~F.exists(vector, F.isnull)
 
 
-def _fit_centroids(nodes: DataFrame, side_rows: int, rows_per_cell: int) -> np.ndarray:
+def _fit_centroids(nodes: DataFrame, threshold: float, rows_per_cell: int) -> np.ndarray:
     """Centroids for the vectors of the commonest length.
 
-    Their number grows with the root of the rows, which balances assigning against comparing.
-    Cells much smaller than the ``side_rows`` of a tile would only add to the shuffle.
+    Their number grows with the root of the rows, which balances assigning against comparing. Those
+    that would link are merged, so that a crowd of near copies is one cell and no boundary cuts it.
     """
     lengths = nodes.groupBy(F.size("vector").alias("length")).count()
     commonest = lengths.orderBy(F.desc("count"), "length").first()
     if commonest is None:
         return np.zeros((1, 0), np.float32)
     length, rows = commonest
-    wanted = min(math.sqrt(rows), rows / side_rows)
-    count = max(1, min(math.ceil(wanted), MAX_CENTROID_VALUES // length))
+    count = max(1, min(math.ceil(math.sqrt(rows)), MAX_CENTROID_VALUES // length))
 
     usual = nodes.where(F.size("vector") == length).select("node", "vector")
     centroids = unit_rows(sample_rows(usual, ["node"], count).toArrow()["vector"]).astype(np.float32)
-    if count > 1:
-        sample = settle(usual.where(row_draw(["node"]) < count * rows_per_cell / rows))
-        for _ in range(LLOYD_STEPS):
-            centroids = improve_centroids(sample, centroids)
-    return centroids
+    sample = settle(usual.where(row_draw(["node"]) < count * rows_per_cell / rows).hint("rebalance"))
+    for _ in range(LLOYD_STEPS):
+        centroids = improve_centroids(sample, without_twins(centroids, threshold))
+    return without_twins(centroids, threshold)
 
 
-def _directions(centroids: np.ndarray) -> np.ndarray:
-    """The centroids as unit rows in double precision."""
-    rows = centroids.astype(np.float64)
-    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+def _margin(centroids: np.ndarray, threshold: float, exact: bool) -> float:
+    """How near to a boundary a vector must be to visit the cell behind it.
+
+    The fewer dimensions the vectors really use, the more of a link can point across a boundary.
+    They are counted by the participation ratio of the centroids' covariance, which errs on the low side.
+    """
+    longest_link = math.sqrt(2 - 2 * threshold)
+    variances = np.linalg.svd(centroids - centroids.mean(axis=0), compute_uv=False).astype(float) ** 2
+    share = MARGIN_DEVIATIONS * np.linalg.norm(variances) / variances.sum() if variances.any() and not exact else 1
+    return longest_link * min(share, 0.5) + MARGIN_SLACK
 
 
-def _home(nodes: DataFrame, centroids: np.ndarray) -> Column:
-    """The ``cell`` of each ``vector``, and its ``angle`` to that centroid.
+def _cells(nodes: DataFrame, centroids: np.ndarray, margin: float) -> Column:
+    """The ``home`` of each ``vector``, and the other cells that it ``visits``.
 
     Vectors of another length than the centroids share a cell per length, with a negative number.
     """
@@ -112,66 +123,65 @@ def _home(nodes: DataFrame, centroids: np.ndarray) -> Column:
     def assign(vectors: pa.Array) -> pa.Array:
         lengths = batches.list_lengths(vectors)
         is_usual = lengths == length
-        cells, angles = -lengths.astype(np.int32), np.zeros(len(vectors))
+        homes, counts, visits = -lengths.astype(np.int32), np.zeros(len(vectors), int), np.empty(0, np.int32)
         if is_usual.any():
             rows = unit_rows(vectors.filter(is_usual))
-            nearest = nearest_cells(rows, shared.value, 1)[:, 0]
-            cells[is_usual] = nearest
-            angles[is_usual] = np.arccos((rows * _directions(shared.value[nearest])).sum(axis=1).clip(-1, 1))
-        return pa.StructArray.from_arrays([cells, angles], ["cell", "angle"])
-
-    return F.arrow_udf(assign, "cell int, angle double")("vector")
-
-
-def _cells_in_reach(placed: DataFrame, centroids: np.ndarray, threshold: float) -> DataFrame:
-    """Each pair ``cell`` <= ``other`` between which the triangle inequality allows a link."""
-    cells = settle(placed.groupBy("cell").agg(F.max("angle").alias("radius")))
-    measured = cells.where(F.col("cell") >= 0).toArrow()
-    radii = np.full(len(centroids), -np.inf)
-    radii[measured["cell"].to_numpy()] = measured["radius"].to_numpy()
-    shared = placed.sparkSession.sparkContext.broadcast((centroids, radii))
-    reach = math.acos(threshold) + ANGLE_SLACK
-
-    def in_reach(numbers: pa.Array) -> pa.Array:
-        centres, radius = _directions(shared.value[0]), shared.value[1]
+            homes[is_usual], counts[is_usual], visits = cells_in_reach(rows, shared.value, margin)
+        listed = batches.as_lists(visits.astype(np.int32), batches.bounds_of(counts))
+        return pa.StructArray.from_arrays([homes, listed], ["home", "visits"])
 
-        def others(cell: int) -> np.ndarray:
-            apart = np.arccos((centres[cell:] @ centres[cell]).clip(-1, 1))
-            return cell + np.flatnonzero(apart <= radius[cell] + radius[cell:] + reach)
+    return F.arrow_udf(assign, "home int, visits array<int>")("vector")
 
-        return pa.array([others(cell) if cell >= 0 else [cell] for cell in numbers.to_pylist()], pa.list_(pa.int64()))
 
-    return spread(cells, "cell").select("cell", F.explode(F.arrow_udf(in_reach, "array<long>")("cell")).alias("other"))
+def _in_tiles(placed: DataFrame, side_rows: int) -> DataFrame:
+    """Each vector in every tile that it is part of: a ``cell``, a ``left`` block of residents and a ``right`` block.
 
-
-def _tiles(blocks: DataFrame, cell_pairs: DataFrame) -> DataFrame:
-    """Each pair of blocks of these pairs of cells, once."""
-    parts = settle(blocks.select("cell", "block").distinct())
-    pairs = cell_pairs.join(parts.toDF("cell", "left"), "cell").join(parts.toDF("other", "right"), "other")
-    return pairs.where((F.col("cell") != F.col("other")) | (F.col("left") <= F.col("right"))).select("left", "right")
+    A cell's residents are dealt into blocks, and its visitors into further ones. Each block of
+    residents meets itself and all later blocks.
+    """
+    stays = placed.withColumn("cell", F.explode(F.array_append("visits", F.col("home"))))
+    is_resident = F.col("cell") == F.col("home")
+    sizes = stays.groupBy("cell").agg(
+        F.ceil(F.count_if(is_resident) / side_rows).alias("resident_blocks"),
+        F.ceil(F.count_if(~is_resident) / side_rows).alias("visitor_blocks"),
+    )
+    residents, visitors, draw = F.col("resident_blocks"), F.col("visitor_blocks"), F.xxhash64("node")
+    block = F.when(is_resident, F.pmod(draw, residents)).otherwise(residents + F.pmod(draw, visitors))
+    partners = F.sequence(F.lit(0), F.when(is_resident, residents + visitors).otherwise(residents) - 1)
+    dealt = Lookup.of(sizes, "cell").attach(stays, salt_by=["node"]).where(residents > 0).withColumn("block", block)
+    sides = F.least("block", "partner").alias("left"), F.greatest("block", "partner").alias("right")
+    return dealt.withColumn("partner", F.explode(partners)).select(*stays.columns, "block", *sides)
 
 
-def _compare_tiles(blocks: DataFrame, tiles: DataFrame, threshold: float, block_rows: int) -> DataFrame:
+def _compare_tiles(tiles: DataFrame, threshold: float, block_rows: int) -> DataFrame:
     """Like `links.compare_tiles`, but holding the pairs of only ``block_rows`` vectors at a time."""
 
     def compare(rows):
         is_left = rows["block"].to_numpy() == rows["left"].to_numpy()
         rows, lefts = rows.take(np.argsort(~is_left)), is_left.sum()
         units, names, copies = unit_rows(rows["vector"]), rows["node"].to_numpy(), rows["copies"].to_numpy()
-        counts, peers = np.zeros(len(rows), np.int64), names
+        counts, peers, met_earlier = np.zeros(len(rows), np.int64), names, _earlier_meetings(rows)
         for start in range(0, lefts, block_rows):
-            first = start if lefts == len(rows) else lefts
+            first = start if rows["left"][0] == rows["right"][0] else lefts
             linked = units[start : min(start + block_rows, lefts)] @ units[first:].T >= threshold
             ones, others = np.divmod(np.flatnonzero(linked), linked.shape[1])
             ones, others = ones + start, others + first
-            ones, others = ones[ones < others], others[ones < others]
+            is_new = (ones < others) & ~met_earlier(ones, others)
+            ones, others = ones[is_new], others[is_new]
             np.add.at(counts, ones, copies[others])
             np.add.at(counts, others, copies[ones])
             peers = links.smallest_reached(peers, ones, others)
         return pa.table({"node": names, "peer": peers, "links": counts}).filter(counts > 0)
 
-    sides = settle(tiles.withColumn("block", F.explode(F.array_distinct(F.array("left", "right")))))
-    # Behind a shuffle the join copies each vector in one piece; behind a scan it copies value by value.
-    by_block = spread(blocks.select("block", "node", "copies", "vector"), "block")
-    by_tile = spread(by_block.join(sides, "block"), "left", "right").groupBy("left", "right")
+    by_tile = spread(tiles, "cell", "left", "right").groupBy("cell", "left", "right")
     return settle(by_tile.applyInArrow(compare, "node long, peer long, links long"))
+
+
+def _earlier_meetings(rows: pa.Table) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """For pairs of a resident and another row, whether they also meet in a cell of lower number, and count there."""
+    homes, home_of = np.unique(rows["home"].to_numpy(), return_inverse=True)
+    visitor, visited = batches.owners_of(batches.list_lengths(rows["visits"])), batches.flattened(rows["visits"])
+    matters = np.isin(visited, homes) & (visited < rows["cell"][0].as_py())
+    has_visited = np.zeros((len(rows), len(homes)), bool)
+    has_visited[visitor[matters], np.searchsorted(homes, visited[matters])] = True
+    return lambda residents, others: has_visited[residents, home_of[others]]

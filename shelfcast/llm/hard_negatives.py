@@ -120,7 +120,7 @@ def _summarised(vectors: DataFrame, is_anchor: Column, mining: Mining) -> DataFr
 def _search(
     anchors: DataFrame, rows: DataFrame, alike: list[str], eligible: Eligible, count: int, mining: Mining
 ) -> DataFrame:
-    """For each anchor and each ``band`` of its scores, the best eligible rows among those ``alike`` in these columns."""
+    """For each anchor and each ``band`` of its scores, the best eligible rows that are ``alike`` in these columns."""
     lengths = mining.segment_lengths
 
     def search_tile(own: pa.Table, others: pa.Table) -> pa.Table:

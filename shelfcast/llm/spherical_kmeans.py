@@ -24,11 +24,36 @@ def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def nearest_cells(rows: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarray:
-    """For each unit row, the ``count`` centroids with the largest cosines, in no particular order."""
+def _panels(rows: np.ndarray, centroids: np.ndarray) -> Iterator[np.ndarray]:
+    """The cosines of unit rows with the centroids, some rows at a time."""
     height = max(1, PANEL_VALUES // len(centroids))
-    panels = (rows[start : start + height].astype(np.float32) for start in range(0, len(rows), height))
-    return np.concatenate([np.argpartition(panel @ centroids.T, -count)[:, -count:].copy() for panel in panels])
+    return (rows[start : start + height].astype(centroids.dtype) @ centroids.T for start in range(0, len(rows), height))
+
+
+def nearest_cells(rows: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """For each unit row, the centroid with the largest cosine."""
+    return np.concatenate([cosines.argmax(axis=1) for cosines in _panels(rows, centroids)])
+
+
+def cells_in_reach(rows: np.ndarray, centroids: np.ndarray, margin: float) -> list[np.ndarray]:
+    """Each unit row's nearest cell, the number of others whose boundary with it is within ``margin``, and those."""
+    centres, found = centroids.astype(np.float64), []
+    squares = (centres * centres).sum(axis=1)
+    for cosines in _panels(rows, centres):
+        homes = cosines.argmax(axis=1)
+        distinct, place = np.unique(homes, return_inverse=True)
+        apart = np.sqrt(np.maximum(squares[distinct, None] + squares - 2 * centres[distinct] @ centres.T, 0))
+        is_near = cosines.max(axis=1, keepdims=True) - cosines <= margin * apart[place]
+        is_near[np.arange(len(homes)), homes] = False
+        found.append((homes, is_near.sum(axis=1), np.nonzero(is_near)[1]))
+    return [np.concatenate(parts) for parts in zip(*found)]
+
+
+def without_twins(centroids: np.ndarray, cosine: float) -> np.ndarray:
+    """The centroids that do not reach this cosine with an earlier one."""
+    twins = (cosines >= cosine for cosines in _panels(centroids, centroids))
+    first_twin = np.concatenate([np.where(own.any(axis=1), own.argmax(axis=1), len(centroids)) for own in twins])
+    return centroids[first_twin >= np.arange(len(centroids))]
 
 
 def improve_centroids(vectors: DataFrame, centroids: np.ndarray) -> np.ndarray:
@@ -46,7 +71,7 @@ def improve_centroids(vectors: DataFrame, centroids: np.ndarray) -> np.ndarray:
 
     def add_up_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         units = (unit_rows(batch["vector"]) for batch in batches)
-        return add_up((nearest_cells(rows, current.value, 1)[:, 0], np.int64(rows * FIXED_POINT)) for rows in units)
+        return add_up((nearest_cells(rows, current.value), np.int64(rows * FIXED_POINT)) for rows in units)
 
     def add_up_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return add_up((batch["cell"].to_numpy(), flattened(batch["total"]).reshape(-1, shape[1])) for batch in batches)

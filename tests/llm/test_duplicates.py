@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from shelfcast.llm import embedding_dedup, jaccard, links
 from shelfcast.llm.components import connected_components
@@ -99,6 +100,17 @@ def test_a_crowd_is_deduplicated_exactly_without_pairing_all_its_blocks(spark, m
     assert len(products) == 2 and sum(products) < crowd_blocks**2 / 8
 
 
+def test_groups_without_link_counts_are_exact_in_a_crowd_of_many_blocks(spark, monkeypatch):
+    draw = random.Random(18)
+    original, spanning_tiles, crowds = prose(draw, 200), links.spanning_tiles, []
+    rows = list(enumerate([*tangled_texts(), *(edited(draw, original, draw.randint(1, 7)) for _ in range(400))]))
+    monkeypatch.setattr(links, "spanning_tiles", lambda blocks: crowds.append(blocks.count()) or spanning_tiles(blocks))
+    monkeypatch.setattr(jaccard, "BLOCK_ROWS", 3)
+    found = jaccard.jaccard_groups(spark.createDataFrame(rows, DOCUMENTS), count_links=False)
+    assert as_tuples(found) == as_tuples(row[:3] for row in all_pairs_jaccard(rows))
+    assert crowds[0] > jaccard.CROWD_BLOCKS
+
+
 def odd_documents() -> list[tuple]:
     long = prose(random.Random(3), 120_000)
     return [
@@ -185,24 +197,59 @@ def test_a_crowd_of_distinct_near_copies_keeps_all_its_links(spark):
     assert found.component_id.tolist() == [*range(len(others)), *[0] * crowd_rows]
 
 
+@pytest.fixture
+def multiplied(monkeypatch) -> list[float]:
+    """For each search, the number of pairs that its tiles hold."""
+    pairs, compare_tiles = [], embedding_dedup._compare_tiles
+
+    def counting(tiles, *others):
+        sizes = F.expr("count_if(block = left) AS n"), F.expr("count(*) AS m")
+        sides = tiles.groupBy("cell", "left", "right").agg(*sizes)
+        pairs.append(sides.selectExpr("sum(if(left = right, n * (n - 1) / 2, n * (m - n)))").first()[0])
+        return compare_tiles(tiles, *others)
+
+    monkeypatch.setattr(embedding_dedup, "_compare_tiles", counting)
+    return pairs
+
+
 @pytest.mark.parametrize("threshold", [0.8, 0.995])
-def test_distant_cells_are_skipped_without_losing_a_link(spark, monkeypatch, threshold):
+def test_distant_cells_are_skipped_without_losing_a_link(spark, multiplied, threshold):
     vectors = np.random.default_rng(8).normal(size=(1500, 3))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     linked = vectors @ vectors.T >= threshold
     np.fill_diagonal(linked, False)
-    shares, compare_tiles = [], embedding_dedup._compare_tiles
-
-    def counting(blocks, tiles, *others):
-        count = blocks.select("block").distinct().count()
-        shares.append(tiles.count() / (count * (count + 1) / 2))
-        return compare_tiles(blocks, tiles, *others)
-
-    monkeypatch.setattr(embedding_dedup, "_compare_tiles", counting)
     found = grouped_vectors(spark, vectors, threshold=threshold, block_rows=8)
     assert found.n_links.tolist() == linked.sum(axis=1).tolist()
     assert found.component_id.tolist() == smallest_reachable(list(range(len(vectors))), linked)
-    assert shares[0] < 0.7
+    assert multiplied[0] < 0.7 * len(vectors) ** 2 / 2
+
+
+@pytest.mark.parametrize("spread", [None, 0.7], ids=["even", "topics"])
+def test_cells_spare_most_products_and_find_the_links_at_the_threshold(spark, multiplied, spread):
+    draw, planted = np.random.default_rng(9), 5000
+    bases = draw.normal(size=(45_000, 64))
+    bases /= np.linalg.norm(bases, axis=1, keepdims=True)
+    if spread:
+        bases = turned(draw, bases[draw.integers(200, size=len(bases))], np.full(len(bases), spread))
+    vectors = np.concatenate([bases, turned(draw, bases[:planted], draw.uniform(0.9501, 0.952, planted))])
+    panels = np.split(vectors[:planted], 20)
+    true_links = np.concatenate([(panel @ vectors.T >= 0.95).sum(axis=1) - 1 for panel in panels])
+
+    found = grouped_vectors(spark, vectors).n_links[:planted]
+    assert (found <= true_links).all() and found.sum() >= 0.95 * true_links.sum()
+    assert multiplied[0] < 0.1 * len(vectors) ** 2 / 2
+
+
+def test_the_exact_search_misses_no_link_and_a_cosine_equal_to_the_threshold_links(spark):
+    draw = np.random.default_rng(10)
+    bases = draw.normal(size=(1500, 64))
+    bases /= np.linalg.norm(bases, axis=1, keepdims=True)
+    vectors = np.concatenate([bases, turned(draw, bases, draw.uniform(0.949, 0.951, len(bases)))])
+    true_links = (vectors @ vectors.T >= 0.95).sum(axis=1) - 1
+    # The second of these has a norm of 20, so their cosine is 19 / 20.
+    on_threshold = np.pad([[1, 0, 0, 0, 0], [19, 5, 3, 2, 1]], ((0, 0), (0, 59)))
+    found = grouped_vectors(spark, np.concatenate([vectors, on_threshold]), exact=True)
+    assert found.n_links.tolist() == [*true_links, 1, 1]
 
 
 def test_odd_vectors_are_grouped_as_stated(spark):

@@ -17,29 +17,50 @@ from shelfcast.sources.readers import Source, open_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: Source) -> DataFrame:
-    """Drop what the quality network rejects. Without any labels to learn from, all rows stay."""
+    """Drop what the quality network rejects. Without any labels to learn from, all rows stay.
+
+    Texts of any length are scored whole, and a score equal to the threshold stays. Repeated rows share
+    one fate. A row without an id is scored but teaches nothing. Other columns pass through, whatever their names.
+    """
     model = jobs.quality_model(docs, open_table(spark, sf_dir, "labels"))
     return quality.drop_low_quality(fan_out(docs), model)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: Source) -> DataFrame:
-    """Keep the smallest id of each group of exact and near copies. Blank texts are copies of nothing."""
+    """Keep the smallest id of each group of exact and near copies. Blank texts are copies of nothing.
+
+    Texts of any length are compared whole. Repeated rows stay once, a hash of the text decides between
+    equal ids, and a null id loses to any other. Other columns pass through, whatever their names.
+    """
     return jaccard.drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: Source) -> DataFrame:
-    """Drop the documents that quote the benchmark."""
+    """Drop the documents that quote the benchmark.
+
+    Texts of any length are searched whole. Only the text counts, so repeated rows share one fate and
+    ids may be null or equal. Other columns pass through, whatever their names.
+    """
     return decontamination.drop_contaminated(docs, open_table(spark, sf_dir, "benchmark"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: Source) -> DataFrame:
-    """Select four fifths of the words by the weights of the default mix, no row more than once."""
+    """Select four fifths of the words by the weights of the default mix, no row more than once.
+
+    A document is taken whole or not at all, however long it is. A null language or source is one
+    like any other. Rows of a source and language that share an id, or have none, are taken together.
+    Other columns pass through, whatever their names.
+    """
     placed = docs.select("doc_id", jobs.domain_of_source(), "lang", "source", F.struct("*").alias("doc"))
     return mixing.mix(placed, jobs.SINGLE_EPOCH_MIX, mixing.word_count("doc.text")).select("doc.*")
 
 
 def pack_tokens(spark: SparkSession, docs: DataFrame, sf_dir: Source, output_dir: str | None = None) -> DataFrame:
-    """Write the token files, and return each document's place in them and a checksum of its ids."""
+    """Write the token files, and return each document's place in them and a checksum of its ids.
+
+    Texts of any length are encoded whole, and an empty one is just the end id. Every row is written,
+    repeated or not: equal ids in the order of a hash of their texts, and null ids last. Other columns are ignored.
+    """
     return jobs.export_tokens(docs, output_dir)
 
 

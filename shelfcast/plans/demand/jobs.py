@@ -17,13 +17,13 @@ from shelfcast.models.demand import (
     forecast_quantity,
 )
 from shelfcast.models.learners import STANDARD, THOROUGH, Examples, Learner, Learners, fit, plain_inputs
-from shelfcast.operators import exports, facts, metrics, pairs, rfm, routes, series, splits, stock
+from shelfcast.operators import facts, metrics, pairs, rfm, routes, series, splits, stock
 from shelfcast.operators.calendar import Span, own_timelines
 from shelfcast.operators.cleaning import active_series
 from shelfcast.operators.pairs import PAIR_DATE
 from shelfcast.operators.ranking import sample_rows
 from shelfcast.operators.tables import named
-from shelfcast.plans.ingest.jobs import merge_exports
+from shelfcast.plans.ingest.upkeep import StoredTrade
 from shelfcast.plans.inputs import Inputs
 from shelfcast.plans.next_day.jobs import fit_next_day_model
 from shelfcast.plans.order_timing.jobs import order_timing
@@ -166,21 +166,17 @@ def refresh_from_exports(
 
     ``model_dir`` is the output folder of `boosted_demand_training`, by default this job's own. Only
     if it has no pair model is one fitted, on the tables without the files. Keeps the tables
-    ``orders`` and ``lines``, and delivers their rejects, ``purchase_days`` and the CSV ``stock_plan``.
-    It can be stopped and repeated freely.
+    ``orders``, ``lines`` and ``purchase_days`` as `purchase_fact_changes` does, and delivers their
+    rejects and the CSV ``stock_plan``. It can be stopped and repeated freely.
     """
     inputs, output = Inputs(spark, data), Output(spark, "refresh_from_exports", output_dir)
     models = Output(spark, "refresh_from_exports", model_dir or output.folder)
     if not models.current(PAIR_MODEL):
         demand = _pair_demand(inputs, nested=True)
         deliver_model(models, PAIR_MODEL, demand.fit_quantity(learners.pair_quantity), demand.codes)
-    orders, lines = concurrently(
-        spark,
-        lambda: merge_exports(inputs, output, "order_headers", exports.ORDER_LAYOUT, "order_id"),
-        lambda: merge_exports(inputs, output, "order_lines", exports.LINE_LAYOUT, "order_item_id"),
-    )
-    purchases = output.table("purchase_days", facts.purchase_days(orders, lines))
-    today = Span.of(orders).tail()
+    trade = StoredTrade(inputs, output)
+    trade.take_exports()
+    purchases, today = trade.purchase_days(), Span.of(trade.orders.read()).tail()
     forecast = forecast_from_stored(models, PAIR_MODEL, pairs.pair_panel(pairs.pair_histories(purchases), today))
     totals = {
         "pair_count": F.count("*"),

@@ -7,6 +7,7 @@ run again.
 
 from __future__ import annotations
 
+import copy
 import re
 import uuid
 from collections.abc import Collection, Sequence
@@ -27,17 +28,25 @@ class BatchTable:
         self.path = path
         self.schema = schema
         self.part = part
+        self._through: int | None = None
+
+    def as_of(self, batch: int | None) -> BatchTable:
+        """The table as it stood after ``batch``, for reading."""
+        earlier = copy.copy(self)
+        earlier._through = batch
+        return earlier
 
     def batches(self) -> list[int]:
         """The numbers of the finished batches, ascending."""
         markers = files.matching(self.spark, self.path, "batch=*/_SUCCESS")
-        return sorted(int(re.search(r"=(-?\d+)/_SUCCESS$", marker)[1]) for marker in markers)
+        numbers = (int(re.search(r"=(-?\d+)/_SUCCESS$", marker)[1]) for marker in markers)
+        return sorted(number for number in numbers if self._through is None or number <= self._through)
 
     def append(self, batch: int, rows: DataFrame) -> None:
         """Store ``rows`` as ``batch`` unless it is there already. An unfinished attempt is kept apart."""
-        if batch in self.batches():
-            return
         folder = f"{self.path}/batch={batch}"
+        if files.exists(self.spark, f"{folder}/{files.DONE}"):
+            return
         if files.exists(self.spark, folder):
             files.move(self.spark, folder, f"{self.path}/_unfinished/{batch}-{uuid.uuid4().hex}")
         if self.part is None:
@@ -50,6 +59,10 @@ class BatchTable:
         """All finished rows."""
         return self.read_batches(self.batches()).drop("batch")
 
+    def read_after(self, batch: int) -> DataFrame:
+        """The rows of all finished batches after this one."""
+        return self.read_batches([number for number in self.batches() if number > batch]).drop("batch")
+
     def read_batches(self, batches: Sequence[int], parts: Collection[int] | None = None) -> DataFrame:
         """The rows of the given batches, in these parts or all; if there are batches, with their ``batch`` number."""
         if not batches:
@@ -113,6 +126,12 @@ class KeyedTable:
         self.keys = list(keys)
         self.snapshot_every = snapshot_every
 
+    def as_of(self, batch: int) -> KeyedTable:
+        """The table as it stood after ``batch``, for reading."""
+        earlier = copy.copy(self)
+        earlier.snapshots, earlier.changes = self.snapshots.as_of(batch), self.changes.as_of(batch)
+        return earlier
+
     def last_batch(self) -> int | None:
         """The number of the latest finished write, or None for a new table."""
         return max(self.snapshots.batches() + self.changes.batches(), default=None)

@@ -2,44 +2,67 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
-from shelfcast.operators.calendar import Span
-from shelfcast.operators.history import as_of_dates
+from shelfcast.runtime import concurrently, materialize
 from shelfcast.sources.stored import BatchTable
-from shelfcast.streaming.pair_state import PAIR_STATE, advance, features_of
-from shelfcast.streaming.purchase_days import GRACE_DAYS, PurchaseDayFlow, weeks_of
+from shelfcast.streaming.messages import GRACE_DAYS, MessageLog, set_aside_reason
+from shelfcast.streaming.pair_state import CLOSINGS, DAY_MILLIS, LANE_STATE, close_days, features_of, lane_events
+from shelfcast.streaming.queries import start_batches
 
+ITEM_LANES = 4
 
-class PairFeatureFlow(PurchaseDayFlow):
-    """Keeps the purchase fact, and appends to ``features`` every as-of date that has become final.
 
-    A date's features are final once all earlier days are past their grace period. Closing days
-    reads each pair's last stored state and those days' purchases, never the history behind them.
-    The states are a table, so idle pairs get their rows without timers and no customer's items
-    share one task. Appends are numbered by their last date, which makes a replay a no-op.
+class PairFeatureFlow(MessageLog):
+    """Appends to ``features`` every as-of date whose earlier days are all past their grace period.
+
+    Spark keeps the state of each customer's items, dealt into ``lanes`` so that a busy customer is
+    several keys. The watermark is the first day that is still open. When it moves on, an event-time
+    timeout wakes every lane, so idle pairs get their rows too. A batch reads no stored rows but the
+    one that names that day, however long the stream has run. The number of lanes must stay the same
+    for a folder.
+
+    Emitted rows are never revised, so a file that comes after its days have closed is set aside.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, grace_days: int = GRACE_DAYS):
+    def __init__(self, spark: SparkSession, folder: str, grace_days: int = GRACE_DAYS, lanes: int = ITEM_LANES):
         super().__init__(spark, folder, grace_days)
-        self.states = BatchTable(spark, f"{folder}/pair_states", PAIR_STATE)
-        schema = features_of(as_of_dates(self.states.read_batches([]), [])).schema
+        self.lanes = lanes
+        self.progress = BatchTable(spark, f"{folder}/progress", "first_open_day int")
+        schema = features_of(spark.createDataFrame([], CLOSINGS)).schema
         self.features = BatchTable(spark, f"{folder}/pair_features", schema)
 
-    def reason(self) -> Column:
-        """Emitted rows are never revised, so a file that comes after its days have closed is set aside."""
-        emitted = self.features.batches()[-1:]
-        return F.coalesce(super().reason(), *(F.when(F.unix_date("order_date") < day, "day_closed") for day in emitted))
-
-    def apply_batch(self, messages: DataFrame, batch: int) -> None:
-        super().apply_batch(messages, batch)
-        touched = Span.of(self.kept.read_batches([batch]))
-        emitted, final_through = self.features.batches()[-1:], touched.last - self.grace_days
-        if not touched.days or (emitted and final_through <= emitted[0]):
-            return
-        closing = Span(emitted[0] if emitted else touched.first, final_through - 1)
-        purchases = self.purchases.read(weeks_of(closing.days)).where(closing.holds("order_date"))
-        advanced = advance(self.states.read_batches(emitted), purchases, Span(closing.first + 1, final_through))
-        self.states.append(final_through, advanced.where(F.col("day") == final_through).drop("day", "as_of_date"))
-        self.features.append(final_through, features_of(advanced))
+    def start(self, feed: DataFrame, **trigger: bool | str) -> StreamingQuery:
+        """Start or resume the flow with the arguments of ``DataStreamWriter.trigger``."""
+        judged = feed.withColumn("reason", set_aside_reason(self.grace_days))
+        # An event is timed at noon, so that the watermark falls on a midnight and equals no event.
+        noon = F.timestamp_millis(F.col("day").cast("long") * DAY_MILLIS + DAY_MILLIS // 2)
+        closings = (
+            lane_events(judged.where(F.isnull("reason")), self.lanes)
+            .withColumn("noon", noon)
+            .withWatermark("noon", f"{24 * self.grace_days + 12} hours")
+            .groupBy("customer_id", "lane")
+            .applyInPandasWithState(close_days, CLOSINGS, LANE_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+        )
+        # The messages also go round the state, which would drop the overdue ones unseen.
+        both = judged.unionByName(closings, allowMissingColumns=True)
+        return start_batches(both, self.apply_batch, f"{self.folder}/checkpoints/pair_features", **trigger)
+
+    def apply_batch(self, rows: DataFrame, batch: int) -> None:
+        """Store one micro-batch of messages and closings. A write that a stopped run has finished is skipped."""
+        # Reading the batch is what moves the state on, so it is read exactly once, even on a replay.
+        rows = materialize(rows)
+        first_open_day = self.progress.read_batches([batch - 1]).first().first_open_day if batch else 0
+        day = F.unix_date("order_date")
+
+        def file_messages() -> None:
+            reason = F.coalesce("reason", F.when(day < first_open_day, "day_closed"))
+            kept = self.file(rows.where(F.isnull("closing")).drop("closing").withColumn("reason", reason), batch)
+            moved_on = F.greatest(F.max(day) - self.grace_days, F.lit(first_open_day))
+            self.progress.append(batch, kept.agg(moved_on.alias("first_open_day")))
+
+        features = features_of(rows.where(F.isnotnull("closing")))
+        concurrently(self.spark, file_messages, lambda: self.features.append(batch, features))

@@ -6,36 +6,39 @@ window, and a tally for each warehouse that has served it.
 
 from __future__ import annotations
 
+import bisect
+import json
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 
-from shelfcast.operators.calendar import Span
-from shelfcast.operators.history import as_of_dates
-from shelfcast.operators.pairs import PAIR_DATE, PAIR_FEATURES, USUAL_WAREHOUSE
-from shelfcast.operators.tables import Lookup, with_pinned
-from shelfcast.runtime import spread
+from shelfcast.functions.arrow import ship_with_tasks
+from shelfcast.operators.pairs import PAIR_FEATURES, USUAL_WAREHOUSE
 from shelfcast.terms import PAIR, TRAILING_DAYS
 
-PURCHASES = "array<struct<day int, quantity double, warehouse_id bigint>>"
+DAY_MILLIS = 86_400_000
+
+# Per customer and lane: the first open day, the customer's purchase days before it, the open days'
+# events and each item's `STATE`. The last two are JSON.
+LANE_STATE = "first_open_day int, visits int, events string, pairs string"
+# ``visit`` is the number of the pair's last purchase day among all those of its customer.
 STATE = (
-    "struct<purchases int, first_day int, last_day int, last_quantity double, last_warehouse bigint, total double, "
-    f"largest double, recent {PURCHASES}, tallies array<struct<times int, last_day int, warehouse_id bigint>>>"
+    "struct<purchases int, first_day int, last_day int, visit int, last_quantity double, last_warehouse bigint, "
+    "total double, largest double, recent array<struct<day int, quantity double>>, "
+    "tallies map<string, struct<times int, last_day int, warehouse_id bigint>>>"
+)
+UNSEEN = {"purchases": 0, "total": 0.0, "largest": 0.0, "recent": [], "tallies": {}}
+# What closing some days says of a pair, as JSON: the state in force on each stretch of as-of dates.
+CLOSINGS = "customer_id bigint, closing string"
+CLOSING = (
+    "item_name string, earlier_visits int, visits array<int>, "
+    f"stretches array<struct<from_day int, to_day int, state {STATE}>>"
 )
-PAIR_STATE = f"customer_id bigint, item_name string, state {STATE}, visits_since int"
-
-UNSEEN = f"cast(struct(0, null, null, null, null, 0, 0, array(), array()) AS {STATE})"
-# The state s after purchase p. The greatest tally is that of the usual warehouse.
-FOLD = f"""cast(struct(
-    s.purchases + 1, coalesce(s.first_day, p.day), p.day, p.quantity, p.warehouse_id,
-    s.total + p.quantity, greatest(s.largest, p.quantity),
-    array_append(filter(s.recent, old -> old.day > p.day - {max(TRAILING_DAYS)}), p),
-    array_append(
-        filter(s.tallies, other -> other.warehouse_id != p.warehouse_id),
-        named_struct(
-            'times', coalesce(get(filter(s.tallies, own -> own.warehouse_id = p.warehouse_id), 0).times, 0) + 1,
-            'last_day', p.day,
-            'warehouse_id', p.warehouse_id))
-) AS {STATE})"""
 
 GAP = "try_divide(state.last_day - state.first_day, state.purchases - 1)"
 FEATURES = {
@@ -52,28 +55,98 @@ FEATURES = {
     },
     "avg_days_between_item_orders": GAP,
     "stop_ratio": f"try_divide(day - state.last_day, {GAP})",
-    "orders_since_last_purchase_of_item": "visits_since",
-    USUAL_WAREHOUSE: "array_max(state.tallies).warehouse_id",
+    "orders_since_last_purchase_of_item": "earlier_visits + size(filter(visits, v -> v < day)) - state.visit",
+    USUAL_WAREHOUSE: "array_max(map_values(state.tallies)).warehouse_id",
     "last_warehouse_of_this_item": "state.last_warehouse",
 }
 
+ship_with_tasks(__name__)
+
+
+def lane_events(messages: DataFrame, lanes: int) -> DataFrame:
+    """Each message as a ``line`` of JSON for its item's ``lane``, and an empty one for all lanes of its customer.
+
+    The empty lines tell every lane on which days the customer bought anything. They are made
+    distinct within each task, so a busy customer's lanes do not each get all their messages.
+    """
+
+    def distinct_days(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
 
-def advance(states: DataFrame, purchases: DataFrame, dates: Span) -> DataFrame:
-    """Each known pair's state as of each of ``dates``, from earlier ``states`` and all ``purchases`` since."""
     day = F.unix_date("order_date").alias("day")
-    bought = F.sort_array(F.collect_list(F.struct(day, "quantity", "warehouse_id"))).alias("bought")
-    pairs = spread(states, *PAIR).join(spread(purchases, *PAIR).groupBy(*PAIR).agg(bought), list(PAIR), "full")
-    visits = Lookup.of(purchases.groupBy("customer_id").agg(F.collect_set(day).alias("visits")), "customer_id")
-    known_from = F.expr("coalesce(state.first_day, bought[0].day) + 1")
-    dated = as_of_dates(visits.attach(pairs, salt_by=["item_name"]), dates, known_from)
-
-    before = "filter(coalesce(bought, array()), p -> p.day < day)"
-    folded = with_pinned(dated, "folded", F.expr(f"aggregate({before}, coalesce(state, {UNSEEN}), (s, p) -> {FOLD})"))
-    carried = "if(folded.last_day = state.last_day, visits_since, 0)"
-    since = "size(filter(coalesce(visits, array()), visit -> visit > folded.last_day AND visit < day))"
-    return folded.selectExpr(*PAIR_DATE, "day", "folded AS state", f"{carried} + {since} AS visits_since")
-
-
-def features_of(advanced: DataFrame) -> DataFrame:
-    """The `PAIR_FEATURES` of the rows of `advance`."""
-    return advanced.selectExpr(*PAIR_DATE, *(f"{FEATURES[name]} AS {name}" for name in PAIR_FEATURES))
+    # Adding zero turns a negative zero into a plain one, so that equal messages are equal as text.
+    fields = "order_id", "warehouse_id", "order_item_id", "item_name", (F.col("quantity") + 0.0).alias("quantity")
+    lane = F.pmod(F.xxhash64("item_name"), F.lit(lanes)).cast("int").alias("lane")
+    lines = messages.select("customer_id", day, lane, F.to_json(F.struct(*fields)).alias("line"))
+    visits = messages.select("customer_id", day).mapInArrow(distinct_days, "customer_id bigint, day int")
+    return lines.union(visits.select("*", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))), F.lit("")))
+
+
+def close_days(key: tuple[int, int], frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Take in a lane's new events, and emit the `CLOSINGS` of the days that the watermark has passed."""
+    now_open = state.getCurrentWatermarkMs() // DAY_MILLIS
+    was_open, visits, events, pairs = state.get if state.exists else (now_open, 0, "[]", "{}")
+    events = set(map(tuple, json.loads(events)))
+    for frame in frames:
+        events.update(event for event in zip(frame["day"].tolist(), frame["line"].tolist()) if event[0] >= now_open)
+
+    closings = []
+    if now_open > was_open:
+        due = sorted(event for event in events if event[0] < now_open)
+        days, states, bought = sorted({day for day, _ in due}), json.loads(pairs), _purchases(due)
+        for item in states.keys() | bought.keys():
+            changes = [(was_open + 1, states[item])] if item in states else []
+            for day, lines in bought[item].items():
+                states[item] = _folded(states.get(item, UNSEEN), day, visits + bisect.bisect(days, day), lines)
+                changes.append((day + 1, states[item]))
+            closing = {"item_name": item, "earlier_visits": visits, "visits": days}
+            closings.append(json.dumps(closing | {"stretches": _stretches(changes, now_open)}))
+        visits, events, pairs = visits + len(days), events.difference(due), json.dumps(states)
+
+    state.update((now_open, visits, json.dumps(list(events)), pairs))
+    state.setTimeoutTimestamp((now_open + 1) * DAY_MILLIS - 1)
+    if closings:
+        yield pd.DataFrame({"customer_id": key[0], "closing": closings})
+
+
+def features_of(closings: DataFrame) -> DataFrame:
+    """The `PAIR_FEATURES` on every as-of date of these `CLOSINGS`."""
+    pairs = closings.select("customer_id", F.inline(F.array(F.from_json("closing", CLOSING))))
+    days = pairs.select("*", F.inline("stretches")).withColumn("day", F.explode(F.sequence("from_day", "to_day")))
+    features = (f"{FEATURES[name]} AS {name}" for name in PAIR_FEATURES)
+    return days.selectExpr(*PAIR, "date_from_unix_date(day) AS as_of_date", *features)
+
+
+def _purchases(events: Iterable[tuple[int, str]]) -> dict[str, dict[int, list[dict]]]:
+    """The lines of each item on each day, in the order of the events."""
+    bought = defaultdict(lambda: defaultdict(list))
+    for day, line in ((day, json.loads(text)) for day, text in events if text):
+        bought[line["item_name"]][day].append(line)
+    return bought
+
+
+def _folded(state: dict, day: int, visit: int, lines: Sequence[dict]) -> dict:
+    """The state after a purchase day. The greatest tally is that of the usual warehouse."""
+    quantity = sum(line.get("quantity", 0.0) for line in lines)
+    _, warehouse = max((line["order_id"], line["warehouse_id"]) for line in lines)
+    times = state["tallies"].get(str(warehouse), {"times": 0})["times"] + 1
+    recent = [purchase for purchase in state["recent"] if purchase["day"] > day - max(TRAILING_DAYS)]
+    return {
+        "purchases": state["purchases"] + 1,
+        "first_day": state.get("first_day", day),
+        "last_day": day,
+        "visit": visit,
+        "last_quantity": quantity,
+        "last_warehouse": warehouse,
+        "total": state["total"] + quantity,
+        "largest": max(state["largest"], quantity),
+        "recent": [*recent, {"day": day, "quantity": quantity}],
+        "tallies": state["tallies"] | {str(warehouse): {"times": times, "last_day": day, "warehouse_id": warehouse}},
+    }
+
+
+def _stretches(changes: Sequence[tuple[int, dict]], last_day: int) -> list[dict]:
+    """From states and the days on which they come into force, the days on which each holds."""
+    ends = [*(day - 1 for day, _ in changes[1:]), last_day]
+    return [{"from_day": day, "to_day": end, "state": state} for (day, state), end in zip(changes, ends) if day <= end]

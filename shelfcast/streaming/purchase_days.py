@@ -2,24 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfcast.functions.dates import utc_day
 from shelfcast.functions.numbers import or_zero
-from shelfcast.runtime import concurrently
-from shelfcast.sources.schemas import LINE_FEED, ddl
-from shelfcast.sources.stored import BatchTable, KeyedTable
+from shelfcast.sources.schemas import ddl
+from shelfcast.sources.stored import KeyedTable
+from shelfcast.streaming.messages import GRACE_DAYS, MESSAGE, MessageLog, set_aside_reason
 from shelfcast.streaming.queries import start_batches
-from shelfcast.terms import PAIR
-
-# A message counts if it arrives at most this many days after its order date.
-GRACE_DAYS = 2
-DAYS_PER_PART = 7
-
-PAIR_DAY = (*PAIR, "order_date")
-MESSAGE = [name for name in LINE_FEED if name != "received_at"]
+from shelfcast.terms import PAIR_DAY
 
 PURCHASE_DAY = {
     "customer_id": "bigint",
@@ -28,79 +20,47 @@ PURCHASE_DAY = {
     "quantity": "double",
     "line_count": "bigint",
     "warehouse_id": "bigint",
+    "batches": "array<bigint>",
 }
 
 
-def set_aside_reason(grace_days: int = GRACE_DAYS) -> Column:
-    """Why a message does not count, or null. It depends on the message alone, never on batching."""
-    delay = utc_day("received_at") - F.unix_date("order_date")
-    return (
-        F.when(F.col("order_date").isNull(), "no_date")
-        .when(F.col("item_name").isNull(), "no_item")
-        .when(delay > grace_days, "late")
-        .when(delay < 0, "dated_ahead")
-    )
-
-
 def purchase_totals(messages: DataFrame) -> DataFrame:
-    """Each purchase day's totals, with messages that differ only in their arrival counted once."""
-    totals = messages.select(*MESSAGE).distinct().groupBy(*PAIR_DAY).agg(
+    """Each purchase day's totals, and the ``batches`` that first brought its messages. Repeats count once."""
+    once = messages.groupBy(*MESSAGE).agg(F.min("batch").alias("batch"))
+    return once.groupBy(*PAIR_DAY).agg(
         F.sum(or_zero("quantity")).alias("quantity"),
         F.count("*").alias("line_count"),
         F.max(F.struct("order_id", "warehouse_id"))["warehouse_id"].alias("warehouse_id"),
+        F.collect_set("batch").alias("batches"),
     )
-    return totals.select(*PURCHASE_DAY)
 
 
-def weeks_of(days: range) -> set[int]:
-    """The parts of the stored tables that hold these day numbers."""
-    return {day // DAYS_PER_PART for day in days}
-
-
-class PurchaseDayFlow:
-    """Upserts changed purchase days into ``purchases``, and files every message in ``kept`` or ``aside``.
+class PurchaseDayFlow(MessageLog):
+    """Upserts changed purchase days into ``purchases``.
 
     A watermark would silently discard a file that arrives out of order. The messages are therefore
-    stored by week instead of held in stream state, and a batch adds up its own purchase days again
-    from the weeks that it touches. Everything lives under ``folder``, which every executor must reach.
+    stored instead of held in stream state. A batch adds up its own purchase days again, and opens
+    only the earlier batches that those days name.
     """
 
     def __init__(self, spark: SparkSession, folder: str, grace_days: int = GRACE_DAYS):
-        self.spark = spark
-        self.folder = folder
-        self.grace_days = grace_days
-        week = F.floor(F.unix_date("order_date") / DAYS_PER_PART)
-        self.purchases = KeyedTable(spark, f"{folder}/purchase_days", ddl(PURCHASE_DAY), PAIR_DAY, part=week)
-        self.kept = BatchTable(spark, f"{folder}/messages", ddl(LINE_FEED), part=week)
-        self.aside = BatchTable(spark, f"{folder}/set_aside", ddl(LINE_FEED | {"reason": "string"}))
+        super().__init__(spark, folder, grace_days)
+        self.purchases = KeyedTable(spark, f"{folder}/purchase_days", ddl(PURCHASE_DAY), PAIR_DAY, part=self.kept.part)
 
     def start(self, feed: DataFrame, **trigger: bool | str) -> StreamingQuery:
         """Start or resume the flow with the arguments of ``DataStreamWriter.trigger``."""
         return start_batches(feed, self.apply_batch, f"{self.folder}/checkpoints/purchase_days", **trigger)
 
-    def reason(self) -> Column:
-        """Why a message that arrives now does not count, or null."""
-        return set_aside_reason(self.grace_days)
-
     def apply_batch(self, messages: DataFrame, batch: int) -> None:
         """Store one micro-batch. Each step is skipped if a run that stopped has finished it."""
-        judged = messages.withColumn("reason", self.reason())
-        concurrently(
-            self.spark,
-            lambda: self.aside.append(batch, judged.where(F.isnotnull("reason"))),
-            lambda: self.kept.append(batch, judged.where(F.isnull("reason")).drop("reason")),
-        )
-        new = self.kept.read_batches([batch]).drop("batch")
-        others = [number for number in self.kept.batches() if number != batch]
-        earlier = self.kept.read_batches(others, self.kept.parts_in(new) if others else None).drop("batch")
-        self.purchases.upsert(batch, purchase_totals(new.unionByName(earlier.join(new, list(PAIR_DAY), "left_semi"))))
-
-    def set_aside(self) -> DataFrame:
-        """The messages that did not count, each with its ``reason``."""
-        return self.aside.read()
-
-    def ledger(self) -> DataFrame:
-        """How many ``messages`` were 'counted', 'repeated' or set aside for each reason. They add up to the feed."""
-        deliveries = self.kept.read().groupBy(*MESSAGE).count()
-        kept = deliveries.agg(F.count("*").alias("counted"), F.sum(F.col("count") - 1).alias("repeated")).fillna(0)
-        return kept.unpivot([], None, "outcome", "messages").union(self.set_aside().groupBy("reason").count())
+        kept = self.file(messages.withColumn("reason", set_aside_reason(self.grace_days)), batch)
+        if batch:
+            weeks = self.kept.parts_in(kept)
+            touched = self.purchases.read(weeks).join(kept, list(PAIR_DAY), "left_semi")
+            if earlier := [number for (number,) in touched.select(F.explode("batches")).distinct().collect()]:
+                kept = kept.unionByName(self.kept.read_batches(earlier, weeks).join(kept, list(PAIR_DAY), "left_semi"))
+        self.purchases.upsert(batch, purchase_totals(kept))
+
+    def purchase_days(self) -> DataFrame:
+        """The stored table without the batches behind it."""
+        return self.purchases.read().drop("batches")

@@ -2,6 +2,7 @@
 
 import os
 import random
+from collections import Counter
 from collections.abc import Iterable
 
 import pyarrow.parquet as pq
@@ -9,8 +10,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelfcast.plans.streams import jobs
-from shelfcast.sources.stored import BatchTable, KeyedTable
+from shelfcast.sources.readers import read_stream
+from shelfcast.sources.stored import BatchTable
+from shelfcast.streaming.pair_features import PairFeatureFlow
 from shelfcast.streaming.purchase_days import PurchaseDayFlow
+from shelfcast.streaming.queries import await_end
 from tests.brute_force import read_delivery
 from tests.builders import arrow_table, awkward_feed
 from tests.comparison import assert_same_rows, defined
@@ -25,12 +29,12 @@ STREAMS = {
 }
 
 
-def deliver(folder, table: str, rows: list[dict], parts: Iterable[int]) -> None:
+def deliver(folder, table: str, rows: list[dict], parts: Iterable[int], files: int = FILES) -> None:
     """Let some of the files that make up ``rows`` arrive, in order."""
     (folder / table).mkdir(exist_ok=True)
     for part in parts:
         path = folder / table / f"{part}.parquet"
-        pq.write_table(arrow_table(table, rows[part * len(rows) // FILES : (part + 1) * len(rows) // FILES]), path)
+        pq.write_table(arrow_table(table, rows[part * len(rows) // files : (part + 1) * len(rows) // files]), path)
         os.utime(path, (1_700_000_000 + part,) * 2)
 
 
@@ -75,18 +79,49 @@ def test_every_message_is_accounted_for_when_a_file_arrives_last(spark, awkward,
         assert ledger["day_closed"] > 0
 
 
-def test_closing_days_reads_only_their_weeks(spark, awkward, tmp_path, monkeypatch):
-    read, weeks = KeyedTable.read, []
+def test_a_late_batch_of_pair_features_opens_no_more_than_an_early_one(spark, awkward, tmp_path, monkeypatch):
+    rows = pq.read_table(awkward / "line_feed.parquet").to_pylist()
+    deliver(tmp_path, "line_feed", rows, range(12), files=12)
+    flow, opened = PairFeatureFlow(spark, str(tmp_path / "out"), lanes=3), Counter()
+    read_batches, apply_batch = BatchTable.read_batches, flow.apply_batch
+
+    def counted(frame, batch):
+        def recorded_read(self, batches, parts=None):
+            opened[batch] += len(batches)
+            return read_batches(self, batches, parts)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(BatchTable, "read_batches", recorded_read)
+            patch.delattr(BatchTable, "batches")
+            apply_batch(frame, batch)
+
+    flow.apply_batch = counted
+    await_end(flow.start(read_stream(spark, tmp_path, "line_feed", 1), availableNow=True))
+    assert [opened[batch] for batch in range(1, 12)] == [2] * 11
+    assert_same_rows(flow.features.read().toArrow(), defined(awkward, "stream_pair_features"))
+    assert sum(count for _, count in flow.ledger().collect()) == len(rows)
 
-    def recorded_read(self, parts=None):
-        weeks.append(parts)
-        return read(self, parts)
 
-    monkeypatch.setattr(KeyedTable, "read", recorded_read)
-    deliver(tmp_path, "line_feed", pq.read_table(awkward / "line_feed.parquet").to_pylist(), range(2))
-    jobs.stream_pair_features(spark, tmp_path, files_per_batch=1)
-    first, second = weeks
-    assert min(first) < max(first) <= min(second)
+def test_pair_features_are_those_of_exactly_the_messages_that_the_ledger_keeps(spark, awkward, tmp_path):
+    rows = pq.read_table(awkward / "line_feed.parquet").to_pylist()
+    for parts in ((0, 3), (2,), (1,)):
+        deliver(tmp_path, "line_feed", rows[::2] + rows[1::2], parts)
+        result = jobs.stream_pair_features(spark, tmp_path, tmp_path / "out")
+    kept = PairFeatureFlow(spark, str(tmp_path / "out")).kept.read()
+    kept.write.parquet(str(tmp_path / "kept" / "line_feed.parquet"))
+    assert_same_rows(result.toArrow(), defined(tmp_path / "kept", "stream_pair_features"))
+
+
+def test_purchase_days_open_only_the_batches_that_hold_their_messages(spark, awkward, tmp_path):
+    rows = pq.read_table(awkward / "line_feed.parquet").to_pylist()
+    deliver(tmp_path, "line_feed", rows, range(10), files=12)
+    jobs.stream_purchase_days(spark, tmp_path, tmp_path / "out", files_per_batch=9)
+    # The damage is made up for the test: a batch that opens the first one's messages fails.
+    for path in tmp_path.glob("out/messages/batch=0/*/*.parquet"):
+        path.write_text("cut off")
+    deliver(tmp_path, "line_feed", rows, (10, 11), files=12)
+    result = jobs.stream_purchase_days(spark, tmp_path, tmp_path / "out")
+    assert_same_rows(result.toArrow(), defined(awkward, "stream_purchase_days"))
 
 
 def test_late_and_invalid_messages_are_set_aside_by_their_utc_date(spark, awkward, tmp_path):

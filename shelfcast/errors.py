@@ -13,5 +13,9 @@ class NotEnoughHistory(ShelfcastError):
     """There are too few labelled dates to cut into training, validation and test periods."""
 
 
+class NotEnoughExamples(ShelfcastError):
+    """A part of the rows on which a model is to be trained or judged is empty, or lacks one of the labels."""
+
+
 class SetupError(ShelfcastError):
     """The Spark session lacks a setting that the jobs need."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import sys
 from collections.abc import Callable, Sequence
 
@@ -42,11 +43,38 @@ def lengths_of(lists: pa.Array) -> np.ndarray:
 def matrix_of(lists: pa.Array) -> np.ndarray:
     """One row per list, padded on the right with zeros."""
     lengths = lengths_of(lists)
+    if lengths.min() == lengths.max():
+        return lists.flatten().to_numpy().reshape(len(lists), lengths[0]).astype(float)
     matrix = np.zeros((len(lists), lengths.max()))
     matrix[np.arange(lengths.max()) < lengths[:, None]] = lists.flatten().to_numpy()
     return matrix
 
 
+def rows_last(column: pa.Array) -> np.ndarray:
+    """Numbers, or lists of one shape that may be nested, as one array whose last axis is the rows."""
+    shape = [len(column)]
+    while pa.types.is_list(column.type):
+        shape.append(len(column[0]))
+        column = column.flatten()
+    return np.moveaxis(column.to_numpy().reshape(shape), 0, -1)
+
+
+def pack(*arrays: np.ndarray) -> bytes:
+    """Arrays of any shapes and types as one binary value."""
+    packed = io.BytesIO()
+    for array in arrays:
+        np.save(packed, array, allow_pickle=False)
+    return packed.getvalue()
+
+
+def unpack(packed: bytes | pa.Buffer) -> list[np.ndarray]:
+    """The arrays that `pack` was given."""
+    stream, arrays = io.BytesIO(packed), []
+    while stream.tell() < len(packed):
+        arrays.append(np.load(stream))
+    return arrays
+
+
 def lists_of(matrix: np.ndarray) -> pa.Array:
     """One list per row, with null in place of NaN."""
     rows, width = matrix.shape

@@ -1,46 +1,42 @@
 """Gradient boosting in few passes over all rows, with the same result under any partitioning.
 
-MLlib needs a pass for every level of every tree, and draws its split points from a sample that
-depends on the partitions. Here:
+MLlib needs a pass for every level of every tree of every model, and draws its split points from a
+sample that depends on the partitions. Here:
 
 - Trees grow in cohorts, and a new cohort starts in every pass. One pass therefore adds a level to
   each growing cohort and completes the oldest, always on the current residuals. Three hundred
   trees of depth 8 take about 25 passes instead of 2,400.
-- Split points come from exact counts on a fixed grid, and every sum is one of whole numbers, so
-  neither the order of rows nor the number of tasks can change a split or a leaf.
+- Any number of models share one stored table and every pass. Each comes out exactly as if it had
+  been fitted alone, so rows that it leaves out cannot reach it, not even through a split point.
+- Each row's prediction is stored with it, so a pass evaluates only the trees that are new.
+- Split points come from exact counts on a fixed grid, and every sum is a wide one of whole numbers,
+  so neither the order of rows nor their number or that of tasks can upset a split or a leaf.
 
 Only histograms leave the tasks. Their size depends on the settings, not on the data.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shelfcast.functions.arrow import ship_with_tasks
+from shelfcast.models.binned import TRAINS, UNUSED, VALIDATES, Block, Question, Slots, binned_blocks, split_points
+from shelfcast.models.cohorts import FINE_BORDERS, Cohort, leaf_steps
+from shelfcast.models.losses import MEASURES, PRECISION, Curve, LogisticLoss, SquaredLoss
 from shelfcast.models.passes import Passes
-from shelfcast.models.trees import GRID_CELLS, Trees, grid_cells, leaves_of
+from shelfcast.models.trees import GRID_CELLS, Bins, Trees, grid_cells
 from shelfcast.terms import SEED
 
-BLOCK_ROWS = 16_384
-# Each input has FINE_BORDERS split points. A level tries every STRIDE-th, from a random one on.
-BINS, STRIDE = 16, 8
-FINE_BORDERS = (BINS - 1) * STRIDE
-LEAST_INPUTS_TRIED = 3
-# Sums are kept in whole multiples of this fraction of a typical term.
-PRECISION = 2.0**-24
-
 ship_with_tasks(__name__)
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """Boosted trees, cut to the number with the least validation error.
+    """Boosted trees, cut to the number that validates best unless ``keep_all`` is set.
 
     ``cohort`` trees take their step from the same residuals, so times ``rate`` it should stay
     below 1. Growth ends after ``patience`` trees without a better validation error, which for a
@@ -56,151 +52,198 @@ class Boosting:
     absolute_error: bool = False
     input_share: float = 0.2
     prior_rows: float = 20
+    keep_all: bool = False
 
 
-class Curve(NamedTuple):
-    """The rows in both parts, and their errors after 0, 1, 2, ... trees. Without rows the error is NaN."""
-
-    train_rows: int
-    validation_rows: int
-    errors: np.ndarray
-
-    @property
-    def best(self) -> int:
-        """The least number of trees with the lowest validation error, or all if nothing validates."""
-        return int(self.errors[:, 1].argmin()) if self.validation_rows else len(self.errors) - 1
-
-
-class _Block(NamedTuple):
-    is_validation: bool
-    cells: np.ndarray
-    labels: np.ndarray
-    weights: np.ndarray
-
-
-@dataclass(frozen=True)
-class _Loss:
-    """Squared or logistic loss, in units that make its terms whole numbers."""
-
-    logistic: bool
-    power: int
-    label_unit: float
-    weight_unit: float
-
-    def slopes(self, block: _Block, output: np.ndarray) -> np.ndarray:
-        """Each row's residual as the real part, and the curvature of its loss as the imaginary one."""
-        expected = 0.5 + 0.5 * np.tanh(output / 2) if self.logistic else output
-        curvature = expected * (1 - expected) if self.logistic else 1
-        terms = (block.labels - expected) / self.label_unit + 1j * curvature
-        return np.round(terms * (block.weights / self.weight_unit))
-
-    def error(self, block: _Block, output: np.ndarray) -> float:
-        if self.logistic:
-            errors = np.logaddexp(0, output * (1 - 2 * block.labels))
-        else:
-            errors = np.abs((block.labels - output) / self.label_unit) ** self.power
-        return np.round(errors * block.weights / self.weight_unit).sum()
+def boost(
+    rows: DataFrame, questions: Sequence[Question], settings: Boosting, loss: type[SquaredLoss]
+) -> list[tuple[Trees, Curve] | None]:
+    """For each question its trees and the whole curve of their errors, or None if it has no training row."""
+    blocks, slots = binned_blocks(rows, questions)
+    with Passes(blocks) as passes:
+        fits = _start(passes, slots, settings, loss)
+        while running := [fit for fit in fits.values() if not fit.has_ended]:
+            _one_pass(passes, running)
+    return [fits[model].result() if model in fits else None for model in range(len(questions))]
 
 
 @dataclass(frozen=True)
-class _Cohort:
-    """Growing trees: their questions so far, and for the next level the inputs and offsets to try."""
-
-    inputs: np.ndarray
-    borders: np.ndarray
-    gains: np.ndarray
-    tried: np.ndarray
-    offsets: np.ndarray
+class _Errand:
+    """What the tasks do for one model in one pass: judge its new trees, and count for its growing ones."""
+
+    slots: Slots
+    inputs: np.ndarray | slice
+    bins: Bins
+    loss: SquaredLoss
+    new_trees: Trees
+    # Which row of a block's stored outputs is this model's, if any are stored yet.
+    stored_at: int | None
+    growing: Sequence[Cohort]
 
     @property
-    def shape(self) -> tuple[int, ...]:
-        """That of its histograms: tree, input tried, node and bin."""
-        return *self.tried.shape, 2 ** self.inputs.shape[1], BINS
-
-    def count(self, histograms: np.ndarray, cells: np.ndarray, fine_bins: np.ndarray, slopes: np.ndarray) -> None:
-        """Add the rows' slopes to the histograms."""
-        for tree, nodes in enumerate(leaves_of(cells, self.inputs, self.borders)):
-            first_bins = nodes.astype(np.min_scalar_type(self.shape[2] * BINS)) * BINS
-            places = first_bins + (fine_bins[self.tried[tree]] + self.offsets[tree, :, None]) // STRIDE
-            for histogram, place in zip(histograms[tree], places):
-                np.add.at(histogram.reshape(-1), place.astype(np.intp), slopes)
-
-
-def boost(rows: DataFrame, settings: Boosting, logistic: bool) -> tuple[Trees, Curve] | None:
-    """Fit ``label`` from the array ``features``, by ``weight``. Rows with ``is_validation`` only judge.
-
-    Returns the trees up to the best one and the whole curve, or None if there is no training row.
-    """
-    blocks = rows.mapInArrow(_pack, "is_validation boolean, cells binary, labels binary, weights binary")
-    return _grow(Passes(blocks), settings, logistic)
-
-
-def _grow(passes: Passes, settings: Boosting, logistic: bool) -> tuple[Trees, Curve] | None:
-    sizes = passes.add_up(_sizes, 3 + 2 * GRID_CELLS)
-    train_rows, validation_rows, values = sizes[:3].tolist()
-    if not train_rows:
-        return None
-    label_unit, weight_unit = map(_typical_size, sizes[3:].reshape(2, -1))
-    power = 1 if logistic or settings.absolute_error else 2
-    loss = _Loss(logistic, power, 1.0 if logistic else label_unit, weight_unit * PRECISION)
-    fine_borders, mean, part_weights = _survey(passes, values // train_rows, loss)
-    share = np.clip(mean, PRECISION, 1 - PRECISION)
-    trees = Trees.none(float(np.log(share / (1 - share)) if logistic else mean), settings.depth)
-
-    random, prior = np.random.default_rng(SEED), settings.prior_rows * part_weights[0] / train_rows
-    prior /= 4 if logistic else 1
-    curve, growing, started = Curve(train_rows, validation_rows, np.empty((0, 2))), [], 0
-    while True:
-        if count := min(settings.cohort, settings.trees - started):
-            growing.append(_Cohort(*(np.empty((count, 0), kind) for kind in (int, np.uint16, float, int, int))))
-            started += count
-        growing = [_with_trials(cohort, len(fine_borders), settings.input_share, random) for cohort in growing]
-        errors, histograms = _one_pass(passes, loss, fine_borders, trees, len(curve.errors), growing)
-        means = errors / np.where(part_weights > 0, part_weights, np.nan)
-        curve = curve._replace(errors=np.vstack([curve.errors, means ** (1 / power) * loss.label_unit]))
-        end = _end_of_patience(curve, settings.patience)
-        if end or not growing:
-            curve = curve._replace(errors=curve.errors[:end])
-            return trees.first(curve.best), curve
-
-        growing, leaves = map(list, zip(*(_split(*both, fine_borders, prior) for both in zip(growing, histograms))))
-        if growing[0].inputs.shape[1] == settings.depth:
-            grown, steps = growing.pop(0), _leaf_steps(leaves[0], prior) * settings.rate * loss.label_unit
-            trees = trees.extended(
-                inputs=grown.inputs, borders=grown.borders, gains=grown.gains, values=steps, covers=leaves[0].imag
+    def sizes(self) -> list[int]:
+        return [2 * MEASURES * (len(self.new_trees) + 1), *(2 * int(np.prod(each.shape)) for each in self.growing)]
+
+    def sections(self, sums: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The (new trees, part, measure) sums, and each cohort's histograms."""
+        measures, *flat = np.split(sums, np.cumsum(self.sizes[:-1]))
+        histograms = [part.view(complex).reshape(cohort.shape) for part, cohort in zip(flat, self.growing)]
+        return measures.reshape(-1, 2, MEASURES), histograms
+
+    def run(self, block: Block, sums: np.ndarray, binned: dict[int, np.ndarray]) -> np.ndarray:
+        """Add the block to the sums, and return its outputs. ``binned`` shares work between the models."""
+        part, labels = block.parts[self.slots.part], block.labels[self.slots.label].astype(float)
+        if part == UNUSED:
+            return np.zeros(labels.size)
+        cells, weights = block.cells[self.inputs], block.weights[self.slots.weight] / self.loss.weight_unit
+        measures, histograms = self.sections(sums)
+        before = None if self.stored_at is None else block.outputs[self.stored_at]
+        for totals, flat in zip(measures[:, part], self.new_trees.steps(cells, before)):
+            outputs = flat.reshape(labels.shape)
+            totals[0] += self.loss.error(labels, weights, outputs)
+            if self.loss.ranks and part == VALIDATES:
+                totals[1:] += self.loss.gain(labels, outputs)
+        if part == TRAINS and self.growing:
+            if self.slots.part not in binned:
+                binned[self.slots.part] = self.bins.of(block.cells)
+            fine_bins, slopes = binned[self.slots.part][self.inputs], self.loss.slopes(labels, weights, outputs).ravel()
+            for cohort, own in zip(self.growing, histograms):
+                cohort.count(own, cells, fine_bins, slopes)
+        return flat
+
+
+class _Fit:
+    """One model between the passes."""
+
+    def __init__(self, settings: Boosting, errand: _Errand, rows: np.ndarray, weights: np.ndarray, items: float):
+        self._settings, self._random = settings, np.random.default_rng(SEED)
+        self._part_weights = np.where(weights > 0, weights * items, np.nan)
+        self._prior = settings.prior_rows * weights[TRAINS] / rows[TRAINS] * errand.loss.curvature
+        self._borders, self._trees, self._started = errand.bins.borders[errand.inputs], errand.new_trees, 0
+        self._curve = Curve(*map(int, rows), np.empty((0, 2)), np.empty(0) if errand.loss.ranks else None)
+        self.errand, self.has_ended = replace(errand, growing=self._next_level([])), False
+
+    def result(self) -> tuple[Trees, Curve]:
+        kept = len(self._curve.errors) - 1 if self._settings.keep_all else self._curve.best
+        return self._trees.first(kept), self._curve
+
+    def advance(self, sums: np.ndarray, stored_at: int | None) -> None:
+        """Take in the sums of a pass, and prepare the next."""
+        measures, histograms = self.errand.sections(sums)
+        self._record(measures[1:] if len(self._curve.errors) else measures)
+        end = self._curve.end_of_patience(self._settings.patience)
+        if end or not histograms:
+            self._curve, self.has_ended = self._curve.first(end), True
+            return
+
+        splits = [cohort.split(own, self._borders, self._prior) for cohort, own in zip(self.errand.growing, histograms)]
+        new_trees = self._trees.first(0)
+        if splits[0][0].depth == self._settings.depth:
+            grown, leaves = splits.pop(0)
+            steps = leaf_steps(leaves, self._prior) * self._settings.rate * self.errand.loss.label_unit
+            new_trees = new_trees.extended(
+                inputs=grown.inputs, borders=grown.borders, gains=grown.gains, values=steps, covers=leaves.imag
             )
+            self._trees = self._trees.extended(**new_trees.arrays())
+        growing = self._next_level([cohort for cohort, _ in splits])
+        self.errand = replace(self.errand, new_trees=new_trees, stored_at=stored_at, growing=growing)
+
+    def _record(self, measures: np.ndarray) -> None:
+        errors = self.errand.loss.reported(measures[:, :, 0] / self._part_weights)
+        self._curve = self._curve._replace(errors=np.vstack([self._curve.errors, errors]))
+        if self.errand.loss.ranks:
+            _, gains, groups = measures[:, VALIDATES].T
+            ndcg = np.append(self._curve.ndcg, gains / np.where(groups > 0, groups, np.nan))
+            self._curve = self._curve._replace(ndcg=ndcg)
+
+    def _next_level(self, growing: list[Cohort]) -> list[Cohort]:
+        if count := min(self._settings.cohort, self._settings.trees - self._started):
+            growing, self._started = [*growing, Cohort.of(count)], self._started + count
+        return [cohort.with_trials(len(self._borders), self._settings.input_share, self._random) for cohort in growing]
+
+
+def _one_pass(passes: Passes, fits: Sequence[_Fit]) -> None:
+    errands = [fit.errand for fit in fits]
+    *ends, size = np.cumsum([sum(errand.sizes) for errand in errands]).tolist()
+
+    def visit(stored, sums):
+        block, binned = Block.of(stored), {}
+        outputs = [errand.run(block, own, binned) for errand, own in zip(errands, np.split(sums, ends))]
+        return block.with_outputs(np.array(outputs))
+
+    # Predictions are stored if they change, and a later pass will ask for them.
+    stores = any(len(errand.new_trees) and errand.growing for errand in errands)
+    totals = (passes.rewrite if stores else passes.add_up)(visit, size)
+    for place, (fit, own) in enumerate(zip(fits, np.split(totals, ends))):
+        fit.advance(own, place if stores else fit.errand.stored_at)
+
+
+def _start(passes: Passes, slots: Sequence[Slots], settings: Boosting, loss: type[SquaredLoss]) -> dict[int, _Fit]:
+    """The fit of each model that has training rows, after one pass for counts and one for sums."""
+    census, losses = _Census.take(passes, slots), {}
+    for model, own in enumerate(slots):
+        if census.rows[own.part, TRAINS]:
+            label_unit, weight_unit = map(_typical_size, census.magnitudes[model])
+            label_unit = 1.0 if loss is LogisticLoss else label_unit
+            losses[model] = loss(label_unit, weight_unit * PRECISION, 1 if settings.absolute_error else 2)
+    if not losses:
+        return {}
+
+    parts = {slots[model].part for model in losses}
+    bins = {part: Bins(split_points(census.cells[part], FINE_BORDERS)) for part in parts}
+    fits = {}
+    for (model, own_loss), (*weights, label_sum) in zip(losses.items(), _weigh(passes, slots, losses)):
+        own, mean = slots[model], label_sum / weights[TRAINS] * own_loss.label_unit / census.items
+        trees = Trees.none(own_loss.start(float(mean)), settings.depth)
+        errand = _Errand(own, census.inputs_of(own), bins[own.part], own_loss, trees, None, [])
+        fits[model] = _Fit(settings, errand, census.rows[own.part, :UNUSED], np.array(weights), census.items)
+    return fits
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows as blocks of arrays, so that a pass spends nothing on single rows."""
-    for batch in batches:
-        flags = batch["is_validation"].to_numpy(zero_copy_only=False)
-        for is_validation in (False, True):
-            part = batch.filter(flags == is_validation)
-            for rows in (part.slice(first, BLOCK_ROWS) for first in range(0, len(part), BLOCK_ROWS)):
-                cells = grid_cells(rows["features"].flatten().to_numpy().reshape(len(rows), -1).T)
-                arrays = cells, rows["label"].to_numpy(), rows["weight"].to_numpy()
-                yield pa.record_batch([[is_validation], *([array.tobytes()] for array in arrays)], _Block._fields)
-
-
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
-    for batch in batches:
-        for is_validation, cells, labels, weights in zip(*batch.columns):
-            labels, weights = np.frombuffer(labels.as_py()), np.frombuffer(weights.as_py())
-            cells = np.frombuffer(cells.as_py(), np.uint16).reshape(-1, len(labels))
-            yield _Block(is_validation.as_py(), cells, labels, weights)
+@dataclass(frozen=True)
+class _Census:
+    """Counts for each way of parting the rows: those in each part, and the training inputs in each grid cell.
 
+    ``magnitudes`` counts each model's training labels and weights by the cell of their size.
+    """
 
-def _sizes(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-    """The rows of both parts and the training inputs, then the training labels and weights in each grid cell."""
-    sizes, counts = np.zeros(3, np.int64), np.zeros((2, GRID_CELLS), np.int64)
-    for block in _unpack(batches):
-        sizes[int(block.is_validation)] += len(block.labels)
-        if not block.is_validation:
-            sizes[2] += block.cells.size
-            np.add.at(counts[0], grid_cells(np.abs(block.labels)), 1)
-            np.add.at(counts[1], grid_cells(block.weights), 1)
-    return np.concatenate([sizes, counts.ravel()])
+    widths: Sequence[int]
+    items: int
+    rows: np.ndarray
+    cells: np.ndarray
+    magnitudes: np.ndarray
+
+    @classmethod
+    def take(cls, passes: Passes, slots: Sequence[Slots]) -> _Census:
+        sample, parts = passes.first(), max(own.part for own in slots) + 1
+        if sample is None:
+            return cls([], 1, np.zeros((parts, UNUSED)), np.empty(0), np.empty(0))
+        sample = Block.of(sample)
+        widths, items = [array.shape[-2] for array in sample.arrays], sample.labels[0, ..., 0].size
+        shapes = (parts, UNUSED + 1), (parts, sum(widths), GRID_CELLS), (len(slots), 2, GRID_CELLS)
+        *ends, size = np.cumsum([np.prod(shape) for shape in shapes]).tolist()
+
+        def sections(sums: np.ndarray) -> list[np.ndarray]:
+            return [flat.reshape(shape) for flat, shape in zip(np.split(sums, ends), shapes)]
+
+        def count(stored, sums):
+            block, (rows, cells, magnitudes) = Block.of(stored), sections(sums)
+            rows[np.arange(parts), block.parts] += block.labels.shape[-1]
+            for part in np.flatnonzero(block.parts == TRAINS):
+                for counts, own in zip(cells[part], block.cells):
+                    np.add.at(counts, own, 1.0)
+            for own, (of_labels, of_weights) in zip(slots, magnitudes):
+                if block.parts[own.part] == TRAINS:
+                    np.add.at(of_labels, grid_cells(np.abs(block.labels[own.label])).ravel(), 1.0)
+                    np.add.at(of_weights, grid_cells(block.weights[own.weight]), 1.0)
+
+        return cls(widths, items, *sections(passes.add_up(count, size)))
+
+    def inputs_of(self, slots: Slots) -> np.ndarray | slice:
+        """Where a model's inputs lie among all those of a block."""
+        every = np.arange(sum(self.widths))
+        own = np.concatenate([np.split(every, np.cumsum(self.widths))[array][part] for array, part in slots.picks])
+        return slice(None) if np.array_equal(own, every) else own
 
 
 def _typical_size(counts: np.ndarray) -> float:
@@ -210,105 +253,17 @@ def _typical_size(counts: np.ndarray) -> float:
     return 2.0 ** int(np.frexp(np.sqrt(np.average(values**2, weights=counts[cells])))[1] - 1)
 
 
-def _survey(passes: Passes, width: int, loss: _Loss) -> tuple[np.ndarray, float, np.ndarray]:
-    """Each input's split points, the mean training label, and the weight of both parts."""
-
-    def statistics(batches):
-        sums, counts = np.zeros(3), np.zeros((width, GRID_CELLS), np.int64)
-        for block in _unpack(batches):
-            weights = block.weights / loss.weight_unit
-            sums[int(block.is_validation)] += np.round(weights).sum()
-            if not block.is_validation:
-                sums[2] += np.round(weights * block.labels / loss.label_unit).sum()
-                for of_input, cells in zip(counts, block.cells):
-                    np.add.at(of_input, cells, 1)
-        return np.concatenate([sums, counts.ravel()])
-
-    totals = passes.add_up(statistics, 3 + width * GRID_CELLS)
-    # Quantiles of the roots of the counts keep split points in a long tail, where squared error lies.
-    mass = np.sqrt(totals[3:].reshape(width, -1)).cumsum(axis=1)
-    shares = np.arange(1, FINE_BORDERS + 1) / (FINE_BORDERS + 1)
-    borders = np.array([np.searchsorted(running, shares * running[-1]) for running in mass], np.uint16)
-    return borders, totals[2] / totals[0] * loss.label_unit, totals[:2]
-
-
-def _with_trials(cohort: _Cohort, width: int, input_share: float, random: np.random.Generator) -> _Cohort:
-    count = max(LEAST_INPUTS_TRIED, round(width * input_share))
-    tried = random.random((len(cohort.inputs), width)).argsort(axis=1)[:, :count]
-    return replace(cohort, tried=tried, offsets=random.integers(STRIDE, size=tried.shape, dtype=np.uint8))
-
-
-def _one_pass(
-    passes: Passes, loss: _Loss, fine_borders: np.ndarray, trees: Trees, judged: int, growing: list[_Cohort]
-) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Both parts' summed errors from ``judged`` trees on, and each cohort's histograms of residuals."""
-    ends = np.cumsum([2 * (len(trees) + 1 - judged), *(2 * np.prod(cohort.shape) for cohort in growing)])
-    trees = replace(trees, covers=None)
-
-    def sections(sums: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-        errors, *flat = np.split(sums, ends[:-1])
-        return errors.reshape(-1, 2), [part.view(complex).reshape(cohort.shape) for part, cohort in zip(flat, growing)]
-
-    def statistics(batches):
-        sums = np.zeros(ends[-1])
-        errors, histograms = sections(sums)
-        cells_in_bin = np.diff(fine_borders.astype(int), prepend=-1, append=GRID_CELLS - 1)
-        bin_of_cell = [np.repeat(np.arange(FINE_BORDERS + 1, dtype=np.uint8), sizes) for sizes in cells_in_bin]
-        for block in _unpack(batches):
-            for count, output in enumerate(trees.steps(block.cells)):
-                if count >= judged:
-                    errors[count - judged, int(block.is_validation)] += loss.error(block, output)
-            if not block.is_validation:
-                fine_bins = np.array([table.take(cells) for table, cells in zip(bin_of_cell, block.cells)])
-                slopes = loss.slopes(block, output)
-                for cohort, own in zip(growing, histograms):
-                    cohort.count(own, block.cells, fine_bins, slopes)
-        return sums
-
-    return sections(passes.add_up(statistics, ends[-1]).astype(float))
-
-
-def _split(
-    cohort: _Cohort, histograms: np.ndarray, fine_borders: np.ndarray, prior: float
-) -> tuple[_Cohort, np.ndarray]:
-    """Give each tree the question that lowers its loss most. Also returns the sums in its new leaves."""
-
-    def explained(sums: np.ndarray) -> np.ndarray:
-        return (sums.real**2 / (sums.imag + prior + 1)).sum(axis=2)
-
-    below = histograms.cumsum(axis=-1)
-    above = below[..., -1:] - below
-    scores = explained(below) + explained(above)
-    # The last bin has nothing above it, and stands for asking nothing.
-    gains = (scores - scores[..., -1:]).reshape(len(scores), -1)
-    tree, (trial, last_bin) = np.arange(len(gains)), np.divmod(gains.argmax(axis=1), BINS)
-    asked, fine = cohort.tried[tree, trial], (last_bin + 1) * STRIDE - cohort.offsets[tree, trial] - 1
-    border = np.where(last_bin < BINS - 1, fine_borders[asked, np.minimum(fine, FINE_BORDERS - 1)], GRID_CELLS - 1)
-    deeper = replace(
-        cohort,
-        inputs=np.column_stack([cohort.inputs, asked]),
-        borders=np.column_stack([cohort.borders, border]),
-        gains=np.column_stack([cohort.gains, gains.max(axis=1)]),
-    )
-    sides = [side[tree, trial, :, last_bin] for side in (below, above)]
-    return deeper, np.stack(sides, axis=-1).reshape(len(tree), -1)
-
-
-def _leaf_steps(leaves: np.ndarray, prior: float) -> np.ndarray:
-    """Each leaf's Newton step, drawn towards its parent's. A leaf without rows takes its parent's."""
-    steps = np.zeros((len(leaves), 1))
-    while True:
-        sums = leaves.reshape(*steps.shape, -1).sum(axis=-1)
-        steps = (sums.real + (prior + 1) * steps) / (sums.imag + prior + 1)
-        if steps.shape == leaves.shape:
-            return steps
-        steps = steps.repeat(2, axis=1)
-
-
-def _end_of_patience(curve: Curve, patience: int | None) -> int | None:
-    """The length of the curve when ``patience`` trees in a row had first brought no new lowest error."""
-    if not patience or not curve.validation_rows:
-        return None
-    lowest = np.minimum.accumulate(curve.errors[:, 1])
-    stale = np.flatnonzero(lowest[patience:] == lowest[:-patience])
-    return int(stale[0]) + patience + 1 if len(stale) else None
+def _weigh(passes: Passes, slots: Sequence[Slots], losses: dict[int, SquaredLoss]) -> np.ndarray:
+    """For each model, the weight of both parts and the weighted sum of its training labels."""
+
+    def weigh(stored, sums):
+        block = Block.of(stored)
+        for (model, loss), totals in zip(losses.items(), sums.reshape(-1, 3)):
+            own = slots[model]
+            part, weights = block.parts[own.part], block.weights[own.weight] / loss.weight_unit
+            if part != UNUSED:
+                totals[part] += np.round(weights).sum()
+            if part == TRAINS:
+                totals[2] += np.round(weights * block.labels[own.label] / loss.label_unit).sum()
+
+    return passes.add_up(weigh, 3 * len(losses)).reshape(-1, 3)

@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.errors import NotEnoughExamples
 from shelfcast.functions.aggregates import varies
 from shelfcast.functions.numbers import or_zero
 from shelfcast.operators.calendar import Span
@@ -113,6 +114,13 @@ def _weeks_before(day: int) -> Column:
     return F.floor((day - F.unix_date("as_of_date")) / WEEK).cast("int")
 
 
+def require_both_labels(part: str, counts: Sequence[float]) -> None:
+    """Raise `NotEnoughExamples` unless this part has some of the labels 0 and 1, which ``counts`` counts."""
+    if not all(counts):
+        idle, ordered = map(int, counts)
+        raise NotEnoughExamples(f"The {part} rows hold {ordered} order days and {idle} idle ones, but both are needed.")
+
+
 def balanced_weight(label: Column, positive_rate: float) -> Column:
     """Row weights under which both classes count equally: all rows over twice the class's rows."""
     return F.try_divide(F.lit(0.5), F.when(label == 1, positive_rate).otherwise(1 - positive_rate))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -17,20 +17,23 @@ from pyspark.sql import functions as F
 
 from shelfcast.errors import InputError
 from shelfcast.functions.arrow import in_chunks, matrix_of
-from shelfcast.models.boosting import Boosting, Curve, boost
+from shelfcast.models.binned import Question, shared_arrays
+from shelfcast.models.boosting import Boosting, boost
+from shelfcast.models.descent import Descent
+from shelfcast.models.gini_trees import Bagging
+from shelfcast.models.layers import BatchNorm, Dense, Dropout, Lstm, Rectifier
 from shelfcast.models.logistic import fit_logistic, probabilities
-from shelfcast.models.passes import Passes
+from shelfcast.models.losses import Curve, LogisticLoss, SquaredLoss, logistic
+from shelfcast.models.passes import BLOCK, Passes, as_block
 from shelfcast.models.trees import Trees
 from shelfcast.operators.tables import with_pinned
-from shelfcast.runtime import concurrently
 
-MAX_INLINED_INPUTS = 64
 SCORED_AT_ONCE = 10_000
-# Each fit stores its own compact copy of the rows, and keeps its histograms in memory.
-FITS_AT_ONCE = 3
 
 # A model's inputs: numeric columns by name, or one ready array of doubles.
 ModelInputs = Mapping[str, Column] | Column
+# A model as tasks use it: from a matrix with the inputs of each row to their predictions.
+Predictor = Callable[[np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -55,20 +58,29 @@ class Linear:
 
 Learner = Boosting | Forest | Linear
 
+DAY_LAYERS = (
+    *(layer for units in (128, 64) for layer in (Dense(units), Rectifier(), BatchNorm(), Dropout(0.2))),
+    Dense(32),
+    Rectifier(),
+)
+AFTER_MEMORY = Dropout(0.3), Dense(32), Rectifier(), Dropout(0.2)
+
 
 @dataclass(frozen=True)
 class Learners:
-    """Which learner serves which purpose."""
+    """Which learner serves which purpose. A chain is fitted with each kind of link, and validation picks one."""
 
-    order_count: Learner = Boosting(trees=200, rate=0.03, depth=6)
-    order_day: Learner = Linear()
-    day_ranker: Learner = Boosting(trees=100, rate=0.03, depth=6)
+    order_count: Boosting | Forest = Boosting(trees=200, rate=0.03, depth=6)
+    linear_link: Linear = Linear()
+    boosted_link: Boosting = Boosting(trees=40, rate=0.15, depth=4, cohort=5, keep_all=True)
+    day_ranker: Boosting = Boosting(trees=60, rate=0.08, depth=5, cohort=10)
+    day_network: Descent = Descent(DAY_LAYERS, epochs=10, rate=0.01)
     day_distribution: Linear = Linear()
     next_day: Learner = Boosting(trees=200, rate=0.03, depth=6, patience=50)
     order_logistic: Linear = Linear()
-    order_forest: Forest = Forest(trees=100, depth=8)
+    order_forest: Bagging = Bagging(trees=50)
     order_boosted: Boosting = Boosting(trees=200, rate=0.03, depth=6, patience=50)
-    order_sequence: Linear = Linear(penalty=1e-2)
+    order_sequence: Descent = Descent((Lstm(16), *AFTER_MEMORY), epochs=3, rate=0.02)
     pair_quantity: Boosting | Forest = Boosting(trees=300, rate=0.03, depth=8, patience=250, absolute_error=True)
     pair_purchase: Learner = Boosting(trees=200, rate=0.03, depth=6, patience=50)
     series_quantity: Learner = Boosting(trees=500, rate=0.03, depth=8, patience=100)
@@ -77,14 +89,16 @@ class Learners:
 
 STANDARD = Learners()
 
-# More and smaller steps, and boosted day models, for several times the passes.
+# Larger models that take more and smaller steps, for several times the passes.
 THOROUGH = Learners(
     order_count=Boosting(trees=500, rate=0.03, depth=6),
-    order_day=Boosting(trees=500, rate=0.05, depth=6, cohort=12),
+    boosted_link=Boosting(trees=500, rate=0.05, depth=6, cohort=15, keep_all=True),
     day_ranker=Boosting(trees=500, rate=0.03, depth=8),
+    day_network=Descent(DAY_LAYERS, epochs=50, rate=0.004),
     next_day=Boosting(trees=1000, rate=0.001, depth=10, cohort=50, patience=50),
-    order_forest=Forest(trees=200, depth=10),
+    order_forest=Bagging(trees=200),
     order_boosted=Boosting(trees=1000, rate=0.001, depth=10, cohort=50, patience=50),
+    order_sequence=Descent((Lstm(64), *AFTER_MEMORY), epochs=10, rate=0.005, batch_rows=128, patience=3),
     pair_purchase=Boosting(trees=5000, rate=0.03, depth=8, patience=250),
     series_quantity=Boosting(trees=2000, rate=0.03, depth=8, patience=250),
     daily_rate=Boosting(trees=1500, rate=0.08, depth=8, cohort=8),
@@ -113,19 +127,6 @@ class Examples:
         return [mean or 0.0 for mean in self.training.agg(*map(F.avg, values)).first()]
 
 
-@dataclass(frozen=True)
-class Question:
-    """What one of several classifiers of the same rows learns. Equally named arrays of inputs are shared."""
-
-    arrays: Mapping[str, Column]
-    label: Column
-    weight: Column
-
-    @property
-    def inputs(self) -> Column:
-        return F.concat(*self.arrays.values())
-
-
 @dataclass(frozen=True)
 class Untrained:
     """What a fit without training rows gives: zeros, or equal shares of several classes."""
@@ -136,6 +137,9 @@ class Untrained:
     def score(self, rows: DataFrame, name: str) -> DataFrame:
         return rows.withColumn(name, F.lit([1 / self.classes] * self.classes if self.classes > 2 else 0.0))
 
+    def predictor(self) -> Predictor:
+        return lambda inputs: np.zeros(len(inputs))
+
     def importances(self) -> dict[str, float]:
         return dict.fromkeys(self.inputs, 0.0)
 
@@ -151,15 +155,12 @@ class TreeModel:
 
     def score(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the prediction, or the positive class's probability."""
-        trees = replace(self.trees, covers=None)
+        return with_prediction(rows, name, self.predictor(), self.inputs)
 
-        def sum_of_trees(inputs):
-            return pa.array(trees.output(matrix_of(inputs)))
-
-        value = in_chunks(sum_of_trees, "double", SCORED_AT_ONCE)(input_array(self.inputs))
-        share = F.least(F.greatest(value, F.lit(0.0)), F.lit(1.0))
-        scores = {"value": value, "log_odds": 1 / (1 + F.exp(-value)), "share": share}
-        return with_pinned(rows, name, scores[self.output])
+    def predictor(self) -> Predictor:
+        trees = replace(self.trees, covers=None)
+        link = {"value": np.positive, "log_odds": logistic, "share": partial(np.clip, a_min=0, a_max=1)}[self.output]
+        return lambda inputs: link(trees.output(inputs))
 
     def importances(self) -> dict[str, float]:
         """Each input's share of the training loss that the splits removed."""
@@ -168,20 +169,16 @@ class TreeModel:
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The model as one row, from which `from_table` restores it."""
-        arrays = {name: values.astype(float).tolist() for name, values in self.trees.arrays().items()}
-        fields = {"input_names": list(self.inputs), "output": self.output, "constant": self.trees.constant}
-        columns = {name: [value] for name, value in (fields | {"depth": self.trees.inputs.shape[1]}).items()}
-        matrices = {name: pa.array([rows], pa.list_(pa.list_(pa.float64()))) for name, rows in arrays.items()}
-        return spark.createDataFrame(pa.table(columns | matrices))
+        described = {"input_names": F.lit(list(self.inputs)), "output": F.lit(self.output)}
+        return spark.createDataFrame(self.trees.to_row()).withColumns(described)
 
     @classmethod
     def from_table(cls, table: DataFrame, inputs: Mapping[str, Column]) -> TreeModel:
         """Raises `InputError` if the stored model was fitted on other ``inputs``."""
         (row,) = table.toArrow().to_pylist()
-        if row.pop("input_names") != list(inputs):
+        if row["input_names"] != list(inputs):
             raise InputError("The stored model has other inputs than this version uses. Fit it again.")
-        output, empty = row.pop("output"), Trees.none(row.pop("constant"), row.pop("depth"))
-        return cls(inputs, empty.extended(**row), output)
+        return cls(inputs, Trees.from_row(row), row["output"])
 
 
 @dataclass(frozen=True)
@@ -192,18 +189,11 @@ class LogisticModel:
     coefficients: np.ndarray
 
     def score(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the positive class's probability: if narrow as plain arithmetic, since chains apply 14 in a row."""
-        coefficients, inputs = self.coefficients, input_array(self.inputs)
-
-        def wide_logistic(arrays):
-            return pa.array(probabilities(coefficients, matrix_of(arrays)))
+        """Add the positive class's probability."""
+        return with_prediction(rows, name, self.predictor(), self.inputs)
 
-        if len(coefficients) > MAX_INLINED_INPUTS:
-            return with_pinned(rows, name, in_chunks(wide_logistic, "double", SCORED_AT_ONCE)(inputs))
-        *weights, intercept = coefficients.tolist()
-        log_odds = F.expr(" + ".join(f"get(model_inputs, {i}) * {weight}d" for i, weight in enumerate(weights)))
-        probability = 1 / (1 + F.exp(-log_odds - intercept))
-        return with_pinned(rows, "model_inputs", inputs).select(*rows.columns, probability.alias(name))
+    def predictor(self) -> Predictor:
+        return partial(probabilities, self.coefficients)
 
 
 @dataclass(frozen=True)
@@ -234,6 +224,15 @@ def input_array(inputs: ModelInputs) -> Column:
     return (inputs if isinstance(inputs, Column) else F.array(*inputs.values())).cast("array<double>")
 
 
+def with_prediction(rows: DataFrame, name: str, predictor: Predictor, inputs: ModelInputs) -> DataFrame:
+    """Add what ``predictor`` gives for each row's inputs."""
+
+    def predict(arrays):
+        return pa.array(predictor(matrix_of(arrays)))
+
+    return with_pinned(rows, name, in_chunks(predict, "double", SCORED_AT_ONCE)(input_array(inputs)))
+
+
 def fit(
     learner: Learner,
     examples: Examples,
@@ -244,46 +243,51 @@ def fit(
 ) -> Model:
     """Fit a regressor for least squared error or, given ``classes``, a classifier of labels from 0."""
     label, weight = label.cast("double"), (F.lit(1) if weight is None else weight).cast("double")
-    if isinstance(learner, Linear):
-        if classes != 2:
-            return _fit_with_mllib(learner, examples.training, inputs, label, classes, weight)
-        return fit_classifiers(learner, examples, [Question({"features": input_array(inputs)}, label, weight)])[0]
+    if isinstance(learner, Linear) and classes != 2:
+        return _fit_with_mllib(learner, examples.training, inputs, label, classes, weight)
+    fit_all = fit_classifiers if classes else fit_trees
+    (model,) = fit_all(learner, examples, [Question({"features": input_array(inputs)}, label, weight)])
+    return replace(model, inputs=inputs)
 
+
+def fit_trees(
+    learner: Boosting | Forest, examples: Examples, questions: Sequence[Question], classify: bool = False
+) -> list[Model]:
+    """A regressor, or a binary classifier, for each question. All share one stored table and every pass."""
     if isinstance(learner, Forest):
-        rows, settings, output = examples.training, learner.as_one_cohort(), "share" if classes else "value"
+        rows, settings, output = examples.training, learner.as_one_cohort(), "share" if classify else "value"
     else:
-        rows, settings, output = examples.rows, learner, "log_odds" if classes else "value"
-    columns = input_array(inputs).alias("features"), label.alias("label"), weight.alias("weight"), "is_validation"
-    fitted = boost(rows.select(*columns), settings, logistic=output == "log_odds")
-    if fitted is None:
-        return Untrained(inputs, classes)
-    trees, curve = fitted
-    return TreeModel(inputs, trees, output, curve)
+        rows, settings, output = examples.rows, learner, "log_odds" if classify else "value"
+    fitted = boost(rows, questions, settings, LogisticLoss if output == "log_odds" else SquaredLoss)
+    return [
+        TreeModel(question.inputs, own[0], output, own[1]) if own else Untrained(question.inputs, 2 * classify)
+        for question, own in zip(questions, fitted)
+    ]
 
 
 def fit_classifiers(learner: Learner, examples: Examples, questions: Sequence[Question]) -> list[Model]:
-    """A binary classifier for each question. Logistic ones share one stored table and every pass."""
+    """A binary classifier for each question. All share one stored table and every pass."""
     if not isinstance(learner, Linear):
-        fits = (partial(fit, learner, examples, asked.inputs, asked.label, 2, asked.weight) for asked in questions)
-        return concurrently(examples.rows.sparkSession, *fits, at_once=FITS_AT_ONCE)
-
-    arrays = {name: array for question in questions for name, array in question.arrays.items()}
-    arrays["labels"] = F.array(*(question.label for question in questions))
-    arrays["weights"] = F.array(*(question.weight for question in questions))
-    passes = Passes(examples.training.select(*(input_array(array).alias(name) for name, array in arrays.items())))
-    first = passes.rows.first()
-    if first is None:
-        return [Untrained(question.inputs, 2) for question in questions]
-    names = [list(question.arrays) for question in questions]
-
-    def designs(batch):
-        matrices = {name: matrix_of(batch[name]) for name in batch.column_names}
-        for model, own in enumerate(names):
-            inputs = np.hstack([matrices[name] for name in own])
-            yield model, inputs, matrices["labels"][:, model], matrices["weights"][:, model]
-
-    widths = [sum(len(first[name]) for name in own) for own in names]
-    fitted = fit_logistic(passes, designs, widths, learner.penalty, learner.iterations)
+        return fit_trees(learner, examples, questions, classify=True)
+
+    arrays, picks = shared_arrays(questions)
+    arrays += F.array(*(own.label for own in questions)), F.array(*(own.weight for own in questions))
+
+    def into_blocks(batches):
+        return (as_block(*map(matrix_of, batch.columns)) for batch in batches)
+
+    def designs(block):
+        *matrices, labels, weights = block
+        for model, own in enumerate(picks):
+            inputs = np.hstack([matrices[array][:, part] for array, part in own])
+            yield model, inputs, labels[:, model], weights[:, model]
+
+    rows = examples.training.select(*(input_array(array).alias(f"array_{place}") for place, array in enumerate(arrays)))
+    with Passes(rows.mapInArrow(into_blocks, BLOCK)) as passes:
+        if (first := passes.first()) is None:
+            return [Untrained(question.inputs, 2) for question in questions]
+        widths = [inputs.shape[1] for _, inputs, _, _ in designs(first)]
+        fitted = fit_logistic(passes, designs, widths, learner.penalty, learner.iterations)
     return [LogisticModel(question.inputs, coefficients) for question, coefficients in zip(questions, fitted)]
 
 

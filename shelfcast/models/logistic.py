@@ -9,9 +9,9 @@ import logging
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
-import pyarrow as pa
 
 from shelfcast.functions.arrow import ship_with_tasks
+from shelfcast.models.losses import log_loss, logistic
 from shelfcast.models.passes import Passes
 
 log = logging.getLogger(__name__)
@@ -23,15 +23,15 @@ FLAT = 1e-12
 # The log odds given to a class that has all the rows.
 CERTAIN = 30.0
 
-# For a batch of rows: any number of (model, inputs, labels, weights).
-Designs = Callable[[pa.RecordBatch], Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]]
+# For the arrays of a block: any number of (model, inputs, labels, weights).
+Designs = Callable[[list[np.ndarray]], Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]]
 
 ship_with_tasks(__name__)
 
 
 def probabilities(coefficients: np.ndarray, inputs: np.ndarray) -> np.ndarray:
     """The probability of label 1 for each row. The last coefficient is the intercept."""
-    return 0.5 + 0.5 * np.tanh((np.einsum("ij,j->i", inputs, coefficients[:-1]) + coefficients[-1]) / 2)
+    return logistic(np.einsum("ij,j->i", inputs, coefficients[:-1]) + coefficients[-1])
 
 
 def fit_logistic(
@@ -58,22 +58,20 @@ def _derivatives(passes: Passes, designs: Designs, trials: dict[int, np.ndarray]
         parts = np.split(sums, ends[:-1])
         return {model: parts[3 * place : 3 * place + 3] for place, model in enumerate(trials)}
 
-    def statistics(batches):
-        sums = np.zeros(ends[-1])
+    def differentiate(arrays, sums):
         by_model = sections(sums)
-        for model, inputs, labels, weights in (design for batch in batches for design in designs(batch)):
+        for model, inputs, labels, weights in designs(arrays):
             if model in trials:
                 totals, gradient, hessian = by_model[model]
                 inputs = np.column_stack([inputs, np.ones(len(inputs))])
                 log_odds = inputs @ trials[model]
-                chances = 0.5 + 0.5 * np.tanh(log_odds / 2)
-                totals += weights.sum(), weights @ (np.logaddexp(0, log_odds) - labels * log_odds)
+                chances = logistic(log_odds)
+                totals += weights.sum(), weights @ log_loss(labels, log_odds)
                 gradient += weights * (chances - labels) @ inputs
                 inputs *= np.sqrt(weights * chances * (1 - chances))[:, None]
                 hessian += (inputs.T @ inputs).ravel()
-        return sums
 
-    return sections(passes.add_up(statistics, ends[-1], "double"))
+    return sections(passes.add_up(differentiate, int(ends[-1])))
 
 
 class _Search:

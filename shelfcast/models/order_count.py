@@ -2,19 +2,28 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import date_of
-from shelfcast.models.learners import FITS_AT_ONCE, Examples, Learner, Model, fit, plain_inputs
+from shelfcast.models.learners import (
+    Boosting,
+    Examples,
+    Forest,
+    Model,
+    Question,
+    fit_trees,
+    input_array,
+    plain_inputs,
+    with_prediction,
+)
 from shelfcast.operators.calendar import Span
 from shelfcast.operators.customers import CUSTOMER_FEATURES, customer_panel, feature_columns, order_labels
 from shelfcast.operators.splits import DateSplit, expanding_folds
-from shelfcast.operators.tables import union_all
-from shelfcast.runtime import concurrently
 
 COUNT = "predicted_order_count"
 
@@ -24,6 +33,30 @@ def started(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("days_since_first_order") >= 0)
 
 
+@dataclass(frozen=True)
+class CountModels:
+    """Count models that take turns. Each serves from one of the ``first_days`` on, and has trained before it."""
+
+    models: Sequence[Model]
+    first_days: Sequence[int]
+
+    def turn(self) -> Column:
+        """The number, from 1, of the model that serves the row's date."""
+        return sum((F.col("as_of_date") >= date_of(day)).cast("int") for day in self.first_days) + F.lit(0)
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add the predicted count to rows from the first of the days on."""
+        predictors = [model.predictor() for model in self.models]
+
+        def predict_in_turns(inputs: np.ndarray) -> np.ndarray:
+            counts = np.full(len(inputs), np.nan)
+            for turn, predictor in enumerate(predictors, start=1):
+                counts[inputs[:, -1] == turn] = predictor(inputs[inputs[:, -1] == turn, :-1])
+            return counts
+
+        return with_prediction(rows, COUNT, predict_in_turns, plain_inputs(*CUSTOMER_FEATURES) | {"turn": self.turn()})
+
+
 @dataclass(frozen=True)
 class OrderTiming:
     """Stored customer histories with a split of their labelled dates."""
@@ -43,24 +76,47 @@ class OrderTiming:
         """Every customer's features on ``dates``, with gaps filled."""
         return customer_panel(self.histories, dates, self.features | (order_labels() if labels else {}))
 
-    def fit_count_model(self, learner: Learner, dates: Span | None = None, started_only: bool = True) -> Model:
-        """Learn the order count on ``dates``, by default the training and validation periods."""
-        rows = self.rows(dates or self.split.fitting)
-        examples = Examples.of(started(rows) if started_only else rows, self.split.validation.holds("as_of_date"))
-        return fit(learner, examples, plain_inputs(*CUSTOMER_FEATURES), F.col("target_order_count"))
+    @property
+    def folds(self) -> list[Span]:
+        """The blocks of training dates that have earlier ones to be predicted from."""
+        return expanding_folds(self.split.train)
+
+    @property
+    def folded(self) -> Span:
+        """The dates of all `folds`."""
+        return Span.over([day for fold in self.folds for day in fold.days])
+
+    def fit_count_model(self, learner: Boosting | Forest, started_only: bool = True) -> Model:
+        """Learn the order count on the training dates, and choose its size on the validation dates."""
+        return self.fit_count_models(learner, [], started_only=started_only).models[-1]
+
+    def fit_count_models(
+        self, learner: Boosting | Forest, folds: Sequence[Span], final: bool = True, started_only: bool = True
+    ) -> CountModels:
+        """A model for each fold from all earlier dates and, if ``final``, `fit_count_model` for the dates after them.
 
-    def out_of_fold_counts(self, learner: Learner, folds: int = 5) -> DataFrame:
+        They share one stored table and every pass, each masking the dates that it must not see.
+        """
+        parts = [F.when(F.col("as_of_date") < date_of(fold.first), False) for fold in folds]
+        first_days = [fold.first for fold in folds]
+        if final:
+            parts.append(self.split.validation.holds("as_of_date"))
+            first_days.append(self.split.held_out.first)
+        if not parts:
+            return CountModels([], [])
+        rows = self.rows(self.split.fitting if final else Span(self.split.train.first, first_days[-1] - 1))
+        inputs, label = plain_inputs(*CUSTOMER_FEATURES), F.col("target_order_count")
+        questions = [Question({"features": input_array(inputs)}, label, is_validation=part) for part in parts]
+        models = fit_trees(learner, Examples.of(started(rows) if started_only else rows, parts[-1]), questions)
+        return CountModels([replace(model, inputs=inputs) for model in models], first_days)
+
+    def out_of_fold_counts(self, learner: Boosting | Forest) -> DataFrame:
         """Training rows, each with a count predicted by a model that has seen earlier dates only.
 
         A second stage that learnt from in-sample counts would trust them too much. The first
         block of dates has nothing before it, and gets no rows.
         """
-
-        def predict(number: int, dates: Span) -> DataFrame:
-            earlier = Span(self.split.train.first, dates.first - 1) if dates.days else dates
-            scored = self.fit_count_model(learner, earlier).score(self.rows(dates), COUNT)
-            return scored.withColumns({"fold": F.lit(number), "train_end_date": date_of(earlier.last)})
-
-        blocks = expanding_folds(self.split.train, folds) or [Span.over([])]
-        predictions = (partial(predict, number, dates) for number, dates in enumerate(blocks, start=1))
-        return union_all(concurrently(self.histories.sparkSession, *predictions, at_once=FITS_AT_ONCE))
+        models = self.fit_count_models(learner, self.folds, final=False)
+        last_days = F.lit([day - 1 for day in models.first_days]).cast("array<int>")
+        scored = models.score(self.rows(self.folded)).withColumn("fold", models.turn())
+        return scored.withColumn("train_end_date", date_of(F.element_at(last_days, F.col("fold"))))

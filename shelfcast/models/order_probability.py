@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from shelfcast.models.encoding import balanced_weight, positive_weight
+from shelfcast.models.forest import ForestModel, grow_forest
 from shelfcast.models.learners import Examples, Learner, Learners, Model, ModelInputs, fit, plain_inputs
 from shelfcast.operators.rfm import RFM_FEATURES
 from shelfcast.runtime import concurrently
+from shelfcast.terms import CUSTOMER_DATE
 
 NEXT_DAY_FEATURES = (
     "amount_30d",
@@ -32,13 +34,19 @@ def fit_balanced(learner: Learner, examples: Examples, inputs: ModelInputs, labe
     return fit(learner, examples, inputs, F.col(label), classes=2, weight=balanced_weight(F.col(label), positive_rate))
 
 
-def fit_rival_classifiers(learners: Learners, examples: Examples) -> dict[str, Model]:
+def fit_order_forest(learners: Learners, examples: Examples) -> ForestModel:
+    """A random forest of ``order_placed``, for which both classes of the training rows count equally."""
+    inputs = plain_inputs(*RFM_FEATURES)
+    return grow_forest(learners.order_forest, examples.training, CUSTOMER_DATE, inputs, F.col("order_placed"))
+
+
+def fit_rival_classifiers(learners: Learners, examples: Examples) -> dict[str, Model | ForestModel]:
     """A 'logistic', a 'forest' and a 'boosted' classifier of ``order_placed``, fitted side by side."""
     inputs, label = plain_inputs(*RFM_FEATURES), F.col("order_placed")
     logistic, forest, boosted = concurrently(
         examples.rows.sparkSession,
         lambda: fit_balanced(learners.order_logistic, examples, inputs, "order_placed"),
-        lambda: fit_balanced(learners.order_forest, examples, inputs, "order_placed"),
+        lambda: fit_order_forest(learners, examples),
         lambda: fit(
             learners.order_boosted, examples, inputs, label, 2, positive_weight(label, BOOSTED_POSITIVE_WEIGHT)
         ),

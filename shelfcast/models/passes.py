@@ -1,46 +1,121 @@
-"""One pass of an iterative fit: every task sums statistics of its rows, and Spark adds the sums."""
+"""The passes of an iterative fit: every task sums statistics of its blocks of rows, and Spark adds the sums."""
 
 from __future__ import annotations
 
 import gc
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.runtime import materialize
+from shelfcast.functions.arrow import pack, ship_with_tasks, unpack
+from shelfcast.models.wide_sums import PARCEL_CELLS, WideSums, parcels_of
+from shelfcast.runtime import ScratchTable
 
-# The sums of up to this many tasks are collected as they are. More are added up by a shuffle first.
-DIRECT_TASKS = 16
+# The sums of up to this many tasks are collected as they are. More are first added in a tree of shuffles.
+DIRECT_TASKS, FAN_IN = 16, 128
+# A task adds this many blocks in plain doubles before it moves their sums into wide ones.
+BLOCKS_PER_CARRY = 64
 
-Statistics = Callable[[Iterator[pa.RecordBatch]], np.ndarray]
+BLOCK = "block binary"
+PASS_OUTPUT = f"{BLOCK}, first_cell long, parcel binary"
+
+# Adds a block's statistics to the sums. In a pass that rewrites the blocks, it returns the new arrays.
+Visit = Callable[[list[np.ndarray], np.ndarray], Sequence[np.ndarray] | None]
+
+ship_with_tasks(__name__)
+
+
+def as_block(*arrays: np.ndarray) -> pa.RecordBatch:
+    """One row of a table for `Passes`."""
+    return pa.record_batch({"block": [pack(*arrays)]})
+
+
+def blocks_in(batches: Iterable[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """The arrays of each such row."""
+    return (unpack(block.as_buffer()) for batch in batches for block in batch["block"])
 
 
 class Passes:
-    """Rows that are stored once and read by every pass. Nothing is cached, so a lost executor costs one task."""
+    """Blocks of arrays, stored for the length of a ``with`` statement and read by every pass.
+
+    Nothing is cached, so a lost executor costs only its running tasks.
+    """
+
+    def __init__(self, blocks: DataFrame):
+        self._table = ScratchTable(blocks)
+
+    def __enter__(self) -> Passes:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._table.discard()
+
+    @property
+    def blocks(self) -> DataFrame:
+        return self._table.rows.where("block IS NOT NULL")
 
-    def __init__(self, rows: DataFrame):
-        self.rows = materialize(rows)
-        self._tasks = self.rows.rdd.getNumPartitions()
+    def first(self) -> list[np.ndarray] | None:
+        """The arrays of one block, or None if there is none."""
+        row = self.blocks.first()
+        return row and unpack(row.block)
 
-    def add_up(self, statistics: Statistics, size: int, kind: str = "long") -> np.ndarray:
-        """The sum over all tasks of ``statistics``, which gives ``size`` numbers of type long or double."""
-        total = np.zeros(size, np.int64 if kind == "long" else np.float64)
-        dtype = total.dtype
+    def add_up(self, visit: Visit, size: int, carry_every: int = BLOCKS_PER_CARRY) -> np.ndarray:
+        """What ``visit`` adds to ``size`` sums over all blocks.
 
-        def occupied_cells(batches):
+        Whole numbers are added exactly and rounded once, if those of ``carry_every`` blocks stay below 2^53.
+        """
+        return _total(self._visited(visit, size, carry_every, rewrite=False), self._table.tasks, size)
+
+    def rewrite(self, visit: Visit, size: int) -> np.ndarray:
+        """Like `add_up`, and later passes read what ``visit`` returns. The blocks go only once the new ones stand."""
+        visited = self._visited(visit, size, BLOCKS_PER_CARRY, rewrite=True)
+        earlier, self._table = self._table, ScratchTable(visited)
+        earlier.discard()
+        return _total(self._table.rows.where("parcel IS NOT NULL"), earlier.tasks, size)
+
+    def _visited(self, visit: Visit, size: int, carry_every: int, rewrite: bool) -> DataFrame:
+        def run_pass(batches):
             # A worker collects garbage after every task. Walking its imports each time costs more than a small pass.
             if not gc.get_freeze_count():
                 gc.freeze()
-            sums = statistics(batches)
-            cells = np.flatnonzero(sums != 0)
-            yield pa.record_batch({"cell": cells.astype(np.int32), "sum": sums[cells].astype(dtype)})
-
-        partial = self.rows.mapInArrow(occupied_cells, f"cell int, sum {kind}")
-        if self._tasks > DIRECT_TASKS:
-            partial = partial.groupBy("cell").agg(F.sum("sum").alias("sum"))
-        for batch in partial.toArrow().to_batches():
-            np.add.at(total, batch["cell"].to_numpy(), batch["sum"].to_numpy())
-        return total
+            sums, carried = np.zeros(size), None
+            for number, arrays in enumerate(blocks_in(batches), start=1):
+                changed = visit(arrays, sums)
+                if rewrite:
+                    yield _output_row(pack(*changed), None, None)
+                if number % carry_every == 0:
+                    carried = carried or WideSums(size)
+                    carried.add(sums)
+                    sums[:] = 0
+            for parcel in (*parcels_of(sums), *(carried.parcels() if carried else ())):
+                yield _output_row(None, *parcel)
+
+        return self.blocks.mapInArrow(run_pass, PASS_OUTPUT)
+
+
+def _output_row(block: bytes | None, first_cell: int | None, parcel: bytes | None) -> pa.RecordBatch:
+    schema = pa.schema({"block": pa.binary(), "first_cell": pa.int64(), "parcel": pa.binary()})
+    return pa.record_batch([[block], [first_cell], [parcel]], schema=schema)
+
+
+def _added(batches: Iterable[pa.RecordBatch], size: int) -> WideSums:
+    total = WideSums(size)
+    for batch in batches:
+        for first_cell, parcel in zip(batch["first_cell"], batch["parcel"]):
+            total.add_parcel(first_cell.as_py(), parcel.as_buffer())
+    return total
+
+
+def _total(output: DataFrame, tasks: int, size: int) -> np.ndarray:
+    def merge(batches):
+        return (_output_row(None, *parcel) for parcel in _added(batches, size).parcels())
+
+    while tasks > DIRECT_TASKS:
+        tasks = math.ceil(tasks / FAN_IN)
+        branch, width = F.pmod(F.xxhash64("parcel"), F.lit(tasks)), tasks * math.ceil(size / PARCEL_CELLS)
+        output = output.repartition(width, "first_cell", branch).mapInArrow(merge, PASS_OUTPUT)
+    return _added(output.toArrow().to_batches(), size).leading

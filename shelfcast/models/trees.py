@@ -1,15 +1,17 @@
 """An ensemble of symmetric trees, in which all nodes of a level ask the same question.
 
 A row's leaf is then just its answers read as a binary number, which is cheap enough to work out
-again in every pass of a fit, so that no state has to be kept per row.
+again in every pass while a tree grows, so that no row has to remember its node.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
+import pyarrow as pa
 
 from shelfcast.functions.arrow import ship_with_tasks
 
@@ -25,6 +27,28 @@ def grid_cells(values: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(np.where(bits >= 0x8000, 0xFFFF - bits, bits + 0x8000), np.uint16)
 
 
+def stacked_inputs(arrays: Sequence[np.ndarray]) -> np.ndarray:
+    """One (input, row) matrix. If some arrays are (item, input, row), each item becomes a row, first items first."""
+    items = max(len(array) if array.ndim == 3 else 1 for array in arrays)
+    return np.vstack([np.hstack(array) if array.ndim == 3 else np.tile(array, items) for array in arrays])
+
+
+@dataclass(frozen=True)
+class Bins:
+    """Up to 255 ascending ``borders`` for each input. A cell's bin is the number of borders below it."""
+
+    borders: np.ndarray
+
+    @cached_property
+    def _tables(self) -> list[np.ndarray]:
+        cells_in_bin = np.diff(self.borders.astype(int), prepend=-1, append=GRID_CELLS - 1)
+        return [np.repeat(np.arange(len(sizes), dtype=np.uint8), sizes) for sizes in cells_in_bin]
+
+    def of(self, cells: np.ndarray) -> np.ndarray:
+        """The bins of (input, row) cells."""
+        return np.array([table.take(own) for table, own in zip(self._tables, cells)])
+
+
 def leaves_of(cells: np.ndarray, inputs: np.ndarray, borders: np.ndarray) -> Iterator[np.ndarray]:
     """For each tree, every row's leaf. ``cells`` is (input, row), and the questions are (tree, level)."""
     for first in range(0, len(inputs), TREES_AT_ONCE):
@@ -73,9 +97,21 @@ class Trees:
         joined = {name: np.vstack([own, *more[name]]).astype(own.dtype) for name, own in self.arrays().items()}
         return Trees(self.constant, **joined)
 
-    def steps(self, cells: np.ndarray) -> Iterator[np.ndarray]:
-        """Every row's output before the first tree and after each one. The array is reused."""
-        output = np.full(cells.shape[1], self.constant)
+    def to_row(self) -> pa.Table:
+        """The ensemble as a table of one row."""
+        matrix = pa.list_(pa.list_(pa.float64()))
+        arrays = {name: pa.array([values.astype(float).tolist()], matrix) for name, values in self.arrays().items()}
+        return pa.table({"constant": [self.constant], "depth": [self.inputs.shape[1]]} | arrays)
+
+    @classmethod
+    def from_row(cls, row: dict) -> Trees:
+        """The ensemble that `to_row` was given."""
+        empty = cls.none(row["constant"], row["depth"])
+        return empty.extended(**{name: row[name] for name in empty.arrays()})
+
+    def steps(self, cells: np.ndarray, before: np.ndarray | None = None) -> Iterator[np.ndarray]:
+        """Every row's output, from ``before`` or the constant on, and after each tree. The array is reused."""
+        output = np.full(cells.shape[1], self.constant) if before is None else before
         yield output
         for values, leaves in zip(self.values, leaves_of(cells, self.inputs, self.borders)):
             output += values.take(leaves, mode="wrap")

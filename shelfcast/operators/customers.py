@@ -152,9 +152,8 @@ def latest_known(panel: DataFrame, keys: Sequence[str], features: Sequence[str])
     return fill_missing(latest, dict.fromkeys(features, MISSING))
 
 
-def candidate_days(labelled: DataFrame) -> DataFrame:
-    """One row for each day of each row's horizon, with `CANDIDATE_FEATURES` and its ``label``."""
-    future_day = F.col("future_day")
+def candidate_features(future_day: Column) -> dict[str, Column]:
+    """The `CANDIDATE_FEATURES` of one day of a row's horizon."""
     weekday = F.weekday(F.date_add("as_of_date", future_day))
     distance = F.coalesce(weekday_distance(weekday, F.col("peak_order_day_till_now")), F.lit(MISSING))
 
@@ -163,6 +162,11 @@ def candidate_days(labelled: DataFrame) -> DataFrame:
         return F.element_at(F.lit([round(function(angle), COMPARED_DECIMALS) + 0.0 for angle in angles]), future_day)
 
     values = (future_day, weekday, (distance == 0).cast("int"), distance, wave(math.sin), wave(math.cos))
+    return dict(zip(CANDIDATE_FEATURES, values))
+
+
+def candidate_days(labelled: DataFrame) -> DataFrame:
+    """One row for each day of each row's horizon, with `CANDIDATE_FEATURES` and its ``label``."""
     kept = [name for name in labelled.columns if name != "order_days"]
     days = by_day(labelled, kept, label="order_days")
-    return days.select(*kept, *named(dict(zip(CANDIDATE_FEATURES, values))), "label")
+    return days.select(*kept, *named(candidate_features(F.col("future_day"))), "label")

@@ -6,8 +6,10 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfcast.runtime import materialize
 
@@ -46,6 +48,13 @@ def literal_table(spark: SparkSession, columns: Sequence[str], rows: Iterable[Se
     return spark.range(1, numPartitions=1).select(F.inline(F.arrays_zip(*arrays)))
 
 
+def small_table(spark: SparkSession, schema: str, rows: Sequence[Sequence]) -> DataFrame:
+    """Like `literal_table` for up to many thousand rows, such as a model's learning curve. NaN becomes null."""
+    declared = StructType.fromDDL(schema)
+    columns = [pa.array(values, from_pandas=True) for values in zip(*rows)]
+    return spark.createDataFrame(pa.table(columns, declared.names), declared).coalesce(1)
+
+
 def name_table(spark: SparkSession, column: str, names: Sequence[str]) -> DataFrame:
     """One row per name: the left side for a summary that must list names without data too."""
     return literal_table(spark, [column], zip(names))

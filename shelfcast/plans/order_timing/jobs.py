@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Mapping
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import order_count
 from shelfcast.models import explain
+from shelfcast.models.binned import TRAINS, VALIDATES
+from shelfcast.models.day_scorers import DayRanker, IndependentDays, day_shards, day_weights, fit_days
+from shelfcast.models.encoding import require_both_labels
 from shelfcast.models.learners import STANDARD, THOROUGH, Learners
 from shelfcast.models.order_count import COUNT, OrderTiming, started
-from shelfcast.models.strategies import Strategies
+from shelfcast.models.strategies import Strategies, TunedChain, flag_top_k
 from shelfcast.operators import metrics, rfm
 from shelfcast.operators.customers import customer_histories
 from shelfcast.operators.day_profiles import by_day, leaderboard, ranking_quality, with_overlap
+from shelfcast.operators.tables import small_table, union_all
 from shelfcast.plans.inputs import Inputs
 from shelfcast.plans.next_day.jobs import deliver_tomorrow, fit_next_day_model
 from shelfcast.runtime import concurrently, materialize, store
@@ -22,6 +31,9 @@ from shelfcast.terms import CUSTOMER_DATE
 
 LEADERBOARD_DECIMALS = 4
 
+# The thorough day models, on the very counts that `order_count_model` and `out_of_fold_counts` return by default.
+THOROUGH_DAYS = replace(THOROUGH, order_count=STANDARD.order_count)
+
 
 def order_timing(inputs: Inputs, nested: bool = False) -> OrderTiming:
     """Store the customer histories and split their dates; raises if there are too few."""
@@ -32,18 +44,24 @@ def _count_accuracy(test: DataFrame) -> DataFrame:
     return metrics.count_accuracy(test, "target_order_count", COUNT)
 
 
+def _chosen_thresholds(spark: SparkSession, name: str, chains: Mapping[str, TunedChain]) -> DataFrame:
+    rows = [(kind, tuned.percent, tuned.tolerant_jaccard) for kind, tuned in chains.items()]
+    return small_table(spark, f"{name} string, threshold_percent int, tolerant_jaccard double", rows)
+
+
 def order_profile(
     spark: SparkSession, data: Source, output_dir: str | None = None, learners: Learners = STANDARD
 ) -> DataFrame:
     """Predict on which of the next 14 days each customer will order.
 
     A count model sets a budget of order days, and a chain of daily classifiers spends it. Writes
-    the CSV ``order_profile`` with one flag column per date. Reports the threshold chosen on the
-    validation dates, and the accuracy of count and flags on the test dates.
+    the CSV ``order_profile`` with one flag column per date. Reports the threshold and the kind of
+    classifier chosen on the validation dates, and the accuracy of count and flags on the test dates.
     """
     timing = order_timing(Inputs(spark, data), nested=True)
     strategies = Strategies.prepare(timing, learners)
-    chain = strategies.tuned_budget_chain()
+    rivals = strategies.rival_chains(budgeted=True)
+    links, chain = next(iter(rivals.items()))
     today = timing.calendar.tail()
     unlabelled = strategies.with_count(timing.rows(today, labels=False))
     scored = chain.run(strategies.test.unionByName(unlabelled, allowMissingColumns=True))
@@ -53,7 +71,8 @@ def order_profile(
     output.calendar_csv("order_profile", profiles, timing.calendar.last)
     output.report(
         count_accuracy=_count_accuracy(strategies.test),
-        chosen_threshold=chain.grid.where(F.col("threshold_percent") == chain.percent),
+        chosen_threshold=_chosen_thresholds(spark, "links", {links: chain}),
+        link_comparison=_chosen_thresholds(spark, "links", rivals),
         profile_accuracy=leaderboard(tested),
     )
     return by_day(profiles, kept, probability="day_scores", will_order="predicted_days").select(
@@ -136,8 +155,50 @@ def classifier_chain_profile(
     return days.select(*CUSTOMER_DATE, "future_day", "label", "probability", "threshold", "flagged")
 
 
-def _deliver_top_k(profiles: DataFrame, output: Output) -> DataFrame:
+def boosted_chain_training(
+    spark: SparkSession, data: Source, output_dir: str | None = None, learners: Learners = THOROUGH_DAYS
+) -> DataFrame:
+    """Train both 14-day chains with boosted trees as links, and follow every link's loss tree by tree.
+
+    A link sees the plain customer features, the earlier flags and the count or what is left of it.
+    Delivers both chains under ``models/``, with all their trees and the threshold chosen on the
+    validation dates. Reports those thresholds, and the accuracy of the chains' own calls on the test dates.
+    """
+    strategies = Strategies.prepare(order_timing(Inputs(spark, data)), learners)
+    examples, output = strategies.all_examples(), Output(spark, "boosted_chain_training", output_dir)
+
+    def train(name: str) -> tuple[TunedChain, DataFrame]:
+        budgeted = name == "budget_chain"
+        tuned = TunedChain.fit(learners.boosted_link, examples, strategies.validation, budgeted, habits=False)
+        output.table(f"models/{name}", tuned.chain.to_table(spark).withColumn("threshold", F.lit(tuned.percent / 100)))
+        return tuned, tuned.run(strategies.test).withColumn("chain", F.lit(name))
+
+    names = "budget_chain", "classifier_chain"
+    tuned_chains, tested = zip(*concurrently(spark, *(partial(train, name) for name in names)))
+    chains = dict(zip(names, tuned_chains))
+    output.report(
+        chosen_threshold=_chosen_thresholds(spark, "chain", chains),
+        profile_accuracy=leaderboard(union_all(tested), ["chain"]),
+    )
+    rows = [
+        (name, day, count, link.curve.train_rows, link.curve.validation_rows, *losses)
+        for name, tuned in chains.items()
+        for day, link in enumerate(tuned.chain.links, start=1)
+        for count, losses in enumerate(link.curve.errors.tolist())
+    ]
+    columns = (
+        "chain string, future_day int, tree_count int, train_rows bigint, validation_rows bigint, "
+        "train_loss double, validation_loss double"
+    )
+    return small_table(spark, columns, rows)
+
+
+def _report_top_k(profiles: DataFrame, output: Output) -> None:
     output.report(ranking_quality=ranking_quality(profiles, "day_scores"), profile_accuracy=leaderboard(profiles))
+
+
+def _deliver_top_k(profiles: DataFrame, output: Output) -> DataFrame:
+    _report_top_k(profiles, output)
     days = by_day(
         profiles, [*CUSTOMER_DATE, "order_count"], label="order_days", score="day_scores", flagged="predicted_days"
     )
@@ -152,6 +213,30 @@ def day_ranker_profile(
     return _deliver_top_k(profiles, Output(spark, "day_ranker_profile", output_dir))
 
 
+def day_ranker_training(
+    spark: SparkSession, data: Source, output_dir: str | None = None, learners: Learners = THOROUGH_DAYS
+) -> DataFrame:
+    """Train the boosted ranker of the next 14 days, and follow its error and ranking quality tree by tree.
+
+    Delivers ``models/day_ranker``, cut to the size with the best validation NDCG, and reports how
+    well that ranks and flags the test dates.
+    """
+    strategies = Strategies.prepare(order_timing(Inputs(spark, data)), learners)
+    ranker = DayRanker.fit(learners.day_ranker, strategies.all_examples(), habits=False)
+    output, curve = Output(spark, "day_ranker_training", output_dir), ranker.curve
+    output.table("models/day_ranker", ranker.to_table(spark))
+    _report_top_k(flag_top_k(ranker.score(strategies.test)), output)
+    rows = [
+        (count, curve.train_rows, curve.validation_rows, *errors, ndcg, count == curve.best)
+        for count, (errors, ndcg) in enumerate(zip(curve.errors.tolist(), curve.ndcg.tolist()))
+    ]
+    columns = (
+        "tree_count int, train_groups bigint, validation_groups bigint, "
+        "train_error double, validation_error double, validation_ndcg double, is_best boolean"
+    )
+    return small_table(spark, columns, rows)
+
+
 def independent_day_profile(
     spark: SparkSession, data: Source, output_dir: str | None = None, learners: Learners = STANDARD
 ) -> DataFrame:
@@ -160,6 +245,33 @@ def independent_day_profile(
     return _deliver_top_k(profiles, Output(spark, "independent_day_profile", output_dir))
 
 
+def day_network_training(
+    spark: SparkSession, data: Source, output_dir: str | None = None, learners: Learners = THOROUGH_DAYS
+) -> DataFrame:
+    """Train the neural network that scores the next 14 days, and follow its loss epoch by epoch.
+
+    ``baseline_loss`` is that of always answering one half. Delivers ``models/day_network`` as of its
+    best epoch, with its input scaling, and reports how well that ranks and flags the test dates.
+    """
+    strategies = Strategies.prepare(order_timing(Inputs(spark, data)), learners)
+    with day_shards(strategies.all_examples()) as shards:
+        require_both_labels("training", shards.counts[TRAINS])
+        fitted = fit_days(learners.day_network, shards)
+    output, curve, labels = Output(spark, "day_network_training", output_dir), fitted.curve, shards.counts[VALIDATES]
+    output.table("models/day_network", fitted.best.to_table(spark))
+    _report_top_k(flag_top_k(IndependentDays(fitted.best).score(strategies.test)), output)
+    baseline = math.log(2) * float(labels @ day_weights(shards) / labels.sum())
+    rows = [
+        (done + 1, curve.train_rows, curve.validation_rows, baseline, *losses, done == curve.best)
+        for done, losses in enumerate(curve.errors.tolist())
+    ]
+    columns = (
+        "epoch int, train_rows bigint, validation_rows bigint, "
+        "baseline_loss double, train_loss double, validation_loss double, is_best boolean"
+    )
+    return small_table(spark, columns, rows)
+
+
 def day_distribution_profile(
     spark: SparkSession, data: Source, output_dir: str | None = None, learners: Learners = STANDARD
 ) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from shelfcast.errors import SetupError
+from shelfcast.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 16
@@ -23,6 +24,11 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # A job with many models has more stages than the default cache of compiled code holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Stream state grows with the pairs, so it is kept off the heap and checkpointed by its changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a call site for every Column operation is most of the cost of a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -72,6 +78,20 @@ def store(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+class ScratchTable:
+    """Like `materialize`, for a table that a loop soon replaces. It makes its own checkpoint, and can remove that."""
+
+    def __init__(self, frame: DataFrame):
+        self.rows = materialize(frame)
+        checkpoint = self.rows._jdf.logicalPlan().rdd()
+        self.tasks, self._folder = checkpoint.getNumPartitions(), checkpoint.getCheckpointFile().get()
+
+    def discard(self) -> None:
+        """Give the disk space back. ``rows`` cannot be read any more."""
+        system, folder = files.resolve(self.rows.sparkSession, self._folder)
+        system.delete(folder, True)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The configured number of shuffle partitions, or one per core if none is configured."""
     configured = spark.conf.get("spark.sql.shuffle.partitions", None)

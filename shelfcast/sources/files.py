@@ -11,26 +11,27 @@ DONE = "_SUCCESS"
 VERSION = "version-"
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """Hadoop's file system for ``path``, and the path as Hadoop knows it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.isFile(location)
 
 
 def full_uri(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme and host, so that it names the same place in every process."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.makeQualified(location).toUri().toASCIIString()
 
 
@@ -40,7 +41,7 @@ def escape_glob(path: str) -> str:
 
 
 def _glob(spark: SparkSession, folder: str, pattern: str):
-    system, location = _resolve(spark, f"{escape_glob(folder)}/{pattern}")
+    system, location = resolve(spark, f"{escape_glob(folder)}/{pattern}")
     return system.globStatus(location) or []
 
 
@@ -56,7 +57,7 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 
 def mark_done(spark: SparkSession, folder: str) -> None:
     """Mark ``folder`` as complete."""
-    system, location = _resolve(spark, f"{folder}/{DONE}")
+    system, location = resolve(spark, f"{folder}/{DONE}")
     system.createNewFile(location)
 
 
@@ -74,8 +75,8 @@ def next_version(spark: SparkSession, folder: str) -> str:
 
 def move(spark: SparkSession, path: str, to: str) -> None:
     """Give a file or folder a new path that is not in use."""
-    system, source = _resolve(spark, path)
-    _, target = _resolve(spark, to)
+    system, source = resolve(spark, path)
+    _, target = resolve(spark, to)
     system.mkdirs(target.getParent())
     if system.exists(target) or not system.rename(source, target):
         raise OSError(f"Could not move {path} to {to}.")

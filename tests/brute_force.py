@@ -1,5 +1,7 @@
 """Slow and obvious versions of the metrics, for checking the Spark ones."""
 
+import math
+import statistics
 from pathlib import Path
 
 import pandas as pd
@@ -31,6 +33,13 @@ def average_precision(flags, scores) -> float:
     return sum(precisions) / len(precisions)
 
 
+def ndcg(flags, scores) -> float:
+    ranked, discounts = sorted(scores, reverse=True), [1 / math.log2(place + 2) for place in range(len(scores))]
+    true_scores = [score for score, flag in zip(scores, flags) if flag]
+    tied = ([discount for discount, other in zip(discounts, ranked) if other == score] for score in true_scores)
+    return sum(map(statistics.fmean, tied)) / sum(discounts[: len(true_scores)])
+
+
 def roc_auc(labels: pd.Series, scores: pd.Series) -> float:
     positives = int((labels == 1).sum())
     return (scores.rank()[labels == 1].mean() - (positives + 1) / 2) / (len(labels) - positives)

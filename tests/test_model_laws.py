@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.models.demand import PairDemand
-from shelfcast.models.learners import STANDARD
 from shelfcast.operators.customers import CUSTOMER_FEATURES
 from shelfcast.operators.facts import dated_orders
 from shelfcast.plans.demand import jobs as demand
@@ -72,7 +71,7 @@ def test_demand_models_improve_tree_by_tree_and_test_dates_do_not_shape_them(spa
 
 
 def test_order_models_improve_tree_by_tree(spark, sample, tmp_path):
-    shares = falls(order_timing.boosted_order_training(spark, sample, tmp_path, STANDARD).toPandas())
+    shares = falls(order_timing.boosted_order_training(spark, sample, tmp_path).toPandas())
     assert shares["order_count"] > 0.4 and shares["next_day"] > 0.05
     assert read_delivery(tmp_path / "order_probabilities").probability.between(0, 1).all()
     assert versions(tmp_path / "models" / "order_count") and versions(tmp_path / "models" / "next_day")

@@ -8,7 +8,6 @@ passage of ``window + k - 1`` tokens are sure to share a print inside it, and a
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -17,22 +16,28 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators.tables import with_pinned
 
-# Runs of anything but white space. In Thai, Lao, Chinese and Japanese, each character is a token.
-WORDS = r"[^\s\x{0E00}-\x{0EFF}\x{2E80}-\x{9FFF}]+|\S"
+# Thai, Lao, Chinese and Japanese, which are written without blanks.
+UNSPACED_SCRIPTS = r"[\x{0E00}-\x{0EFF}\x{2E80}-\x{9FFF}]"
 CHARACTERS = r"\S"
 
 HASH_BITS = 64
+# All the bits that a position in an array can have.
+POSITION_MASK = 2**31 - 1
 # Appending copies an array, so the hash is rolled in runs of this many steps.
-RUN_STEPS = 16
+RUN_STEPS = 8
 
 
 @dataclass(frozen=True)
 class Winnowing:
-    """The tokens of a k-gram, the k-grams of a window, and the pattern of a token in the lower-cased text."""
+    """The tokens of a k-gram, and the k-grams of a window.
+
+    Tokens are runs of anything but ASCII white space, but a character that matches ``alone`` is one
+    by itself. With `CHARACTERS`, that is every one.
+    """
 
     k: int = 5
     window: int = 8
-    token: str = WORDS
+    alone: str = UNSPACED_SCRIPTS
 
     def __post_init__(self):
         if not 0 < self.k < HASH_BITS or self.window < 1:
@@ -57,7 +62,9 @@ def with_fingerprint(
     repeated rows get equal fingerprints. Other columns, null or not, pass through whatever their
     names, and no rows give no rows.
     """
-    tokens = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(scheme.token), 0)
+    # Splitting is many times faster than extracting the matches of a pattern.
+    spaced = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), scheme.alone, " $0 ")
+    tokens = F.array_remove(F.split(spaced, r"\s+"), "")
     rows = with_pinned(docs, name, F.transform(tokens, lambda token: F.xxhash64(token)))
     rows = with_pinned(rows, name, _rolling_hashes(F.col(name), scheme.k))
     return with_pinned(rows, name, _winnow(F.col(name), scheme.window))
@@ -111,21 +118,28 @@ def _rolling_hashes(tokens: Column, k: int) -> Column:
 
 
 def _winnow(hashes: Column, window: int) -> Column:
-    """The rightmost least hash of every window, once. Each step joins two windows into one up to twice as wide."""
+    """The rightmost least hash of every window, once.
 
-    def better(left: Column, right: Column) -> Column:
-        return F.when(hashes[right] <= hashes[left], right).otherwise(left)
-
-    best, width = F.transform(hashes, lambda _, position: position), 1
+    Hashes are ranked by their leading 33 bits. The others give way to the position, counted down, so
+    that a plain minimum breaks ties to the right. Each step joins two windows into one up to twice as wide.
+    """
+    least, width = F.transform(hashes, lambda value, position: value.bitwiseOR(POSITION_MASK) - position), 1
     while width < window:
         shift = min(width, window - width)
-        best, width = _with_later(best, shift, better), width + shift
-    whole_windows = F.slice(best, 1, F.greatest(F.size(hashes) - window + 1, F.lit(1)))
-    return F.transform(
-        F.array_distinct(whole_windows), lambda chosen: F.struct(chosen.alias("position"), hashes[chosen].alias("hash"))
-    )
+        least, width = _least_with_later(least, shift), width + shift
+
+    def as_print(rank: Column) -> Column:
+        position = F.bitwise_not(rank).bitwiseAND(POSITION_MASK).cast("int")
+        return F.struct(position.alias("position"), hashes[position].alias("hash"))
+
+    whole_windows = F.slice(least, 1, F.greatest(F.size(hashes) - window + 1, F.lit(1)))
+    return F.transform(F.array_distinct(whole_windows), as_print)
+
+
+def _least_with_later(values: Column, shift: int) -> Column:
+    """The lesser of each element and the one ``shift`` places on, if any. ``values`` is evaluated once."""
 
+    def compare(own: Column) -> Column:
+        return F.zip_with(own, F.slice(own, shift + 1, F.size(own)), lambda here, later: F.least(here, later))
 
-def _with_later(values: Column, shift: int, combine: Callable[[Column, Column], Column]) -> Column:
-    """Combine each element with the one ``shift`` places on, or with null. ``values`` is evaluated once."""
-    return F.transform(F.array(values), lambda own: F.zip_with(own, F.slice(own, shift + 1, F.size(own)), combine))[0]
+    return F.transform(F.array(values), compare)[0]

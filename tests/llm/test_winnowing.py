@@ -14,7 +14,7 @@ SPARK_HASH_SEED = 42
 
 
 def plain_prints(text: str | None, scheme: Winnowing = Winnowing()) -> list[tuple[int, int]]:
-    tokens = re.findall(r"\S" if scheme.token == CHARACTERS else r"\S+", (text or "").lower())
+    tokens = re.findall(r"\S" if scheme.alone == CHARACTERS else r"\S+", (text or "").lower())
     hashes = []
     for start in range(max(1, len(tokens) - scheme.k + 1) if tokens else 0):
         total = 0

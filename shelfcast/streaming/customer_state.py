@@ -2,21 +2,28 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from shelfcast.functions.arrow import ship_with_tasks
 from shelfcast.functions.numbers import cents
 from shelfcast.operators.customers import RECENT_ORDERS
-from shelfcast.operators.facts import customer_days
+from shelfcast.operators.facts import dated_orders
 from shelfcast.operators.history import with_running_mode
 from shelfcast.runtime import spread
 from shelfcast.sources.schemas import ddl
 from shelfcast.sources.stored import KeyedTable
-from shelfcast.streaming.queries import start_batches
+from shelfcast.streaming.queries import read_once, start_batches
 
-ORDER_DAY = ("customer_id", "order_date", "net_order_amount")
-CUSTOMER_BUCKETS = 32
+ORDER_DAYS = "customer_id bigint, day int, cents double"
+CALENDAR_STATE = "days array<int>, cents array<double>"
 
 CUSTOMER_STATE = {
     "customer_id": "bigint",
@@ -29,6 +36,8 @@ CUSTOMER_STATE = {
     "days": "array<struct<order_date: date, net_order_amount: double>>",
 }
 
+ship_with_tasks(__name__)
+
 
 def customer_state(order_days: DataFrame) -> DataFrame:
     """Each customer's habits, beside the ``days`` behind them, latest first and one per date."""
@@ -55,30 +64,49 @@ def customer_state(order_days: DataFrame) -> DataFrame:
 class CustomerStateFlow:
     """Upserts the customers whose orders arrive into the table ``customers``.
 
-    No order is too late, so no watermark could ever expire a day. The days are therefore kept in
-    the stored row instead of in stream state, and each batch rewrites only its own customers and
-    reads only their buckets. The number of ``buckets`` must stay the same for a folder.
+    No order is too late, so there is no watermark and no timeout. Spark keeps one total per customer
+    and day, which the calendar bounds, and a batch touches the state and rows of its own customers only.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = CUSTOMER_BUCKETS):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
-        bucket = F.pmod(F.xxhash64("customer_id"), F.lit(buckets))
-        self.customers = KeyedTable(spark, f"{folder}/customers", ddl(CUSTOMER_STATE), ["customer_id"], part=bucket)
+        self.customers = KeyedTable(spark, f"{folder}/customers", ddl(CUSTOMER_STATE), ["customer_id"])
 
     def start(self, orders: DataFrame, **trigger: bool | str) -> StreamingQuery:
         """Start or resume the flow with the arguments of ``DataStreamWriter.trigger``."""
-        checkpoint = f"{self.folder}/checkpoints/customers"
-        return start_batches(orders.select(*ORDER_DAY), self.apply_batch, checkpoint, **trigger)
+        dated = dated_orders(orders).select("customer_id", F.unix_date("order_date"), cents("net_order_amount"))
+        days = (
+            dated.toDF("customer_id", "day", "cents")
+            .mapInArrow(_subtotals, ORDER_DAYS)
+            .groupBy("customer_id")
+            .applyInPandasWithState(_add_days, ORDER_DAYS, CALENDAR_STATE, "append", GroupStateTimeout.NoTimeout)
+        )
+        return start_batches(days, read_once(self.apply_batch), f"{self.folder}/checkpoints/customers", **trigger)
 
-    def apply_batch(self, orders: DataFrame, batch: int) -> None:
-        """Fold one micro-batch into the table. A batch that is stored already is not added again."""
-        days = customer_days(orders).select(*ORDER_DAY)
-        if self.customers.changes.batches():
-            touched = self.customers.read(self.customers.changes.parts_in(days)).join(days, "customer_id", "left_semi")
-            days = customer_days(days.unionByName(touched.select("customer_id", F.inline("days"))))
-        self.customers.upsert(batch, customer_state(days))
+    def apply_batch(self, days: DataFrame, batch: int) -> None:
+        """Store the habits of a micro-batch's customers, given all their days, unless that is done already."""
+        order_days = days.selectExpr(
+            "customer_id", "date_from_unix_date(day) AS order_date", "cents / 100 AS net_order_amount"
+        )
+        self.customers.upsert(batch, customer_state(order_days))
 
     def habits(self) -> DataFrame:
         """The stored table without the days behind it."""
         return self.customers.read().drop("days")
+
+
+def _subtotals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum each task's orders by customer and day, so that a busy customer's shrink before they meet."""
+    for batch in batches:
+        sums = pa.table(batch).group_by(["customer_id", "day"], use_threads=False).aggregate([("cents", "sum")])
+        yield from sums.rename_columns({"cents_sum": "cents"}).to_batches()
+
+
+def _add_days(key: tuple[int], frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Add subtotals to a customer's days, and emit all of them."""
+    totals = Counter(dict(zip(*state.get)) if state.exists else {})
+    for frame in frames:
+        for day, amount in zip(frame["day"].tolist(), frame["cents"].tolist()):
+            totals[day] += amount
+    state.update((list(totals), list(totals.values())))
+    yield pd.DataFrame({"customer_id": key[0], "day": list(totals), "cents": list(totals.values())})

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from shelfcast.runtime import concurrently, materialize
+from shelfcast.runtime import concurrently
 from shelfcast.sources.stored import BatchTable
-from shelfcast.streaming.messages import GRACE_DAYS, MessageLog, set_aside_reason
-from shelfcast.streaming.pair_state import CLOSINGS, DAY_MILLIS, LANE_STATE, close_days, features_of, lane_events
-from shelfcast.streaming.queries import start_batches
+from shelfcast.streaming.messages import GRACE_DAYS, MESSAGE, MessageLog, set_aside_reason
+from shelfcast.streaming.pair_state import CLOSINGS, DAY_MILLIS, LANE_STATE, close_days, features_of, lane_subtotals
+from shelfcast.streaming.queries import read_once, start_batches
 
 ITEM_LANES = 4
 
@@ -19,11 +19,11 @@ ITEM_LANES = 4
 class PairFeatureFlow(MessageLog):
     """Appends to ``features`` every as-of date whose earlier days are all past their grace period.
 
-    Spark keeps the state of each customer's items, dealt into ``lanes`` so that a busy customer is
-    several keys. The watermark is the first day that is still open. When it moves on, an event-time
-    timeout wakes every lane, so idle pairs get their rows too. A batch reads no stored rows but the
-    one that names that day, however long the stream has run. The number of lanes must stay the same
-    for a folder.
+    Spark keeps the state: the open days' messages one by one, to know a repeat, and each customer's
+    items, dealt into ``lanes`` so that a busy customer is several keys. The watermark is the first day
+    that is still open. When it moves on, an event-time timeout wakes every lane, so idle pairs get
+    their rows too. Of earlier batches, only the one row that names that day is read, however long the
+    stream has run. The number of lanes must stay the same for a folder.
 
     Emitted rows are never revised, so a file that comes after its days have closed is set aside.
     """
@@ -38,23 +38,23 @@ class PairFeatureFlow(MessageLog):
     def start(self, feed: DataFrame, **trigger: bool | str) -> StreamingQuery:
         """Start or resume the flow with the arguments of ``DataStreamWriter.trigger``."""
         judged = feed.withColumn("reason", set_aside_reason(self.grace_days))
-        # An event is timed at noon, so that the watermark falls on a midnight and equals no event.
-        noon = F.timestamp_millis(F.col("day").cast("long") * DAY_MILLIS + DAY_MILLIS // 2)
+        # A message is timed at noon, so that the watermark falls on a midnight and equals none.
+        day = F.unix_date("order_date")
+        noon = F.timestamp_millis(day.cast("long") * DAY_MILLIS + DAY_MILLIS // 2)
+        # Stream state tells a negative zero from a plain one, unless zero is added first.
+        timed = judged.where(F.isnull("reason")).withColumns({"noon": noon, "quantity": F.col("quantity") + 0.0})
+        once = timed.withWatermark("noon", f"{24 * self.grace_days + 12} hours").dropDuplicates([*MESSAGE, "noon"])
         closings = (
-            lane_events(judged.where(F.isnull("reason")), self.lanes)
-            .withColumn("noon", noon)
-            .withWatermark("noon", f"{24 * self.grace_days + 12} hours")
+            lane_subtotals(once.withColumn("day", day), self.lanes)
             .groupBy("customer_id", "lane")
             .applyInPandasWithState(close_days, CLOSINGS, LANE_STATE, "append", GroupStateTimeout.EventTimeTimeout)
         )
         # The messages also go round the state, which would drop the overdue ones unseen.
         both = judged.unionByName(closings, allowMissingColumns=True)
-        return start_batches(both, self.apply_batch, f"{self.folder}/checkpoints/pair_features", **trigger)
+        return start_batches(both, read_once(self.apply_batch), f"{self.folder}/checkpoints/pair_features", **trigger)
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
         """Store one micro-batch of messages and closings. A write that a stopped run has finished is skipped."""
-        # Reading the batch is what moves the state on, so it is read exactly once, even on a replay.
-        rows = materialize(rows)
         first_open_day = self.progress.read_batches([batch - 1]).first().first_open_day if batch else 0
         day = F.unix_date("order_date")
 

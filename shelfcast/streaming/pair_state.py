@@ -1,16 +1,15 @@
 """What must be remembered of a pair to give its features, and how new purchases are folded in.
 
-A pair's state is of bounded size: running totals, its purchase days within the longest trailing
-window, and a tally for each warehouse that has served it.
+A pair's state is of bounded size, however many messages it gets: running totals, its purchase days
+within the longest trailing window or still open, and a tally for each warehouse that has served it.
 """
 
 from __future__ import annotations
 
-import bisect
 import json
-from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,10 +21,11 @@ from shelfcast.operators.pairs import PAIR_FEATURES, USUAL_WAREHOUSE
 from shelfcast.terms import PAIR, TRAILING_DAYS
 
 DAY_MILLIS = 86_400_000
+SUBTOTAL = ("day", "item_name", "quantity", "order_id", "warehouse_id")
 
-# Per customer and lane: the first open day, the customer's purchase days before it, the open days'
-# events and each item's `STATE`. The last two are JSON.
-LANE_STATE = "first_open_day int, visits int, events string, pairs string"
+# Per customer and lane: the first open day, the customer's purchase days before it, what each item
+# adds up to on the open days, and each item's `STATE`. The last two are JSON.
+LANE_STATE = "first_open_day int, visits int, open_days string, pairs string"
 # ``visit`` is the number of the pair's last purchase day among all those of its customer.
 STATE = (
     "struct<purchases int, first_day int, last_day int, visit int, last_quantity double, last_warehouse bigint, "
@@ -63,48 +63,59 @@ FEATURES = {
 ship_with_tasks(__name__)
 
 
-def lane_events(messages: DataFrame, lanes: int) -> DataFrame:
-    """Each message as a ``line`` of JSON for its item's ``lane``, and an empty one for all lanes of its customer.
+def lane_subtotals(messages: DataFrame, lanes: int) -> DataFrame:
+    """Sum the messages of each pair and ``day`` within each task, and address the sums to their item's ``lane``.
 
-    The empty lines tell every lane on which days the customer bought anything. They are made
-    distinct within each task, so a busy customer's lanes do not each get all their messages.
+    Every lane of the customer also gets a row without an item for the day, which tells it that they
+    bought something. So a busy customer's messages shrink before they meet in one place.
     """
+    lane = F.pmod(F.xxhash64("item_name"), F.lit(lanes)).alias("lane")
+    rows = messages.fillna({"quantity": 0.0}).select("customer_id", "noon", lane, *SUBTOTAL)
 
-    def distinct_days(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def subtotals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        visit = ["customer_id", "noon", "day"]
+        measures = {"quantity": "sum", "order_id": "last", "warehouse_id": "last"}
         for batch in batches:
-            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+            lines = pa.table(batch).sort_by([("order_id", "ascending"), ("warehouse_id", "ascending")])
+            sums = lines.group_by([*visit, "lane", "item_name"], use_threads=False).aggregate(list(measures.items()))
+            sums = sums.rename_columns({f"{name}_{how}": name for name, how in measures.items()})
+            visits = sums.group_by(visit, use_threads=False).aggregate([])
+            place, every_lane = np.divmod(np.arange(len(visits) * lanes), lanes)
+            nothing = {name: np.zeros_like(place) for name in measures} | {"item_name": pa.nulls(len(place))}
+            notices = pa.table({name: visits[name].take(place) for name in visit} | {"lane": every_lane} | nothing)
+            for table in (sums, notices):
+                yield from table.select(batch.column_names).cast(batch.schema).to_batches()
 
-    day = F.unix_date("order_date").alias("day")
-    # Adding zero turns a negative zero into a plain one, so that equal messages are equal as text.
-    fields = "order_id", "warehouse_id", "order_item_id", "item_name", (F.col("quantity") + 0.0).alias("quantity")
-    lane = F.pmod(F.xxhash64("item_name"), F.lit(lanes)).cast("int").alias("lane")
-    lines = messages.select("customer_id", day, lane, F.to_json(F.struct(*fields)).alias("line"))
-    visits = messages.select("customer_id", day).mapInArrow(distinct_days, "customer_id bigint, day int")
-    return lines.union(visits.select("*", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))), F.lit("")))
+    return rows.mapInArrow(subtotals, rows.schema)
 
 
 def close_days(key: tuple[int, int], frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Take in a lane's new events, and emit the `CLOSINGS` of the days that the watermark has passed."""
+    """Take in a lane's new subtotals, and emit the `CLOSINGS` of the days that the watermark has passed."""
     now_open = state.getCurrentWatermarkMs() // DAY_MILLIS
-    was_open, visits, events, pairs = state.get if state.exists else (now_open, 0, "[]", "{}")
-    events = set(map(tuple, json.loads(events)))
+    was_open, visits, open_days, pairs = state.get if state.exists else (now_open, 0, "[]", "{}")
+    open_days = dict(json.loads(open_days))
     for frame in frames:
-        events.update(event for event in zip(frame["day"].tolist(), frame["line"].tolist()) if event[0] >= now_open)
+        for day, item, quantity, *order in zip(*(frame[name].tolist() for name in SUBTOTAL)):
+            if day >= now_open:
+                bought = open_days.setdefault(day, {})
+                if isinstance(item, str):
+                    so_far, last_order = bought.get(item, (0.0, order))
+                    bought[item] = so_far + quantity, max(last_order, order)
 
     closings = []
     if now_open > was_open:
-        due = sorted(event for event in events if event[0] < now_open)
-        days, states, bought = sorted({day for day, _ in due}), json.loads(pairs), _purchases(due)
-        for item in states.keys() | bought.keys():
-            changes = [(was_open + 1, states[item])] if item in states else []
-            for day, lines in bought[item].items():
-                states[item] = _folded(states.get(item, UNSEEN), day, visits + bisect.bisect(days, day), lines)
-                changes.append((day + 1, states[item]))
-            closing = {"item_name": item, "earlier_visits": visits, "visits": days}
-            closings.append(json.dumps(closing | {"stretches": _stretches(changes, now_open)}))
-        visits, events, pairs = visits + len(days), events.difference(due), json.dumps(states)
-
-    state.update((now_open, visits, json.dumps(list(events)), pairs))
+        due, states = {day: open_days.pop(day) for day in sorted(open_days) if day < now_open}, json.loads(pairs)
+        changes = {item: [(was_open + 1, known)] for item, known in states.items()}
+        for visit, (day, bought) in enumerate(due.items(), start=visits + 1):
+            for item, (quantity, (_, warehouse)) in bought.items():
+                states[item] = _folded(states.get(item, UNSEEN), day, visit, quantity, warehouse)
+                changes.setdefault(item, []).append((day + 1, states[item]))
+        for item, own in changes.items():
+            closing = {"item_name": item, "earlier_visits": visits, "visits": list(due)}
+            closings.append(json.dumps(closing | {"stretches": _stretches(own, now_open)}))
+        visits, pairs = visits + len(due), json.dumps(states)
+
+    state.update((now_open, visits, json.dumps(list(open_days.items())), pairs))
     state.setTimeoutTimestamp((now_open + 1) * DAY_MILLIS - 1)
     if closings:
         yield pd.DataFrame({"customer_id": key[0], "closing": closings})
@@ -118,18 +129,8 @@ def features_of(closings: DataFrame) -> DataFrame:
     return days.selectExpr(*PAIR, "date_from_unix_date(day) AS as_of_date", *features)
 
 
-def _purchases(events: Iterable[tuple[int, str]]) -> dict[str, dict[int, list[dict]]]:
-    """The lines of each item on each day, in the order of the events."""
-    bought = defaultdict(lambda: defaultdict(list))
-    for day, line in ((day, json.loads(text)) for day, text in events if text):
-        bought[line["item_name"]][day].append(line)
-    return bought
-
-
-def _folded(state: dict, day: int, visit: int, lines: Sequence[dict]) -> dict:
+def _folded(state: dict, day: int, visit: int, quantity: float, warehouse: int) -> dict:
     """The state after a purchase day. The greatest tally is that of the usual warehouse."""
-    quantity = sum(line.get("quantity", 0.0) for line in lines)
-    _, warehouse = max((line["order_id"], line["warehouse_id"]) for line in lines)
     times = state["tallies"].get(str(warehouse), {"times": 0})["times"] + 1
     recent = [purchase for purchase in state["recent"] if purchase["day"] > day - max(TRAILING_DAYS)]
     return {

@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfcast.runtime import ScratchTable
+
 
 def start_batches(
     stream: DataFrame, apply_batch: Callable[[DataFrame, int], None], checkpoint: str, **trigger: bool | str
@@ -16,6 +18,23 @@ def start_batches(
     return writer.trigger(**trigger).start()
 
 
+def read_once(apply_batch: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """Hand ``apply_batch`` a stored copy of each batch.
+
+    Reading a stateful stream's batch is what moves its state on. That must happen exactly once,
+    even on a replay in which every write is skipped.
+    """
+
+    def apply_to_copy(rows: DataFrame, batch: int) -> None:
+        copy = ScratchTable(rows)
+        try:
+            apply_batch(copy.rows, batch)
+        finally:
+            copy.discard()
+
+    return apply_to_copy
+
+
 def await_end(query: StreamingQuery) -> None:
     """Wait until the query ends, and stop it if the wait is interrupted."""
     try:

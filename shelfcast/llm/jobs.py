@@ -127,7 +127,7 @@ def filter_interactions(spark: SparkSession, data: Source) -> DataFrame:
         "C": filter_audit.too_many_capitals(percent=3),
         "D": filter_audit.holds_any("#$%&*|"),
     }
-    docs, labels = read_documents(spark, data), open_table(spark, data, "labels")
+    docs, labels = open_table(spark, data, "documents"), open_table(spark, data, "labels")
     return filter_audit.audit_filters(docs, labels, filters, duplicates="E")
 
 

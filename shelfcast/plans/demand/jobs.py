@@ -176,7 +176,7 @@ def refresh_from_exports(
         deliver_model(models, PAIR_MODEL, demand.fit_quantity(learners.pair_quantity), demand.codes)
     trade = StoredTrade(inputs, output)
     trade.take_exports()
-    purchases, today = trade.purchase_days(), Span.of(trade.orders.read()).tail()
+    purchases, today = trade.fact.read(), Span.of(trade.orders.read()).tail()
     forecast = forecast_from_stored(models, PAIR_MODEL, pairs.pair_panel(pairs.pair_histories(purchases), today))
     totals = {
         "pair_count": F.count("*"),

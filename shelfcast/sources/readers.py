@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.errors import InputError
 from shelfcast.sources import files
 from shelfcast.sources.export_files import read_export_files
+from shelfcast.sources.purchase_fact import PurchaseFact
 from shelfcast.sources.schemas import READABLE_TABLES, ddl
 
 Source = str | os.PathLike | Mapping[str, str]
@@ -54,6 +55,8 @@ def open_table(spark: SparkSession, data: Source, table: str) -> DataFrame:
     place = locate(spark, data, table)
     if place.startswith(CATALOG_PREFIX):
         return spark.table(place.removeprefix(CATALOG_PREFIX))
+    if table == "purchase_days" and (kept_current := PurchaseFact(spark, place)).table.batches():
+        return kept_current.read()
     if not _is_csv(spark, place):
         return spark.read.parquet(place)
     return read_export_files(spark, place) if table == "export_rows" else read_csv(spark, place)

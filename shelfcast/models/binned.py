@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.arrow import rows_last, ship_with_tasks
 from shelfcast.models.passes import BLOCK, as_block
 from shelfcast.models.trees import grid_cells, stacked_inputs
+from shelfcast.terms import SEED
 
 BLOCK_ROWS = 32_768
 TRAINS, VALIDATES, UNUSED = range(3)
@@ -132,7 +133,10 @@ def _distinct(columns: Iterable[Column]) -> tuple[list[Column], list[int]]:
 
 def _into_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def block_of(parts: tuple[int, ...]) -> pa.RecordBatch:
-        labels, weights, *arrays = (np.concatenate(pieces, axis=-1) for pieces in zip(*waiting.pop(parts)))
+        columns = [np.concatenate(pieces, axis=-1) for pieces in zip(*waiting.pop(parts))]
+        # Neighbouring rows mostly fall into the same bin, where each addition would wait for the last.
+        mixed = np.random.default_rng(SEED).permutation(columns[0].shape[-1])
+        labels, weights, *arrays = (column.take(mixed, axis=-1) for column in columns)
         return as_block(np.array(parts), _compact(labels), _compact(weights), np.empty(0), *arrays)
 
     waiting = defaultdict(list)

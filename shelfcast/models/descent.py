@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.arrow import ship_with_tasks
 from shelfcast.models.binned import TRAINS, UNUSED, VALIDATES
 from shelfcast.models.layers import Dense, Layer
-from shelfcast.models.losses import Curve, log_loss
+from shelfcast.models.losses import Curve
 from shelfcast.models.network import Network
 from shelfcast.models.passes import BLOCK, Passes, as_block, blocks_in
 from shelfcast.runtime import shuffle_width
@@ -106,14 +106,14 @@ class Shards(Passes):
         self.counts = self.add_up(_count_labels, 2 * UNUSED).reshape(UNUSED, 2)
 
     def fit(
-        self, settings: Descent, class_weights: Sequence[float], weigh_validation: bool, logarithmic: bool = False
+        self, settings: Descent, class_weights: Sequence[float] = (1, 1), weigh_validation: bool = True, **kind: bool
     ) -> Fitted:
-        """Minimise the mean log loss with these weights of the labels 0 and 1. Validation rows only judge.
+        """Minimise the mean loss of a `Network` of this ``kind``, with these weights of the labels 0 and 1.
 
-        Each pass judges the last epoch's network and trains the next. Without training rows, every
-        probability is a half.
+        Each pass judges the last epoch's network and trains the next. Validation rows only judge.
+        Without training rows, all log odds are 0.
         """
-        network = Network.start([*settings.hidden, Dense(self.outputs)], self.width, self.steps, logarithmic)
+        network = Network.start([*settings.hidden, Dense(self.outputs)], self.width, self.steps, **kind)
         train_rows, validation_rows = (int(labels) // self.outputs for labels in self.counts.sum(axis=1))
         if not train_rows:
             return Fitted([network.on(0 * network.flat_weights())], Curve(0, 0, np.full((1, 2), np.nan)))
@@ -169,8 +169,8 @@ class Shards(Passes):
             scaled = network.scaled(vectors).astype(np.float32)
             if done:
                 places = np.flatnonzero(parts != UNUSED)
-                losses = log_loss(labels[places], network.on(start).log_odds(scaled, places))
-                cells = 2 * parts[places, None] + labels[places]
+                losses = network.losses(labels[places].T, network.on(start).log_odds(scaled, places))
+                cells = 2 * parts[places] + labels[places].T
                 sums[: 2 * UNUSED] += np.round(np.bincount(cells.ravel(), losses.ravel(), 2 * UNUSED) / UNIT)
             if done < settings.epochs and len(places := np.flatnonzero(parts == TRAINS)):
                 random = np.random.default_rng([SEED, done, number])

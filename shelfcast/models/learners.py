@@ -9,8 +9,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import Transformer
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,7 +37,10 @@ Predictor = Callable[[np.ndarray], np.ndarray]
 
 @dataclass(frozen=True)
 class Forest:
-    """The mean of trees that each see all rows, but a random choice of inputs and split points."""
+    """The mean of symmetric trees that each see all rows, but a random choice of inputs and split points.
+
+    It takes only one pass per level, and its predictions can be explained. For deep trees, see `Bagging`.
+    """
 
     trees: int
     depth: int
@@ -75,7 +77,7 @@ class Learners:
     boosted_link: Boosting = Boosting(trees=40, rate=0.15, depth=4, cohort=5, keep_all=True)
     day_ranker: Boosting = Boosting(trees=60, rate=0.08, depth=5, cohort=10)
     day_network: Descent = Descent(DAY_LAYERS, epochs=10, rate=0.01)
-    day_distribution: Linear = Linear()
+    day_distribution: Descent = Descent((Dense(64), Rectifier(), Dense(32), Rectifier()), epochs=6, rate=0.005)
     next_day: Learner = Boosting(trees=200, rate=0.03, depth=6, patience=50)
     order_logistic: Linear = Linear()
     order_forest: Bagging = Bagging(trees=50)
@@ -119,9 +121,6 @@ class Examples:
     def training(self) -> DataFrame:
         return self.rows.where(~F.col("is_validation"))
 
-    def with_columns(self, columns: dict[str, Column]) -> Examples:
-        return replace(self, rows=self.rows.withColumns(columns))
-
     def training_means(self, *values: Column) -> list[float]:
         """The mean of each value over the training rows, 0 if there are none."""
         return [mean or 0.0 for mean in self.training.agg(*map(F.avg, values)).first()]
@@ -129,13 +128,12 @@ class Examples:
 
 @dataclass(frozen=True)
 class Untrained:
-    """What a fit without training rows gives: zeros, or equal shares of several classes."""
+    """What a fit without training rows gives: zeros."""
 
     inputs: ModelInputs
-    classes: int
 
     def score(self, rows: DataFrame, name: str) -> DataFrame:
-        return rows.withColumn(name, F.lit([1 / self.classes] * self.classes if self.classes > 2 else 0.0))
+        return rows.withColumn(name, F.lit(0.0))
 
     def predictor(self) -> Predictor:
         return lambda inputs: np.zeros(len(inputs))
@@ -197,21 +195,19 @@ class LogisticModel:
 
 
 @dataclass(frozen=True)
-class MllibModel:
-    """A ridge regression, or a softmax regression over several classes."""
+class RidgeModel:
+    """MLlib's linear regression."""
 
     inputs: ModelInputs
     fitted: Transformer
-    classes: int
 
     def score(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the prediction, or an array with each class's probability."""
+        """Add the prediction."""
         scored = self.fitted.transform(rows.withColumn("features", array_to_vector(input_array(self.inputs))))
-        output = vector_to_array(F.col("model_output")) if self.classes else F.col("model_output")
-        return scored.select(*rows.columns, output.alias(name))
+        return scored.select(*rows.columns, F.col("model_output").alias(name))
 
 
-Model = Untrained | TreeModel | LogisticModel | MllibModel
+Model = Untrained | TreeModel | LogisticModel | RidgeModel
 
 
 def plain_inputs(*names: str) -> dict[str, Column]:
@@ -241,10 +237,10 @@ def fit(
     classes: int = 0,
     weight: Column | None = None,
 ) -> Model:
-    """Fit a regressor for least squared error or, given ``classes``, a classifier of labels from 0."""
+    """Fit a regressor for least squared error or, given 2 ``classes``, a classifier of labels 0 and 1."""
     label, weight = label.cast("double"), (F.lit(1) if weight is None else weight).cast("double")
-    if isinstance(learner, Linear) and classes != 2:
-        return _fit_with_mllib(learner, examples.training, inputs, label, classes, weight)
+    if isinstance(learner, Linear) and not classes:
+        return _fit_ridge(learner, examples.training, inputs, label, weight)
     fit_all = fit_classifiers if classes else fit_trees
     (model,) = fit_all(learner, examples, [Question({"features": input_array(inputs)}, label, weight)])
     return replace(model, inputs=inputs)
@@ -260,7 +256,7 @@ def fit_trees(
         rows, settings, output = examples.rows, learner, "log_odds" if classify else "value"
     fitted = boost(rows, questions, settings, LogisticLoss if output == "log_odds" else SquaredLoss)
     return [
-        TreeModel(question.inputs, own[0], output, own[1]) if own else Untrained(question.inputs, 2 * classify)
+        TreeModel(question.inputs, own[0], output, own[1]) if own else Untrained(question.inputs)
         for question, own in zip(questions, fitted)
     ]
 
@@ -285,24 +281,15 @@ def fit_classifiers(learner: Learner, examples: Examples, questions: Sequence[Qu
     rows = examples.training.select(*(input_array(array).alias(f"array_{place}") for place, array in enumerate(arrays)))
     with Passes(rows.mapInArrow(into_blocks, BLOCK)) as passes:
         if (first := passes.first()) is None:
-            return [Untrained(question.inputs, 2) for question in questions]
+            return [Untrained(question.inputs) for question in questions]
         widths = [inputs.shape[1] for _, inputs, _, _ in designs(first)]
         fitted = fit_logistic(passes, designs, widths, learner.penalty, learner.iterations)
     return [LogisticModel(question.inputs, coefficients) for question, coefficients in zip(questions, fitted)]
 
 
-def _fit_with_mllib(
-    learner: Linear, training: DataFrame, inputs: ModelInputs, label: Column, classes: int, weight: Column
-) -> Model:
+def _fit_ridge(learner: Linear, training: DataFrame, inputs: ModelInputs, label: Column, weight: Column) -> Model:
     if training.isEmpty():
-        return Untrained(inputs, classes)
+        return Untrained(inputs)
     settings = {"maxIter": learner.iterations, "regParam": learner.penalty, "weightCol": "weight", "tol": 1e-6}
-    if classes:
-        estimator = LogisticRegression(probabilityCol="model_output", rawPredictionCol="", predictionCol="", **settings)
-    else:
-        estimator = LinearRegression(predictionCol="model_output", **settings)
-    # Declaring the classes saves a pass, and keeps a class that the training rows happen to lack.
-    declared = {"ml_attr": {"type": "nominal", "num_vals": classes}} if classes else {}
-    features = array_to_vector(input_array(inputs)).alias("features")
-    rows = training.select(features, label.alias("label", metadata=declared), weight.alias("weight"))
-    return MllibModel(inputs, estimator.fit(rows), classes)
+    rows = training.select(array_to_vector(input_array(inputs)), label, weight).toDF("features", "label", "weight")
+    return RidgeModel(inputs, LinearRegression(predictionCol="model_output", **settings).fit(rows))

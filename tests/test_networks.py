@@ -12,7 +12,6 @@ from shelfcast.models.day_inputs import FEATURES, features_and_count
 from shelfcast.models.day_scorers import IndependentDays, day_shards, fit_days
 from shelfcast.models.layers import BatchNorm, Dense, Dropout, Lstm, Rectifier
 from shelfcast.models.learners import STANDARD, Examples, Linear, fit
-from shelfcast.models.losses import log_loss
 from shelfcast.models.network import Network
 from shelfcast.models.order_count import COUNT
 from shelfcast.models.sequences import SequenceClassifier, fit_sequences, labelled_days, sequence_shards
@@ -25,15 +24,16 @@ pytestmark = pytest.mark.usefixtures("two_partitions")
 
 
 @pytest.mark.parametrize(("first", "steps"), [(Dense(5), 0), (Lstm(5), 4)])
-def test_gradients_equal_central_differences(first, steps):
+@pytest.mark.parametrize("shares", [False, True])
+def test_gradients_equal_central_differences(first, steps, shares):
     draw = np.random.default_rng(5)
-    network = Network.start([first, Rectifier(), BatchNorm(), Dropout(0.3), Dense(2)], 3, steps)
+    network = Network.start([first, Rectifier(), BatchNorm(), Dropout(0.3), Dense(2)], 3, steps, shares=shares)
     vectors, places = draw.normal(size=(30, 3)), np.arange(4, 30)
     labels, weights = draw.integers(2, size=(2, 26)), draw.random((2, 26))
 
     def loss(flat: np.ndarray) -> float:
         log_odds, _ = network.on(flat).run(vectors, places, np.random.default_rng(6))
-        return (log_loss(labels, log_odds) * weights).mean()
+        return (network.losses(labels, log_odds) * weights).mean()
 
     flat = network.flat_weights()
     expected = [(loss(flat + step) - loss(flat - step)) / 2e-6 for step in 1e-6 * np.eye(len(flat))]

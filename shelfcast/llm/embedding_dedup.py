@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm import batches, links
+from shelfcast.llm.links import smallest_reached
 from shelfcast.llm.scratch import settle
 from shelfcast.llm.spherical_kmeans import cells_in_reach, improve_centroids, unit_rows, without_twins
 from shelfcast.operators.ranking import row_draw, sample_rows
@@ -170,7 +171,7 @@ def _compare_tiles(tiles: DataFrame, threshold: float, block_rows: int) -> DataF
             ones, others = ones[is_new], others[is_new]
             np.add.at(counts, ones, copies[others])
             np.add.at(counts, others, copies[ones])
-            peers = links.smallest_reached(peers, ones, others)
+            peers = smallest_reached(peers, ones, others)
         return pa.table({"node": names, "peer": peers, "links": counts}).filter(counts > 0)
 
     by_tile = spread(tiles, "cell", "left", "right").groupBy("cell", "left", "right")

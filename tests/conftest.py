@@ -21,6 +21,8 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": JVM_OPTIONS,
+            # Like executors without the library, workers cannot import it from the working directory.
+            "spark.executorEnv.PYTHONSAFEPATH": "1",
             "spark.ui.showConsoleProgress": "false",
         },
     )

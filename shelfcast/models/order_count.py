@@ -119,4 +119,4 @@ class OrderTiming:
         models = self.fit_count_models(learner, self.folds, final=False)
         last_days = F.lit([day - 1 for day in models.first_days]).cast("array<int>")
         scored = models.score(self.rows(self.folded)).withColumn("fold", models.turn())
-        return scored.withColumn("train_end_date", date_of(F.element_at(last_days, F.col("fold"))))
+        return scored.withColumn("train_end_date", date_of(F.get(last_days, F.col("fold") - 1)))

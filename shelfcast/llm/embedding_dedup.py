@@ -44,8 +44,8 @@ def embedding_groups(
     each other and with the visitors, so no false link is made. A link is missed only if both its
     ends lie beyond the margin on either side of a boundary. With ``exact``, the margin is half the
     longest link, which rules that out but prunes little in many dimensions. Otherwise it is what a
-    link in a random direction needs: about one in fifty at the threshold is missed, and hardly any
-    closer one. The centroids are fitted on about ``fit_rows_per_cell`` vectors each, and a crowded
+    link in a random direction needs: of those right at the threshold, a few in a thousand are
+    missed. The centroids are fitted on about ``fit_rows_per_cell`` vectors each, and a crowded
     cell is cut into tiles, in which ``block_rows`` vectors are multiplied at a time.
 
     Returns a row for each input row: ``vec_id``, ``n_links``, ``component_id`` (the smallest id

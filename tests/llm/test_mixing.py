@@ -1,5 +1,6 @@
 """Budgets flow down the tree as worked out by hand, and each leaf gives a prefix of its epochs."""
 
+import itertools
 import random
 from collections import Counter
 from dataclasses import replace
@@ -41,6 +42,36 @@ def test_shortages_go_to_siblings_before_ancestors(spark, tokens, max_epochs, ex
     assert {tuple(row.path): row.budget for row in budgets} == dict(zip(SUPPLY, expected))
 
 
+def dealt_token_by_token(supply: dict[tuple, int], recipe: Recipe) -> Counter:
+    """Each token goes down the tree, always to the child with room that is furthest behind its weight."""
+    given = Counter()
+
+    def progress(node: tuple) -> float:
+        level, size = recipe.levels[len(node) - 1], sum(n for leaf, n in supply.items() if leaf[: len(node)] == node)
+        return (given[node] + 0.5) / (level.weights.get(node[-1], level.default) * size**level.size_exponent)
+
+    for _ in range(recipe.tokens):
+        node, with_room = (), [leaf for leaf, n in supply.items() if given[leaf] < n * recipe.max_epochs]
+        for depth in range(len(recipe.levels)):
+            node = min(sorted({leaf[: depth + 1] for leaf in with_room if leaf[:depth] == node}), key=progress)
+            given[node] += 1
+    return given
+
+
+@pytest.mark.parametrize("share", [0.4, 1.7])
+def test_budgets_equal_dealing_out_one_token_at_a_time(spark, share):
+    draw = random.Random(10)
+    supply = {leaf: draw.choice([5, 40, 600]) for leaf in itertools.product("abc", "xy", "123")}
+    levels = Level("domain", {"a": 5, "b": 2}), Level("lang", {"x": 3}), Level("source", size_exponent=0.5)
+    recipe = Recipe(levels, round(share * sum(supply.values())), max_epochs=2)
+    docs = spark.createDataFrame([(0, *path, tokens) for path, tokens in supply.items()], SIZED)
+    budgets = {tuple(row.path): row.budget for row in leaf_budgets(docs, recipe, F.col("tokens")).collect()}
+    dealt = dealt_token_by_token(supply, recipe)
+    # The two may round differently, by a token at each level.
+    assert budgets == pytest.approx({leaf: dealt[leaf] for leaf in supply}, abs=len(levels))
+    assert sum(budgets.values()) == recipe.tokens
+
+
 def test_each_leaf_gives_the_shortest_prefix_of_its_epochs_that_meets_its_budget(spark):
     draw = random.Random(9)
     paths = [*SUPPLY, (None, None, None), ("web", None, "ample")]

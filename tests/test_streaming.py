@@ -16,7 +16,7 @@ from shelfcast.streaming.pair_features import PairFeatureFlow
 from shelfcast.streaming.purchase_days import PurchaseDayFlow
 from shelfcast.streaming.queries import await_end
 from tests.brute_force import read_delivery
-from tests.builders import arrow_table, awkward_feed
+from tests.builders import arrow_table, awkward_feed, write_tables
 from tests.comparison import assert_same_rows, defined
 
 FILES = 4
@@ -137,3 +137,12 @@ def test_late_and_invalid_messages_are_set_aside_by_their_utc_date(spark, awkwar
     assert dropped["dated_ahead"] == sum(delay < 0 for delay in delays)
     kept = sum(0 <= delay <= 2 for delay in delays)
     assert PurchaseDayFlow(spark, str(tmp_path)).set_aside().count() == len(awkward_feed()) - kept
+
+
+@pytest.mark.parametrize("name", ["stream_pair_features", "stream_customer_state"])
+def test_ids_that_no_double_holds_pass_through_the_state(spark, awkward, tmp_path, name):
+    table, _ = STREAMS[name]
+    rows = pq.read_table(awkward / f"{table}.parquet").to_pylist()
+    shifted = [row | {key: row[key] + 2**60 for key in ("customer_id", "order_id", "warehouse_id")} for row in rows]
+    folder = write_tables(tmp_path, **{table: shifted})
+    assert_same_rows(getattr(jobs, name)(spark, folder).toArrow(), defined(folder, name))

@@ -86,6 +86,7 @@ class Learners:
     pair_quantity: Boosting | Forest = Boosting(trees=300, rate=0.03, depth=8, patience=250, absolute_error=True)
     pair_purchase: Learner = Boosting(trees=200, rate=0.03, depth=6, patience=50)
     series_quantity: Learner = Boosting(trees=500, rate=0.03, depth=8, patience=100)
+    demand_multiple: Learner = Boosting(trees=200, rate=0.03, depth=6, patience=100)
     daily_rate: Learner = Boosting(trees=200, rate=0.03, depth=8)
 
 

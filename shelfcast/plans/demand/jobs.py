@@ -222,25 +222,58 @@ def direct_inventory_backtest(
     return backtest
 
 
+def relative_inventory_plan(
+    spark: SparkSession, data: Source, output_dir: str | None = None, learners: Learners = STANDARD
+) -> DataFrame:
+    """Plan 14 days of stock per warehouse and item as a learnt multiple of what each usually sells.
+
+    Lists the series with demand before today whose forecast reaches one unit, beside their
+    ``usual_quantity``. Writes the CSV ``stock_plan``, and the reports of a backtest on the latest labelled dates.
+    """
+    inputs, output = Inputs(spark, data), Output(spark, "relative_inventory_plan", output_dir)
+    demand = _series_demand(inputs, inputs.purchases)
+    model, today = demand.fit_relative(learners.demand_multiple), inputs.calendar.tail()
+
+    def publish() -> DataFrame:
+        listed = forecast_quantity(model, demand.rows(today)).where(stock.is_listed())
+        quantities = {name: round_quantity(name) for name in ("usual_quantity", "predicted_quantity")}
+        plan = materialize(listed.select(*SERIES, *named(stock.forecast_period(today.last) | quantities)))
+        write_plan(output, plan, today.last)
+        return plan
+
+    def report() -> None:
+        held_out = store(demand.forecast(model, demand.split.held_out))
+        errors = _errors_by_part(held_out, demand.split, "actual_quantity")
+        _report_backtest(output, demand.split.test.rows_of(held_out), errors)
+
+    plan, _ = concurrently(spark, publish, report)
+    return plan
+
+
 def forecast_approach_comparison(spark: SparkSession, data: Source, learners: Learners = STANDARD) -> DataFrame:
     """Compare the bottom-up and direct forecasts and both naive baselines on the same series and dates.
 
+    Each forecast is learnt as a quantity and, under 'relative', as a multiple of the usual quantity.
     The two backtests cover different rows. Here every series counts for every approach, so demand
     for a series that an approach cannot see is missed by it.
     """
     inputs = Inputs(spark, data)
     by_pair, by_series = _pair_demand(inputs), _series_demand(inputs, inputs.stored_purchases)
     dates = Span(max(by_pair.split.test.first, by_series.split.test.first), by_pair.split.test.last)
-    pair_forecast, series_forecast = concurrently(
+    pair_forecast, relative_bottom_up, direct, relative_direct = concurrently(
         spark,
         lambda: by_pair.forecast(by_pair.fit_quantity(learners.pair_quantity), dates, labels=False),
+        lambda: stock.bottom_up(by_pair.forecast(by_pair.fit_relative(learners.demand_multiple), dates, labels=False)),
         lambda: by_series.forecast(by_series.fit_quantity(learners.series_quantity), dates),
+        lambda: by_series.forecast(by_series.fit_relative(learners.demand_multiple), dates),
     )
-    direct = series_forecast.select(*series.SERIES_DATE, F.col("predicted_quantity").alias("direct"))
-    both = stock.align_forecast(_rolled_up_backtest(inputs, pair_forecast, dates), direct)
+    rivals = {"direct": direct, "relative_direct": relative_direct, "relative_bottom_up": relative_bottom_up}
+    aligned = _rolled_up_backtest(inputs, pair_forecast, dates)
+    for name, rival in rivals.items():
+        aligned = stock.align_forecast(aligned, rival.select(*series.SERIES_DATE, rival.predicted_quantity.alias(name)))
     baselines = [f"{name}_baseline" for name in stock.BASELINES]
-    approaches = [F.col("predicted_quantity").alias("bottom_up"), "direct", *baselines]
-    rows = both.unpivot([*series.SERIES_DATE, "actual_quantity", *baselines], approaches, "approach", "forecast")
+    approaches = [F.col("predicted_quantity").alias("bottom_up"), *rivals, *baselines]
+    rows = aligned.unpivot([*series.SERIES_DATE, "actual_quantity", *baselines], approaches, "approach", "forecast")
     decomposed = stock.decompose(rows.withColumnRenamed("forecast", "predicted_quantity"), keep=["approach"])
     return stock.inventory_metrics(decomposed, by=["approach"])
 

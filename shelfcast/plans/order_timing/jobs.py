@@ -16,12 +16,15 @@ from shelfcast.models.binned import TRAINS, VALIDATES
 from shelfcast.models.day_scorers import DayRanker, IndependentDays, day_shards, day_weights, fit_days
 from shelfcast.models.encoding import require_both_labels
 from shelfcast.models.learners import STANDARD, THOROUGH, Learners
+from shelfcast.models.order_calendar import DAY_MODELS, StoredCalendar, deliver_day_models
 from shelfcast.models.order_count import COUNT, OrderTiming, started
 from shelfcast.models.strategies import Strategies, TunedChain, flag_top_k
-from shelfcast.operators import metrics, rfm
-from shelfcast.operators.customers import customer_histories
+from shelfcast.operators import facts, metrics, rfm
+from shelfcast.operators.calendar import Span
+from shelfcast.operators.customers import customer_histories, customer_panel, feature_columns
 from shelfcast.operators.day_profiles import by_day, leaderboard, ranking_quality, with_overlap
 from shelfcast.operators.tables import small_table, union_all
+from shelfcast.plans.ingest.jobs import merge_order_exports
 from shelfcast.plans.inputs import Inputs
 from shelfcast.plans.next_day.jobs import deliver_tomorrow, fit_next_day_model
 from shelfcast.runtime import concurrently, materialize, store
@@ -85,6 +88,43 @@ def order_profile(
     )
 
 
+def order_calendar_refresh(
+    spark: SparkSession,
+    data: Source,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    learners: Learners = STANDARD,
+    day_model: str | None = None,
+) -> DataFrame:
+    """Take fresh export files into the stored orders, and reissue the order calendar from stored models.
+
+    ``model_dir`` is the output folder of a job that trains a chain, the ranker or the day network, and
+    ``day_model`` picks one of several there. Without it, the first run fits the models of `order_profile`
+    on the orders without the files, and keeps them in its own folder. Keeps ``orders`` as
+    `merge_order_exports` does, and writes the CSV ``order_profile``. It can be stopped and repeated freely.
+    """
+    output = Output(spark, "order_calendar_refresh", output_dir)
+    if not model_dir and not any(output.current(f"models/{name}") for name in DAY_MODELS):
+        strategies = Strategies.prepare(order_timing(Inputs(spark, data), nested=True), learners)
+        strategies.require_dates()
+        chain, _ = strategies.rival_chains(budgeted=True).values()
+        deliver_day_models(output, strategies, budget_chain=chain.to_table(spark))
+    stored = StoredCalendar.load(Output(spark, "order_calendar_refresh", model_dir or output.folder), day_model)
+
+    orders = merge_order_exports(spark, data, output.folder)
+    calendar, histories = Span.of(orders), customer_histories(facts.customer_days(orders))
+    profiles = stored.run(customer_panel(histories, calendar.tail(), feature_columns(calendar.first, filled=True)))
+    output.calendar_csv("order_profile", profiles, calendar.last)
+    return by_day(profiles, [*CUSTOMER_DATE, COUNT], score="day_scores", will_order="predicted_days").select(
+        "customer_id",
+        F.date_add("as_of_date", "future_day").alias("forecast_date"),
+        F.lit(stored.day_model).alias("day_model"),
+        order_count(COUNT).alias(COUNT),
+        "score",
+        "will_order",
+    )
+
+
 def order_count_model(
     spark: SparkSession, data: Source, output_dir: str | None = None, learners: Learners = STANDARD
 ) -> DataFrame:
@@ -170,12 +210,12 @@ def boosted_chain_training(
     def train(name: str) -> tuple[TunedChain, DataFrame]:
         budgeted = name == "budget_chain"
         tuned = TunedChain.fit(learners.boosted_link, examples, strategies.validation, budgeted, habits=False)
-        output.table(f"models/{name}", tuned.chain.to_table(spark).withColumn("threshold", F.lit(tuned.percent / 100)))
         return tuned, tuned.run(strategies.test).withColumn("chain", F.lit(name))
 
     names = "budget_chain", "classifier_chain"
     tuned_chains, tested = zip(*concurrently(spark, *(partial(train, name) for name in names)))
     chains = dict(zip(names, tuned_chains))
+    deliver_day_models(output, strategies, **{name: tuned.to_table(spark) for name, tuned in chains.items()})
     output.report(
         chosen_threshold=_chosen_thresholds(spark, "chain", chains),
         profile_accuracy=leaderboard(union_all(tested), ["chain"]),
@@ -224,7 +264,7 @@ def day_ranker_training(
     strategies = Strategies.prepare(order_timing(Inputs(spark, data)), learners)
     ranker = DayRanker.fit(learners.day_ranker, strategies.all_examples(), habits=False)
     output, curve = Output(spark, "day_ranker_training", output_dir), ranker.curve
-    output.table("models/day_ranker", ranker.to_table(spark))
+    deliver_day_models(output, strategies, day_ranker=ranker.to_table(spark))
     _report_top_k(flag_top_k(ranker.score(strategies.test)), output)
     rows = [
         (count, curve.train_rows, curve.validation_rows, *errors, ndcg, count == curve.best)
@@ -258,7 +298,7 @@ def day_network_training(
         require_both_labels("training", shards.counts[TRAINS])
         fitted = fit_days(learners.day_network, shards)
     output, curve, labels = Output(spark, "day_network_training", output_dir), fitted.curve, shards.counts[VALIDATES]
-    output.table("models/day_network", fitted.best.to_table(spark))
+    deliver_day_models(output, strategies, day_network=fitted.best.to_table(spark))
     _report_top_k(flag_top_k(IndependentDays(fitted.best).score(strategies.test)), output)
     baseline = math.log(2) * float(labels @ day_weights(shards) / labels.sum())
     rows = [

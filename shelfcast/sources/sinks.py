@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.errors import InputError
 from shelfcast.functions.dates import iso_date
 from shelfcast.runtime import concurrently, fresh_folder
 from shelfcast.sources import files
@@ -54,6 +55,12 @@ class Output:
         """Write ``rows`` as Parquet and return the table as stored."""
         return self.spark.read.schema(rows.schema).parquet(self._deliver(name, rows.write.parquet))
 
+    def read_table(self, name: str) -> DataFrame:
+        """The current version of what `table` wrote. Raises `InputError` if there is none."""
+        if not (version := self.current(name)):
+            raise InputError(f"{self.path(name)} has no complete version.")
+        return self.spark.read.parquet(version)
+
     def tables(self, name: str, tables: Mapping[str, DataFrame]) -> None:
         """Write several Parquet tables that only make sense together, as one delivery."""
 

@@ -13,14 +13,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileType
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.batches import run_bounds
-from shelfcast.llm.scratch import settle
+from shelfcast.llm.scratch import open_in_task, settle
 from shelfcast.llm.words import scramble
-from shelfcast.operators.tables import BROADCAST_LIMIT_BYTES, Lookup
-from shelfcast.runtime import spread
+from shelfcast.operators.tables import BROADCAST_LIMIT_BYTES
+from shelfcast.runtime import fresh_folder, spread
+from shelfcast.sources import files
 
 WORD_COUNTERS = 64
 # With these, about one unique key in two hundred is not cleared.
@@ -69,9 +72,19 @@ def _parcels(sketches: list[np.ndarray], shard_words: int) -> pa.RecordBatch:
     return pa.record_batch({"shard": shards[firsts], "sketch": parts})
 
 
+def _cleared_keys(uri: str, home: int) -> np.ndarray:
+    system, folder = open_in_task(f"{uri}/home={home}")
+    if system.get_file_info(folder).type == FileType.NotFound:
+        return np.empty(0, np.int64)
+    return np.sort(pq.read_table(folder, columns=["key"], filesystem=system)["key"].to_numpy())
+
+
 @dataclass(frozen=True)
 class CountingBloom:
-    """The merged filter of the ``key`` column of ``keys``: a stored row for each ``shard`` with its ``twice`` plane."""
+    """The merged filter of the ``key`` column of ``keys``: a stored row for each ``shard`` with its ``twice`` plane.
+
+    Beside each key stands its ``home``, the number of the partition in which its row was read.
+    """
 
     keys: DataFrame
     shards: DataFrame
@@ -83,7 +96,6 @@ class CountingBloom:
         cls, keys: DataFrame, counters_per_key: float = COUNTERS_PER_KEY, shard_words: int = SHARD_WORDS
     ) -> CountingBloom:
         """Every task sketches its own keys, so a key with a billion copies sends one word from each."""
-        keys = keys.select("key")
         words = max(1, math.ceil(keys.count() * counters_per_key / WORD_COUNTERS))
 
         def sketch_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,21 +118,37 @@ class CountingBloom:
                 once[word] |= sketch["once"]
             yield pa.record_batch({"shard": [shard], "twice": [twice.tobytes()]})
 
-        parcels = spread(keys.mapInArrow(sketch_keys, "shard long, sketch binary"), "shard")
+        parcels = spread(keys.select("key").mapInArrow(sketch_keys, "shard long, sketch binary"), "shard")
         shards = parcels.groupBy("shard").applyInArrow(merge_shard, "shard long, twice binary")
         return cls(keys, settle(shards), words, shard_words)
 
-    def possible_repeats(self, rows: DataFrame, salt: str, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    def possible_repeats(self, rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
         """The ``rows`` whose ``key``, which must be one of the filter's, is not proven to occur once.
 
         A filter of up to ``limit_bytes`` is sent to the rows. A larger one stays in its shards and is
-        visited by the bare keys, of which those not cleared are looked up, split by the column ``salt``.
+        visited by the bare keys. Those that it clears are filed by ``home`` in the shared folder, where each
+        task reads only its own. Either way no row is shuffled. A row that has changed its home is not cleared.
         """
-        if self.words * WORD_COUNTERS // 8 <= limit_bytes:
-            return rows.where(self._probe_in_place())
-        keys = self._probe_in_shards().withColumn("uncleared", F.lit(True))
-        uncleared = Lookup.of(keys, "key", limit_bytes=limit_bytes)
-        return uncleared.attach(rows, salt_by=[salt]).where("uncleared").select(*rows.columns)
+        fits = self.words * WORD_COUNTERS // 8 <= limit_bytes
+        return rows.where(self._probe_in_place() if fits else self._look_up_at_home())
+
+    def _look_up_at_home(self) -> Column:
+        spark = self.keys.sparkSession
+        folder = fresh_folder(spark, "cleared")
+        self._cleared_in_shards().repartition("home").write.partitionBy("home").parquet(folder)
+        uri, held = files.full_uri(spark, folder), {}
+
+        def may_repeat(keys: pa.Array, homes: pa.Array) -> pa.Array:
+            keys, homes, is_uncleared = keys.to_numpy(), homes.to_numpy(), np.ones(len(keys), bool)
+            for home in np.unique(homes).tolist():
+                if home not in held:
+                    held.clear()
+                    held[home] = _cleared_keys(uri, home)
+                own = keys[homes == home]
+                is_uncleared[homes == home] = held[home].searchsorted(own) == held[home].searchsorted(own, "right")
+            return pa.array(is_uncleared)
+
+        return F.arrow_udf(may_repeat, "boolean")("key", "home")
 
     def _probe_in_place(self) -> Column:
         words, plane = self.words, np.zeros(self.words, np.uint64)
@@ -133,7 +161,7 @@ class CountingBloom:
 
         return F.arrow_udf(may_repeat, "boolean")("key")
 
-    def _probe_in_shards(self) -> DataFrame:
+    def _cleared_in_shards(self) -> DataFrame:
         words, shard_words = self.words, self.shard_words
 
         def shard_of(keys: pa.Array) -> pa.Array:
@@ -141,7 +169,10 @@ class CountingBloom:
 
         def probe(visitors: pa.Table, shard: pa.Table) -> pa.Table:
             twice, first = np.frombuffer(shard["twice"][0].as_py(), np.uint64), shard["shard"][0].as_py() * shard_words
-            return visitors.select(["key"]).filter(_may_repeat(visitors["key"].to_numpy(), words, twice, first))
+            is_cleared = ~_may_repeat(visitors["key"].to_numpy(), words, twice, first)
+            return visitors.select(["key", "home"]).filter(is_cleared)
 
-        placed = self.keys.distinct().withColumn("shard", F.arrow_udf(shard_of, "long")("key"))
-        return placed.groupBy("shard").cogroup(self.shards.groupBy("shard")).applyInArrow(probe, "key long")
+        # A key that repeats within its home needs no visit, which keeps crowds of copies away from the shards.
+        single = self.keys.groupBy("key", "home").count().where("count = 1").drop("count")
+        visitors = single.withColumn("shard", F.arrow_udf(shard_of, "long")("key")).groupBy("shard")
+        return visitors.cogroup(self.shards.groupBy("shard")).applyInArrow(probe, "key long, home int")

@@ -81,11 +81,12 @@ def mask_counts(
     give no rows.
     """
     bits = (F.coalesce(fails.cast("int"), F.lit(0)) * (1 << bit) for bit, fails in enumerate(filters.values()))
-    key, part_name = F.xxhash64(whole_text()).alias("key"), F.coalesce(F.col(part).cast("string"), F.lit(""))
-    judged = settle(docs.select("doc_id", key, part_name.alias("part"), sum(bits, F.lit(0)).alias("mask")))
+    place = F.xxhash64(whole_text()).alias("key"), F.spark_partition_id().alias("home")
+    part_name = F.coalesce(F.col(part).cast("string"), F.lit(""))
+    judged = settle(docs.select("doc_id", *place, part_name.alias("part"), sum(bits, F.lit(0)).alias("mask")))
 
-    texts = docs.select("doc_id", key, whole_text().alias("text"))
-    suspects = CountingBloom.of(judged, counters_per_text).possible_repeats(texts, "doc_id", broadcast_bytes)
+    texts = docs.select("doc_id", *place, whole_text().alias("text"))
+    suspects = CountingBloom.of(judged, counters_per_text).possible_repeats(texts, broadcast_bytes)
     originals = Lookup.of(_original_ids(suspects), "key", limit_bytes=broadcast_bytes)
     is_duplicate = F.coalesce(~F.array_contains("original_ids", F.col("doc_id")), F.lit(False))
 

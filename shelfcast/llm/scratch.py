@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
 from shelfcast.runtime import store
@@ -21,3 +24,8 @@ def settle(frame: DataFrame) -> DataFrame:
         return store(frame)
     finally:
         settings.set(RELEASE_SHUFFLES, before)
+
+
+def open_in_task(uri: str) -> tuple[FileSystem, str]:
+    """Arrow's file system and path for a Hadoop URI."""
+    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))

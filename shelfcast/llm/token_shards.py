@@ -8,19 +8,18 @@ last. So a lost or repeated task cannot leave a shard that is read half or twice
 from __future__ import annotations
 
 import posixpath
-import re
 import uuid
 from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.batches import map_texts, row_spans, text_spans, valid_text
+from shelfcast.llm.scratch import open_in_task
 from shelfcast.llm.token_files import BLOCK_TOKENS, TokenFile, TokenFileWriter, bits_for
 from shelfcast.llm.tokenizing import ENCODER_BYTES, load_encoder
 from shelfcast.runtime import shuffle_width
@@ -58,7 +57,7 @@ def write_token_shards(
             return
         shard = TaskContext.get().partitionId()
         name = f"shard-{shard:06d}.tokens"
-        system, path = _resolve(f"{uri}/{name}")
+        system, path = open_in_task(f"{uri}/{name}")
         system.create_dir(posixpath.dirname(path))
         unfinished = f"{path}.{uuid.uuid4().hex}.partial"
         with system.open_output_stream(unfinished) as stream:
@@ -92,7 +91,7 @@ def read_token_shards(spark: SparkSession, folder: str) -> DataFrame:
 
     def read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
-            system, path = _resolve(f"{uri}/{entry['file']}")
+            system, path = open_in_task(f"{uri}/{entry['file']}")
             with system.open_input_file(path) as source:
                 yield from _documents(TokenFile(source), entry["start"])
 
@@ -110,8 +109,3 @@ def _documents(shard: TokenFile, tokens_before: int) -> Iterator[pa.RecordBatch]
         yield pa.record_batch(
             {"doc_id": shard.doc_ids[first:stop], "start": starts, "n_tokens": np.diff(bounds), "ids": binary}
         )
-
-
-def _resolve(uri: str) -> tuple[FileSystem, str]:
-    """Arrow's file system and path for a Hadoop URI."""
-    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))

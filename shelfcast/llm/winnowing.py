@@ -77,16 +77,27 @@ def resemblance(one: Column, other: Column) -> Column:
 
 
 def shared_prints(one: Column, other: Column) -> Column:
-    """Each ``hash`` of both fingerprints, with all its ``positions`` in one and ``other_positions`` in the other."""
+    """Each ``hash`` of both fingerprints, with all its ``positions`` in one and ``other_positions`` in the other.
 
-    def places(prints: Column, wanted: Column) -> Column:
-        return F.filter(prints, lambda each: each["hash"] == wanted)["position"]
+    They come in the order of the first text. The prints are sorted together once, so long texts cost
+    no more than that, however much they share. A null fingerprint gives null.
+    """
+
+    def marked(prints: Column, is_other: bool) -> Column:
+        side = F.lit(is_other).alias("is_other")
+        return F.transform(prints, lambda each: F.struct(each.hash.alias("hash"), side, each.position.alias("at")))
 
-    def locate(wanted: Column) -> Column:
-        here, there = places(one, wanted).alias("positions"), places(other, wanted).alias("other_positions")
-        return F.struct(wanted.alias("hash"), here, there)
+    def locate(run: Column) -> Column:
+        here, there = F.filter(run, lambda each: ~each.is_other), F.filter(run, lambda each: each.is_other)
+        return F.struct(here.at.alias("positions"), there.at.alias("other_positions"), run[0].hash.alias("hash"))
 
-    return F.transform(F.array_intersect(one["hash"], other["hash"]), locate)
+    def hash_first(match: Column) -> Column:
+        return F.struct(*(match[name].alias(name) for name in ("hash", "positions", "other_positions")))
+
+    together = F.sort_array(F.concat(marked(one, False), marked(other, True)))
+    runs = F.transform(F.array(together), _runs_of_equal_hashes)[0]
+    in_both = F.filter(runs, lambda run: run[0].is_other != F.element_at(run, -1).is_other)
+    return F.transform(F.sort_array(F.transform(in_both, locate)), hash_first)
 
 
 def as_text(fingerprint: Column) -> Column:
@@ -95,6 +106,17 @@ def as_text(fingerprint: Column) -> Column:
     return F.array_join(pairs, " ")
 
 
+def _runs_of_equal_hashes(prints: Column) -> Column:
+    def edges(step: int) -> Column:
+        places = F.transform(prints, lambda _, place: place)
+        return F.filter(places, lambda place: ~F.get(prints, place + step).hash.eqNullSafe(prints[place].hash))
+
+    def run(first: Column, last: Column) -> Column:
+        return F.transform(F.sequence(first, last), lambda place: prints[place])
+
+    return F.zip_with(edges(-1), edges(1), run)
+
+
 def _rotated(value: Column, bits: int) -> Column:
     return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, HASH_BITS - bits)) if bits else value
 

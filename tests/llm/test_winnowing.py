@@ -75,3 +75,22 @@ def test_resemblance_and_text_form(spark):
     pairs = spark.createDataFrame(rows, f"one {kind}, other {kind}")
     found = pairs.select(resemblance(F.col("one"), F.col("other")), as_text(F.col("one"))).collect()
     assert list(map(tuple, found)) == [(1 / 3, "0:A 4:FFFFFFFFFFFFFFFF 9:A"), (1, ""), (0, "")]
+
+
+def test_shared_prints_of_very_long_repetitive_and_empty_texts_equal_a_plain_loop(spark):
+    def places(text: str | None) -> dict[int, list[int]]:
+        found = {}
+        for position, value in plain_prints(text):
+            found.setdefault(value, []).append(position)
+        return found
+
+    words = [f"w{number}" for number in range(200_000)]
+    long = " ".join(words), " ".join(words[150_000:] + words[:120_000] + words[:50])
+    rows = [long, ("ha " * 20_000, "ha " * 30), (None, "a b"), ("", ""), ("a b", "A B")]
+    printed = with_fingerprint(spark.createDataFrame(rows, "text string, other string"))
+    shared = shared_prints(F.col("fingerprint"), F.col("other"))
+    for texts, (found,) in zip(rows, with_fingerprint(printed, "other", "other").select(shared).collect()):
+        here, there = map(places, texts)
+        assert list(map(tuple, found)) == [(value, here[value], there[value]) for value in here if value in there]
+    unknown = printed.withColumn("other", F.lit(None).cast(printed.schema["fingerprint"].dataType))
+    assert unknown.select(shared).first()[0] is None

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.operators.key_ranges import rows_with_keys
 from shelfcast.operators.tables import union_all
 from shelfcast.terms import PAIR_DAY
 
@@ -16,13 +17,13 @@ SAME_QUANTITY = 1e-9
 
 def touched_orders(new_orders: DataFrame, new_lines: DataFrame, old_lines: DataFrame) -> DataFrame:
     """The ``order_id`` of every order that is new or corrected, or that gains, changes or loses a line."""
-    replaced = old_lines.join(new_lines, "order_item_id", "left_semi")
+    replaced = rows_with_keys(old_lines, new_lines, "order_item_id")
     return union_all(rows.select("order_id") for rows in (new_orders, new_lines, replaced)).distinct()
 
 
 def touched_days(order_ids: DataFrame, old_orders: DataFrame, new_orders: DataFrame) -> DataFrame:
     """Each customer and date that one of these orders has left, stays on or has come to."""
-    before = old_orders.join(order_ids, "order_id", "left_semi")
+    before = rows_with_keys(old_orders, order_ids, "order_id")
     return before.select(CUSTOMER_DAY).union(new_orders.select(CUSTOMER_DAY)).dropna().distinct()
 
 

@@ -42,10 +42,14 @@ class BatchTable:
         numbers = (int(re.search(r"=(-?\d+)/_SUCCESS$", marker)[1]) for marker in markers)
         return sorted(number for number in numbers if self._through is None or number <= self._through)
 
+    def has(self, batch: int) -> bool:
+        """Whether this batch is finished."""
+        return files.exists(self.spark, f"{self.path}/batch={batch}/{files.DONE}")
+
     def append(self, batch: int, rows: DataFrame) -> None:
         """Store ``rows`` as ``batch`` unless it is there already. An unfinished attempt is kept apart."""
         folder = f"{self.path}/batch={batch}"
-        if files.exists(self.spark, f"{folder}/{files.DONE}"):
+        if self.has(batch):
             return
         if files.exists(self.spark, folder):
             files.move(self.spark, folder, f"{self.path}/_unfinished/{batch}-{uuid.uuid4().hex}")
@@ -71,9 +75,7 @@ class BatchTable:
         return rows if self.part is None else rows.drop("part")
 
     def read_latest(self, parts: Collection[int] | None = None) -> DataFrame:
-        """These parts, or all, each from the last finished batch that holds it. An unsplit table is one part."""
-        if self.part is None:
-            return self.read_batches(self.batches()[-1:], parts).drop("batch")
+        """These parts, or all, each from the last finished batch that holds it."""
         latest = self.latest_of_parts(parts)
         if not latest:
             return self.read_batches([])
@@ -109,7 +111,8 @@ class KeyedTable:
     replaced are no longer read; removing their folders is left to the store's retention rules.
 
     With a ``part`` that follows from the key, a read opens only the parts that it asks for, and a
-    snapshot rewrites only those that changed since the last one.
+    snapshot rewrites only those that changed since the last one. An ``ordered`` table instead sorts
+    its snapshots by key, so that a filter on the key skips most of their files. Batches count up from 0.
     """
 
     def __init__(
@@ -120,16 +123,20 @@ class KeyedTable:
         keys: Sequence[str],
         snapshot_every: int = 20,
         part: Column | None = None,
+        ordered: bool = False,
     ):
         self.snapshots = BatchTable(spark, f"{path}/snapshots", schema, part)
         self.changes = BatchTable(spark, f"{path}/changes", schema, part)
         self.keys = list(keys)
         self.snapshot_every = snapshot_every
+        self.ordered = ordered
+        self._through: int | None = None
 
     def as_of(self, batch: int) -> KeyedTable:
         """The table as it stood after ``batch``, for reading."""
         earlier = copy.copy(self)
         earlier.snapshots, earlier.changes = self.snapshots.as_of(batch), self.changes.as_of(batch)
+        earlier._through = batch
         return earlier
 
     def last_batch(self) -> int | None:
@@ -139,30 +146,33 @@ class KeyedTable:
     def create(self, rows: DataFrame) -> None:
         """Store the starting rows, which may repeat keys, unless the table exists already."""
         if self.last_batch() is None:
-            self.snapshots.append(0, rows)
+            self._write_snapshot(0, rows)
 
     def upsert(self, batch: int, rows: DataFrame) -> None:
         """Apply ``rows``, one per key. Repeating a finished batch changes nothing."""
         self.changes.append(batch, rows)
-        _, pending = self._current()
+        _, pending = self._back_from(batch)
         if len(pending) >= self.snapshot_every:
             parts = None if self.changes.part is None else self.changes.parts_in(self.changes.read_batches(pending))
-            self.snapshots.append(pending[-1], self.read(parts))
+            self._write_snapshot(batch, self.as_of(batch).read(parts))
 
     def read(self, parts: Collection[int] | None = None) -> DataFrame:
         """These parts, or the whole table, as they stand now. Later writes do not change the returned frame."""
-        snapshot, pending = self._current()
+        snapshot, pending = self._back_from((self.last_batch() or 0) if self._through is None else self._through)
+        is_split = self.snapshots.part is not None
+        older = self.snapshots.read_latest(parts) if is_split else self.snapshots.read_batches(snapshot).drop("batch")
         if not pending:
-            return self.snapshots.read_latest(parts)
+            return older
         changed = self.changes.read_batches(pending, parts)
         if len(pending) > 1:
             changed = latest_rows(changed, self.keys, ["batch"])
         changed = changed.drop("batch")
-        if not snapshot:
-            return changed
-        return changed.unionByName(self.snapshots.read_latest(parts).join(changed, self.keys, "left_anti"))
-
-    def _current(self) -> tuple[list[int], list[int]]:
-        snapshot = self.snapshots.batches()[-1:]
-        pending = [batch for batch in self.changes.batches() if not snapshot or batch > snapshot[0]]
-        return snapshot, pending
+        return changed.unionByName(older.join(changed, self.keys, "left_anti")) if snapshot else changed
+
+    def _write_snapshot(self, batch: int, rows: DataFrame) -> None:
+        self.snapshots.append(batch, rows.orderBy(*self.keys) if self.ordered else rows)
+
+    def _back_from(self, batch: int) -> tuple[list[int], list[int]]:
+        """The latest snapshot up to ``batch``, if any, and the changes after it. Older folders are not looked at."""
+        latest = next(filter(self.snapshots.has, range(batch, -1, -1)), -1)
+        return [latest] if latest >= 0 else [], list(filter(self.changes.has, range(latest + 1, batch + 1)))

@@ -56,7 +56,7 @@ class PurchaseDayFlow(MessageLog):
         kept = self.file(messages.withColumn("reason", set_aside_reason(self.grace_days)), batch)
         if batch:
             weeks = self.kept.parts_in(kept)
-            touched = self.purchases.read(weeks).join(kept, list(PAIR_DAY), "left_semi")
+            touched = self.purchases.as_of(batch - 1).read(weeks).join(kept, list(PAIR_DAY), "left_semi")
             if earlier := [number for (number,) in touched.select(F.explode("batches")).distinct().collect()]:
                 kept = kept.unionByName(self.kept.read_batches(earlier, weeks).join(kept, list(PAIR_DAY), "left_semi"))
         self.purchases.upsert(batch, purchase_totals(kept))

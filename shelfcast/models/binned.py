@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.arrow import rows_last, ship_with_tasks
 from shelfcast.models.passes import BLOCK, as_block
-from shelfcast.models.trees import grid_cells, stacked_inputs
+from shelfcast.models.trees import Trees, grid_cells, stacked_inputs
 from shelfcast.terms import SEED
 
 BLOCK_ROWS = 32_768
@@ -38,7 +38,7 @@ class Question:
     Of an array that ``picks`` names, the model sees only that slice. Rows where ``is_validation`` is
     true only judge it, and those where it is null are left out. If ``label`` is an array, each row is
     a group of so many items. An array of inputs then holds either those of the whole group, or an
-    array of them for each item.
+    array of them for each item. Boosting adds to the trees of ``start``, if given, and must have their depth.
     """
 
     arrays: Mapping[str, Column]
@@ -46,6 +46,7 @@ class Question:
     weight: Column = field(default_factory=lambda: F.lit(1.0))
     is_validation: Column = field(default_factory=lambda: F.col("is_validation"))
     picks: Mapping[str, slice] = field(default_factory=dict)
+    start: Trees | None = None
 
     @property
     def inputs(self) -> Column:

@@ -58,10 +58,13 @@ class Boosting:
 def boost(
     rows: DataFrame, questions: Sequence[Question], settings: Boosting, loss: type[SquaredLoss]
 ) -> list[tuple[Trees, Curve] | None]:
-    """For each question its trees and the whole curve of their errors, or None if it has no training row."""
+    """For each question its trees and the whole curve of their errors, or None if it has no training row.
+
+    Trees that a question starts from are all kept, and its curve begins after them.
+    """
     blocks, slots = binned_blocks(rows, questions)
     with Passes(blocks) as passes:
-        fits = _start(passes, slots, settings, loss)
+        fits = _start(passes, slots, settings, loss, [question.start for question in questions])
         while running := [fit for fit in fits.values() if not fit.has_ended]:
             _one_pass(passes, running)
     return [fits[model].result() if model in fits else None for model in range(len(questions))]
@@ -120,17 +123,18 @@ class _Fit:
         self._part_weights = np.where(weights > 0, weights * items, np.nan)
         self._prior = settings.prior_rows * weights[TRAINS] / rows[TRAINS] * errand.loss.curvature
         self._borders, self._trees, self._started = errand.bins.borders[errand.inputs], errand.new_trees, 0
+        self._inherited = len(self._trees)
         self._curve = Curve(*map(int, rows), np.empty((0, 2)), np.empty(0) if errand.loss.ranks else None)
         self.errand, self.has_ended = replace(errand, growing=self._next_level([])), False
 
     def result(self) -> tuple[Trees, Curve]:
         kept = len(self._curve.errors) - 1 if self._settings.keep_all else self._curve.best
-        return self._trees.first(kept), self._curve
+        return self._trees.first(self._inherited + kept), self._curve
 
     def advance(self, sums: np.ndarray, stored_at: int | None) -> None:
         """Take in the sums of a pass, and prepare the next."""
         measures, histograms = self.errand.sections(sums)
-        self._record(measures[1:] if len(self._curve.errors) else measures)
+        self._record(measures[1:] if len(self._curve.errors) else measures[-1:])
         end = self._curve.end_of_patience(self._settings.patience)
         if end or not histograms:
             self._curve, self.has_ended = self._curve.first(end), True
@@ -178,7 +182,9 @@ def _one_pass(passes: Passes, fits: Sequence[_Fit]) -> None:
         fit.advance(own, place if stores else fit.errand.stored_at)
 
 
-def _start(passes: Passes, slots: Sequence[Slots], settings: Boosting, loss: type[SquaredLoss]) -> dict[int, _Fit]:
+def _start(
+    passes: Passes, slots: Sequence[Slots], settings: Boosting, loss: type[SquaredLoss], starts: Sequence[Trees | None]
+) -> dict[int, _Fit]:
     """The fit of each model that has training rows, after one pass for counts and one for sums."""
     census, losses = _Census.take(passes, slots), {}
     for model, own in enumerate(slots):
@@ -194,7 +200,7 @@ def _start(passes: Passes, slots: Sequence[Slots], settings: Boosting, loss: typ
     fits = {}
     for (model, own_loss), (*weights, label_sum) in zip(losses.items(), _weigh(passes, slots, losses)):
         own, mean = slots[model], label_sum / weights[TRAINS] * own_loss.label_unit / census.items
-        trees = Trees.none(own_loss.start(float(mean)), settings.depth)
+        trees = Trees.none(own_loss.start(float(mean)), settings.depth) if starts[model] is None else starts[model]
         errand = _Errand(own, census.inputs_of(own), bins[own.part], own_loss, trees, None, [])
         fits[model] = _Fit(settings, errand, census.rows[own.part, :UNUSED], np.array(weights), census.items)
     return fits

@@ -84,6 +84,7 @@ class Learners:
     order_boosted: Boosting = Boosting(trees=200, rate=0.03, depth=6, patience=50)
     order_sequence: Descent = Descent((Lstm(16), *AFTER_MEMORY), epochs=3, rate=0.02)
     pair_quantity: Boosting | Forest = Boosting(trees=300, rate=0.03, depth=8, patience=250, absolute_error=True)
+    pair_update: Boosting = Boosting(trees=100, rate=0.01, depth=8, prior_rows=200)
     pair_purchase: Learner = Boosting(trees=200, rate=0.03, depth=6, patience=50)
     series_quantity: Learner = Boosting(trees=500, rate=0.03, depth=8, patience=100)
     demand_multiple: Learner = Boosting(trees=200, rate=0.03, depth=6, patience=100)

@@ -84,6 +84,10 @@ class Trees:
     def __len__(self) -> int:
         return len(self.values)
 
+    @property
+    def depth(self) -> int:
+        return self.inputs.shape[1]
+
     def arrays(self) -> dict[str, np.ndarray]:
         """The fields that have a row per tree."""
         return {name: values for name, values in vars(self).items() if name != "constant"}
@@ -101,7 +105,7 @@ class Trees:
         """The ensemble as a table of one row."""
         matrix = pa.list_(pa.list_(pa.float64()))
         arrays = {name: pa.array([values.astype(float).tolist()], matrix) for name, values in self.arrays().items()}
-        return pa.table({"constant": [self.constant], "depth": [self.inputs.shape[1]]} | arrays)
+        return pa.table({"constant": [self.constant], "depth": [self.depth]} | arrays)
 
     @classmethod
     def from_row(cls, row: dict) -> Trees:

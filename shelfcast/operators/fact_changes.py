@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators.key_ranges import rows_with_keys
@@ -42,8 +42,20 @@ def differences(old: DataFrame, new: DataFrame) -> DataFrame:
     return both.select(*PAIR_DAY, change.alias("change"), *values).where(F.isnotnull("change"))
 
 
+def retracted(changes: DataFrame) -> DataFrame:
+    """The rows that these `differences` take out of the fact."""
+    return changes.where(F.col("change") != "inserted").select(*PAIR_DAY, *_values("old"))
+
+
+def put_back(changes: DataFrame) -> DataFrame:
+    """The rows that they put in."""
+    return changes.where(F.col("change") != "deleted").select(*PAIR_DAY, *_values("new"))
+
+
+def _values(age: str) -> list[Column]:
+    return [F.col(f"{age}_{name}").alias(name) for name in VALUES]
+
+
 def with_differences(fact: DataFrame, changes: DataFrame) -> DataFrame:
     """The fact after its `differences`: every listed day is retracted, and put back if it has new values."""
-    surviving = changes.where(F.col("change") != "deleted")
-    put_back = surviving.select(*PAIR_DAY, *(F.col(f"new_{name}").alias(name) for name in VALUES))
-    return fact.join(changes, list(PAIR_DAY), "left_anti").unionByName(put_back)
+    return fact.join(changes, list(PAIR_DAY), "left_anti").unionByName(put_back(changes))

@@ -10,6 +10,7 @@ from shelfcast.operators import metrics, pairs, profiling, routes, splits
 from shelfcast.operators.calendar import distinct_days
 from shelfcast.operators.splits import DateSplit
 from shelfcast.operators.tables import named, stack
+from shelfcast.plans.ingest.upkeep import StoredTrade
 from shelfcast.plans.inputs import Inputs
 from shelfcast.runtime import materialize
 from shelfcast.sources.readers import Source
@@ -43,6 +44,19 @@ def pair_snapshot(spark: SparkSession, data: Source) -> DataFrame:
     return pairs.pair_panel(_histories(inputs), inputs.calendar.tail())
 
 
+def refreshed_pair_snapshot(spark: SparkSession, data: Source, output_dir: str | None = None) -> DataFrame:
+    """Take fresh export files into the stored tables, and give every pair's features on the new today.
+
+    The rows are those of `pair_snapshot` on the merged tables. Beside the tables of
+    `purchase_fact_changes` it keeps running totals of the days that are over a month old, and reads
+    those days again only if a correction changes or removes one. It can be stopped and repeated freely.
+    """
+    trade = StoredTrade(Inputs(spark, data), Output(spark, "refreshed_pair_snapshot", output_dir))
+    trade.take_exports()
+    _, features = trade.pair_snapshot()
+    return features
+
+
 def pair_labels(spark: SparkSession, data: Source) -> DataFrame:
     """What each pair bought in the 14 days after each date, and mostly from which warehouse."""
     inputs = Inputs(spark, data)

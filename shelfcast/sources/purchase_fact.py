@@ -29,7 +29,10 @@ class PurchaseFact:
         marks = changes.select("order_date").distinct()
         self.table.append(batch, rewritten.unionByName(marks, allowMissingColumns=True))
 
-    def changes_since(self, batch: int) -> DataFrame:
-        """The `differences` between the fact after ``batch`` and now. Only dates rewritten since are read."""
-        days = self.table.parts_in(self.table.read_after(batch))
+    def changes_since(self, batch: int, through: int | None = None) -> DataFrame:
+        """The `differences` between the fact after ``batch`` and now, on all days or ``through`` a day number.
+
+        Only dates rewritten since are read.
+        """
+        days = [day for day in self.table.parts_in(self.table.read_after(batch)) if through is None or day <= through]
         return differences(self.read(days, batch), self.read(days))

@@ -100,6 +100,8 @@ class BatchTable:
             schema = StructType(list(fields)).add("batch", "long").add("part", "long")
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         rows = reader.parquet(*(f"{self.path}/batch={batch}" for batch in batches))
+        if isinstance(parts, range) and parts.step == 1:
+            return rows.where(F.col("part").between(parts.start, parts.stop - 1))
         return rows if parts is None else rows.where(F.col("part").isin(list(parts)))
 
 
@@ -143,10 +145,10 @@ class KeyedTable:
         """The number of the latest finished write, or None for a new table."""
         return max(self.snapshots.batches() + self.changes.batches(), default=None)
 
-    def create(self, rows: DataFrame) -> None:
+    def create(self, rows: DataFrame, batch: int = 0) -> None:
         """Store the starting rows, which may repeat keys, unless the table exists already."""
         if self.last_batch() is None:
-            self._write_snapshot(0, rows)
+            self._write_snapshot(batch, rows)
 
     def upsert(self, batch: int, rows: DataFrame) -> None:
         """Apply ``rows``, one per key. Repeating a finished batch changes nothing."""

@@ -15,14 +15,16 @@ from shelfcast.models.demand import (
     deliver_model,
     forecast_from_stored,
     forecast_quantity,
+    read_pair_model,
 )
 from shelfcast.models.learners import STANDARD, THOROUGH, Examples, Learner, Learners, fit, plain_inputs
+from shelfcast.models.updates import with_further_trees
 from shelfcast.operators import facts, metrics, pairs, rfm, routes, series, splits, stock
 from shelfcast.operators.calendar import Span, own_timelines
 from shelfcast.operators.cleaning import active_series
 from shelfcast.operators.pairs import PAIR_DATE
 from shelfcast.operators.ranking import sample_rows
-from shelfcast.operators.tables import named
+from shelfcast.operators.tables import named, small_table
 from shelfcast.plans.ingest.upkeep import StoredTrade
 from shelfcast.plans.inputs import Inputs
 from shelfcast.plans.next_day.jobs import fit_next_day_model
@@ -38,6 +40,7 @@ MIN_SMOOTHING_SPAN = 30
 MIN_SEASONAL_ORDER_DAYS = 16
 
 PAIR_MODEL = "models/pair_quantity"
+BASE_PAIR_MODEL = "models/base_pair_quantity"
 SERIES_MODEL = "models/series_quantity"
 
 
@@ -50,6 +53,12 @@ def _series_demand(inputs: Inputs, purchases: DataFrame) -> SeriesDemand:
     return SeriesDemand.prepare(histories, inputs.calendar)
 
 
+def _fit_unless_stored(inputs: Inputs, models: Output, name: str, learners: Learners) -> None:
+    if not models.current(name):
+        demand = _pair_demand(inputs, nested=True)
+        deliver_model(models, name, demand.fit_quantity(learners.pair_quantity), demand.codes)
+
+
 def _errors_by_part(forecast: DataFrame, split: splits.DateSplit, actual: str = QUANTITY) -> DataFrame:
     return metrics.regression_metrics(forecast.withColumn("part", split.part()), actual, "predicted_quantity", ["part"])
 
@@ -165,19 +174,17 @@ def refresh_from_exports(
     """Take fresh export files into the stored tables, and reissue the stock plan from the stored model.
 
     ``model_dir`` is the output folder of `boosted_demand_training`, by default this job's own. Only
-    if it has no pair model is one fitted, on the tables without the files. Keeps the tables
-    ``orders``, ``lines`` and ``purchase_days`` as `purchase_fact_changes` does, and delivers their
-    rejects and the CSV ``stock_plan``. It can be stopped and repeated freely.
+    if it has no pair model is one fitted, on the tables without the files. Keeps the same tables as
+    `refreshed_pair_snapshot`, and delivers their rejects and the CSV ``stock_plan``. It can be
+    stopped and repeated freely.
     """
     inputs, output = Inputs(spark, data), Output(spark, "refresh_from_exports", output_dir)
     models = Output(spark, "refresh_from_exports", model_dir or output.folder)
-    if not models.current(PAIR_MODEL):
-        demand = _pair_demand(inputs, nested=True)
-        deliver_model(models, PAIR_MODEL, demand.fit_quantity(learners.pair_quantity), demand.codes)
+    _fit_unless_stored(inputs, models, PAIR_MODEL, learners)
     trade = StoredTrade(inputs, output)
     trade.take_exports()
-    purchases, today = trade.fact.read(), Span.of(trade.orders.read()).tail()
-    forecast = forecast_from_stored(models, PAIR_MODEL, pairs.pair_panel(pairs.pair_histories(purchases), today))
+    today, features = trade.pair_snapshot()
+    forecast = forecast_from_stored(models, PAIR_MODEL, features)
     totals = {
         "pair_count": F.count("*"),
         "total_quantity": F.sum("total_quantity_of_this_item_till_now"),
@@ -186,8 +193,36 @@ def refresh_from_exports(
     }
     by_series = forecast.withColumnRenamed(pairs.USUAL_WAREHOUSE, "warehouse_id").groupBy(*SERIES)
     plan = materialize(by_series.agg(*named(totals)).withColumn("listed", stock.is_listed()))
-    write_plan(output, plan.where("listed"), today.last)
-    return plan.select(*SERIES, *named(stock.forecast_period(today.last)), *totals, "listed")
+    write_plan(output, plan.where("listed"), today)
+    return plan.select(*SERIES, *named(stock.forecast_period(today)), *totals, "listed")
+
+
+def demand_model_update(
+    spark: SparkSession,
+    data: Source,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    learners: Learners = STANDARD,
+) -> DataFrame:
+    """Take in fresh export files, and add trees to the stored pair model from the dates it has not learnt from.
+
+    Returns the root mean squared errors of a trial after each number of ``added_trees``, and marks the
+    number ``kept``, which is 0 if none help. Delivers the model for `refresh_from_exports`, and keeps
+    the tables of `purchase_fact_changes`. Every run starts from the same model, so trees do not pile
+    up: that in ``model_dir``, another job's folder, or else one that the first run fits without the files.
+    """
+    inputs, output = Inputs(spark, data), Output(spark, "demand_model_update", output_dir)
+    base = (Output(spark, "demand_model_update", model_dir), PAIR_MODEL) if model_dir else (output, BASE_PAIR_MODEL)
+    _fit_unless_stored(inputs, *base, learners)
+    trade = StoredTrade(inputs, output)
+    (model, codes), _ = concurrently(spark, lambda: read_pair_model(*base), trade.take_exports)
+    dates = Span(codes.last_training_day + 1, Span.of(trade.orders.read()).labelled().last)
+    rows = codes.attach(pairs.pair_panel(pairs.pair_histories(trade.fact.read()), dates, labels=True), PAIR_DATE)
+    updated = with_further_trees(model, rows, dates, F.col(QUANTITY), learners.pair_update)
+    deliver_model(output, PAIR_MODEL, updated, codes)
+    curve = updated.curve
+    steps = [(added, *errors, added == curve.best) for added, errors in enumerate(curve.errors.tolist())]
+    return small_table(spark, "added_trees int, train_error double, validation_error double, kept boolean", steps)
 
 
 def bottom_up_backtest(

@@ -23,7 +23,7 @@ from shelfcast.operators import facts, metrics, rfm
 from shelfcast.operators.calendar import Span
 from shelfcast.operators.customers import customer_histories, customer_panel, feature_columns
 from shelfcast.operators.day_profiles import by_day, leaderboard, ranking_quality, with_overlap
-from shelfcast.operators.tables import small_table, union_all
+from shelfcast.operators.tables import named, small_table, union_all
 from shelfcast.plans.ingest.jobs import merge_order_exports
 from shelfcast.plans.inputs import Inputs
 from shelfcast.plans.next_day.jobs import deliver_tomorrow, fit_next_day_model
@@ -328,6 +328,31 @@ def day_distribution_profile(
     return days.select(*CUSTOMER_DATE, "future_day", "label", COUNT, "share", "expectation", *settings, *flags)
 
 
+def chain_link_comparison(spark: SparkSession, data: Source, learners: Learners = STANDARD) -> DataFrame:
+    """Compare boosted and linear links in both order chains, on the validation dates and on the test dates.
+
+    One row per chain and kind of ``links``. ``chosen`` marks the kind that validation picks, and the
+    test scores of `leaderboard` show whether that choice held.
+    """
+    strategies = Strategies.prepare(order_timing(Inputs(spark, data)), learners)
+
+    def tested(chain: str, budgeted: bool) -> DataFrame:
+        boards = []
+        for place, (links, tuned) in enumerate(strategies.rival_chains(budgeted).items()):
+            tuning = {
+                "chain": F.lit(chain),
+                "links": F.lit(links),
+                "chosen": F.lit(place == 0),
+                "threshold": F.lit(tuned.percent / 100),
+                "validation_jaccard": F.lit(tuned.tolerant_jaccard).cast("double"),
+            }
+            boards.append(leaderboard(tuned.run(strategies.test)).select(*named(tuning), "*"))
+        return union_all(boards)
+
+    chains = partial(tested, "budget_chain", budgeted=True), partial(tested, "classifier_chain", budgeted=False)
+    return union_all(concurrently(spark, *chains))
+
+
 def profile_strategy_comparison(
     spark: SparkSession, data: Source, output_dir: str | None = None, learners: Learners = STANDARD
 ) -> DataFrame:

@@ -94,27 +94,54 @@ def shared_prints(one: Column, other: Column) -> Column:
     def hash_first(match: Column) -> Column:
         return F.struct(*(match[name].alias(name) for name in ("hash", "positions", "other_positions")))
 
-    together = F.sort_array(F.concat(marked(one, False), marked(other, True)))
-    runs = F.transform(F.array(together), _runs_of_equal_hashes)[0]
+    runs = _runs(F.sort_array(F.concat(marked(one, False), marked(other, True))), "hash")
     in_both = F.filter(runs, lambda run: run[0].is_other != F.element_at(run, -1).is_other)
     return F.transform(F.sort_array(F.transform(in_both, locate)), hash_first)
 
 
+def shared_spans(one: Column, other: Column, scheme: Winnowing = Winnowing()) -> Column:
+    """Where one text has passages of the other: the ``start``, ``end`` and ``n_prints`` of each run of shared prints.
+
+    Spans are in tokens of the first text, end excluded. A shared passage of the guaranteed length or
+    more lies in one span, but for fewer than ``window`` tokens at either end. An edit that changes no
+    print does not part a span. A text of fewer than ``k`` tokens counts as that long. An empty
+    fingerprint gives no span, and a null one null.
+    """
+
+    def marked(positions: Column, is_shared: bool) -> Column:
+        return F.transform(positions, lambda at: F.struct(at.alias("at"), F.lit(is_shared).alias("is_shared")))
+
+    def span(run: Column) -> Column:
+        end = F.element_at(run, -1).at + scheme.k
+        return F.struct(run[0].at.alias("start"), end.alias("end"), F.size(run).alias("n_prints"))
+
+    def in_order(shared: Column) -> Column:
+        return F.sort_array(F.concat(marked(shared, True), marked(F.array_except(one["position"], shared), False)))
+
+    prints = F.transform(F.array(F.flatten(shared_prints(one, other)["positions"])), in_order)[0]
+    return F.transform(F.filter(_runs(prints, "is_shared"), lambda run: run[0].is_shared), span)
+
+
 def as_text(fingerprint: Column) -> Column:
     """A fingerprint as ``position:hash`` pairs between blanks, with the hashes in hexadecimal."""
     pairs = F.transform(fingerprint, lambda each: F.concat_ws(":", each["position"], F.hex(each["hash"])))
     return F.array_join(pairs, " ")
 
 
-def _runs_of_equal_hashes(prints: Column) -> Column:
-    def edges(step: int) -> Column:
-        places = F.transform(prints, lambda _, place: place)
-        return F.filter(places, lambda place: ~F.get(prints, place + step).hash.eqNullSafe(prints[place].hash))
+def _runs(structs: Column, field: str) -> Column:
+    """The runs of neighbours that are equal in ``field``. ``structs`` is evaluated once."""
+
+    def cut(own: Column) -> Column:
+        def edges(step: int) -> Column:
+            places = F.transform(own, lambda _, place: place)
+            return F.filter(places, lambda place: ~F.get(own, place + step)[field].eqNullSafe(own[place][field]))
+
+        def run(first: Column, last: Column) -> Column:
+            return F.transform(F.sequence(first, last), lambda place: own[place])
 
-    def run(first: Column, last: Column) -> Column:
-        return F.transform(F.sequence(first, last), lambda place: prints[place])
+        return F.zip_with(edges(-1), edges(1), run)
 
-    return F.zip_with(edges(-1), edges(1), run)
+    return F.transform(F.array(structs), cut)[0]
 
 
 def _rotated(value: Column, bits: int) -> Column:

@@ -7,7 +7,15 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from shelfcast.llm.winnowing import CHARACTERS, Winnowing, as_text, resemblance, shared_prints, with_fingerprint
+from shelfcast.llm.winnowing import (
+    CHARACTERS,
+    Winnowing,
+    as_text,
+    resemblance,
+    shared_prints,
+    shared_spans,
+    with_fingerprint,
+)
 from tests.llm.corpus import DOCUMENTS, prose, with_clutter
 
 SPARK_HASH_SEED = 42
@@ -94,3 +102,28 @@ def test_shared_prints_of_very_long_repetitive_and_empty_texts_equal_a_plain_loo
         assert list(map(tuple, found)) == [(value, here[value], there[value]) for value in here if value in there]
     unknown = printed.withColumn("other", F.lit(None).cast(printed.schema["fingerprint"].dataType))
     assert unknown.select(shared).first()[0] is None
+
+
+def test_each_shared_passage_is_one_span_that_misses_less_than_a_window_at_either_end(spark):
+    draw, scheme, rows, planted = random.Random(4), Winnowing(), [], []
+
+    def unique(count: int) -> list[str]:
+        return [f"w{draw.getrandbits(60)}" for _ in range(count)]
+
+    for lengths in [[100_000], *([scheme.guarantee, draw.randint(13, 200), 60] for _ in range(40)), []]:
+        words, other, places = unique(draw.randrange(20)), [], []
+        for passage in map(unique, lengths):
+            places.append((len(words), len(words) + len(passage)))
+            words, other = words + passage + unique(30), passage + unique(7) + other
+        rows.append((" ".join(words), " ".join(other)))
+        planted.append(places)
+    pairs = spark.createDataFrame([*rows, (None, "a"), ("", ""), ("a b", "A B")], "text string, other string")
+    printed = with_fingerprint(with_fingerprint(pairs), "other", "other")
+    spans = shared_spans(F.col("fingerprint"), F.col("other"))
+    *found, of_null, of_empty, of_short = (row[0] for row in printed.select(spans).collect())
+    for places, own in zip(planted, found, strict=True):
+        for (start, end), span in zip(places, own, strict=True):
+            assert 0 <= span.start - start < scheme.window and 0 <= end - span.end < scheme.window
+    assert of_null == of_empty == [] and list(map(tuple, of_short)) == [(0, scheme.k, 1)]
+    unknown = printed.withColumn("other", F.lit(None).cast(printed.schema["fingerprint"].dataType))
+    assert unknown.select(spans).first()[0] is None

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.batches import as_lists, bounds_of, flattened, list_lengths, ranges
 from shelfcast.llm.scratch import settle
+from shelfcast.llm.segment_basis import fit_rotations
 from shelfcast.llm.segment_search import NOBODY, SCORE_LIMIT, Eligible, Vectors, best_in_ranges, summarise
 from shelfcast.operators.ranking import top_rows
 from shelfcast.operators.tables import Lookup
@@ -30,6 +31,7 @@ class Mining:
     A component x counts as floor(``scale`` * x). A negative scores from ``least_percent`` to
     ``most_percent`` of its positive: lower ones teach little, and higher ones are probably mislabelled.
     The lengths of the segments, from coarse to fine, and the size of a block change only the work.
+    So does the size of the sample on which `segment_basis` is fitted; with 0, nothing is rotated.
     """
 
     positives: int = 5
@@ -39,6 +41,7 @@ class Mining:
     scale: int = 256
     segment_lengths: Sequence[int] = (32, 8, 2)
     block_values: int = 1 << 20
+    sample_values: int = 1 << 20
 
     def __post_init__(self):
         if min(self.positives, self.negatives) < 1 or not 0 <= self.least_percent <= self.most_percent <= 100:
@@ -92,6 +95,8 @@ def _share(score: Column, percent: int) -> Column:
 def _summarised(vectors: DataFrame, is_anchor: Column, mining: Mining) -> DataFrame:
     """The rows that take part, stored with their whole-number ``codes`` and the ``summaries`` of their segments."""
     scale, lengths = mining.scale, mining.segment_lengths
+    known = vectors.where(F.isnotnull("vec_id") & F.isnotnull("label") & F.isnotnull("embedding"))
+    rotations = fit_rotations(known, lengths, mining.sample_values)
 
     def encode(embeddings: pa.Array) -> pa.Array:
         widths = list_lengths(embeddings)
@@ -102,14 +107,15 @@ def _summarised(vectors: DataFrame, is_anchor: Column, mining: Mining) -> DataFr
         codes, bounds = np.where(np.repeat(is_usable, widths), values, 0).astype(np.int64), bounds_of(widths)
         sizes = sum(2 * -(-widths // length) for length in lengths)
         summaries, edges = np.empty(sizes.sum(), np.float32), bounds_of(sizes)
-        for alike in (np.flatnonzero(widths == width) for width in np.unique(widths[widths > 0])):
-            matrix = codes[ranges(bounds[alike], widths[alike])].reshape(len(alike), -1)
-            summaries[ranges(edges[alike], sizes[alike])] = summarise(matrix, lengths).ravel()
+        for width in np.unique(widths[widths > 0]):
+            alike = np.flatnonzero(widths == width)
+            matrix = codes[ranges(bounds[alike], widths[alike])].reshape(len(alike), width)
+            rotated = matrix @ rotations[width] if width in rotations else matrix
+            summaries[ranges(edges[alike], sizes[alike])] = summarise(rotated, lengths).ravel()
         fields = {"is_usable": is_usable, "codes": as_lists(codes, bounds), "summaries": as_lists(summaries, edges)}
         return pa.record_batch(fields).to_struct_array()
 
     encoded = F.arrow_udf(encode, "is_usable boolean, codes array<long>, summaries array<float>")("embedding")
-    known = vectors.where(F.isnotnull("vec_id") & F.isnotnull("label") & F.isnotnull("embedding"))
     keys = (F.col(name).cast("long").alias(name) for name in ("vec_id", "label"))
     usable = known.select(*keys, is_anchor.alias("is_anchor"), F.inline(F.array(encoded))).where("is_usable")
     least = F.min(F.struct("label", "codes", "summaries")).alias("row")

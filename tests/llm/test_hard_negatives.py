@@ -1,6 +1,7 @@
 """Mining through segment bounds returns what scoring every pair returns."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm import segment_search
 from shelfcast.llm.hard_negatives import Mining, mine_hard_negatives
+from shelfcast.llm.segment_basis import fit_rotations, rotation_for
 from shelfcast.llm.segment_search import SCORE_LIMIT, Vectors, best_in_ranges, score_bounds, summarise
 from tests.llm.corpus import as_tuples, with_clutter
 
@@ -74,8 +76,8 @@ def test_bounds_hold_the_score_and_tighten_level_by_level(size):
     assert widths == sorted(widths, reverse=True)
 
 
-def test_bounds_spare_most_exact_scores_of_smooth_vectors(monkeypatch):
-    vectors = summarised(np.random.default_rng(7).integers(-9, 10, (20_000, 64)).cumsum(axis=1))
+def share_scored_exactly(monkeypatch, vectors: Vectors) -> float:
+    """Of all pairs, in a search for the best three rows that must give the right scores."""
     anchors, exact_scores, scored = vectors[:50], segment_search.exact_scores, []
 
     def counting(some, rows, anchor, row):
@@ -86,4 +88,41 @@ def test_bounds_spare_most_exact_scores_of_smooth_vectors(monkeypatch):
     limit = np.full((50, 1), SCORE_LIMIT)
     _, best = best_in_ranges(anchors, vectors, lambda a, b: np.ones((len(a), len(b)), bool), -limit, limit, 3, LENGTHS)
     assert (best[:, 0] == -np.sort(-anchors.codes @ vectors.codes.T)[:, :3]).all()
-    assert sum(scored) < 0.05 * len(anchors) * len(vectors)
+    return sum(scored) / (len(anchors) * len(vectors))
+
+
+def with_few_strong_directions(rows: int, width: int) -> np.ndarray:
+    """Unit vectors whose variance falls with the rank of a direction. The directions themselves are random."""
+    draw = np.random.default_rng(8)
+    axes, _ = np.linalg.qr(draw.normal(size=(width, width)))
+    vectors = draw.normal(size=(rows, width)) / np.sqrt(np.arange(1, width + 1)) @ axes
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def test_bounds_spare_most_exact_scores_of_smooth_vectors(monkeypatch):
+    vectors = summarised(np.random.default_rng(7).integers(-9, 10, (20_000, 64)).cumsum(axis=1))
+    assert share_scored_exactly(monkeypatch, vectors) < 0.05
+
+
+def test_only_after_a_rotation_do_long_segments_bound_vectors_with_unrelated_neighbours(monkeypatch):
+    plain = summarised(np.floor(256 * with_few_strong_directions(20_000, 128)).astype(np.int64))
+    rotated = replace(plain, summaries=summarise(plain.codes @ rotation_for(plain.codes[:2000], LENGTHS), LENGTHS))
+    third_best = np.sort(plain.codes[:50] @ plain.codes.T)[:, -3:-2]
+    before, after = ((score_bounds(each[:50], each, LENGTHS, 1)[1] < third_best).mean() for each in (plain, rotated))
+    assert before < 0.05 and after > 0.7
+    assert share_scored_exactly(monkeypatch, rotated) < 0.05
+
+
+@pytest.mark.parametrize("width", [1, 7, 70])
+def test_any_sample_gives_a_rotation(width):
+    usual = with_few_strong_directions(5, width)
+    odd = np.array([[0.0], [math.nan], [math.inf], [1e308], [1e-320]]).repeat(width, axis=1)
+    for sample in (usual, usual[:0], odd, np.vstack([usual, odd, usual])):
+        rotation = rotation_for(sample, LENGTHS)
+        np.testing.assert_allclose(rotation @ rotation.T, np.eye(width), atol=1e-12)
+
+
+def test_only_the_commonest_width_within_the_bound_is_rotated(spark):
+    rows = [(vec_id, [1.0] * width, 0) for vec_id, width in enumerate([0, 0, 0, 0, 2, 9, 9, 9])]
+    vectors = spark.createDataFrame(rows, LABELLED)
+    assert [list(fit_rotations(vectors, LENGTHS, bound)) for bound in (100, 8, 0)] == [[9], [2], []]

@@ -104,18 +104,20 @@ def _summarised(vectors: DataFrame, is_anchor: Column, mining: Mining) -> DataFr
         with np.errstate(over="ignore"):
             values = np.floor(scale * values)
             is_usable = np.bincount(np.repeat(np.arange(len(widths)), widths), values**2, len(widths)) < SCORE_LIMIT / 4
-        codes, bounds = np.where(np.repeat(is_usable, widths), values, 0).astype(np.int64), bounds_of(widths)
+        codes, bounds = np.where(np.repeat(is_usable, widths), values, 0).astype(np.int32), bounds_of(widths)
         sizes = sum(2 * -(-widths // length) for length in lengths)
-        summaries, edges = np.empty(sizes.sum(), np.float32), bounds_of(sizes)
+        summaries, edges = np.empty(sizes.sum(), np.float16), bounds_of(sizes)
         for width in np.unique(widths[widths > 0]):
             alike = np.flatnonzero(widths == width)
             matrix = codes[ranges(bounds[alike], widths[alike])].reshape(len(alike), width)
             rotated = matrix @ rotations[width] if width in rotations else matrix
             summaries[ranges(edges[alike], sizes[alike])] = summarise(rotated, lengths).ravel()
-        fields = {"is_usable": is_usable, "codes": as_lists(codes, bounds), "summaries": as_lists(summaries, edges)}
+        # Spark has no half-precision type, so the bits travel as short integers.
+        bits = as_lists(summaries.view(np.int16), edges)
+        fields = {"is_usable": is_usable, "codes": as_lists(codes, bounds), "summaries": bits}
         return pa.record_batch(fields).to_struct_array()
 
-    encoded = F.arrow_udf(encode, "is_usable boolean, codes array<long>, summaries array<float>")("embedding")
+    encoded = F.arrow_udf(encode, "is_usable boolean, codes array<int>, summaries array<short>")("embedding")
     keys = (F.col(name).cast("long").alias(name) for name in ("vec_id", "label"))
     usable = known.select(*keys, is_anchor.alias("is_anchor"), F.inline(F.array(encoded))).where("is_usable")
     least = F.min(F.struct("label", "codes", "summaries")).alias("row")
@@ -160,6 +162,7 @@ def _search(
 
 def _vectors(rows: pa.Table) -> Vectors:
     codes, summaries = (flattened(rows[name]).reshape(len(rows), -1) for name in ("codes", "summaries"))
+    codes, summaries = codes.astype(np.int64), summaries.view(np.float16).astype(np.float32)
     norms = np.linalg.norm(codes, axis=1)
     return Vectors(rows["vec_id"].to_numpy(), rows["label"].to_numpy(), codes, norms, summaries)
 

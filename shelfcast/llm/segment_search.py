@@ -13,8 +13,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-# Summaries are single-precision. Bounds are widened by this share of the two norms, which is far more.
-ROUNDING = 1e-3
+# Half-precision summaries can move a bound by 2 ** -10 of the two norms' product. It is widened by twice that.
+ROUNDING = 2.0**-9
 ANCHORS_AT_ONCE, ROWS_AT_ONCE = 256, 512
 # Below one live pair in so many, scoring them one by one is cheaper than a matrix product.
 SPARSE_FROM = 48
@@ -25,13 +25,16 @@ NOBODY = -1
 
 
 def summarise(codes: np.ndarray, lengths: Sequence[int]) -> np.ndarray:
-    """For each row, the means and then the deviations of its segments, for each of the ``lengths`` in turn."""
-    parts = []
+    """For each row, the means and then the deviations of its segments, for each of the ``lengths`` in turn.
+
+    They are shares of the row's norm, so half precision holds them however large the row is.
+    """
+    norms, parts = np.linalg.norm(codes, axis=1, keepdims=True), []
     for length in lengths:
         filled = np.pad(codes.astype(float), ((0, 0), (0, -codes.shape[1] % length)))
         segments = filled.reshape(len(codes), filled.shape[1] // length, length)
         parts += segments.mean(axis=2), segments.std(axis=2)
-    return np.hstack(parts).astype(np.float32)
+    return (np.hstack(parts) / np.where(norms > 0, norms, 1)).astype(np.float16)
 
 
 @dataclass(frozen=True)
@@ -53,7 +56,8 @@ class Vectors:
     def level(self, lengths: Sequence[int], level: int) -> list[np.ndarray]:
         """The means and the deviations of the segments of ``lengths[level]`` components."""
         counts = [-(-self.codes.shape[1] // length) for length in lengths]
-        return np.hsplit(self.summaries[:, 2 * sum(counts[:level]) : 2 * sum(counts[: level + 1])], 2)
+        shares = self.summaries[:, 2 * sum(counts[:level]) : 2 * sum(counts[: level + 1])]
+        return np.hsplit(shares * self.norms.astype(np.float32)[:, None], 2)
 
 
 # Which of some rows each of some anchors may be paired with.

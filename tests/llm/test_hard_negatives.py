@@ -76,6 +76,16 @@ def test_bounds_hold_the_score_and_tighten_level_by_level(size):
     assert widths == sorted(widths, reverse=True)
 
 
+@pytest.mark.parametrize("width", [2, 64, 6000])
+def test_rounded_summaries_hold_the_score_where_the_bounds_have_no_slack(width):
+    draw = np.random.default_rng(9)
+    sizes = 10 ** draw.integers(0, 8, (150, width // 2))
+    vectors = summarised(np.vstack([draw.integers(-sizes, sizes), 0 * sizes[:1]]).repeat(2, axis=1))
+    least, greatest = score_bounds(vectors, vectors, LENGTHS, len(LENGTHS) - 1)
+    scores = vectors.codes @ vectors.codes.T
+    assert (least <= scores).all() and (scores <= greatest).all()
+
+
 def share_scored_exactly(monkeypatch, vectors: Vectors) -> float:
     """Of all pairs, in a search for the best three rows that must give the right scores."""
     anchors, exact_scores, scored = vectors[:50], segment_search.exact_scores, []

@@ -66,6 +66,10 @@ class DateSplit:
         """The validation and test periods together."""
         return self.validation.union(self.test)
 
+    def is_validation(self, date: str = "as_of_date") -> Column:
+        """True on the validation dates, false on the training dates, and null on all others."""
+        return F.when(self.validation.holds(date), True).when(self.train.holds(date), False)
+
     def part(self, date: str = "as_of_date") -> Column:
         """The name of the period that holds the date."""
         return (

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +21,7 @@ from shelfcast.models.demand import (
     read_pair_model,
 )
 from shelfcast.models.learners import STANDARD, THOROUGH, Examples, Learner, Learners, fit, plain_inputs
+from shelfcast.models.rolling import RollingOrigins
 from shelfcast.models.updates import with_further_trees
 from shelfcast.operators import facts, metrics, pairs, rfm, routes, series, splits, stock
 from shelfcast.operators.calendar import Span, own_timelines
@@ -36,6 +40,7 @@ from shelfcast.sources.sinks import Output
 from shelfcast.terms import PAIR, ROUTE, SERIES
 
 LARGEST_ERRORS = 25
+BACKTEST_PERIODS = 3
 MIN_SMOOTHING_SPAN = 30
 MIN_SEASONAL_ORDER_DAYS = 16
 
@@ -295,13 +300,43 @@ def forecast_approach_comparison(spark: SparkSession, data: Source, learners: Le
     inputs = Inputs(spark, data)
     by_pair, by_series = _pair_demand(inputs), _series_demand(inputs, inputs.stored_purchases)
     dates = Span(max(by_pair.split.test.first, by_series.split.test.first), by_pair.split.test.last)
-    pair_forecast, relative_bottom_up, direct, relative_direct = concurrently(
-        spark,
-        lambda: by_pair.forecast(by_pair.fit_quantity(learners.pair_quantity), dates, labels=False),
-        lambda: stock.bottom_up(by_pair.forecast(by_pair.fit_relative(learners.demand_multiple), dates, labels=False)),
-        lambda: by_series.forecast(by_series.fit_quantity(learners.series_quantity), dates),
-        lambda: by_series.forecast(by_series.fit_relative(learners.demand_multiple), dates),
+    return stock.inventory_metrics(_all_approaches(inputs, by_pair, by_series, dates, learners), by=["approach"])
+
+
+def rolling_demand_backtest(
+    spark: SparkSession, data: Source, learners: Learners = STANDARD, periods: int = BACKTEST_PERIODS
+) -> DataFrame:
+    """Replay several past periods, and compare the forecast approaches and baselines in each.
+
+    The rows are those of `forecast_approach_comparison`, per period. A period's models learn only from
+    labels that were complete before it began, as they would have in use. Periods that leave no such
+    dates are skipped. An approach that wins in every period is a safer choice than one that wins on average.
+    """
+    inputs = Inputs(spark, data)
+    by_pair, by_series = _pair_demand(inputs), _series_demand(inputs, inputs.stored_purchases)
+    origins = RollingOrigins.within(by_pair.split.train.union(by_pair.split.test), periods)
+    by_pair, by_series = (replace(demand, split=origins.splits[-1]) for demand in (by_pair, by_series))
+    decomposed = _all_approaches(inputs, by_pair, by_series, origins.tested, learners, origins.fit)
+    return stock.inventory_metrics(decomposed.withColumns(origins.period()), by=[*origins.period(), "approach"])
+
+
+def _all_approaches(
+    inputs: Inputs,
+    by_pair: PairDemand,
+    by_series: SeriesDemand,
+    dates: Span,
+    learners: Learners,
+    fit_with: Callable = fit,
+) -> DataFrame:
+    """The rows of `stock.decompose` on ``dates``, under every ``approach``."""
+    pair_forecast, relative_pairs, direct, relative_direct = concurrently(
+        inputs.spark,
+        lambda: by_pair.forecast(by_pair.fit_quantity(learners.pair_quantity, fit_with), dates, labels=False),
+        lambda: by_pair.forecast(by_pair.fit_relative(learners.demand_multiple, fit_with), dates, labels=False),
+        lambda: by_series.forecast(by_series.fit_quantity(learners.series_quantity, fit_with), dates),
+        lambda: by_series.forecast(by_series.fit_relative(learners.demand_multiple, fit_with), dates),
     )
+    relative_bottom_up = stock.bottom_up(relative_pairs)
     rivals = {"direct": direct, "relative_direct": relative_direct, "relative_bottom_up": relative_bottom_up}
     aligned = _rolled_up_backtest(inputs, pair_forecast, dates)
     for name, rival in rivals.items():
@@ -309,8 +344,7 @@ def forecast_approach_comparison(spark: SparkSession, data: Source, learners: Le
     baselines = [f"{name}_baseline" for name in stock.BASELINES]
     approaches = [F.col("predicted_quantity").alias("bottom_up"), *rivals, *baselines]
     rows = aligned.unpivot([*series.SERIES_DATE, "actual_quantity", *baselines], approaches, "approach", "forecast")
-    decomposed = stock.decompose(rows.withColumnRenamed("forecast", "predicted_quantity"), keep=["approach"])
-    return stock.inventory_metrics(decomposed, by=["approach"])
+    return stock.decompose(rows.withColumnRenamed("forecast", "predicted_quantity"), keep=["approach"])
 
 
 def pair_purchase_probability(

@@ -29,10 +29,11 @@ class PurchaseFact:
         marks = changes.select("order_date").distinct()
         self.table.append(batch, rewritten.unionByName(marks, allowMissingColumns=True))
 
-    def changes_since(self, batch: int, through: int | None = None) -> DataFrame:
-        """The `differences` between the fact after ``batch`` and now, on all days or ``through`` a day number.
+    def rewritten_since(self, batch: int) -> set[int]:
+        """The day numbers that later batches have replaced."""
+        return self.table.parts_in(self.table.read_after(batch))
 
-        Only dates rewritten since are read.
-        """
-        days = [day for day in self.table.parts_in(self.table.read_after(batch)) if through is None or day <= through]
+    def changes_since(self, batch: int, days: Collection[int] | None = None) -> DataFrame:
+        """The `differences` between the fact after ``batch`` and now, on these days or all that were rewritten."""
+        days = self.rewritten_since(batch) if days is None else days
         return differences(self.read(days, batch), self.read(days))

@@ -76,17 +76,18 @@ class BatchTable:
 
     def read_latest(self, parts: Collection[int] | None = None) -> DataFrame:
         """These parts, or all, each from the last finished batch that holds it."""
-        latest = self.latest_of_parts(parts)
-        if not latest:
+        if not (batches := self.batches()):
+            return self.read_batches([])
+        rows = self._scan(batches, parts)
+        if not (latest := _last_batches(rows)):
             return self.read_batches([])
         batch_of = F.create_map(*(F.lit(number).cast("long") for entry in latest.items() for number in entry))
-        rows = self._scan(sorted(set(latest.values())), parts)
         return rows.where(F.col("batch") == batch_of[F.col("part")]).drop("batch", "part")
 
     def latest_of_parts(self, parts: Collection[int] | None = None) -> dict[int, int]:
         """The last finished batch that holds each part."""
         batches = self.batches()
-        return dict(self._scan(batches, parts).groupBy("part").agg(F.max("batch")).collect()) if batches else {}
+        return _last_batches(self._scan(batches, parts)) if batches else {}
 
     def parts_in(self, rows: DataFrame) -> set[int]:
         """The parts that these rows belong to. The calendar or the number of buckets bounds them."""
@@ -105,6 +106,10 @@ class BatchTable:
         return rows if parts is None else rows.where(F.col("part").isin(list(parts)))
 
 
+def _last_batches(scan: DataFrame) -> dict[int, int]:
+    return dict(scan.groupBy("part").agg(F.max("batch")).collect())
+
+
 class KeyedTable:
     """A table in which an upserted row replaces all earlier rows with its key.
 

@@ -17,6 +17,8 @@ from shelfcast.runtime import ScratchTable
 
 # The sums of up to this many tasks are collected as they are. More are first added in a tree of shuffles.
 DIRECT_TASKS, FAN_IN = 16, 128
+# So are those of fewer tasks, if together they are more than this many sums.
+DIRECT_SUMS = 1 << 23
 # A task adds this many blocks in plain doubles before it moves their sums into wide ones.
 BLOCKS_PER_CARRY = 64
 
@@ -114,7 +116,7 @@ def _total(output: DataFrame, tasks: int, size: int) -> np.ndarray:
     def merge(batches):
         return (_output_row(None, *parcel) for parcel in _added(batches, size).parcels())
 
-    while tasks > DIRECT_TASKS:
+    while tasks > DIRECT_TASKS or (tasks > 1 and tasks * size > DIRECT_SUMS):
         tasks = math.ceil(tasks / FAN_IN)
         branch, width = F.pmod(F.xxhash64("parcel"), F.lit(tasks)), tasks * math.ceil(size / PARCEL_CELLS)
         output = output.repartition(width, "first_cell", branch).mapInArrow(merge, PASS_OUTPUT)

@@ -19,6 +19,8 @@ MIN_ORDER_DAYS = 10
 WEEK = 7
 MEAN_DAYS = (7, 14, 28)
 LAG_DAYS = (1, 7, 14, 30)
+# The windows sort a task's daily rows, so there are enough tasks for each to get about this many at most.
+DAYS_PER_TASK = 1 << 18
 
 ROUTE_FEATURES = (
     *(f"rolling_{n}" for n in MEAN_DAYS),
@@ -39,6 +41,11 @@ def regular_routes(route_days: DataFrame, days: int = LOOKBACK_DAYS, min_days: i
     return active_series(lookback(route_days, days), ROUTE, min_days)
 
 
+def _days_spanned(routes: DataFrame) -> int:
+    days = F.datediff(F.max("order_date"), F.min("order_date")) + 1
+    return routes.groupBy(*ROUTE).agg(days.alias("days")).agg(F.sum("days")).first()[0] or 0
+
+
 def price_demand_panel(routes: DataFrame, include_current: bool = True) -> DataFrame:
     """`ROUTE_FEATURES` on every day between a route's first and last row.
 
@@ -71,4 +78,5 @@ def price_demand_panel(routes: DataFrame, include_current: bool = True) -> DataF
         *calendar_features("order_date").values(),
         trend,
     )
-    return densify(sparse, ROUTE).select(*ROUTE, "order_date", "quantity", *named(dict(zip(ROUTE_FEATURES, values))))
+    dense = densify(sparse, ROUTE, least_tasks=math.ceil(_days_spanned(routes) / DAYS_PER_TASK))
+    return dense.select(*ROUTE, "order_date", "quantity", *named(dict(zip(ROUTE_FEATURES, values))))

@@ -76,7 +76,7 @@ class _Errand:
     """What the tasks do for one model in one pass: judge its new trees, and count for its growing ones."""
 
     slots: Slots
-    inputs: np.ndarray | slice
+    inputs: np.ndarray
     bins: Bins
     loss: SquaredLoss
     new_trees: Trees
@@ -94,29 +94,46 @@ class _Errand:
         histograms = [part.view(complex).reshape(cohort.shape) for part, cohort in zip(flat, self.growing)]
         return measures.reshape(-1, 2, MEASURES), histograms
 
-    def run(self, block: Block, sums: np.ndarray, binned: dict[int, CoarseBins]) -> np.ndarray:
-        """Add the block to the sums, and return its outputs. ``binned`` shares work between the models."""
-        part, labels = block.parts[self.slots.part], block.labels[self.slots.label].astype(float)
+    def run(self, blocks: Sequence[Block], sums: np.ndarray, binned: dict[int, CoarseBins]) -> list[np.ndarray]:
+        """Add the blocks to the sums, and return the outputs of each. ``binned`` shares work between the models.
+
+        The training rows of all blocks are counted as one, so that each sweep can serve more inputs.
+        """
+        (measures, histograms), part = self.sections(sums), self.slots.part
+        outputs = [self._judge(block, measures) for block in blocks]
+        training = [(block, own) for block, own in zip(blocks, outputs) if block.parts[part] == TRAINS]
+        if training and self.growing:
+            if part not in binned:
+                binned.clear()
+                binned[part] = CoarseBins(np.hstack([self.bins.of(block.cells) for block, _ in training]))
+            slopes = Slopes(np.concatenate([self._slopes(block, own) for block, own in training]))
+            for cohort, own in zip(self.growing, histograms):
+                by_bins = replace(cohort, borders=self.bins.of_borders(self.inputs[cohort.inputs], cohort.borders))
+                by_bins.count(own, binned[part].fine, binned[part], self.inputs, slopes)
+        return outputs
+
+    def _labels_and_weights(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
+        return block.labels[self.slots.label].astype(float), block.weights[self.slots.weight] / self.loss.weight_unit
+
+    def _judge(self, block: Block, measures: np.ndarray) -> np.ndarray:
+        """Add the block's errors before and after each new tree, and return its outputs after the last."""
+        part = block.parts[self.slots.part]
         if part == UNUSED:
-            return np.zeros(labels.size)
-        cells, weights = block.cells[self.inputs], block.weights[self.slots.weight] / self.loss.weight_unit
-        measures, histograms = self.sections(sums)
+            return np.zeros(block.labels[self.slots.label].size)
+        labels, weights = self._labels_and_weights(block)
         before = None if self.stored_at is None else block.outputs[self.stored_at]
-        for totals, flat in zip(measures[:, part], self.new_trees.steps(cells, before)):
+        trees = replace(self.new_trees, inputs=self.inputs[self.new_trees.inputs])
+        for totals, flat in zip(measures[:, part], trees.steps(block.cells, before)):
             outputs = flat.reshape(labels.shape)
             totals[0] += self.loss.error(labels, weights, outputs)
             if self.loss.ranks and part == VALIDATES:
                 totals[1:] += self.loss.gain(labels, outputs)
-        if part == TRAINS and self.growing:
-            if self.slots.part not in binned:
-                binned.clear()
-                binned[self.slots.part] = CoarseBins(self.bins.of(block.cells))
-            inputs = np.arange(len(block.cells))[self.inputs]
-            slopes = Slopes(self.loss.slopes(labels, weights, outputs).ravel())
-            for cohort, own in zip(self.growing, histograms):
-                cohort.count(own, cells, binned[self.slots.part], inputs, slopes)
         return flat
 
+    def _slopes(self, block: Block, outputs: np.ndarray) -> np.ndarray:
+        labels, weights = self._labels_and_weights(block)
+        return self.loss.slopes(labels, weights, outputs.reshape(labels.shape)).ravel()
+
 
 class _Fit:
     """One model between the passes."""
@@ -173,14 +190,14 @@ def _one_pass(passes: Passes, fits: Sequence[_Fit]) -> None:
     errands = [fit.errand for fit in fits]
     *ends, size = np.cumsum([sum(errand.sizes) for errand in errands]).tolist()
 
-    def visit(stored, sums):
-        block, binned = Block.of(stored), {}
-        outputs = [errand.run(block, own, binned) for errand, own in zip(errands, np.split(sums, ends))]
-        return block.with_outputs(np.array(outputs))
+    def visit(group, sums):
+        blocks, binned = list(map(Block.of, group)), {}
+        outputs = [errand.run(blocks, own, binned) for errand, own in zip(errands, np.split(sums, ends))]
+        return (block.with_outputs(np.array(own)) for block, own in zip(blocks, zip(*outputs)))
 
     # Predictions are stored if they change, and a later pass will ask for them.
     stores = any(len(errand.new_trees) and errand.growing for errand in errands)
-    totals = (passes.rewrite if stores else passes.add_up)(visit, size)
+    totals = passes.in_groups(visit, size, rewrite=stores)
     for place, (fit, own) in enumerate(zip(fits, np.split(totals, ends))):
         fit.advance(own, place if stores else fit.errand.stored_at)
 
@@ -248,11 +265,10 @@ class _Census:
 
         return cls(widths, items, *sections(passes.add_up(count, size)))
 
-    def inputs_of(self, slots: Slots) -> np.ndarray | slice:
+    def inputs_of(self, slots: Slots) -> np.ndarray:
         """Where a model's inputs lie among all those of a block."""
         every = np.arange(sum(self.widths))
-        own = np.concatenate([np.split(every, np.cumsum(self.widths))[array][part] for array, part in slots.picks])
-        return slice(None) if np.array_equal(own, every) else own
+        return np.concatenate([np.split(every, np.cumsum(self.widths))[array][part] for array, part in slots.picks])
 
 
 def _typical_size(counts: np.ndarray) -> float:

@@ -49,9 +49,9 @@ class Cohort:
     def count(
         self, histograms: np.ndarray, cells: np.ndarray, bins: CoarseBins, inputs: np.ndarray, slopes: Slopes
     ) -> None:
-        """Add the rows' slopes to the histograms. ``inputs`` has the number in ``bins`` of each row of ``cells``."""
+        """Add the rows' slopes to the histograms. ``inputs`` has the row in ``cells`` and ``bins`` of each input."""
         sums, tried, offsets = slopes.empty(self.shape), inputs[self.tried].tolist(), self.offsets.tolist()
-        for tree, nodes in enumerate(leaves_of(cells, self.inputs, self.borders)):
+        for tree, nodes in enumerate(leaves_of(cells, inputs[self.inputs], self.borders)):
             slopes.count(sums[tree], nodes, [bins[trial] for trial in zip(tried[tree], offsets[tree])])
         histograms += slopes.unpacked(sums)
 

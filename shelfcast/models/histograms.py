@@ -1,4 +1,4 @@
-"""Sum a block's slopes by node and bin, in as few sweeps over its rows as possible.
+"""Sum the rows' slopes by node and bin, in as few sweeps over them as possible.
 
 Slopes are whole numbers, so every way of grouping the additions gives the very same sums.
 """
@@ -6,6 +6,8 @@ Slopes are whole numbers, so every way of grouping the additions gives the very
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 
@@ -15,77 +17,140 @@ from shelfcast.models.wide_sums import EXACT_BELOW
 # A level of a tree tries every STRIDE-th split point of an input, which leaves so many BINS.
 BINS, STRIDE = 16, 8
 # The most cells of a joint histogram. It stays in the processor's cache, and 16 bits number its cells.
-JOINT_CELLS = 1 << 15
+JOINT_CELLS = 1 << 16
+# A sweep widens the places of so many rows at a time, which then stay in the cache too.
+WIDENED_AT_ONCE = 1 << 14
+# An input that fills at most so many fine bins, such as a flag or a weekday, is counted by those.
+FEW_BINS = 9
 
 ship_with_tasks(__name__)
 
 
-class CoarseBins(dict):
-    """The rows' bins by (input, offset of its split points), each worked out once for all trees that try it."""
+class Codes(NamedTuple):
+    """For each row, one of ``size`` numbers. A (number, bin) ``layout`` marks their bins, unless they are bins."""
+
+    values: np.ndarray
+    size: int
+    layout: np.ndarray | None = None
+
+    def joined(self, low: Codes) -> Codes:
+        """The codes of each row's pair of codes, in as few bytes as hold them."""
+        if self.size == 1:
+            return low
+        values = self.values.astype(np.min_scalar_type(self.size * low.size - 1), copy=False) * low.size
+        values += low.values
+        return Codes(values, self.size * low.size)
+
+
+class CoarseBins:
+    """The rows' bins by (input, offset of its split points), in as few codes as tell them apart."""
 
     def __init__(self, fine_bins: np.ndarray):
-        super().__init__()
-        self._fine_bins = fine_bins
+        self.fine, self._ranked = fine_bins, {}
 
-    def __missing__(self, trial: tuple[int, int]) -> np.ndarray:
+    def __getitem__(self, trial: tuple[int, int]) -> Codes:
         tried, offset = trial
-        self[trial] = (self._fine_bins[tried] + offset) // STRIDE
-        return self[trial]
+        if tried not in self._ranked:
+            self._ranked[tried] = _ranked_if_few(self.fine[tried])
+        if self._ranked[tried]:
+            return self._ranked[tried][offset]
+        bins = self.fine[tried] + offset
+        bins //= STRIDE
+        return Codes(bins, BINS)
 
 
 class Slopes:
-    """The slopes of a block's rows, with residuals as the real and curvatures as the imaginary parts.
+    """The slopes of some rows, with residuals as the real and curvatures as the imaginary parts.
 
-    If all curvatures are equal, their sums are counts. One double then carries both, as long as that
-    is exact: the residual before the binary point and the count after it.
+    If all curvatures are equal, their sums are counts. One number then carries both, as long as that
+    is exact: the residual in its high bits and the count in its low ones.
     """
 
     def __init__(self, slopes: np.ndarray):
-        self._curvature, self._scale = slopes.imag[0], 2.0 ** len(slopes).bit_length()
+        self._curvature, self._count_bits = slopes.imag[0], len(slopes).bit_length()
         largest_sum = (np.abs(slopes.real).sum() + abs(slopes.real.sum())) / 2
-        is_packed = (largest_sum + 1) * self._scale < EXACT_BELOW and (slopes.imag == self._curvature).all()
-        self._terms = slopes.real + 1 / self._scale if is_packed else slopes
-        self._ones = np.ones(JOINT_CELLS // BINS, self._terms.dtype)
+        reach = (largest_sum + 1) * 2.0**self._count_bits
+        self._terms = slopes
+        if reach < np.iinfo(np.int64).max and (slopes.imag == self._curvature).all():
+            packed = (slopes.real.astype(np.int64) << self._count_bits) + 1
+            self._terms = packed.astype(float) if reach < EXACT_BELOW else packed
 
     def empty(self, shape: tuple[int, ...]) -> np.ndarray:
         """Room for what `count` finds."""
         return np.empty(shape, self._terms.dtype)
 
-    def count(self, sums: np.ndarray, nodes: np.ndarray, bins: Sequence[np.ndarray]) -> None:
+    def count(self, sums: np.ndarray, nodes: np.ndarray, bins: Sequence[Codes]) -> None:
         """Fill the (input, node, bin) ``sums`` of one tree.
 
         One sweep fills the joint histogram of several inputs, whose margins are then the inputs' own.
-        That pays while it holds no more doubles than there are rows.
+        That pays while it holds no more numbers than there are rows.
         """
-        node_count, together, doubles = sums.shape[1], 1, 2 if np.iscomplexobj(sums) else 1
-        while node_count * BINS ** (together + 1) * doubles <= min(JOINT_CELLS, len(nodes)):
-            together += 1
-        for first in range(0, len(bins), together):
-            some, places, cells = range(first, min(first + together, len(bins))), nodes, node_count
+        node_count, numbers = sums.shape[1], 2 if np.iscomplexobj(sums) else 1
+        room = min(JOINT_CELLS, len(nodes) // numbers) // node_count
+        for some in _sweeps([codes.size for codes in bins], max(room, BINS)):
+            joint = self._by_place(_joint_codes([Codes(nodes, node_count), *(bins[trial] for trial in some)]))
             for trial in some:
-                cells *= BINS
-                places = places.astype(np.min_scalar_type(cells - 1))
-                places *= BINS
-                places += bins[trial]
-            joint = self._by_place(places.astype(np.intp), cells)
-            for trial in some[:-1]:
-                joint = joint.reshape(node_count * BINS, -1)
-                sums[trial] = (joint @ self._ones[: joint.shape[1]]).reshape(node_count, BINS)
-                joint = self._ones[:BINS] @ joint.reshape(node_count, BINS, -1)
-            sums[some[-1]] = joint.reshape(node_count, BINS)
+                own, joint = _margins(joint.reshape(node_count, bins[trial].size, -1))
+                sums[trial] = own if bins[trial].layout is None else own @ bins[trial].layout
 
     def unpacked(self, sums: np.ndarray) -> np.ndarray:
         """What `count` found, as complex sums."""
         if np.iscomplexobj(sums):
             return sums
-        both = np.empty(sums.shape, complex)
-        both.real = residuals = np.floor(sums)
-        both.imag = (sums - residuals) * (self._scale * self._curvature)
+        both, packed = np.empty(sums.shape, complex), sums.astype(np.int64, copy=False)
+        both.real = packed >> self._count_bits
+        both.imag = (packed & (1 << self._count_bits) - 1) * self._curvature
         return both
 
-    def _by_place(self, places: np.ndarray, cells: int) -> np.ndarray:
-        if not np.iscomplexobj(self._terms):
-            return np.bincount(places, self._terms, cells)
-        sums = np.zeros(cells, complex)
-        np.add.at(sums, places, self._terms)
+    def _by_place(self, places: Codes) -> np.ndarray:
+        if self._terms.dtype == float:
+            return np.bincount(places.values, self._terms, places.size)
+        sums = np.zeros(places.size, self._terms.dtype)
+        for first in range(0, len(self._terms), WIDENED_AT_ONCE):
+            some = slice(first, first + WIDENED_AT_ONCE)
+            np.add.at(sums, places.values[some].astype(np.intp), self._terms[some])
         return sums
+
+
+def _ranked_if_few(fine: np.ndarray) -> list[Codes]:
+    """For each offset, the ranks of the rows' fine bins among those that occur. Empty if over `FEW_BINS` do."""
+    filled, highest = [fine.min()], fine.max()
+    while filled[-1] < highest:
+        if len(filled) == FEW_BINS:
+            return []
+        # Bytes wrap around, so the bins that are already found become the largest.
+        filled.append((fine - (filled[-1] + 1)).min() + filled[-1] + 1)
+    ranks = sum(((fine >= least).view(np.uint8) for least in filled[1:]), np.zeros_like(fine))
+    layouts = np.eye(BINS, dtype=np.uint8)[(np.arange(STRIDE)[:, None] + filled) // STRIDE]
+    return [Codes(ranks, len(filled), layout) for layout in layouts]
+
+
+def _sweeps(sizes: Sequence[int], room: int) -> list[list[int]]:
+    """Deal inputs of these sizes evenly into few groups, none of whose product exceeds ``room``."""
+    largest_first = sorted(range(len(sizes)), key=sizes.__getitem__, reverse=True)
+    for count in range(1, len(sizes) + 1):
+        groups, cells = [[] for _ in range(count)], [1] * count
+        for trial in largest_first:
+            emptiest = cells.index(min(cells))
+            groups[emptiest].append(trial)
+            cells[emptiest] *= sizes[trial]
+        if max(cells) <= room:
+            break
+    # With the largest last, the margins are summed along long axes.
+    return [group[::-1] for group in groups if group]
+
+
+def _joint_codes(parts: Sequence[Codes]) -> Codes:
+    """Neighbours are joined within single bytes first, where arithmetic is cheapest."""
+    in_bytes = [parts[0]]
+    for codes in parts[1:]:
+        in_bytes.append(in_bytes.pop().joined(codes) if in_bytes[-1].size * codes.size <= 256 else codes)
+    return reduce(Codes.joined, in_bytes)
+
+
+def _margins(joint: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sums of a (node, own code, other codes) histogram by node and own code, and by node and the others."""
+    if np.iscomplexobj(joint):
+        own = joint.reshape(-1, joint.shape[2]) @ np.ones(joint.shape[2], complex)
+        return own.reshape(joint.shape[:2]), np.einsum("nco->no", joint.view(float)).view(complex)
+    return np.einsum("nco->nc", joint), np.einsum("nco->no", joint)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gc
+import itertools
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
@@ -21,12 +22,16 @@ DIRECT_TASKS, FAN_IN = 16, 128
 DIRECT_SUMS = 1 << 23
 # A task adds this many blocks in plain doubles before it moves their sums into wide ones.
 BLOCKS_PER_CARRY = 64
+# A pass in groups holds this many blocks at a time.
+BLOCKS_PER_GROUP = 8
 
 BLOCK = "block binary"
 PASS_OUTPUT = f"{BLOCK}, first_cell long, parcel binary"
 
 # Adds a block's statistics to the sums. In a pass that rewrites the blocks, it returns the new arrays.
 Visit = Callable[[list[np.ndarray], np.ndarray], Sequence[np.ndarray] | None]
+# The same for several blocks at once.
+GroupVisit = Callable[[list[list[np.ndarray]], np.ndarray], Iterable[Sequence[np.ndarray] | None]]
 
 ship_with_tasks(__name__)
 
@@ -71,25 +76,34 @@ class Passes:
 
         Whole numbers are added exactly and rounded once, if those of ``carry_every`` blocks stay below 2^53.
         """
-        return _total(self._visited(visit, size, carry_every, rewrite=False), self._table.tasks, size)
+        return self._pass(_one_by_one(visit), size, 1, carry_every, rewrite=False)
 
     def rewrite(self, visit: Visit, size: int) -> np.ndarray:
         """Like `add_up`, and later passes read what ``visit`` returns. The blocks go only once the new ones stand."""
-        visited = self._visited(visit, size, BLOCKS_PER_CARRY, rewrite=True)
+        return self._pass(_one_by_one(visit), size, 1, BLOCKS_PER_CARRY, rewrite=True)
+
+    def in_groups(self, visit: GroupVisit, size: int, rewrite: bool) -> np.ndarray:
+        """`add_up` or `rewrite`, for work that costs less per row the more rows it is given at once."""
+        return self._pass(visit, size, BLOCKS_PER_GROUP, BLOCKS_PER_CARRY // BLOCKS_PER_GROUP, rewrite)
+
+    def _pass(self, visit: GroupVisit, size: int, together: int, carry_every: int, rewrite: bool) -> np.ndarray:
+        visited = self._visited(visit, size, together, carry_every, rewrite)
+        if not rewrite:
+            return _total(visited, self._table.tasks, size)
         earlier, self._table = self._table, ScratchTable(visited)
         earlier.discard()
         return _total(self._table.rows.where("parcel IS NOT NULL"), earlier.tasks, size)
 
-    def _visited(self, visit: Visit, size: int, carry_every: int, rewrite: bool) -> DataFrame:
+    def _visited(self, visit: GroupVisit, size: int, together: int, carry_every: int, rewrite: bool) -> DataFrame:
         def run_pass(batches):
             # A worker collects garbage after every task. Walking its imports each time costs more than a small pass.
             if not gc.get_freeze_count():
                 gc.freeze()
             sums, carried = np.zeros(size), None
-            for number, arrays in enumerate(blocks_in(batches), start=1):
-                changed = visit(arrays, sums)
+            for number, group in enumerate(_groups(blocks_in(batches), together), start=1):
+                changed = visit(group, sums)
                 if rewrite:
-                    yield _output_row(pack(*changed), None, None)
+                    yield from (_output_row(pack(*arrays), None, None) for arrays in changed)
                 if number % carry_every == 0:
                     carried = carried or WideSums(size)
                     carried.add(sums)
@@ -100,6 +114,14 @@ class Passes:
         return self.blocks.mapInArrow(run_pass, PASS_OUTPUT)
 
 
+def _one_by_one(visit: Visit) -> GroupVisit:
+    return lambda group, sums: [visit(arrays, sums) for arrays in group]
+
+
+def _groups(blocks: Iterator[list[np.ndarray]], size: int) -> Iterator[list[list[np.ndarray]]]:
+    return iter(lambda: list(itertools.islice(blocks, size)), [])
+
+
 def _output_row(block: bytes | None, first_cell: int | None, parcel: bytes | None) -> pa.RecordBatch:
     schema = pa.schema({"block": pa.binary(), "first_cell": pa.int64(), "parcel": pa.binary()})
     return pa.record_batch([[block], [first_cell], [parcel]], schema=schema)

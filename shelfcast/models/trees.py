@@ -25,8 +25,9 @@ ship_with_tasks(__name__)
 
 def grid_cells(values: np.ndarray) -> np.ndarray:
     """Each value's cell on a fixed ascending grid: its sign, exponent and first eight binary digits."""
-    bits = (values.astype(np.float32) + np.float32(0)).view(np.uint32) >> 16
-    return np.ascontiguousarray(np.where(bits >= 0x8000, 0xFFFF - bits, bits + 0x8000), np.uint16)
+    bits = ((values.astype(np.float32) + np.float32(0)).view(np.int32) >> 16).astype(np.int16, order="C")
+    # A negative value has all its bits flipped, and any other only its sign.
+    return (bits ^ (bits >> 15 | -0x8000)).view(np.uint16)
 
 
 def stacked_inputs(arrays: Sequence[np.ndarray]) -> np.ndarray:
@@ -48,7 +49,14 @@ class Bins:
 
     def of(self, cells: np.ndarray) -> np.ndarray:
         """The bins of (input, row) cells."""
-        return np.array([table.take(own) for table, own in zip(self._tables, cells)])
+        bins = np.empty(cells.shape, np.uint8)
+        for table, own, found in zip(self._tables, cells, bins):
+            table.take(own, out=found, mode="wrap")
+        return bins
+
+    def of_borders(self, inputs: np.ndarray, borders: np.ndarray) -> np.ndarray:
+        """The bins that end at these borders of these inputs. A cell is above the one if its bin is above the other."""
+        return (self.borders[inputs] < borders[..., None]).sum(axis=-1)
 
 
 def leaves_of(cells: np.ndarray, inputs: np.ndarray, borders: np.ndarray) -> Iterator[np.ndarray]:

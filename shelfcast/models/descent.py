@@ -85,7 +85,8 @@ class Shards(Passes):
         outputs: int = 1,
         steps: int = 0,
     ):
-        shards = max(1, math.ceil(size / MOST_VECTORS), min(FEW_SHARDS, size // LEAST_VECTORS))
+        full_shards = math.ceil(size / MOST_VECTORS)
+        shards = max(1, full_shards, min(FEW_SHARDS, size // LEAST_VECTORS))
         self.width, self.outputs, self.steps = width, outputs, steps
 
         def as_shard(table: pa.Table) -> pa.Table:
@@ -101,7 +102,9 @@ class Shards(Passes):
         columns = {"key": key, "vectors": vectors, "labels": labels, "part": part}
         dealt = rows.select(*(column.alias(name) for name, column in columns.items()))
         dealt = dealt.withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(shards)).cast("int"))
-        by_shard = dealt.repartitionById(min(shards, shuffle_width(rows.sparkSession)), "shard").groupBy("shard")
+        # A task sorts all its rows and holds on to the blocks that it reads, so each full shard gets its own.
+        tasks = min(shards, max(full_shards, shuffle_width(rows.sparkSession)))
+        by_shard = dealt.repartitionById(tasks, "shard").groupBy("shard")
         super().__init__(by_shard.applyInArrow(as_shard, BLOCK))
         self.counts = self.add_up(_count_labels, 2 * UNUSED).reshape(UNUSED, 2)
 

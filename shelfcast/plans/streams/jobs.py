@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.sources.readers import Source, read_stream
 from shelfcast.sources.sinks import Output
 from shelfcast.streaming.customer_state import CustomerStateFlow
-from shelfcast.streaming.pair_features import ITEM_LANES, PairFeatureFlow
+from shelfcast.streaming.pair_features import CUSTOMER_GROUPS, ITEM_LANES, PairFeatureFlow
 from shelfcast.streaming.purchase_days import PurchaseDayFlow
 from shelfcast.streaming.queries import await_end
 
@@ -34,15 +34,17 @@ def stream_pair_features(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
     lanes: int = ITEM_LANES,
+    customer_groups: int = CUSTOMER_GROUPS,
 ) -> DataFrame:
     """Emit each pair's daily features from a feed of order lines, as days close.
 
-    A customer's items are spread over so many ``lanes`` of state. Reports how many messages
-    were dropped as late or invalid.
+    A customer's items are spread over so many ``lanes`` of state, and the customers over so many
+    ``customer_groups``, best of under a few thousand each. Reports how many messages were dropped
+    as late or invalid.
     """
     feed = read_stream(spark, data, "line_feed", files_per_batch)
     output = Output(spark, "stream_pair_features", output_dir)
-    flow = PairFeatureFlow(spark, output.folder, lanes=lanes)
+    flow = PairFeatureFlow(spark, output.folder, lanes=lanes, customer_groups=customer_groups)
     await_end(flow.start(feed, availableNow=True))
     output.report(dropped_messages=flow.set_aside().groupBy("reason").count())
     return flow.features.read()

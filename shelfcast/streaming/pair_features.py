@@ -10,27 +10,44 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from shelfcast.runtime import concurrently
 from shelfcast.sources.stored import BatchTable
 from shelfcast.streaming.messages import GRACE_DAYS, MESSAGE, MessageLog, set_aside_reason
-from shelfcast.streaming.pair_state import CLOSINGS, DAY_MILLIS, LANE_STATE, close_days, features_of, lane_subtotals
+from shelfcast.streaming.pair_state import (
+    CLOSINGS,
+    DAY_MILLIS,
+    LANE_STATE,
+    by_lane,
+    close_days,
+    features_of,
+    lane_subtotals,
+)
 from shelfcast.streaming.queries import read_once, start_batches
 
 ITEM_LANES = 4
+CUSTOMER_GROUPS = 512
 
 
 class PairFeatureFlow(MessageLog):
     """Appends to ``features`` every as-of date whose earlier days are all past their grace period.
 
     Spark keeps the state: the open days' messages one by one, to know a repeat, and each customer's
-    items, dealt into ``lanes`` so that a busy customer is several keys. The watermark is the first day
+    items, dealt into ``lanes`` so that a busy customer is several keys. The customers share the keys of
+    so many ``customer_groups``; a task holds one key's state at a time. The watermark is the first day
     that is still open. When it moves on, an event-time timeout wakes every lane, so idle pairs get
     their rows too. Of earlier batches, only the one row that names that day is read, however long the
-    stream has run. The number of lanes must stay the same for a folder.
+    stream has run. The numbers of lanes and groups must stay the same for a folder.
 
     Emitted rows are never revised, so a file that comes after its days have closed is set aside.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, grace_days: int = GRACE_DAYS, lanes: int = ITEM_LANES):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        grace_days: int = GRACE_DAYS,
+        lanes: int = ITEM_LANES,
+        customer_groups: int = CUSTOMER_GROUPS,
+    ):
         super().__init__(spark, folder, grace_days)
-        self.lanes = lanes
+        self.lanes, self.customer_groups = lanes, customer_groups
         self.progress = BatchTable(spark, f"{folder}/progress", "first_open_day int")
         schema = features_of(spark.createDataFrame([], CLOSINGS)).schema
         self.features = BatchTable(spark, f"{folder}/pair_features", schema)
@@ -44,11 +61,9 @@ class PairFeatureFlow(MessageLog):
         # Stream state tells a negative zero from a plain one, unless zero is added first.
         timed = judged.where(F.isnull("reason")).withColumns({"noon": noon, "quantity": F.col("quantity") + 0.0})
         once = timed.withWatermark("noon", f"{24 * self.grace_days + 12} hours").dropDuplicates([*MESSAGE, "noon"])
-        closings = (
-            lane_subtotals(once.withColumn("day", day), self.lanes)
-            .groupBy("customer_id", "lane")
-            .applyInPandasWithState(close_days, CLOSINGS, LANE_STATE, "append", GroupStateTimeout.EventTimeTimeout)
-        )
+        lanes = by_lane(lane_subtotals(once.withColumn("day", day), self.lanes), self.customer_groups)
+        timeout = GroupStateTimeout.EventTimeTimeout
+        closings = lanes.applyInPandasWithState(close_days, CLOSINGS, LANE_STATE, "append", timeout)
         # The messages also go round the state, which would drop the overdue ones unseen.
         both = judged.unionByName(closings, allowMissingColumns=True)
         return start_batches(both, read_once(self.apply_batch), f"{self.folder}/checkpoints/pair_features", **trigger)

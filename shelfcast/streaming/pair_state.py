@@ -6,13 +6,15 @@ within the longest trailing window or still open, and a tally for each warehouse
 
 from __future__ import annotations
 
+import bisect
 import json
+import math
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState
 
@@ -21,18 +23,19 @@ from shelfcast.operators.pairs import PAIR_FEATURES, USUAL_WAREHOUSE
 from shelfcast.terms import PAIR, TRAILING_DAYS
 
 DAY_MILLIS = 86_400_000
-SUBTOTAL = ("day", "item_name", "quantity", "order_id", "warehouse_id")
+SUBTOTAL = ("day", "item_name", "quantity")
+IDS = ("customer_id", "order_id", "warehouse_id")
 
-# Per customer and lane: the first open day, the customer's purchase days before it, what each item
-# adds up to on the open days, and each item's `STATE`. The last two are JSON.
-LANE_STATE = "first_open_day int, visits int, open_days string, pairs string"
+# Per group of customers and lane: the first open day and, by customer and as JSON, what each item adds
+# up to on the open days, and the number of their purchase days before those with each item's `STATE`.
+LANE_STATE = "first_open_day int, open_days string, closed_days string"
 # ``visit`` is the number of the pair's last purchase day among all those of its customer.
 STATE = (
     "struct<purchases int, first_day int, last_day int, visit int, last_quantity double, last_warehouse bigint, "
-    "total double, largest double, recent array<struct<day int, quantity double>>, "
+    "total double, largest double, recent_days array<int>, recent_quantities array<double>, "
     "tallies map<string, struct<times int, last_day int, warehouse_id bigint>>>"
 )
-UNSEEN = {"purchases": 0, "total": 0.0, "largest": 0.0, "recent": [], "tallies": {}}
+UNSEEN = {"purchases": 0, "total": 0.0, "largest": 0.0, "recent_days": [], "recent_quantities": [], "tallies": {}}
 # What closing some days says of a pair, as JSON: the state in force on each stretch of as-of dates.
 CLOSINGS = "customer_id bigint, closing string"
 CLOSING = (
@@ -50,13 +53,13 @@ FEATURES = {
     "total_quantity_of_this_item_till_now": "state.total",
     "max_quantity_of_this_item": "state.largest",
     **{
-        f"item_quantity_last{n}d": f"aggregate(state.recent, 0d, (q, p) -> q + if(p.day >= day - {n}, p.quantity, 0))"
+        f"item_quantity_last{n}d": f"aggregate(recent, 0d, (q, p) -> q + if(p.day >= day - {n}, p.quantity, 0))"
         for n in TRAILING_DAYS
     },
     "avg_days_between_item_orders": GAP,
     "stop_ratio": f"try_divide(day - state.last_day, {GAP})",
     "orders_since_last_purchase_of_item": "earlier_visits + size(filter(visits, v -> v < day)) - state.visit",
-    USUAL_WAREHOUSE: "array_max(map_values(state.tallies)).warehouse_id",
+    USUAL_WAREHOUSE: "usual_warehouse",
     "last_warehouse_of_this_item": "state.last_warehouse",
 }
 
@@ -70,7 +73,7 @@ def lane_subtotals(messages: DataFrame, lanes: int) -> DataFrame:
     bought something. So a busy customer's messages shrink before they meet in one place.
     """
     lane = F.pmod(F.xxhash64("item_name"), F.lit(lanes)).alias("lane")
-    rows = messages.fillna({"quantity": 0.0}).select("customer_id", "noon", lane, *SUBTOTAL)
+    rows = messages.fillna({"quantity": 0.0}).select("noon", lane, *SUBTOTAL, *IDS)
 
     def subtotals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         visit = ["customer_id", "noon", "day"]
@@ -89,50 +92,74 @@ def lane_subtotals(messages: DataFrame, lanes: int) -> DataFrame:
     return rows.mapInArrow(subtotals, rows.schema)
 
 
+def by_lane(subtotals: DataFrame, customer_groups: int) -> GroupedData:
+    """`lane_subtotals` by the key of their state. Customers share keys, since visiting one costs more than a customer.
+
+    The ids travel as text, because one null would make pandas turn all others into doubles.
+    """
+    group = F.pmod(F.xxhash64("customer_id"), F.lit(customer_groups)).cast("int").alias("customer_group")
+    ids = (F.col(name).cast("string") for name in IDS)
+    return subtotals.select(group, "lane", "noon", *SUBTOTAL, *ids).groupBy("customer_group", "lane")
+
+
 def close_days(key: tuple[int, int], frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Take in a lane's new subtotals, and emit the `CLOSINGS` of the days that the watermark has passed."""
     now_open = state.getCurrentWatermarkMs() // DAY_MILLIS
-    was_open, visits, open_days, pairs = state.get if state.exists else (now_open, 0, "[]", "{}")
-    open_days = dict(json.loads(open_days))
+    was_open, open_days, closed_days = state.get if state.exists else (now_open, "[]", "[]")
+    open_days = {customer: dict(days) for customer, days in json.loads(open_days)}
     for frame in frames:
-        for day, item, quantity, *order in zip(*(frame[name].tolist() for name in SUBTOTAL)):
+        ids = ([int(text) if isinstance(text, str) else math.nan for text in frame[name].tolist()] for name in IDS)
+        for day, item, quantity, customer, *order in zip(*(frame[name].tolist() for name in SUBTOTAL), *ids):
             if day >= now_open:
-                bought = open_days.setdefault(day, {})
+                bought = open_days.setdefault(None if math.isnan(customer) else customer, {}).setdefault(day, {})
                 if isinstance(item, str):
                     so_far, last_order = bought.get(item, (0.0, order))
                     bought[item] = so_far + quantity, max(last_order, order)
 
     closings = []
     if now_open > was_open:
-        due, states = {day: open_days.pop(day) for day in sorted(open_days) if day < now_open}, json.loads(pairs)
-        changes = {item: [(was_open + 1, known)] for item, known in states.items()}
-        for visit, (day, bought) in enumerate(due.items(), start=visits + 1):
-            for item, (quantity, (_, warehouse)) in bought.items():
-                states[item] = _folded(states.get(item, UNSEEN), day, visit, quantity, warehouse)
-                changes.setdefault(item, []).append((day + 1, states[item]))
-        for item, own in changes.items():
-            closing = {"item_name": item, "earlier_visits": visits, "visits": list(due)}
-            closings.append(json.dumps(closing | {"stretches": _stretches(own, now_open)}))
-        visits, pairs = visits + len(due), json.dumps(states)
-
-    state.update((now_open, visits, json.dumps(list(open_days.items())), pairs))
+        known = dict(json.loads(closed_days))
+        for customer in known | open_days:
+            (visits, states), days = known.get(customer, (0, {})), open_days.get(customer, {})
+            due = {day: days.pop(day) for day in sorted(days) if day < now_open}
+            closings += ((customer, closing) for closing in _closings(states, visits, due, was_open, now_open))
+            known[customer] = visits + len(due), states
+        closed_days = json.dumps(list(known.items()))
+
+    still_open = [(customer, list(days.items())) for customer, days in open_days.items() if days]
+    state.update((now_open, json.dumps(still_open), closed_days))
     state.setTimeoutTimestamp((now_open + 1) * DAY_MILLIS - 1)
     if closings:
-        yield pd.DataFrame({"customer_id": key[0], "closing": closings})
+        yield pd.DataFrame(closings, columns=["customer_id", "closing"], dtype=object)
 
 
 def features_of(closings: DataFrame) -> DataFrame:
     """The `PAIR_FEATURES` on every as-of date of these `CLOSINGS`."""
     pairs = closings.select("customer_id", F.inline(F.array(F.from_json("closing", CLOSING))))
-    days = pairs.select("*", F.inline("stretches")).withColumn("day", F.explode(F.sequence("from_day", "to_day")))
+    recent = F.arrays_zip(F.col("state.recent_days").alias("day"), F.col("state.recent_quantities").alias("quantity"))
+    usual = F.array_max(F.map_values("state.tallies"))["warehouse_id"]
+    stretches = pairs.select("*", F.inline("stretches")).withColumns({"recent": recent, "usual_warehouse": usual})
+    days = stretches.withColumn("day", F.explode(F.sequence("from_day", "to_day")))
     features = (f"{FEATURES[name]} AS {name}" for name in PAIR_FEATURES)
     return days.selectExpr(*PAIR, "date_from_unix_date(day) AS as_of_date", *features)
 
 
+def _closings(states: dict, visits: int, due: dict, was_open: int, now_open: int) -> Iterator[str]:
+    """Fold a customer's ``due`` days into the ``states`` of their items, and give each item's `CLOSING`."""
+    changes = {item: [(was_open + 1, known)] for item, known in states.items()}
+    for visit, (day, bought) in enumerate(due.items(), start=visits + 1):
+        for item, (quantity, (_, warehouse)) in bought.items():
+            states[item] = _folded(states.get(item, UNSEEN), day, visit, quantity, warehouse)
+            changes.setdefault(item, []).append((day + 1, states[item]))
+    for item, own in changes.items():
+        closing = {"item_name": item, "earlier_visits": visits, "visits": list(due)}
+        yield json.dumps(closing | {"stretches": _stretches(own, now_open)})
+
+
 def _folded(state: dict, day: int, visit: int, quantity: float, warehouse: int) -> dict:
     """The state after a purchase day. The greatest tally is that of the usual warehouse."""
     times = state["tallies"].get(str(warehouse), {"times": 0})["times"] + 1
-    recent = [purchase for purchase in state["recent"] if purchase["day"] > day - max(TRAILING_DAYS)]
+    expired = bisect.bisect_right(state["recent_days"], day - max(TRAILING_DAYS))
     return {
         "purchases": state["purchases"] + 1,
         "first_day": state.get("first_day", day),
@@ -142,7 +169,8 @@ def _folded(state: dict, day: int, visit: int, quantity: float, warehouse: int)
         "last_warehouse": warehouse,
         "total": state["total"] + quantity,
         "largest": max(state["largest"], quantity),
-        "recent": [*recent, {"day": day, "quantity": quantity}],
+        "recent_days": [*state["recent_days"][expired:], day],
+        "recent_quantities": [*state["recent_quantities"][expired:], quantity],
         "tallies": state["tallies"] | {str(warehouse): {"times": times, "last_day": day, "warehouse_id": warehouse}},
     }
 

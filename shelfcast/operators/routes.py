@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.dates import calendar_features
+from shelfcast.functions.dates import calendar_features, date_of
 from shelfcast.functions.numbers import COMPARED_DECIMALS, cents, or_zero
-from shelfcast.operators.calendar import by_date, densify, lookback
+from shelfcast.operators.calendar import lookback, spanned_timelines
 from shelfcast.operators.cleaning import active_series
-from shelfcast.operators.tables import named
+from shelfcast.operators.tables import named, with_pinned
+from shelfcast.runtime import spread
 from shelfcast.terms import ROUTE
 
 LOOKBACK_DAYS = 150
@@ -19,7 +21,7 @@ MIN_ORDER_DAYS = 10
 WEEK = 7
 MEAN_DAYS = (7, 14, 28)
 LAG_DAYS = (1, 7, 14, 30)
-# The windows sort a task's daily rows, so there are enough tasks for each to get about this many at most.
+# There are enough tasks for each to make about this many daily rows at most.
 DAYS_PER_TASK = 1 << 18
 
 ROUTE_FEATURES = (
@@ -46,11 +48,27 @@ def _days_spanned(routes: DataFrame) -> int:
     return routes.groupBy(*ROUTE).agg(days.alias("days")).agg(F.sum("days")).first()[0] or 0
 
 
+def _with_moments(rows: DataFrame, values: Sequence[Column]) -> DataFrame:
+    """Add the summed ``squares`` and ``cubes`` of the values' deviations from their ``mean``, by Welford's updates."""
+    rows = rows.withColumns(dict.fromkeys(("mean", "squares", "cubes"), F.lit(0.0)))
+    for count, value in enumerate(values, start=1):
+        deviation = F.col("deviation")
+        shift = deviation / count
+        squares = F.col("squares") + deviation * (deviation - shift)
+        cubes = F.col("cubes") - shift * squares * 3 + deviation * (deviation * deviation - shift * shift)
+        updated = {"mean": F.col("mean") + shift, "squares": squares, "cubes": cubes}
+        rows = rows.withColumn("deviation", value - F.col("mean")).withColumns(updated)
+    return rows
+
+
 def price_demand_panel(routes: DataFrame, include_current: bool = True) -> DataFrame:
     """`ROUTE_FEATURES` on every day between a route's first and last row.
 
     A window gives 0 until it is full. By default it ends on the row's own day, which suits
     smoothing a current rate; pass ``include_current=False`` to predict that day instead.
+
+    ``routes`` has one row per route and date, each with a quantity. A day looks its windows up in the
+    arrays of its route, which the calendar bounds, so the daily rows are never sorted.
     """
     sparse = routes.select(
         *ROUTE,
@@ -59,24 +77,31 @@ def price_demand_panel(routes: DataFrame, include_current: bool = True) -> DataF
         or_zero("price_per_unit").alias("price"),
         cents("discount_amount").alias("discount_cents"),
     )
-    order = by_date(*ROUTE)
-    trend = F.row_number().over(order) - 1
-    end = 0 if include_current else -1
+    sparse = spread(sparse, *ROUTE, least_tasks=math.ceil(_days_spanned(routes) / DAYS_PER_TASK))
+    days = spanned_timelines(sparse, ROUTE, ["quantity", "price", "discount_cents"])
+    days = days.select("*", F.posexplode_outer("quantity").alias("trend", "own_quantity"))
+    trend, end = F.col("trend"), 0 if include_current else -1
+
+    def window(name: str, length: int = WEEK) -> list[Column]:
+        """Its values, oldest first. Those before the route's first day are null."""
+        return [F.get(name, trend + offset) for offset in range(end - length + 1, end + 1)]
 
-    def rolling(aggregate: Column, days: int = WEEK) -> Column:
-        start = end - days + 1
-        return or_zero(F.when(trend + start >= 0, aggregate.over(order.rowsBetween(start, end))))
+    # Pinned step by step, the generated code stays small enough for the JVM to compile.
+    for name, length in (*(("quantity", n) for n in MEAN_DAYS), ("price", WEEK), ("discount_cents", WEEK)):
+        days = with_pinned(days, f"{name}_{length}", or_zero(sum(window(name, length))))
+    days = with_pinned(_with_moments(days, window("quantity")), "order_date", date_of(F.col("first_day") + trend))
 
-    unbiased = math.sqrt(WEEK * (WEEK - 1)) / (WEEK - 2)
+    squares, unbiased = F.col("squares"), math.sqrt(WEEK * (WEEK - 1)) / (WEEK - 2)
+    skewness = or_zero(F.try_divide(math.sqrt(WEEK) * F.col("cubes"), F.sqrt(squares * squares * squares)))
     values = (
-        *(rolling(F.sum("quantity"), n) / n for n in MEAN_DAYS),
-        rolling(F.sum("price")) / WEEK,
-        rolling(F.sum("discount_cents")) / 100,
-        rolling(F.var_samp("quantity")),
-        F.rint(rolling(F.skewness("quantity")) * unbiased * 10**COMPARED_DECIMALS) / 10**COMPARED_DECIMALS + 0.0,
-        *(F.lag("quantity", n, 0.0).over(order) for n in LAG_DAYS),
+        *(F.col(f"quantity_{n}") / n for n in MEAN_DAYS),
+        F.col(f"price_{WEEK}") / WEEK,
+        F.col(f"discount_cents_{WEEK}") / 100,
+        or_zero(squares / (WEEK - 1)),
+        F.rint(skewness * unbiased * 10**COMPARED_DECIMALS) / 10**COMPARED_DECIMALS + 0.0,
+        *(or_zero(F.get("quantity", trend - n)) for n in LAG_DAYS),
         *calendar_features("order_date").values(),
         trend,
     )
-    dense = densify(sparse, ROUTE, least_tasks=math.ceil(_days_spanned(routes) / DAYS_PER_TASK))
-    return dense.select(*ROUTE, "order_date", "quantity", *named(dict(zip(ROUTE_FEATURES, values))))
+    features = named(dict(zip(ROUTE_FEATURES, values)))
+    return days.select(*ROUTE, "order_date", F.col("own_quantity").alias("quantity"), *features)
